@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_JOBS = 6
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def summarize(rows: DataFrame, by: Sequence[str] = (), /, **measures: str) -> DataFrame:
@@ -31,21 +32,52 @@ def totals(rows: DataFrame, /, **measures: str) -> dict[str, Any]:
     return summarize(rows, **measures).collect()[0].asDict()
 
 
+def records(rows: DataFrame) -> list[dict[str, Any]]:
+    """The lines of a report that has one row per model or setting."""
+    return [row.asDict() for row in rows.collect()]
+
+
+def lookup(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows, some of whose keys may be hot, with a summary that was just computed on those keys.
+
+    Adaptive execution splits a hot key only if both sides come straight out of a shuffle. Rebalancing keeps the
+    join from reusing the summary's partitioning, and measures the summary for a possible broadcast.
+    """
+    return rows.join(summary.hint("rebalance"), keys, how)
+
+
+def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Mark narrow rows for a broadcast join if their known number allows it."""
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null there."""
     return functools.reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def small_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
+def side_by_side(frames: Iterable[DataFrame]) -> DataFrame:
+    """One row with the columns of several one-row frames."""
+    rows = stack(frames)
+    return summarize(rows, **{name: f"max({name})" for name in rows.columns})
+
+
+def small_frame(spark: SparkSession, lines: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A handful of settings or report lines as a DataFrame. Missing keys are null and extra keys are ignored."""
     fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(pa.Table.from_pylist(list(lines), to_arrow_schema(fields)), fields)
+
+
+def schema_of(rows: DataFrame) -> str:
+    """The names and types of the columns, as readers take them."""
+    return ", ".join(f"{name} {sql_type}" for name, sql_type in rows.dtypes)
 
 
 def task_count(spark: SparkSession, work: float, smallest: float, largest: float) -> int:
-    """How many tasks should share ``work``: one per core, as far as that gives each ``smallest`` to ``largest``."""
-    useful = min(spark.sparkContext.defaultParallelism, math.ceil(work / smallest))
-    return max(1, useful, math.ceil(work / largest))
+    """How many tasks should share ``work``: whole waves over all cores, each task with ``smallest`` to ``largest``."""
+    cores = spark.sparkContext.defaultParallelism
+    needed = max(1, math.ceil(work / largest))
+    return max(needed, min(math.ceil(needed / cores) * cores, math.ceil(work / smallest)))
 
 
 def concurrently[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

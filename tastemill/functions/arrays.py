@@ -1,15 +1,16 @@
-"""Helpers for the numpy code that runs inside tasks."""
+"""Helpers for the numpy code that runs inside tasks. A *run* is a stretch of equal values in a sorted vector."""
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tastemill.functions.scores import SCORE_STEPS
 
 
-def to_numpy(column: pa.ChunkedArray) -> np.ndarray:
+def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of numbers as a vector, or a non-empty column of equally long lists as a matrix."""
     if pa.types.is_list(column.type):
-        return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
+        return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
     return column.to_numpy()
 
 
@@ -19,17 +20,67 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def positions_in(values: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Where each value stands among distinct ``ids``, or -1."""
+    return pc.index_in(pa.array(values), value_set=pa.array(ids)).fill_null(-1).to_numpy().astype(np.intp)
+
+
 def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions ``start, start + 1, ...`` of several ranges, one range after the other."""
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
 
-def place_in_run(sorted_groups: np.ndarray) -> np.ndarray:
-    """Each element's position, from 0, among the equal small integers beside it."""
-    lengths = np.bincount(sorted_groups)
-    return expand_ranges(np.zeros_like(lengths), lengths)
+def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the stretches in which none of the keys changes."""
+    opens_run = np.ones(len(keys[0]), dtype=bool)
+    opens_run[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    starts = np.flatnonzero(opens_run)
+    return starts, np.diff(starts, append=len(opens_run))
+
+
+def number_distinct(keys: np.ndarray, n_possible: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, which lie below ``n_possible``, in order, and each key's position among them."""
+    if n_possible > 16 * len(keys):
+        return np.unique(keys, return_inverse=True)
+    present = np.zeros(n_possible, dtype=bool)
+    present[keys] = True
+    distinct = np.flatnonzero(present)
+    position = np.empty(n_possible, dtype=np.intp)
+    position[distinct] = np.arange(len(distinct))
+    return distinct, position[keys]
 
 
 def score_steps(scores: np.ndarray) -> np.ndarray:
     """Whole numbers that order scores at nine decimals, as ``scores.comparable`` does in SQL."""
     return np.floor(scores.astype(np.float64, copy=False) * SCORE_STEPS + 0.5).astype(np.int64)
+
+
+def best_in_runs(groups: np.ndarray, scores: np.ndarray, k: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the ``k`` highest scores in each run of ``groups``, and their places from 1.
+
+    Earlier positions win ties. Run, score and position are folded into one integer, because sorting values is
+    several times faster than sorting by keys.
+    """
+    starts, lengths = runs(groups)
+    steps = score_steps(scores)
+    behind = steps.max(initial=0) - steps
+    span = behind.max(initial=0) + 1
+    keys = np.repeat(starts * (span - 1), lengths) + behind * np.repeat(lengths, lengths) + np.arange(len(groups))
+    keys.sort()
+    kept = np.minimum(lengths, np.broadcast_to(k, groups.shape)[starts])
+    chosen, start = expand_ranges(starts, kept), np.repeat(starts, kept)
+    return start + (keys[chosen] - start * span) % np.repeat(lengths, kept), chosen - start + 1
+
+
+def hashed_uniform(ids: np.ndarray, width: int, seed: int) -> np.ndarray:
+    """A row of pseudo-random numbers from [0, 1) for each id, the same in whichever task it is drawn."""
+
+    def mix(state: np.ndarray) -> np.ndarray:
+        # One step of the SplitMix64 generator.
+        state = state + np.uint64(0x9E3779B97F4A7C15)
+        state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+        state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
+        return state ^ (state >> 31)
+
+    columns = mix(mix(np.array([seed]).astype(np.uint64)) + np.arange(width, dtype=np.uint64))
+    return (mix(mix(ids.astype(np.uint64))[:, None] ^ columns) >> 11) / 2.0**53

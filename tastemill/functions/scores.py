@@ -1,11 +1,16 @@
 """Arithmetic on ratings, predictions and scores."""
 
+from collections.abc import Iterable
+
 LOWEST_RATING = 1
 HIGHEST_RATING = 5
 
 # Scores are compared in units of one part in this many, so that the order of a floating-point sum decides no tie.
 SCORE_STEPS = 1e9
 
+# Scores that lie further apart than this never compare as equal.
+TIE_MARGIN = 2 / SCORE_STEPS
+
 # A pair's pseudo-random draw is (7919 * user + 104729 * item) modulo 10007.
 DRAW_USER_FACTOR = 7919
 DRAW_ITEM_FACTOR = 104729
@@ -43,7 +48,7 @@ def snap_to_zero(value: str) -> str:
     return f"IF(abs({value}) < {literal(1 / SCORE_STEPS)}, 0D, {value})"
 
 
-def share(part: str, whole: str) -> str:
+def share(part: str, whole: str | int) -> str:
     """A ratio that is 0 when there is nothing to divide by."""
     return f"coalesce(try_divide({part}, {whole}), 0D)"
 
@@ -68,11 +73,19 @@ def mae(prediction: str) -> str:
     return f"avg(abs(rating - ({prediction})))"
 
 
-def dot(left: str, right: str, length: int | None = None) -> str:
-    """The dot product of two arrays. A known ``length`` unrolls it, which keeps it in generated code."""
-    if length is None:
-        return f"aggregate(zip_with({left}, {right}, (x, y) -> DOUBLE(x) * y), 0D, (total, term) -> total + term)"
-    return "(" + " + ".join(f"DOUBLE(get({left}, {i})) * get({right}, {i})" for i in range(length)) + ")"
+def dot(left: str, right: str) -> str:
+    """The dot product of two arrays; null if either is."""
+    return f"aggregate(zip_with({left}, {right}, (x, y) -> DOUBLE(x) * y), 0D, (total, term) -> total + term)"
+
+
+def array_of(elements: Iterable[object]) -> str:
+    """An array of SQL expressions or numbers."""
+    return f"array({', '.join(map(str, elements))})"
+
+
+def struct_of(**fields: object) -> str:
+    """A struct of named SQL expressions or numbers."""
+    return f"named_struct({', '.join(f'{name!r}, {sql}' for name, sql in fields.items())})"
 
 
 def draw(user: str, item: str) -> str:

@@ -16,6 +16,7 @@ from tastemill.workspace import checkpointed
 
 HOLDOUT_FILE_PREFIX = "holdout"
 RATING_SCHEMA = "file_name string, line_no bigint, movie_id bigint, user_id bigint, rating tinyint, rated_on date"
+PAIR_SCHEMA = "file_name string, row_order bigint, movie_id bigint, user_id bigint, requested_on date"
 
 # Carried down from a broken header in place of a movie id, which is never negative in a file.
 _NO_MOVIE = -1

@@ -41,8 +41,8 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
-    def is_folder(self) -> bool:
-        return self._file_system.isDirectory(self._hadoop_path)
+    def modified_at(self) -> int:
+        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
@@ -91,10 +91,15 @@ def _version(output: Location, number: int) -> Location:
     return output / f"v{number:06d}"
 
 
+def complete_versions(output: Location) -> Iterator[Location]:
+    """The versions of an output that count, newest first."""
+    versions = (_version(output, number) for number in reversed(_version_numbers(output)))
+    return (version for version in versions if (version / COMPLETE_MARKER).exists())
+
+
 def current_version(output: Location) -> Location | None:
     """The newest complete version of an output, if there is one."""
-    versions = (_version(output, number) for number in reversed(_version_numbers(output)))
-    return next((version for version in versions if (version / COMPLETE_MARKER).exists()), None)
+    return next(complete_versions(output), None)
 
 
 def required_version(output: Location) -> Location:

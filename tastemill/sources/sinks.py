@@ -1,5 +1,7 @@
-"""Parquet and CSV outputs. Each writer returns its rows as they read back from the files."""
+"""Parquet and CSV outputs. Publishing returns the rows as they read back from the files."""
 
+import uuid
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -28,11 +30,13 @@ def publish_table(rows: DataFrame, output: Location, rejected: DataFrame | None
     return (version / ROWS).read_parquet(rows.schema)
 
 
-def publish_partitioned(rows: DataFrame, output: Location, column: str) -> DataFrame:
-    """Replace ``output`` by a Parquet table with a folder for each value of ``column``."""
+def publish_partitioned(rows: DataFrame, output: Location, column: str, check: Callable[[DataFrame], None]) -> DataFrame:
+    """Replace ``output`` by a Parquet table with a folder per value of ``column``, unless ``check`` raises on it."""
     with new_version(output) as version:
         rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(column).parquet((version / ROWS).path)
-    return (version / ROWS).read_parquet(rows.schema)
+        written = (version / ROWS).read_parquet(rows.schema)
+        check(written)
+    return written
 
 
 def publish_csv(rows: DataFrame, output: Location) -> DataFrame:
@@ -40,3 +44,21 @@ def publish_csv(rows: DataFrame, output: Location) -> DataFrame:
     with new_version(output) as version:
         rows.write.csv((version / ROWS).path, header=True)
     return rows.sparkSession.read.csv((version / ROWS).path, schema=rows.schema, header=True, mode="FAILFAST")
+
+
+def append_batch(rows: DataFrame, table: Location, batch_id: int) -> None:
+    """Add a stream's batch to a Parquet table once, however often the stream replays it.
+
+    The batch is written where readers don't look and then takes its place by a rename.
+    """
+    target = table / f"batch={batch_id}"
+    if not target.exists():
+        attempt = table / f"_attempt-{uuid.uuid4().hex}"
+        rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(attempt.path)
+        attempt.rename_to(target)
+
+
+def read_batches(table: Location, schema: str) -> DataFrame:
+    """All rows that ``append_batch`` has added."""
+    table.make_folder()
+    return table.read_parquet(schema).drop("batch")

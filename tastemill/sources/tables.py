@@ -7,10 +7,12 @@ A table ``name`` is looked for in this order:
 3. ``name/`` with raw files: text for the ``*_lines`` tables, tab-separated with a header for the others.
 """
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastemill.frames import derive
 from tastemill.sources.folders import VERSION_NAME, Location, required_version
@@ -31,14 +33,19 @@ SCHEMAS = {
     "artist_lines": "file_name string, line_no bigint, raw_line binary",
     "artist_tags": "listener_id bigint, artist_id bigint, tag_id bigint, tagged_on date",
     "sweep_reports": "report_id bigint, split_mode string, report_json string",
+    "experiment_lists": "listener_id bigint, arm string, place int, artist_id bigint",
+    "listening_outcomes": "listener_id bigint, artist_id bigint, n_plays bigint, n_skips bigint, n_later_plays bigint",
 }
 
+# A column may be stored in any type of the family of its declared type.
+TYPE_FAMILIES = ({"tinyint", "smallint", "int", "bigint"}, {"timestamp", "timestamp_ntz"})
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, files: Sequence[str] | None = None) -> DataFrame:
     """An input table with exactly its declared columns. ``files`` picks files of a lines table, which must exist."""
     parquet, folder = Location(spark, data_dir) / f"{name}.parquet", Location(spark, data_dir) / name
     if parquet.exists():
-        rows = spark.read.parquet(parquet.path)
+        rows = parquet.read_parquet(_stored_schema(parquet, parquet.modified_at()))
         rows = _named_files(rows, files) if files else rows
     elif not folder.exists():
         raise FileNotFoundError(f"Table {name} is missing: neither {parquet.path} nor {folder.path} exists")
@@ -51,6 +58,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str, files: Sequence[st
     return conform(rows, name)
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
+    """The Parquet files of ``name.parquet`` or of the folder ``name``, present and future, as a stream."""
+    folder = Location(spark, data_dir)
+    if not any((folder / candidate).exists() for candidate in (f"{name}.parquet", name)):
+        raise FileNotFoundError(f"Table {name} is missing from {data_dir}")
+    # A stream can't be pointed at a single file, but a pattern may match one.
+    either = folder / f"{{{name}.parquet,{name}}}"
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(either.path)
+
+
+@functools.lru_cache(maxsize=64)
+def _stored_schema(table: Location, modified_at: int) -> StructType:
+    """Reading a Parquet footer takes a Spark job, so it is done once for each state of a table."""
+    return table.spark.read.parquet(table.path).schema
+
+
 def read_tab_separated(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """ISO-8859-1 files with a header line and no quoting. Columns go by position; a field that doesn't parse is null.
 
@@ -67,11 +90,13 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     problems = [
         f"{column} should be {sql_type} but is {found.get(column, 'missing')}"
         for column, sql_type in expected.items()
-        if found.get(column) != sql_type
+        if not any({found.get(column), sql_type} <= family for family in ({sql_type}, *TYPE_FAMILIES))
     ]
     if problems:
         raise ValueError(f"Table {name} does not fit its schema: {'; '.join(problems)}")
-    return rows.selectExpr(*expected)
+    if rows.dtypes == list(expected.items()):
+        return rows
+    return rows.selectExpr(*(f"CAST({column} AS {sql_type}) AS {column}" for column, sql_type in expected.items()))
 
 
 def _named_files(lines: DataFrame, files: Sequence[str]) -> DataFrame:

@@ -10,15 +10,18 @@ import shutil
 import tempfile
 import threading
 import uuid
+from typing import Any
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tastemill.sources.folders import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
+_staged_paths: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,4 +68,20 @@ def staged(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = fresh_folder(spark, "staged")
     rows.write.parquet(path)
+    _staged_paths.append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def staged_with_totals(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Stage ``rows`` and compute SQL aggregates over them while they are written."""
+    observation = Observation()
+    table = staged(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())))
+    return table, observation.get
+
+
+def discard_staged(spark: SparkSession) -> None:
+    """Remove the tables that this process has staged. Results that still read from them stop working."""
+    configuration = spark._jsc.hadoopConfiguration()
+    while _staged_paths:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(_staged_paths.pop())
+        path.getFileSystem(configuration).delete(path, True)
