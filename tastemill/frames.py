@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_JOBS = 6
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 2_500_000
 
 
 def summarize(rows: DataFrame, by: Sequence[str] = (), /, **measures: str) -> DataFrame:
@@ -56,6 +56,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def stack_for_arrow(frames: Iterable[DataFrame]) -> DataFrame:
+    """As ``stack``, but a missing array is empty: Spark takes quadratic time to hand runs of null arrays to Python."""
+    rows = stack(frames)
+    arrays = (name for name, sql_type in rows.dtypes if sql_type.startswith("array"))
+    return derive(rows, **{name: f"coalesce({name}, array())" for name in arrays})
+
+
 def side_by_side(frames: Iterable[DataFrame]) -> DataFrame:
     """One row with the columns of several one-row frames."""
     rows = stack(frames)

@@ -1,5 +1,8 @@
 """Helpers for the numpy code that runs inside tasks. A *run* is a stretch of equal values in a sorted vector."""
 
+import pickle
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,6 +23,16 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def pack(**arrays: np.ndarray) -> bytes:
+    """Named arrays as one binary value, for a later task of the same job."""
+    return pickle.dumps(arrays, pickle.HIGHEST_PROTOCOL)
+
+
+def unpack(column: pa.Array | pa.ChunkedArray) -> Iterator[dict[str, np.ndarray]]:
+    """The arrays in each value of a packed column."""
+    return (pickle.loads(value.as_buffer()) for value in column)
+
+
 def positions_in(values: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Where each value stands among distinct ``ids``, or -1."""
     return pc.index_in(pa.array(values), value_set=pa.array(ids)).fill_null(-1).to_numpy().astype(np.intp)

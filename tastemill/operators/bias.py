@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tastemill.frames import derive, stack, summarize
 from tastemill.functions.dates import BIN_DAYS, day_number, time_bin
-from tastemill.functions.scores import literal, snap_to_zero
+from tastemill.functions.scores import literal, share, snap_to_zero
 from tastemill.workspace import staged, staged_with_totals
 
 
@@ -182,8 +182,8 @@ def _user_terms(grid: Sequence[BiasSettings], mean: str) -> dict[str, str]:
         terms[f"user_bias_{i}"] = f"sum({left}) / (count(*) + {literal(settings.lambda_user)})"
         if settings.temporal:
             covariation = f"sum(day * {left}) - avg(day) * sum({left})"
-            variation = "sum(DOUBLE(day) * day) - avg(day) * sum(day)"
-            terms[f"slope_{i}"] = f"coalesce(try_divide({covariation}, {variation} + {literal(settings.lambda_drift)}), 0D)"
+            variation = f"sum(DOUBLE(day) * day) - avg(day) * sum(day) + {literal(settings.lambda_drift)}"
+            terms[f"slope_{i}"] = share(covariation, variation)
             terms |= {"mean_day": "avg(day)", "first_day": "min(day)", "last_day": "max(day)"}
     return terms
 

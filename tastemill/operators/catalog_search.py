@@ -9,17 +9,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tastemill.frames import stack, task_count, totals
+from tastemill.frames import stack, stack_for_arrow, task_count, totals
 from tastemill.functions.arrays import best_in_runs, positions_in, to_numpy
 from tastemill.functions.scores import TIE_MARGIN, highest_first
 from tastemill.operators.ordering import top_k
 from tastemill.operators.tiles import MAX_PARTITIONS
 
 ITEMS_PER_SHARD = 50_000
-USERS_PER_BLOCK = 50_000
+USERS_PER_BLOCK = 100_000
 MIN_TILE_SCORES = 2_000_000
 SCORES_PER_CHUNK = 1 << 19
 LANES = 256
@@ -32,13 +31,13 @@ def best_items(
 
     The inputs are stored rows of ``user_id, vector``, of ``item_id, vector`` and of ``user_id, item_id``.
     """
-    size = totals(stack([users.select("user_id"), items.select("item_id")]), n_users="count(user_id)", n_items="count(item_id)")
+    size = totals(stack([users, items]), n_users="count(user_id)", n_items="count(item_id)")
     n_shards = max(1, math.ceil(size["n_items"] / items_per_shard))
     fewest_users = MIN_TILE_SCORES * n_shards / max(1, size["n_items"])
     n_blocks = task_count(users.sparkSession, size["n_users"], fewest_users, USERS_PER_BLOCK)
 
     block, shard = f"pmod(xxhash64(user_id), {n_blocks}) AS block", f"pmod(xxhash64(item_id), {n_shards}) AS shard"
-    rows = stack(
+    rows = stack_for_arrow(
         [
             users.selectExpr("user_id", "vector", block, f"explode(sequence(0L, {n_shards - 1})) AS shard"),
             items.selectExpr("item_id", "vector", shard, f"explode(sequence(0L, {n_blocks - 1})) AS block"),
@@ -61,7 +60,7 @@ def _search_tile(rows: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
     user_ids, item_ids = to_numpy(users["user_id"]), to_numpy(items["item_id"])
     user_vectors, item_vectors = to_numpy(users["vector"]), to_numpy(items["vector"]).T.copy()
 
-    known = rows.select(["user_id", "item_id"]).filter(pc.is_null(rows["vector"]))
+    known = rows.select(["user_id", "item_id"]).drop_null()
     row, column = positions_in(to_numpy(known["user_id"]), user_ids), positions_in(to_numpy(known["item_id"]), item_ids)
     known_cells = np.sort((row * len(items) + column)[(row >= 0) & (column >= 0)])
 
@@ -75,8 +74,8 @@ def _search_tile(rows: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
         user, item = np.divmod(np.flatnonzero(scores >= _entry_bar(scores, k)[:, None]), len(items))
         score = scores[user, item].astype(np.float64)
         best, place = best_in_runs(user, score, k)
-        found = {"user_id": user_ids[first + user[best]], "place": place.astype(np.int32), "item_id": item_ids[item[best]]}
-        yield pa.record_batch(found | {"score": score[best]})
+        columns = [user_ids[first + user[best]], place.astype(np.int32), item_ids[item[best]], score[best]]
+        yield pa.record_batch(columns, names=["user_id", "place", "item_id", "score"])
 
 
 def _entry_bar(scores: np.ndarray, k: int) -> np.ndarray:

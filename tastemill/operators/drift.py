@@ -4,6 +4,8 @@ Taste moves with time, and which movies somebody chose to rate says something ab
 themselves are unknown.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from tastemill.frames import summarize
@@ -11,7 +13,7 @@ from tastemill.functions.dates import day_number
 from tastemill.functions.scores import array_of, literal
 from tastemill.operators.bias import BiasModel
 from tastemill.operators.cleaning import RATING_KEY
-from tastemill.operators.factors import FactorModel, FactorSettings
+from tastemill.operators.factors import FactorModel, FactorSettings, fit_factor_grid
 from tastemill.workspace import staged
 
 DRIFT_EXPONENT = 0.4
@@ -27,6 +29,12 @@ def with_phase(ratings: DataFrame, bias: BiasModel) -> DataFrame:
     return ratings.join(spans, "user_id", "left").selectExpr(*ratings.columns, f"coalesce({phase}, 0D) AS phase")
 
 
+def fit_signals(train: DataFrame, chosen: DataFrame, settings: FactorSettings) -> dict[str, FactorModel]:
+    """From stored ratings with a ``phase``: models of ``steady`` and of ``drifting`` tastes, and one of ``choices``."""
+    models = fit_factor_grid(train, [settings, replace(settings, drift="phase")])
+    return {"steady": models.pick(0), "drifting": models.pick(1), "choices": choice_model(models.pick(1), chosen)}
+
+
 def choice_model(model: FactorModel, chosen: DataFrame) -> FactorModel:
     """The model's movies with users who are described only by the stored pairs that they have ``chosen`` to rate.
 
@@ -46,4 +54,4 @@ def choice_model(model: FactorModel, chosen: DataFrame) -> FactorModel:
         factors=array_of(f"FLOAT(sum({share}) / sqrt(count(*)))" for share in others),
         drift="CAST(array() AS ARRAY<FLOAT>)",
     )
-    return FactorModel(FactorSettings(model.settings.rank, model.settings.penalty), users, model.movies)
+    return FactorModel(replace(model.settings, drift=None), staged(users), model.movies)

@@ -33,7 +33,8 @@ def compare_arms(served: DataFrame, outcomes: DataFrame) -> DataFrame:
     """
     counts = ("n_plays", "n_skips", "n_later_plays")
     did = summarize(outcomes, PLAY_KEY, **{name: f"sum({name})" for name in counts})
-    listeners = summarize(served.join(did, PLAY_KEY, "left").fillna(0, counts), ["listener_id", "arm"], **ONLINE_METRICS)
+    reactions = served.join(did, PLAY_KEY, "left").fillna(0, counts)
+    listeners = summarize(reactions, ["listener_id", "arm"], **ONLINE_METRICS)
     values = listeners.unpivot("arm", list(ONLINE_METRICS), "metric", "value")
 
     control, treatment = (f"IF(arm = '{arm}', value, NULL)" for arm in (CONTROL, TREATMENT))
@@ -49,5 +50,8 @@ def compare_arms(served: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
     margin = f"{literal(CRITICAL_Z)} * std_error"
     return derive(
-        arms, ci_low=f"difference - {margin}", ci_high=f"difference + {margin}", significant=f"abs(difference) > {margin}"
+        arms,
+        ci_low=f"difference - {margin}",
+        ci_high=f"difference + {margin}",
+        significant=f"abs(difference) > {margin}",
     )

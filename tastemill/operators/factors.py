@@ -18,14 +18,26 @@ from pyspark.sql import DataFrame
 from tastemill.frames import concurrently
 from tastemill.functions.arrays import hashed_uniform
 from tastemill.functions.scores import array_of, dot, struct_of
-from tastemill.operators.rating_graph import MAX_BLOCK_RATINGS, PARTNER, Block, Step, rating_graph
+from tastemill.operators.rating_graph import (
+    MAX_BLOCK_RATINGS,
+    PARTNER,
+    Block,
+    Step,
+    as_rows,
+    kept,
+    place_ratings,
+    rating_graph,
+)
 from tastemill.workspace import checkpointed, staged
 
 ROUNDS = 10
 SEED = 45
-ROUNDS_PER_CHECKPOINT = 4
+ROUNDS_PER_CHECKPOINT = 5
 BATCH_RATINGS = 4096
 
+# Keeps the equations solvable for an entity none of whose ratings has a target.
+LEAST_RIDGE = 1e-12
+
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -132,15 +144,16 @@ def fit_factor_grid(
     steps = {side: _LeastSquares(in_blocks, side).step() for side in PARTNER}
     columns = {name: f"FLOAT({sql})" for sql, name in column_of.items()}
 
-    with rating_graph(train, columns, sum(s.width("user") for s in grid), max_block_ratings) as graph:
-        users = partial(_starting_users, grid, seed)
-        for rounds_left in reversed(range(rounds)):
-            movies = graph.update("movie", steps["movie"], users)
-            if rounds_left % ROUNDS_PER_CHECKPOINT == 0:
-                movies = checkpointed(movies)
-            users = graph.update("user", steps["user"], movies)
-        tables = [_by_setting(users, grid, "user"), _by_setting(movies, grid, "movie")]
-        return FactorGrid(grid, *concurrently(train.sparkSession, [partial(staged, table) for table in tables]))
+    graph = rating_graph(place_ratings(train, sum(s.width("user") for s in grid), max_block_ratings), columns)
+    users = partial(_starting_users, grid, seed)
+    for rounds_left in reversed(range(rounds)):
+        movies = graph.update("movie", steps["movie"], users, keep=not rounds_left)
+        if rounds_left % ROUNDS_PER_CHECKPOINT == 0:
+            movies = checkpointed(movies)
+        users = graph.update("user", steps["user"], movies, keep=not rounds_left)
+    solved = {"user": checkpointed(kept(users)), "movie": kept(movies)}
+    tables = (_by_setting(as_rows(parcels, "float"), grid, side) for side, parcels in solved.items())
+    return FactorGrid(grid, *concurrently(train.sparkSession, [partial(staged, table) for table in tables]))
 
 
 def _starting_users(grid: Sequence[FactorSettings], seed: int, ids: np.ndarray) -> np.ndarray:
@@ -178,7 +191,7 @@ class _LeastSquares:
     side: str
 
     def step(self) -> Step:
-        return Step(self.solve, self.add_up, self.finish, np.float32)
+        return Step(self.solve, self.add_up, self.finish)
 
     def solve(self, block: Block) -> np.ndarray:
         solved = np.empty((len(block.starts), sum(s.width(self.side) for s in self.grid)), dtype=np.float32)
@@ -196,7 +209,7 @@ class _LeastSquares:
     def finish(self, sums: np.ndarray) -> np.ndarray:
         parts = np.split(sums, np.cumsum(self._equation_sizes())[:-1], axis=1)
         shaped = (part.reshape(len(sums), s.width(self.side), -1) for part, s in zip(parts, self.grid))
-        return np.hstack([_solve_equations(equations) for equations in shaped])
+        return np.hstack([_solve_equations(equations) for equations in shaped], dtype=np.float32)
 
     def _equation_sizes(self) -> list[int]:
         return [s.width(self.side) * (s.width(self.side) + 1) for s in self.grid]
@@ -249,7 +262,7 @@ class _Problem:
                 x[..., -settings.rank :] += moved
         unused = (positions < 0) | np.isnan(y)
         x[unused] = y[unused] = 0
-        return x, y[..., None], settings.penalty * np.maximum((~unused).sum(axis=1), 1)[:, None, None]
+        return x, y[..., None], settings.penalty * (~unused).sum(axis=1)[:, None, None] + LEAST_RIDGE
 
 
 def _solve_equations(equations: np.ndarray) -> np.ndarray:

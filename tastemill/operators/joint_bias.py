@@ -25,7 +25,8 @@ def fit_joint_biases(
     train: DataFrame, settings: BiasSettings = STATIC, max_broadcast_movies: int = MAX_BROADCAST_MOVIES
 ) -> BiasModel:
     """A static model of stored ratings, with the movie and user lambdas of ``settings``."""
-    user_weight, movie_weight = (f"(count(*) + {literal(prior)})" for prior in (settings.lambda_user, settings.lambda_movie))
+    user_weight = f"(count(*) + {literal(settings.lambda_user)})"
+    movie_weight = f"(count(*) + {literal(settings.lambda_movie)})"
     users = summarize(train, ["user_id"], n="count(*)", total="sum(rating)", weight=user_weight)
     users, overall = staged_with_totals(users, mean="sum(total) / sum(n)", n_ratings="sum(n)")
     if overall["mean"] is None:
@@ -37,8 +38,8 @@ def fit_joint_biases(
     )
     start = summarize(cells, ["movie_id"], n_ratings="count(*)", vector=f"array({movie_weight}, 0D, sum(rest), 0D)")
     start, found = staged_with_totals(start, n_movies="count(*)")
-    with movie_matrix(cells, overall["n_ratings"], start, found["n_movies"], 1, max_broadcast_movies) as matrix:
-        solved = _conjugate_gradients(matrix).to_frame().selectExpr("movie_id", f"vector[{_SOLUTION}] AS overall_bias")
+    matrix = movie_matrix(cells, overall["n_ratings"], start, found["n_movies"], 1, max_broadcast_movies)
+    solved = _conjugate_gradients(matrix).to_frame().selectExpr("movie_id", f"vector[{_SOLUTION}] AS overall_bias")
 
     movies = start.select("movie_id", "n_ratings").join(solved, "movie_id")
     user_bias = f"sum(rating - {mean} - overall_bias) / {user_weight}"
@@ -47,13 +48,13 @@ def fit_joint_biases(
 
 
 def _conjugate_gradients(matrix: MovieMatrix) -> MovieMatrix:
-    (error,), turn = matrix.total(_error), 0.0
+    error, turn = matrix.total(_error), 0.0
     goal = max(error, 1e-6) * TOLERANCE**2
     while error > goal:
         matrix = matrix.map(partial(_aim, turn)).with_product(1)
-        (curvature,) = matrix.total(lambda rows: rows[:, _DIRECTION] @ _effect(rows))
+        curvature = matrix.total(lambda rows: rows[:, _DIRECTION] @ _effect(rows))
         matrix = matrix.map(partial(_advance, error / curvature))
-        (remaining,) = matrix.total(_error)
+        remaining = matrix.total(_error)
         error, turn = remaining, remaining / error
     return matrix
 

@@ -60,14 +60,18 @@ def per_model(rows: DataFrame, predictions: Mapping[str | int, str], name: str =
 
 
 def ranking_metrics(
-    scored: DataFrame, ks: Sequence[int], by: Sequence[str] = (), threshold: float = RELEVANT_RATING
+    scored: DataFrame,
+    ks: Sequence[int],
+    by: Sequence[str] = (),
+    threshold: float = RELEVANT_RATING,
+    coverage: bool = False,
 ) -> DataFrame:
     """Order each user's stored, scored ratings by ``prediction`` and judge the first ``k``, for each k.
 
     - ``fixed_precision`` divides hits by k and covers the ``n_relevant_users`` who have a relevant movie;
     - ``available_precision`` divides by the length that a list has and covers all ``n_users``;
     - ``recall`` covers the users with a relevant movie, and ``f1`` combines it with the available precision;
-    - ``n_recommended`` counts the movies that are on any list.
+    - with ``coverage``, ``n_recommended`` counts the movies that are on any list.
     """
     rows = scored.selectExpr(
         *by, "user_id", "movie_id", f"rating >= {threshold} AS relevant", f"{highest_first('prediction')} AS sort_key"
@@ -89,11 +93,11 @@ def ranking_metrics(
             fixed_precision=f"avg(IF(n_relevant > 0, hits[{i}] / {k}, NULL))",
             available_precision=f"avg(hits[{i}] / least(n_rated, {k}))",
             recall=f"avg(try_divide(hits[{i}], n_relevant))",
-            n_recommended=f"count_if(best_place <= {k})",
+            **{"n_recommended": f"count_if(best_place <= {k})"} if coverage else {},
         )
         for i, k in enumerate(ks)
     )
-    metrics = summarize(stack([users, movies]), by, at_k=at_k).selectExpr(*by, "inline(at_k)")
+    metrics = summarize(stack([users, movies]) if coverage else users, by, at_k=at_k).selectExpr(*by, "inline(at_k)")
     return derive(metrics, f1=harmonic_mean("available_precision", "recall"))
 
 

@@ -2,12 +2,11 @@
 
 ``A`` is a sparse user-by-movie matrix, and multiplying by it is always a Spark job. While the catalog is small
 enough, the numbers per movie are broadcast like the parameters of any linear model, and a product is one pass over
-cached ratings. Beyond that size they stay in a DataFrame and a product is two shuffles.
+the ratings without a shuffle. Beyond that size they stay in a DataFrame and a product runs on ``rating_graph``.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Protocol, Self
 
@@ -16,16 +15,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tastemill.frames import task_count
-from tastemill.functions.arrays import expand_ranges, positions_in, to_lists, to_numpy
+from tastemill.functions.arrays import expand_ranges, pack, positions_in, to_lists, to_numpy, unpack
 from tastemill.operators.rating_graph import (
     MAX_BLOCK_RATINGS,
     MIN_BLOCK_NUMBERS,
     Block,
     RatingGraph,
     Step,
+    as_parcels,
+    as_rows,
+    kept,
+    place_ratings,
     rating_graph,
 )
-from tastemill.workspace import checkpointed
+from tastemill.workspace import checkpointed, staged
 
 MAX_BROADCAST_MOVIES = 50_000
 SUMS_PER_TASK = 16
@@ -40,7 +43,7 @@ class MovieMatrix(Protocol):
         """Replace the rows, any number at a time."""
 
     def total(self, measure: RowFunction) -> np.ndarray:
-        """A small array that adds up over rows, flattened."""
+        """A number or small array that adds up over rows."""
 
     def with_product(self, n_columns: int) -> Self:
         """Append ``AᵀA`` times the last columns."""
@@ -49,28 +52,38 @@ class MovieMatrix(Protocol):
         """The rows as ``movie_id`` and ``vector``."""
 
 
-@contextmanager
 def movie_matrix(
     cells: DataFrame, n_cells: int, movies: DataFrame, n_movies: int, width: int, max_broadcast_movies: int
-) -> Iterator[MovieMatrix]:
-    """Start from the ``vector`` of ``movies``; ``A`` has the ``value`` of stored ``cells``, products the ``width``."""
+) -> MovieMatrix:
+    """Start from the ``vector`` of ``movies``. ``A`` holds the ``value`` of stored ``cells``.
+
+    ``width`` is the most columns that a product will have.
+    """
     if n_movies > max_broadcast_movies:
-        with rating_graph(cells, {"value": "value"}, 2 * width) as graph:
-            yield _Partitioned(graph, checkpointed(movies.selectExpr("movie_id AS entity", "vector")))
-        return
+        placement = place_ratings(cells, 2 * width)
+        routes = staged(placement.ratings.selectExpr("movie_id AS entity", "user_block AS block").distinct())
+        rows = checkpointed(movies.selectExpr("movie_id AS entity", "vector"))
+        return _Partitioned(rating_graph(placement, {"value": "value"}), routes, rows)
+
+    start = movies.toArrow()
+    movie_ids = to_numpy(start["movie_id"])
+
+    def index(part: pa.Table) -> dict[str, np.ndarray]:
+        return {
+            "user": positions_in(to_numpy(part["user_id"]), to_numpy(part["user_id"].unique())).astype(np.int32),
+            "movie": positions_in(to_numpy(part["movie_id"]), movie_ids).astype(np.int32),
+            "value": to_numpy(part["value"]),
+        }
+
     # No user has more ratings than there are movies, so no partition is hot.
     n_parts = task_count(cells.sparkSession, n_cells, MIN_BLOCK_NUMBERS / (width + 4), MAX_BLOCK_RATINGS)
-    by_user = cells.select("movie_id", "user_id", "value").repartition(n_parts, "user_id").persist()
-    try:
-        start = movies.toArrow()
-        yield _Broadcast(by_user, n_parts, to_numpy(start["movie_id"]), to_numpy(start["vector"]))
-    finally:
-        by_user.unpersist()
+    by_user = cells.select("movie_id", "user_id", "value").repartition(n_parts, "user_id")
+    return _Broadcast(checkpointed(_pack_partitions(by_user, index)), n_parts, movie_ids, to_numpy(start["vector"]))
 
 
 @dataclass(frozen=True)
 class _Broadcast:
-    by_user: DataFrame
+    parts: DataFrame
     n_parts: int
     movie_ids: np.ndarray
     rows: np.ndarray
@@ -79,31 +92,32 @@ class _Broadcast:
         return replace(self, rows=change(self.rows))
 
     def total(self, measure: RowFunction) -> np.ndarray:
-        return np.ravel(measure(self.rows))
+        return measure(self.rows)
 
     def with_product(self, n_columns: int) -> Self:
-        context = self.by_user.sparkSession.sparkContext
-        shared = context.broadcast((self.movie_ids, self.rows[:, -n_columns:].T.copy()))
+        shared = self.parts.sparkSession.sparkContext.broadcast(self.rows[:, -n_columns:].T.copy())
+
+        def multiply(cells: dict[str, np.ndarray]) -> np.ndarray:
+            user, movie, value = cells["user"].astype(np.intp), cells["movie"].astype(np.intp), cells["value"]
+            per_user = (np.bincount(user, value * column[movie]) for column in shared.value)
+            return np.array([np.bincount(movie, value * column[user], shared.value.shape[1]) for column in per_user])
 
-        def multiply(cells: pa.Table) -> np.ndarray:
-            movie_ids, columns = shared.value
-            user = positions_in(to_numpy(cells["user_id"]), to_numpy(cells["user_id"].unique()))
-            movie, value = positions_in(to_numpy(cells["movie_id"]), movie_ids), to_numpy(cells["value"])
-            per_user = (np.bincount(user, value * column[movie]) for column in columns)
-            return np.array([np.bincount(movie, value * column[user], len(movie_ids)) for column in per_user])
+        def multiply_all(parts: pa.Table) -> np.ndarray:
+            return sum(map(multiply, unpack(parts["packed"])))
 
-        product = _sum_over_partitions(self.by_user, multiply, self.n_parts).reshape(n_columns, -1)
+        product = _sum_over_partitions(self.parts, multiply_all, self.n_parts)
         shared.destroy()
         return replace(self, rows=np.hstack([self.rows, product.T]))
 
     def to_frame(self) -> DataFrame:
         table = pa.table({"movie_id": self.movie_ids, "vector": to_lists(self.rows)})
-        return self.by_user.sparkSession.createDataFrame(table)
+        return self.parts.sparkSession.createDataFrame(table)
 
 
 @dataclass(frozen=True)
 class _Partitioned:
     graph: RatingGraph
+    routes: DataFrame
     rows: DataFrame
 
     def map(self, change: RowFunction) -> Self:
@@ -114,16 +128,16 @@ class _Partitioned:
         return replace(self, rows=self.rows.mapInArrow(apply, "entity bigint, vector array<double>"))
 
     def total(self, measure: RowFunction) -> np.ndarray:
-        n_parts = self.graph.n_blocks
-        return _sum_over_partitions(self.rows.repartition(n_parts), lambda part: measure(to_numpy(part["vector"])), n_parts)
+        parts = self.rows.repartition(self.graph.n_blocks, "entity")
+        return _sum_over_partitions(parts, lambda part: measure(to_numpy(part["vector"])), self.graph.n_blocks)
 
     def with_product(self, n_columns: int) -> Self:
-        step = Step(_weighted_sums, _weighted_sums, np.asarray, np.float64)
+        step = Step(_weighted_sums, _weighted_sums, np.asarray)
         movies = self.rows.selectExpr("entity", f"slice(vector, {-n_columns}, {n_columns}) AS vector")
-        users = self.graph.update("user", step, self.graph.addressed("movie", movies))
-        product = self.graph.update("movie", step, users).selectExpr("entity", "vector AS product")
-        extended = self.rows.join(product, "entity").selectExpr("entity", "concat(vector, product) AS vector")
-        return replace(self, rows=checkpointed(extended))
+        users = self.graph.update("user", step, as_parcels(self.routes.join(movies.hint("merge"), "entity")))
+        product = as_rows(kept(self.graph.update("movie", step, users, keep=True)), "double")
+        both = self.rows.hint("merge").join(product.selectExpr("entity", "vector AS product"), "entity")
+        return replace(self, rows=checkpointed(both.selectExpr("entity", "concat(vector, product) AS vector")))
 
     def to_frame(self) -> DataFrame:
         return self.rows.withColumnRenamed("entity", "movie_id")
@@ -137,18 +151,22 @@ def _weighted_sums(block: Block) -> np.ndarray:
     return np.array(sums, dtype=np.float64).T
 
 
+def _pack_partitions(rows: DataFrame, convert: Callable[[pa.Table], dict[str, np.ndarray]]) -> DataFrame:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            yield pa.record_batch({"packed": [pack(**convert(pa.Table.from_batches(received)))]})
+
+    return rows.mapInArrow(apply, "packed binary")
+
+
 def _sum_over_partitions(rows: DataFrame, measure: Callable[[pa.Table], np.ndarray], n_parts: int) -> np.ndarray:
     """Add up one array per partition in a tree, so that no step receives more than a few of them."""
 
-    def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := list(batches):
-            yield pa.record_batch({"total": [np.asarray(measure(pa.Table.from_batches(received))).tobytes()]})
-
-    def add(parts: pa.Table) -> np.ndarray:
-        return sum(np.frombuffer(part.as_buffer()) for part in parts["total"])
+    def add(shares: pa.Table) -> np.ndarray:
+        return sum(share["total"] for share in unpack(shares["packed"]))
 
-    partial_sums = rows.mapInArrow(measure_partition, "total binary")
+    shares = _pack_partitions(rows, lambda part: {"total": measure(part)})
     if n_parts <= SUMS_PER_TASK:
-        return add(partial_sums.toArrow())
+        return add(shares.toArrow())
     n_parts = math.ceil(n_parts / SUMS_PER_TASK)
-    return _sum_over_partitions(partial_sums.repartition(n_parts), add, n_parts)
+    return _sum_over_partitions(shares.repartition(n_parts), add, n_parts)

@@ -1,31 +1,41 @@
 """Ratings laid out for iterative jobs in which every user and movie is computed from its partners' vectors.
 
-The ratings are partitioned twice, into blocks of users and into blocks of movies, and then stay where they are.
-A step shuffles only vectors, each one once to every block that needs it. A user or movie with more ratings than
-a block should hold is salted over several blocks, which add up their shares before these are brought together.
+The ratings are partitioned twice, into blocks of users and into blocks of movies, and checkpointed. A step is one
+cogroup: each block meets the partner vectors that it needs, computes its own and addresses them to the blocks of
+the other side. A user or movie with more ratings than a block should hold is salted over several blocks, which add
+up their shares before these are brought together.
+
+Rows are ``(block, packed)``: a whole block or parcel of vectors travels as one value, because converting millions
+of small rows for Python at every step would cost several times the arithmetic.
 """
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
-from tastemill.frames import broadcast_if_small, concurrently, derive, stack, summarize, task_count, totals
-from tastemill.functions.arrays import positions_in, runs, to_lists, to_numpy
+from tastemill.frames import broadcast_if_small, concurrently, stack, summarize, task_count, totals
+from tastemill.functions.arrays import pack, positions_in, runs, to_lists, to_numpy, unpack
 from tastemill.workspace import checkpointed
 
 PARTNER = {"user": "movie", "movie": "user"}
 
 MAX_BLOCK_RATINGS = 1_000_000
 MIN_BLOCK_NUMBERS = 500_000
-MAX_BLOCK_NUMBERS = 64_000_000
+MAX_BLOCK_NUMBERS = 100_000_000
+VECTORS_PER_PARCEL = 4096
+
+_ARROW_SCHEMA = pa.schema({"block": pa.int32(), "packed": pa.binary()})
+_SCHEMA = from_arrow_schema(_ARROW_SCHEMA)
+
+# Parcels that aren't meant for a block of the other side: this address holds a step's results, and the addresses
+# below it collect the shares of salted entities.
+_RESULTS = -1
 
 
 class Block(NamedTuple):
@@ -47,99 +57,157 @@ class Step(NamedTuple):
     solve: Callable[[Block], np.ndarray]
     add_up: Callable[[Block], np.ndarray]
     finish: Callable[[np.ndarray], np.ndarray]
-    dtype: type[np.floating]
 
 
 @dataclass(frozen=True)
 class RatingGraph:
-    """The ratings in blocks of each side; ``salted`` names the sides on which some entity is spread over several."""
+    """The blocks of each side; ``salted`` names the sides on which some entity is spread over several."""
 
-    ratings: Mapping[str, DataFrame]
+    blocks: Mapping[str, GroupedData]
     n_blocks: int
     salted: set[str]
 
-    @cached_property
-    def blocks(self) -> dict[str, GroupedData]:
-        return {side: rows.groupBy("block") for side, rows in self.ratings.items()}
+    def update(
+        self, side: str, step: Step, partners: DataFrame | Callable[[np.ndarray], np.ndarray], keep: bool = False
+    ) -> DataFrame:
+        """Compute one side's vectors as parcels for the other side and, with ``keep``, also for ``kept``.
 
-    def update(self, side: str, step: Step, partners: DataFrame | Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-        """Compute ``entity``, ``n_ratings``, ``vector`` and the blocks that it is ``needed_by`` for one side.
-
-        ``partners`` is such a result for the other side, or a function that makes up vectors from ids.
+        ``partners`` holds the other side's parcels, or is a function that makes up vectors from ids.
         """
-        salted = side in self.salted
-        schema = _step_schema(step, "needed_by", *["sums"] * salted)
 
-        def from_received(ratings: pa.Table, received: pa.Table) -> pa.Table:
-            return _run_step(step, ratings, to_numpy(received["entity"]), to_numpy(received["vector"]), salted)
+        def from_parcels(block: pa.Table, parcels: pa.Table) -> pa.Table:
+            received = list(unpack(parcels["packed"]))
+            ids, vectors = (np.concatenate([parcel[name] for parcel in received]) for name in ("ids", "vectors"))
+            return _as_table(row for own in unpack(block["packed"]) for row in _run_step(step, own, ids, vectors, keep))
 
-        def from_start(ratings: pa.Table) -> pa.Table:
-            ids = to_numpy(ratings["partner"].unique())
-            return _run_step(step, ratings, ids, partners(ids), salted)
+        def from_start(block: pa.Table) -> pa.Table:
+            (own,) = unpack(block["packed"])
+            return _as_table(_run_step(step, own, own["partner_ids"], partners(own["partner_ids"]), keep))
 
         if isinstance(partners, DataFrame):
-            sent = partners.selectExpr("explode(needed_by) AS block", "entity", "vector")
-            received = sent.repartitionById(self.n_blocks, "block").groupBy("block")
-            result = self.blocks[side].cogroup(received).applyInArrow(from_received, schema)
+            parcels = _by_block(partners.where(f"block > {_RESULTS}"), self.n_blocks)
+            sent = self.blocks[side].cogroup(parcels).applyInArrow(from_parcels, _SCHEMA)
         else:
-            result = self.blocks[side].applyInArrow(from_start, schema)
-        return self._merge_pieces(checkpointed(result), step) if salted else result
+            sent = self.blocks[side].applyInArrow(from_start, _SCHEMA)
+        return _merge_pieces(checkpointed(sent), step, self.n_blocks, keep) if side in self.salted else sent
+
+
+def kept(sent: DataFrame) -> DataFrame:
+    """The parcels in which an update has kept each entity's vector once."""
+    return sent.where(f"block = {_RESULTS}")
+
+
+def as_rows(parcels: DataFrame, number_type: str) -> DataFrame:
+    """Kept parcels as rows of ``entity``, ``n_ratings`` and ``vector``."""
+
+    def unwrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parcel in (parcel for batch in batches for parcel in unpack(batch["packed"])):
+            columns = [parcel["ids"], parcel["counts"], to_lists(parcel["vectors"])]
+            yield pa.record_batch(columns, names=["entity", "n_ratings", "vector"])
+
+    return parcels.mapInArrow(unwrap, f"entity bigint, n_ratings bigint, vector array<{number_type}>")
+
+
+def as_parcels(addressed: DataFrame) -> DataFrame:
+    """Rows of ``block``, ``entity`` and ``vector`` in the form that ``update`` takes."""
+
+    def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (batch.sort_by("block") for batch in batches):
+            blocks, ids, vectors = (to_numpy(batch[name]) for name in ("block", "entity", "vector"))
+            yield from _as_table(_parcels(blocks, np.arange(len(ids)), ids=ids, vectors=vectors)).to_batches()
+
+    return addressed.mapInArrow(wrap, _SCHEMA)
+
+
+def _by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
+    return rows.repartitionById(n_blocks, "block").groupBy("block")
+
 
-    def addressed(self, side: str, vectors: DataFrame) -> DataFrame:
-        """Add ``needed_by`` to rows of ``entity`` and ``vector`` that didn't come from ``update``."""
-        routes = summarize(self.ratings[side], ["entity"], needed_by="collect_set(partner_block)")
-        return vectors.join(routes, "entity")
+def _as_table(rows: Iterator[tuple[int, bytes]]) -> pa.Table:
+    return pa.Table.from_pylist([{"block": block, "packed": packed} for block, packed in rows], _ARROW_SCHEMA)
 
-    def _merge_pieces(self, result: DataFrame, step: Step) -> DataFrame:
-        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums, n_ratings = 0.0, 0
-            for pieces in batches:
-                sums += to_numpy(pieces["sums"]).sum(axis=0, keepdims=True)
-                n_ratings += to_numpy(pieces["n_ratings"]).sum(keepdims=True)
-            vector = to_lists(step.finish(sums).astype(step.dtype))
-            yield pa.record_batch({"entity": pieces["entity"][:1], "n_ratings": n_ratings, "vector": vector})
 
-        merged = result.where("vector IS NULL").groupBy("entity").applyInArrow(merge, _step_schema(step))
-        everywhere = derive(merged, needed_by=f"sequence(0, {self.n_blocks - 1})")
-        return stack([result.where("vector IS NOT NULL").drop("sums"), everywhere])
+def _parcels(addresses: np.ndarray, entities: np.ndarray, **contents: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """For each of the sorted addresses, the contents of the entities that are listed beside it."""
+    for start, length in zip(*runs(addresses)):
+        for part in np.split(entities[start : start + length], range(VECTORS_PER_PARCEL, length, VECTORS_PER_PARCEL)):
+            yield addresses[start], pack(**{name: values[part] for name, values in contents.items()})
 
 
-def _step_schema(step: Step, *more: str) -> StructType:
-    lists = {"vector": pa.from_numpy_dtype(step.dtype), "needed_by": pa.int32(), "sums": pa.float64()}
-    fields = {"entity": pa.int64(), "n_ratings": pa.int64()} | {name: pa.list_(lists[name]) for name in ("vector", *more)}
-    return from_arrow_schema(pa.schema(fields))
+def _run_step(
+    step: Step, own: dict[str, np.ndarray], partner_ids: np.ndarray, partner_vectors: np.ndarray, keep: bool
+) -> Iterator[tuple[int, bytes]]:
+    partner = positions_in(own["partner_ids"], partner_ids)[own["partner"]]
+    block = Block(np.cumsum(own["counts"]) - own["counts"], own["counts"], own, partner, partner_vectors)
+    whole, pieces = np.flatnonzero(~own["is_piece"]), np.flatnonzero(own["is_piece"])
 
+    solved = {"ids": own["ids"][whole], "vectors": step.solve(block.only(whole))}
+    yield from _parcels(own["needed_by"], own["needed"], **solved)
+    if keep:
+        yield from _parcels(np.full(len(whole), _RESULTS), np.arange(len(whole)), counts=block.counts[whole], **solved)
+    for piece, sums in zip(pieces, step.add_up(block.only(pieces))):
+        yield _RESULTS - 1 - own["ids"][piece] % 2**30, pack(id=own["ids"][piece], count=block.counts[piece], sums=sums)
 
-def _run_step(step: Step, ratings: pa.Table, ids: np.ndarray, vectors: np.ndarray, salted: bool) -> pa.Table:
+
+def _merge_pieces(sent: DataFrame, step: Step, n_blocks: int, keep: bool) -> DataFrame:
+    """Finish the salted entities. They have so many partners that every block gets their vectors."""
+    addresses = np.arange(_RESULTS if keep else 0, n_blocks)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, sums = {}, {}
+        for piece in (piece for batch in batches for piece in unpack(batch["packed"])):
+            counts[piece["id"]] = counts.get(piece["id"], 0) + piece["count"]
+            sums[piece["id"]] = sums.get(piece["id"], 0) + piece["sums"]
+        merged = {"ids": np.array([*counts]), "counts": np.array([*counts.values()])}
+        merged["vectors"] = step.finish(np.array([*sums.values()]))
+        everybody = np.tile(np.arange(len(counts)), len(addresses))
+        yield from _as_table(_parcels(addresses.repeat(len(counts)), everybody, **merged)).to_batches()
+
+    finished = sent.where(f"block < {_RESULTS}").groupBy("block").applyInArrow(merge, _SCHEMA)
+    return stack([sent.where(f"block >= {_RESULTS}"), finished])
+
+
+def _pack_block(ratings: pa.Table) -> pa.Table:
+    """Index a block's ratings once, and note which of its whole entities are ``needed`` by which other block."""
+    ratings = ratings.sort_by([("entity", "ascending"), ("partner_block", "ascending"), ("partner", "ascending")])
     columns = {name: to_numpy(ratings[name]) for name in ratings.column_names}
-    starts, counts = runs(columns["entity"])
-    block = Block(starts, counts, columns, positions_in(columns["partner"], ids), vectors)
-    links, _ = runs(columns["entity"], columns["partner_block"])
-    first_links = np.append(np.searchsorted(links, starts), len(links)).astype(np.int32)
-    needed_by = pa.ListArray.from_arrays(first_links, columns["partner_block"][links])
-    entities = pa.table({"entity": columns["entity"][starts], "n_ratings": counts, "needed_by": needed_by})
-
-    is_piece = columns["is_piece"][starts] if salted else np.zeros(len(starts), dtype=bool)
-    solved = step.solve(block.only(~is_piece)).astype(step.dtype, copy=False)
-    whole = entities.filter(~is_piece).add_column(2, "vector", to_lists(solved))
-    if not salted:
-        return whole
-    pieces = entities.filter(is_piece).append_column("sums", to_lists(step.add_up(block.only(is_piece))))
-    return pa.concat_tables([whole, pieces], promote_options="default").combine_chunks()
-
-
-@contextmanager
-def rating_graph(
-    ratings: DataFrame, columns: Mapping[str, str], width: int, max_block_ratings: int = MAX_BLOCK_RATINGS
-) -> Iterator[RatingGraph]:
-    """Cache stored ratings, with the named SQL ``columns``, in blocks that suit vectors of ``width`` numbers."""
-    ends = ratings.selectExpr("stack(2, 'user', user_id, 'movie', movie_id) AS (side, entity)")
-    degrees = summarize(ends, ["side", "entity"], n="count(*)")
+    block, entity, partner, partner_block, is_piece = map(columns.pop, ratings.column_names[:5])
+    starts, counts = runs(entity)
+    partner_ids = to_numpy(ratings["partner"].unique())
+    links, _ = runs(entity, partner_block)
+    links = links[~is_piece[links]]
+    links = links[np.argsort(partner_block[links], kind="stable")]
+    packed = pack(
+        ids=entity[starts],
+        counts=counts,
+        is_piece=is_piece[starts],
+        partner_ids=partner_ids,
+        partner=positions_in(partner, partner_ids).astype(np.int32),
+        needed=np.searchsorted(starts[~is_piece[starts]], links, side="right").astype(np.int32) - 1,
+        needed_by=partner_block[links],
+        **columns,
+    )
+    return _as_table([(block[0], packed)])
+
+
+class Placement(NamedTuple):
+    """Ratings with ``user_block`` and ``movie_block``, and with ``user_salted`` and ``movie_salted``."""
+
+    ratings: DataFrame
+    n_blocks: int
+    salted: set[str]
+
+
+def place_ratings(ratings: DataFrame, width: int, max_block_ratings: int = MAX_BLOCK_RATINGS) -> Placement:
+    """Measure stored ratings and assign them to blocks that suit vectors of ``width`` numbers."""
+    ends = ratings.selectExpr("stack(2, true, user_id, false, movie_id) AS (is_user, entity)")
+    degrees = summarize(ends, ["is_user", "entity"], n="count(*)")
+    is_side = {"user": "is_user", "movie": "NOT is_user"}
     size = totals(
         degrees,
         n_ratings="coalesce(sum(n) DIV 2, 0)",
-        larger_side="greatest(count_if(side = 'user'), count_if(side = 'movie'))",
-        **{side: f"coalesce(max(IF(side = '{side}', n, 0)), 0)" for side in PARTNER},
+        larger_side="greatest(count_if(is_user), count_if(NOT is_user))",
+        **{side: f"coalesce(max(IF({is_side[side]}, n, 0)), 0)" for side in PARTNER},
     )
     capacity = max_block_ratings
     if size["larger_side"] * width > MAX_BLOCK_NUMBERS:
@@ -147,34 +215,31 @@ def rating_graph(
     n_blocks = task_count(ratings.sparkSession, size["n_ratings"], MIN_BLOCK_NUMBERS / width, capacity)
     salted = {side for side in PARTNER if size[side] > capacity}
 
-    for side in PARTNER:
-        salt = "0"
+    for side, partner in PARTNER.items():
+        columns, n_pieces = ratings.columns, "1"
         if side in salted:
-            hot = degrees.where(f"side = '{side}' AND n > {capacity}")
-            hot = hot.selectExpr(f"entity AS {side}_id", f"least(ceil(8 * n / {capacity}), {n_blocks}) AS {side}_pieces")
+            hot = degrees.where(f"{is_side[side]} AND n > {capacity}").withColumnRenamed("entity", f"{side}_id")
             ratings = ratings.join(broadcast_if_small(hot, size["n_ratings"] // capacity), f"{side}_id", "left")
-            salt = f"pmod(hash({PARTNER[side]}_id), coalesce({side}_pieces, 1))"
-        ratings = ratings.selectExpr(
-            "*", f"INT((pmod(xxhash64({side}_id), {n_blocks}) + {salt}) % {n_blocks}) AS {side}_block"
-        )
+            n_pieces = f"least(coalesce(ceil(8 * n / {capacity}), 1), {n_blocks})"
+        block = f"(pmod(xxhash64({side}_id), {n_blocks}) + pmod(hash({partner}_id), {n_pieces})) % {n_blocks}"
+        ratings = ratings.selectExpr(*columns, f"INT({block}) AS {side}_block", f"{n_pieces} > 1 AS {side}_salted")
+    return Placement(ratings, n_blocks, salted)
+
 
-    cached = {
-        side: ratings.selectExpr(
+def rating_graph(placement: Placement, columns: Mapping[str, str]) -> RatingGraph:
+    """Build and checkpoint the blocks of both sides. Every rating carries the named SQL ``columns``."""
+
+    def blocks_of(side: str) -> GroupedData:
+        rows = placement.ratings.selectExpr(
             f"{side}_block AS block",
             f"{side}_id AS entity",
-            f"{partner}_block AS partner_block",
-            f"{partner}_id AS partner",
-            *[f"{side}_pieces IS NOT NULL AS is_piece"] * (side in salted),
+            f"{PARTNER[side]}_id AS partner",
+            f"{PARTNER[side]}_block AS partner_block",
+            f"{side}_salted AS is_piece",
             *(f"{sql} AS {name}" for name, sql in columns.items()),
         )
-        .repartitionById(n_blocks, "block")
-        .sortWithinPartitions("block", "entity", "partner_block", "partner")
-        .persist()
-        for side, partner in PARTNER.items()
-    }
-    try:
-        concurrently(ratings.sparkSession, [rows.count for rows in cached.values()])
-        yield RatingGraph(cached, n_blocks, salted)
-    finally:
-        for rows in cached.values():
-            rows.unpersist()
+        packed = _by_block(rows, placement.n_blocks).applyInArrow(_pack_block, _SCHEMA)
+        return _by_block(checkpointed(packed), placement.n_blocks)
+
+    blocks = concurrently(placement.ratings.sparkSession, [partial(blocks_of, side) for side in PARTNER])
+    return RatingGraph(dict(zip(PARTNER, blocks)), placement.n_blocks, placement.salted)

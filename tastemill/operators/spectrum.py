@@ -31,8 +31,8 @@ def singular_values(ratings: DataFrame, n_values: int, max_broadcast_movies: int
         start = summarize(ratings, ["movie_id"], scale="sqrt(count(*)) / pow(2, 63)").selectExpr(
             "movie_id", f"transform(sequence(1, {width}), i -> scale * xxhash64(movie_id, i)) AS vector"
         )
-        with movie_matrix(cells, size["n_ratings"], start, size["n_movies"], width, max_broadcast_movies) as matrix:
-            found = _largest_eigenvalues(matrix, width, len(squares))
+        matrix = movie_matrix(cells, size["n_ratings"], start, size["n_movies"], width, max_broadcast_movies)
+        found = _largest_eigenvalues(matrix, width, len(squares))
         squares[: len(found)] = np.where(found < found[0] * NEGLIGIBLE_SHARE**2, 0, found)
     components = (
         {
@@ -73,7 +73,7 @@ def _largest_eigenvalues(matrix: MovieMatrix, width: int, n_values: int) -> np.n
 
 
 def _inner_products(matrix: MovieMatrix, n_last: int) -> np.ndarray:
-    return matrix.total(lambda rows: rows[:, -n_last:].T @ rows[:, -n_last:]).reshape(n_last, n_last)
+    return matrix.total(lambda rows: rows[:, -n_last:].T @ rows[:, -n_last:])
 
 
 def _combine(matrix: MovieMatrix, *recipes: np.ndarray) -> MovieMatrix:

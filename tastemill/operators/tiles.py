@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tastemill.frames import broadcast_if_small, derive, stack, summarize, task_count, totals
+from tastemill.frames import broadcast_if_small, derive, stack, stack_for_arrow, summarize, task_count, totals
 from tastemill.functions.arrays import expand_ranges, number_distinct, positions_in, runs, to_numpy
 
 MATCHES_PER_CHUNK = 1 << 16
@@ -33,8 +33,8 @@ MAX_PARTITIONS = 100_000
 class TileLimits:
     """What one task may hold and do. A feature with more than ``crowd`` right entities is crowded."""
 
-    left_entries: int = 500_000
-    right_entries: int = 4_000_000
+    left_entries: int = 1_000_000
+    right_entries: int = 6_000_000
     matches: int = 200_000_000
     crowd: int = 500
 
@@ -124,7 +124,7 @@ class Tiling:
             entries=f"sort_array(collect_list(struct({', '.join(right_columns)})))",
         ).selectExpr("feature", "shard", *(f"entries.{name} AS right_{name}" for name in right_columns))
         sides = [blocks.selectExpr("*", shards), postings.join(wanted.hint("merge"), ["feature", "shard"])]
-        rows = stack(sides).selectExpr(tile, "* EXCEPT (block, shard)")
+        rows = stack_for_arrow(sides).selectExpr(tile, "* EXCEPT (block, shard)")
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if found := _read_tile(pa.Table.from_batches(list(batches)), left_columns, right_columns):

@@ -61,4 +61,5 @@ def sweep_report_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         n_wins="count_if(position = winner)",
         mean_rmse="avg(trial.rmse)",
     )
-    return derive(settings, place=f"row_number() {over(['split_mode'], [comparable('mean_rmse'), 'factor_rank', 'penalty'])}")
+    best_first = [comparable("mean_rmse"), "factor_rank", "penalty"]
+    return derive(settings, place=f"row_number() {over(['split_mode'], best_first)}")

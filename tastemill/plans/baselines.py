@@ -25,7 +25,8 @@ def publish_bias_model(train: DataFrame, settings: BiasSettings, output: Locatio
 
 def _random_split(spark: SparkSession, data_dir: str) -> Split:
     folded = with_folds(inputs.ratings(spark, data_dir))
-    return store_split(folded.selectExpr(*RATING_KEY, "rating", "IF(is_test, 'test', 'train') AS split"), "train", "test")
+    rows = folded.selectExpr(*RATING_KEY, "rating", "IF(is_test, 'test', 'train') AS split")
+    return store_split(rows, "train", "test")
 
 
 def plain_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +67,10 @@ def converged_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temporal_movie_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's bias through the time bins, with thin bins shrunk towards its overall bias."""
-    movies, bins, _ = fit_bias_model(inputs.listed_ratings(spark, data_dir).where("split = 'train'"), TEMPORAL, lazy=True).tables
-    return bins.join(movies.drop("n_ratings"), "movie_id").selectExpr(
-        "movie_id", "time_bin", "n_ratings", *(f"{snap_to_zero(name)} AS {name}" for name in ("overall_bias", "bin_bias"))
-    )
+    train = inputs.listed_ratings(spark, data_dir).where("split = 'train'")
+    movies, bins, _ = fit_bias_model(train, TEMPORAL, lazy=True).tables
+    learned = (f"{snap_to_zero(name)} AS {name}" for name in ("overall_bias", "bin_bias"))
+    return bins.join(movies.drop("n_ratings"), "movie_id").selectExpr("movie_id", "time_bin", "n_ratings", *learned)
 
 
 def temporal_user_drift(spark: SparkSession, data_dir: str) -> DataFrame:

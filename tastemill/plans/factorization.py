@@ -1,15 +1,17 @@
 """Factor models of the movie ratings: their vectors, predictions and top lists."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.frames import derive, records, stack
+from tastemill.frames import concurrently, stack
 from tastemill.functions.scores import clip, share
 from tastemill.operators.bias import TEMPORAL, fit_bias_model
-from tastemill.operators.blend import fit_blend
+from tastemill.operators.blend import Blend, fit_blend
 from tastemill.operators.catalog_search import best_items
 from tastemill.operators.cleaning import RATING_KEY
-from tastemill.operators.drift import choice_model, with_phase
-from tastemill.operators.factors import ROUNDS, SEED, FactorModel, FactorSettings, fit_factor_grid, fit_factors
+from tastemill.operators.drift import fit_signals, with_phase
+from tastemill.operators.factors import ROUNDS, SEED, FactorModel, FactorSettings, fit_factors
 from tastemill.operators.metrics import model_errors
 from tastemill.operators.recommender import TUNED_BIAS, fit_recommender
 from tastemill.operators.spectrum import singular_values
@@ -94,33 +96,32 @@ def drifting_factor_model(
     vectors, and the test error of all four is reported. Unknown users and movies get the bias alone.
     """
     split = inputs.with_validation(inputs.train_and_test(spark, data_dir))
+    bias = fit_bias_model(split.part("fit"), TUNED_BIAS)
+    ratings = staged(with_phase(bias.predict(split.rows), bias))
+    models = fit_signals(ratings.where("split = 'fit'"), ratings, FactorSettings(rank, penalty, "residual"))
+
+    scored = ratings.where("split != 'fit'")
+    for name, model in models.items():
+        scored = model.predict(scored, name)
+    scored, signals = staged(scored), ("bias_pred", "drifting", "choices")
+    blend = fit_blend(scored.where("split = 'validation'"), signals) or Blend(0, (1, 1, 0))
+    predictions = {
+        "bias_prediction": "bias_pred",
+        "steady_prediction": "bias_pred + coalesce(steady, 0)",
+        "drifting_prediction": "bias_pred + coalesce(drifting, 0)",
+        "prediction": f"coalesce({blend.of(signals)}, bias_pred)",
+    }
+    on_test = model_errors(scored.where("split = 'test'"), predictions)
+    errors = dict(on_test.select("model", "rmse").collect())
+    report("test RMSE", errors)
+
     with new_version(output_folder(spark, output_dir) / "drifting_model") as version:
-        bias = save_bias_model(fit_bias_model(split.part("fit"), TUNED_BIAS, lazy=True), version / BIAS)
-        ratings = staged(with_phase(bias.predict(split.rows), bias))
-        steady = FactorSettings(rank, penalty, "residual")
-        models = fit_factor_grid(ratings.where("split = 'fit'"), [steady, FactorSettings(rank, penalty, "residual", drift="phase")])
-        drifting = save_factor_model(models.pick(1), version / "drifting_factors")
-        choices = save_factor_model(choice_model(drifting, ratings), version / "choice_factors")
-
-        scored = ratings.where("split != 'fit'")
-        for name, model in {"steady": models.pick(0), "drifting": drifting, "choices": choices}.items():
-            scored = model.predict(scored, name)
-        scored = staged(scored)
-        signals = ("bias_pred", "drifting", "choices")
-        blend = fit_blend(scored.where("split = 'validation'"), signals)
-
-        predictions = {
-            "bias_prediction": "bias_pred",
-            "steady_prediction": "bias_pred + coalesce(steady, 0)",
-            "drifting_prediction": "bias_pred + coalesce(drifting, 0)",
-            "prediction": f"coalesce({blend.of(signals) if blend else 'bias_pred + drifting'}, bias_pred)",
-        }
-        errors = {line["model"]: line["rmse"] for line in records(model_errors(scored.where("split = 'test'"), predictions))}
-        weights = dict(zip(signals, blend.weights), intercept=blend.intercept) if blend else None
+        saves = [partial(save_factor_model, models[name], version / name) for name in signals[1:]]
+        concurrently(spark, [partial(save_bias_model, bias, version / BIAS), *saves])
+        weights = dict(zip(signals, blend.weights), intercept=blend.intercept)
         (version / REPORT_FILE).write_json({"blend_weights": weights, "test_rmse": errors})
-    report("test RMSE", errors)
-    clipped = derive(scored, **{name: clip(sql) for name, sql in predictions.items()})
-    return clipped.select(*RATING_KEY, "split", "rating", *predictions)
+    clipped = (f"{clip(sql)} AS {name}" for name, sql in predictions.items())
+    return scored.selectExpr(*RATING_KEY, "split", "rating", *clipped)
 
 
 def rating_singular_values(spark: SparkSession, data_dir: str, n_components: int = 20) -> DataFrame:

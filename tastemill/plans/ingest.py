@@ -74,9 +74,9 @@ def corpus_scan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = classify_rating_lines(read_table(spark, data_dir, "rating_lines"))
     found = lines.selectExpr(
         "explode(array(file_name, NULL)) AS scope",
-        "IF(kind = 'accepted', user_id, NULL) AS user_id",
         "IF(kind = 'header', movie_id, NULL) AS movie_id",
-        "IF(kind = 'accepted', rated_on, NULL) AS rated_on",
+        "user_id",
+        "rated_on",
     )
     ids = summarize(
         found, ["scope", "user_id", "movie_id"], n="count(user_id)", earliest="min(rated_on)", latest="max(rated_on)"

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.frames import concurrently, records, small_frame
+from tastemill.frames import concurrently, derive, records, small_frame
 from tastemill.functions.scores import literal, share
 from tastemill.operators.bias import STATIC, TEMPORAL, BiasGrid, fit_bias_grid
 from tastemill.operators.factors import FactorSettings
@@ -46,9 +46,13 @@ def ablation_ladder(
 
     scored = top.raw.predict(biases.predict(split.part("test")), "raw_als")
     scored = top.residual.predict(scored, "residual_als", base=rungs["temporal_bias"])
+    n_dropped = f"IF(model IN {tuple(rungs)}, 0, n_ratings - n_scored)"
     rungs |= {"raw_als": "raw_als", "residual_als": "residual_als"}
-    errors = model_errors(scored, rungs).selectExpr(
-        "*", "n_ratings - n_scored AS n_dropped", f"{share('n_ratings - n_scored', 'n_ratings')} AS drop_rate"
+    errors = derive(
+        model_errors(scored, rungs),
+        n_scored=f"n_ratings - {n_dropped}",
+        n_dropped=n_dropped,
+        drop_rate=share(n_dropped, "n_ratings"),
     )
     lines = [line | {"rung": list(rungs).index(line["model"]) + 1} for line in records(errors)]
     ladder = small_frame(spark, lines, _LADDER_SCHEMA)
@@ -74,7 +78,8 @@ def staged_bias_ladder(
         return [size | line for line in records(errors)]
 
     lines = [line for stage in concurrently(spark, [partial(climb, stage) for stage in parts]) for line in stage]
-    return small_frame(spark, lines, "stage string, model string, n_train bigint, n_test bigint, rmse double, mae double")
+    schema = "stage string, model string, n_train bigint, n_test bigint, rmse double, mae double"
+    return small_frame(spark, lines, schema)
 
 
 def error_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,4 +89,4 @@ def error_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     band = f"CASE {' '.join(f'WHEN user_count >= {least} THEN {least}' for least in ACTIVITY_BANDS)} ELSE 0 END"
     banded = biases.predict(split.part("test")).selectExpr("*", f"{band} AS min_ratings")
     errors = model_errors(banded, rungs, ["min_ratings"], n_users="count(DISTINCT user_id)")
-    return errors.select("model", "min_ratings", "n_users", "n_scored", "rmse", "mae")
+    return errors.selectExpr("model", "min_ratings", "n_users", "n_ratings AS n_scored", "rmse", "mae")

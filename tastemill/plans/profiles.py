@@ -147,8 +147,8 @@ def holdout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct users and movies per time bin and overall, in one pass that shuffles only sketches."""
-    first_day = bin_start(time_bin("rated_on"))
-    periods = derive(read_table(spark, data_dir, "movie_ratings"), period_name=f"coalesce(STRING({first_day}), 'undated')")
+    period = f"coalesce(STRING({bin_start(time_bin('rated_on'))}), 'undated')"
+    periods = derive(read_table(spark, data_dir, "movie_ratings"), period_name=period)
     estimates = approx_distinct(periods, "period_name", "all", approx_users="user_id", approx_movies="movie_id")
     return estimates.withColumnRenamed("n_rows", "n_ratings")
 
@@ -208,4 +208,5 @@ def approx_play_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
             f"'{name}' AS measure", f"{array_of(PERCENTILES)}[pos] AS pct", "n_values", "col AS estimate"
         )
 
-    return stack([quantiles("weight", plays, "weight"), quantiles("artists_per_listener", _per_listener(plays), "n_artists")])
+    lengths = quantiles("artists_per_listener", _per_listener(plays), "n_artists")
+    return stack([quantiles("weight", plays, "weight"), lengths])

@@ -10,4 +10,5 @@ SELECT 'top_rated' AS list_name, row_number() OVER (ORDER BY rating DESC, movie_
 FROM busiest JOIN clean_ratings USING (user_id) LEFT JOIN parse_movie_titles USING (movie_id)
 QUALIFY place <= 5
 UNION ALL
-SELECT 'recommended', place, user_id, movie_id, title, similarity FROM busiest JOIN content_recommendations USING (user_id)
+SELECT 'recommended', place, user_id, movie_id, title, similarity
+FROM busiest JOIN content_recommendations USING (user_id)

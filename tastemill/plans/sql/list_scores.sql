@@ -19,7 +19,8 @@ WITH lists AS (
     FROM lists AS a JOIN lists AS b USING (method, listener_id)
     WHERE a.artist_id < b.artist_id
     UNION ALL
-    SELECT method, listener_id, a.artist_id, b.artist_id, false FROM lists AS a JOIN train_plays AS b USING (listener_id)
+    SELECT method, listener_id, a.artist_id, b.artist_id, false
+    FROM lists AS a JOIN train_plays AS b USING (listener_id)
 ), distances AS (
     SELECT method, listener_id, 1 - avg(coalesce(similarity, 0)) FILTER (both_listed) AS inside,
            1 - avg(coalesce(similarity, 0)) FILTER (NOT both_listed) AS outside

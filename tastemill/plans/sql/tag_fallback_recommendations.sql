@@ -1,7 +1,10 @@
 WITH cold AS (
     SELECT * FROM summed_plays ANTI JOIN plays_core USING (listener_id)
 ), tags AS (
-    SELECT artist_id, tag_id, count(DISTINCT listener_id) AS votes FROM artist_tags WHERE tag_id IS NOT NULL GROUP BY ALL
+    SELECT artist_id, tag_id, count(DISTINCT listener_id) AS votes
+    FROM artist_tags
+    WHERE tag_id IS NOT NULL
+    GROUP BY ALL
 ), tastes AS (
     SELECT listener_id, tag_id, sum(ln(1 + weight) * votes) AS liking FROM cold JOIN tags USING (artist_id) GROUP BY ALL
 ), cosines AS (

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.frames import derive
 from tastemill.functions.scores import clip
 from tastemill.operators.bias import TEMPORAL, BiasModel, fit_bias_model
 from tastemill.plans import inputs
@@ -34,9 +35,8 @@ def submission_file(
     """Score every request with the saved model and write the prediction files. Without factors, the bias answers."""
     scored = tuned_model(spark, data_dir, model_dir).predict(inputs.requests(spark, data_dir), "requested_on")
     prediction = clip("coalesce(pred_residual, bias_pred)")
-    answers = staged(
-        scored.selectExpr(*_REQUEST, "bias_pred", "pred_residual IS NOT NULL AS has_factors", f"{prediction} AS prediction")
-    )
+    answers = derive(scored, has_factors="pred_residual IS NOT NULL", prediction=prediction)
+    answers = staged(answers.select(*_REQUEST, "bias_pred", "has_factors", "prediction"))
     with new_version(output_folder(spark, output_dir) / PREDICTIONS) as version:
         write_prediction_files(answers, version)
     return answers

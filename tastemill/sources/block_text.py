@@ -9,79 +9,103 @@ the first one), malformed or accepted.
 
 from pyspark.sql import DataFrame
 
-from tastemill.frames import derive
+from tastemill.frames import broadcast_if_small, derive, summarize
 from tastemill.functions.text import DATE_PATTERN, ID_PATTERN, matches, parse_id, trim_line
-from tastemill.operators.ordering import piece_of, previous_value, running_total
-from tastemill.workspace import checkpointed
+from tastemill.operators.ordering import over, piece_of, previous_value, running_total
+from tastemill.workspace import checkpointed, staged_with_totals
 
 HOLDOUT_FILE_PREFIX = "holdout"
+PAGE_BITS = 9
 RATING_SCHEMA = "file_name string, line_no bigint, movie_id bigint, user_id bigint, rating tinyint, rated_on date"
 PAIR_SCHEMA = "file_name string, row_order bigint, movie_id bigint, user_id bigint, requested_on date"
 
-# Carried down from a broken header in place of a movie id, which is never negative in a file.
+# Stands for the movie below a broken header or above the first one. Ids in a file are never negative.
 _NO_MOVIE = -1
-_USER = "try_cast(substring_index(text, ',', 1) AS BIGINT)"
-_DATE = "try_cast(right(text, 10) AS DATE)"
+
+# Most lines are well formed and need no trimming: the patterns allow for padding, and casts ignore it.
+_PADDING = r"[ \t\r]*"
+_TEXT = trim_line("line")
+_IS_HEADER = f"(contains(line, ':') AND endswith({_TEXT}, ':'))"
+_USER = "try_cast(substring_index(line, ',', 1) AS BIGINT)"
+_RATING = "try_cast(substring_index(substring_index(line, ',', 2), ',', -1) AS TINYINT)"
+_DATE = "try_cast(substring_index(line, ',', -1) AS DATE)"
+
+
+def _has_fields(*patterns: str) -> str:
+    return matches("line", f"{_PADDING}{','.join(patterns)}{_PADDING}")
 
 
 def classify_rating_lines(lines: DataFrame) -> DataFrame:
     """Every line of rating files with its ``kind``, ``movie_id``, ``user_id``, ``rating`` and ``rated_on``."""
-    well_formed = f"{matches('text', f'{ID_PATTERN},[1-5],{DATE_PATTERN}')} AND {_DATE} IS NOT NULL"
-    rating = "try_cast(substring(text, instr(text, ',') + 1, 1) AS TINYINT)"
-    return _classify(lines, well_formed, user_id=_USER, rating=rating, rated_on=_DATE)
+    dated = derive(_in_blocks(lines), day=f"IF({_has_fields(ID_PATTERN, '[1-5]', DATE_PATTERN)}, {_DATE}, NULL)")
+    return _classify(dated, "day IS NOT NULL", user_id=_USER, rating=_RATING, rated_on="day")
 
 
 def classify_pair_lines(lines: DataFrame) -> DataFrame:
     """Every line of request and hold-out files with its ``kind``, ``movie_id``, ``user_id`` and ``requested_on``."""
     is_holdout = f"startswith(file_name, '{HOLDOUT_FILE_PREFIX}')"
-    is_request = f"{matches('text', f'{ID_PATTERN},{DATE_PATTERN}')} AND {_DATE} IS NOT NULL"
-    well_formed = f"IF({is_holdout}, {matches('text', ID_PATTERN)}, {is_request})"
-    return _classify(lines, well_formed, user_id=_USER, requested_on=f"IF({is_holdout}, NULL, {_DATE})")
+    checked = derive(
+        _in_blocks(lines),
+        day=f"IF(NOT {is_holdout} AND {_has_fields(ID_PATTERN, DATE_PATTERN)}, {_DATE}, NULL)",
+        is_listing=f"{is_holdout} AND {_has_fields(ID_PATTERN)}",
+    )
+    return _classify(checked, "(is_listing OR day IS NOT NULL)", user_id=_USER, requested_on="day")
 
 
 def _classify(lines: DataFrame, well_formed: str, **fields: str) -> DataFrame:
-    """Parse first and carry headers down afterwards, so that only unparsable text has to be shuffled."""
-    checked = derive(derive(lines, text=trim_line("line")), well_formed=well_formed)
-    header_id = parse_id("left(text, length(text) - 1)")
-    parsed = checked.selectExpr(
+    """Only accepted lines get their ``fields``, and only the others keep their ``line``."""
+    accepted = f"{well_formed} AND block != {_NO_MOVIE}"
+    return lines.selectExpr(
         "file_name",
         "line_no",
-        "text = '' AS is_empty",
-        f"IF(endswith(text, ':'), coalesce({header_id}, {_NO_MOVIE}), NULL) AS header",
-        "IF(well_formed, NULL, line) AS unparsed",
-        *(f"IF(well_formed, {sql}, NULL) AS {name}" for name, sql in fields.items()),
+        f"""CASE WHEN {accepted} THEN 'accepted'
+                 WHEN {_TEXT} = '' THEN 'empty'
+                 WHEN {_IS_HEADER} THEN IF(block = {_NO_MOVIE}, 'bad_header', 'header')
+                 WHEN block = {_NO_MOVIE} THEN 'no_movie'
+                 ELSE 'malformed' END AS kind""",
+        f"nullif(block, {_NO_MOVIE}) AS movie_id",
+        *(f"IF({accepted}, {sql}, NULL) AS {name}" for name, sql in fields.items()),
+        f"IF({accepted}, NULL, line) AS line",
     )
-    return previous_value(parsed, ["file_name"], "line_no", "header", "block").selectExpr(
-        "file_name",
-        "line_no",
-        f"""CASE WHEN is_empty THEN 'empty'
-                 WHEN header = {_NO_MOVIE} THEN 'bad_header'
-                 WHEN header IS NOT NULL THEN 'header'
-                 WHEN block IS NULL OR block = {_NO_MOVIE} THEN 'no_movie'
-                 WHEN user_id IS NULL THEN 'malformed'
-                 ELSE 'accepted' END AS kind""",
-        f"nullif(coalesce(header, block), {_NO_MOVIE}) AS movie_id",
-        *fields,
-        "unparsed",
+
+
+def _in_blocks(lines: DataFrame) -> DataFrame:
+    """Add each line's ``block``, the movie of the nearest header at or above it, without sorting the lines.
+
+    Files are cut into pages, and pages at their headers into stretches. Only this far smaller table is put in
+    order; a line then finds its stretch among the few of its page.
+    """
+    paged = derive(lines, page=f"shiftright(line_no, {PAGE_BITS})")
+    page = ["file_name", "page"]
+    header = f"coalesce({parse_id(f'left({_TEXT}, length({_TEXT}) - 1)')}, {_NO_MOVIE})"
+    first = f"IF({_IS_HEADER}, line_no, shiftleft(page, {PAGE_BITS})) AS first"
+    starts = summarize(paged, [*page, first], header=f"max(IF({_IS_HEADER}, {header}, NULL))")
+    stretches = previous_value(checkpointed(starts), ["file_name"], "first", "header", "earlier").selectExpr(
+        *page,
+        "first",
+        f"coalesce(lead(first) {over(page, ['first'])} - 1, first | {2**PAGE_BITS - 1}) AS last",
+        f"coalesce(header, earlier, {_NO_MOVIE}) AS block",
     )
+    stretches, size = staged_with_totals(stretches, n_rows="count(*)")
+    return paged.join(broadcast_if_small(stretches, size["n_rows"]), page).where("line_no BETWEEN first AND last")
 
 
 def accepted_ratings(classified: DataFrame) -> DataFrame:
     """The ratings among classified rating lines, in ``RATING_SCHEMA``."""
-    return classified.where("kind = 'accepted'").drop("kind", "unparsed")
+    return classified.where("kind = 'accepted'").drop("kind", "line")
 
 
 def accepted_pairs(classified: DataFrame) -> DataFrame:
     """The pairs among stored, classified pair lines; ``row_order`` counts them from 0 in each file."""
-    pairs = classified.where("kind = 'accepted'").drop("kind", "unparsed")
+    pairs = classified.where("kind = 'accepted'").drop("kind", "line")
     counted = running_total(pairs, ["file_name"], ["line_no"], piece_of("line_no"), "1", "n_so_far")
     return counted.selectExpr("file_name", "n_so_far - 1 AS row_order", "movie_id", "user_id", "requested_on")
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
-    """The lines to quarantine, with the ``reason`` and any text that did not parse."""
+    """The lines to quarantine, with the ``reason``."""
     rejected = classified.where("kind IN ('bad_header', 'no_movie', 'malformed')")
-    return rejected.selectExpr("file_name", "line_no", "kind AS reason", "unparsed")
+    return rejected.selectExpr("file_name", "line_no", "kind AS reason", "line")
 
 
 def prediction_lines(scored_requests: DataFrame) -> DataFrame:

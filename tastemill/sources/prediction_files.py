@@ -24,7 +24,11 @@ def write_prediction_files(scored_requests: DataFrame, folder: Location) -> Data
     asked = scored_requests.selectExpr("file_name", "1 AS asked", "INT(prediction IS NOT NULL) AS predicted")
     written = lines.where("NOT endswith(line, ':')").selectExpr("file_name", "1 AS written")
     files = summarize(
-        stack([asked, written]), ["file_name"], asked="count(asked)", predicted="sum(predicted)", written="count(written)"
+        stack([asked, written]),
+        ["file_name"],
+        asked="count(asked)",
+        predicted="sum(predicted)",
+        written="count(written)",
     )
     check = totals(
         files,

@@ -30,7 +30,9 @@ def publish_table(rows: DataFrame, output: Location, rejected: DataFrame | None
     return (version / ROWS).read_parquet(rows.schema)
 
 
-def publish_partitioned(rows: DataFrame, output: Location, column: str, check: Callable[[DataFrame], None]) -> DataFrame:
+def publish_partitioned(
+    rows: DataFrame, output: Location, column: str, check: Callable[[DataFrame], None]
+) -> DataFrame:
     """Replace ``output`` by a Parquet table with a folder per value of ``column``, unless ``check`` raises on it."""
     with new_version(output) as version:
         rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(column).parquet((version / ROWS).path)

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tastemill.frames import small_frame, stack
+from tastemill.frames import derive, small_frame, stack
 from tastemill.operators.ordering import top_k
 from tastemill.sources.folders import Location, complete_versions, current_version, new_version
 from tastemill.sources.sinks import ROWS, write_parquet
@@ -34,7 +34,7 @@ class UpsertTable:
         rows = full.read_parquet(self.schema) if full else small_frame(self.folder.spark, [], self.schema)
         if not changes:
             return rows
-        aged = stack(folder.read_parquet(self.schema).selectExpr("*", f"{i} AS age") for i, folder in enumerate(changes))
+        aged = stack(derive(folder.read_parquet(self.schema), age=str(i)) for i, folder in enumerate(changes))
         changed = (top_k(aged, self.key, ["age"], 1) if len(changes) > 1 else aged).select(*rows.columns)
         return stack([changed, rows.join(aged.select(*self.key), self.key, "left_anti")])
 

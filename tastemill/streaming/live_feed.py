@@ -34,7 +34,8 @@ def _distinct_submissions(spark: SparkSession, data_dir: str, files_per_batch: i
 def _maintain(totals: DataFrame, key: list[str], folder: Location, follow: bool) -> DataFrame:
     """Keep a table in step with a streaming aggregation by upserting the totals that each batch changes."""
     table = UpsertTable(folder / ROWS, schema_of(totals), key)
-    run_stream(totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed)), folder, follow)
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+    run_stream(writer, folder, follow)
     return table.read()
 
 
@@ -118,7 +119,8 @@ def stream_prediction_error(
         model = publish_bias_model(inputs.train_and_test(spark, data_dir).part("train"), TEMPORAL, output / BIAS_MODEL)
 
     folder = output / "scored_submissions"
-    scored = derive(model.predict(_distinct_submissions(spark, data_dir, files_per_batch)), prediction=clip("bias_pred"))
+    submissions = _distinct_submissions(spark, data_dir, files_per_batch)
+    scored = derive(model.predict(submissions), prediction=clip("bias_pred"))
     run_stream(scored.writeStream.format("parquet").option("path", (folder / ROWS).path), folder, follow)
     return summarize(
         (folder / ROWS).read_parquet(scored.schema),
