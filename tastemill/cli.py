@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemill import plans, streaming
 from tastemill.reporting import logger
 from tastemill.session import build_session
-from tastemill.workspace import discard_staged
+from tastemill.workspace import staging_scope
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -76,8 +76,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parse_arguments(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logger.setLevel(logging.INFO)
-    with build_session() as spark:
-        try:
-            run(spark, **vars(options))
-        finally:
-            discard_staged(spark)
+    with build_session() as spark, staging_scope(spark):
+        run(spark, **vars(options))

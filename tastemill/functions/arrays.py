@@ -38,6 +38,12 @@ def positions_in(values: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return pc.index_in(pa.array(values), value_set=pa.array(ids)).fill_null(-1).to_numpy().astype(np.intp)
 
 
+def number_ids(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and each value's position among them. Quick where values repeat a lot."""
+    ids = np.sort(pc.unique(pa.array(values)).to_numpy())
+    return ids, positions_in(values, ids)
+
+
 def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions ``start, start + 1, ...`` of several ranges, one range after the other."""
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)

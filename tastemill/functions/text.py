@@ -6,6 +6,7 @@ BRACKETED_YEAR_PATTERN = r"\(([0-9]{4})\)"
 
 # What counts as white space in a title: ASCII spacing and separator controls, next-line and all Unicode spaces.
 WHITE_SPACE = r"\s\x1c-\x1f\x85\p{Z}"
+CAPITALS = "".join(filter(str.isupper, bytes(range(256)).decode("iso-8859-1")))
 
 
 def trim_line(line: str) -> str:
@@ -34,8 +35,10 @@ def parse_id(text: str) -> str:
 
 
 def normalize_title(title: str) -> str:
-    """Reduce a title to lower-case words, so that catalogs that differ in case, punctuation or spacing agree."""
-    words = rf"regexp_replace(lower({title}), r'[^\p{{L}}\p{{N}}_{WHITE_SPACE}]', '')"
+    """Reduce an ISO-8859-1 title to lower-case words, so that differences in case, punctuation or spacing vanish."""
+    # For this alphabet, translate does what lower does, without the seconds that it takes to load Unicode's tables.
+    lowered = f"translate({title}, '{CAPITALS}', '{CAPITALS.lower()}')"
+    words = rf"regexp_replace({lowered}, r'[^\p{{L}}\p{{N}}_{WHITE_SPACE}]', '')"
     return f"trim(regexp_replace({words}, r'[{WHITE_SPACE}]+', ' '))"
 
 

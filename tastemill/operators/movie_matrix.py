@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tastemill.frames import task_count
-from tastemill.functions.arrays import expand_ranges, pack, positions_in, to_lists, to_numpy, unpack
+from tastemill.functions.arrays import expand_ranges, number_ids, pack, positions_in, to_lists, to_numpy, unpack
 from tastemill.operators.rating_graph import (
     MAX_BLOCK_RATINGS,
     MIN_BLOCK_NUMBERS,
@@ -70,7 +70,7 @@ def movie_matrix(
 
     def index(part: pa.Table) -> dict[str, np.ndarray]:
         return {
-            "user": positions_in(to_numpy(part["user_id"]), to_numpy(part["user_id"].unique())).astype(np.int32),
+            "user": number_ids(to_numpy(part["user_id"]))[1].astype(np.int32),
             "movie": positions_in(to_numpy(part["movie_id"]), movie_ids).astype(np.int32),
             "value": to_numpy(part["value"]),
         }

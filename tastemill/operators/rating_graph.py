@@ -9,7 +9,7 @@ Rows are ``(block, packed)``: a whole block or parcel of vectors travels as one
 of small rows for Python at every step would cost several times the arithmetic.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Self
@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastemill.frames import broadcast_if_small, concurrently, stack, summarize, task_count, totals
-from tastemill.functions.arrays import pack, positions_in, runs, to_lists, to_numpy, unpack
+from tastemill.functions.arrays import number_ids, pack, positions_in, runs, to_lists, to_numpy, unpack
 from tastemill.workspace import checkpointed
 
 PARTNER = {"user": "movie", "movie": "user"}
 
-MAX_BLOCK_RATINGS = 1_000_000
+MAX_BLOCK_RATINGS = 8_000_000
+MIN_SALTED_RATINGS = 1_000_000
 MIN_BLOCK_NUMBERS = 500_000
 MAX_BLOCK_NUMBERS = 100_000_000
 VECTORS_PER_PARCEL = 4096
@@ -123,7 +124,7 @@ def _by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
     return rows.repartitionById(n_blocks, "block").groupBy("block")
 
 
-def _as_table(rows: Iterator[tuple[int, bytes]]) -> pa.Table:
+def _as_table(rows: Iterable[tuple[int, bytes]]) -> pa.Table:
     return pa.Table.from_pylist([{"block": block, "packed": packed} for block, packed in rows], _ARROW_SCHEMA)
 
 
@@ -169,25 +170,26 @@ def _merge_pieces(sent: DataFrame, step: Step, n_blocks: int, keep: bool) -> Dat
 
 def _pack_block(ratings: pa.Table) -> pa.Table:
     """Index a block's ratings once, and note which of its whole entities are ``needed`` by which other block."""
-    ratings = ratings.sort_by([("entity", "ascending"), ("partner_block", "ascending"), ("partner", "ascending")])
-    columns = {name: to_numpy(ratings[name]) for name in ratings.column_names}
-    block, entity, partner, partner_block, is_piece = map(columns.pop, ratings.column_names[:5])
-    starts, counts = runs(entity)
-    partner_ids = to_numpy(ratings["partner"].unique())
-    links, _ = runs(entity, partner_block)
-    links = links[~is_piece[links]]
-    links = links[np.argsort(partner_block[links], kind="stable")]
+    ids, entity = number_ids(to_numpy(ratings["entity"]))
+    partner_ids, partner = number_ids(to_numpy(ratings["partner"]))
+    order = np.argsort(entity * len(partner_ids) + partner)
+    is_piece = np.zeros(len(ids), dtype=bool)
+    is_piece[entity] = to_numpy(ratings["is_piece"])
+
+    links = to_numpy(ratings["partner_block"]) * np.int64(len(ids)) + (np.cumsum(~is_piece) - 1)[entity]
+    needed_by, needed = np.divmod(number_ids(links[~is_piece[entity]])[0], len(ids))
+    carried = ratings.drop_columns(["block", "entity", "partner", "partner_block", "is_piece"])
     packed = pack(
-        ids=entity[starts],
-        counts=counts,
-        is_piece=is_piece[starts],
+        ids=ids,
+        counts=np.bincount(entity),
+        is_piece=is_piece,
         partner_ids=partner_ids,
-        partner=positions_in(partner, partner_ids).astype(np.int32),
-        needed=np.searchsorted(starts[~is_piece[starts]], links, side="right").astype(np.int32) - 1,
-        needed_by=partner_block[links],
-        **columns,
+        partner=partner[order].astype(np.int32),
+        needed=needed.astype(np.int32),
+        needed_by=needed_by.astype(np.int32),
+        **{name: to_numpy(carried[name])[order] for name in carried.column_names},
     )
-    return _as_table([(block[0], packed)])
+    return _as_table([(ratings["block"][0].as_py(), packed)])
 
 
 class Placement(NamedTuple):
@@ -213,14 +215,15 @@ def place_ratings(ratings: DataFrame, width: int, max_block_ratings: int = MAX_B
     if size["larger_side"] * width > MAX_BLOCK_NUMBERS:
         capacity = min(capacity, MAX_BLOCK_NUMBERS // width)
     n_blocks = task_count(ratings.sparkSession, size["n_ratings"], MIN_BLOCK_NUMBERS / width, capacity)
-    salted = {side for side in PARTNER if size[side] > capacity}
+    hot_above = min(capacity, max(MIN_SALTED_RATINGS, size["n_ratings"] // n_blocks // 2))
+    salted = {side for side in PARTNER if size[side] > hot_above}
 
     for side, partner in PARTNER.items():
         columns, n_pieces = ratings.columns, "1"
         if side in salted:
-            hot = degrees.where(f"{is_side[side]} AND n > {capacity}").withColumnRenamed("entity", f"{side}_id")
-            ratings = ratings.join(broadcast_if_small(hot, size["n_ratings"] // capacity), f"{side}_id", "left")
-            n_pieces = f"least(coalesce(ceil(8 * n / {capacity}), 1), {n_blocks})"
+            hot = degrees.where(f"{is_side[side]} AND n > {hot_above}").withColumnRenamed("entity", f"{side}_id")
+            ratings = ratings.join(broadcast_if_small(hot, size["n_ratings"] // hot_above), f"{side}_id", "left")
+            n_pieces = f"least(coalesce(ceil(8 * n / {hot_above}), 1), {n_blocks})"
         block = f"(pmod(xxhash64({side}_id), {n_blocks}) + pmod(hash({partner}_id), {n_pieces})) % {n_blocks}"
         ratings = ratings.selectExpr(*columns, f"INT({block}) AS {side}_block", f"{n_pieces} > 1 AS {side}_salted")
     return Placement(ratings, n_blocks, salted)

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tastemill.frames import broadcast_if_small, derive, stack, stack_for_arrow, summarize, task_count, totals
-from tastemill.functions.arrays import expand_ranges, number_distinct, positions_in, runs, to_numpy
+from tastemill.functions.arrays import expand_ranges, number_distinct, number_ids, positions_in, runs, to_numpy
 
 MATCHES_PER_CHUNK = 1 << 16
 MIN_TILE_MATCHES = 200_000
@@ -65,8 +65,7 @@ class Tile(NamedTuple):
 
     def matches(self) -> Iterator[Matches]:
         """All matches, for a few whole left entities at a time."""
-        others = np.sort(to_numpy(pc.unique(self.right["entity"])))
-        other = positions_in(self.right["entity"], others)
+        others, other = number_ids(self.right["entity"])
         entry_of_other = np.empty(len(others), dtype=np.intp)
         entry_of_other[other] = np.arange(len(other))
 
@@ -113,18 +112,23 @@ class Tiling:
     def _map(self, left: DataFrame, blocked_by: str, kernel: Kernel, schema: str) -> DataFrame:
         left_columns = left.columns
         right_columns = ["entity", *(name for name in self.right.columns if name not in ("entity", "feature"))]
-        shards = f"explode(sequence(0L, {self.n_shards - 1})) AS shard"
+        entries = derive(
+            left,
+            block=f"pmod(xxhash64({blocked_by}), {self.n_blocks})",
+            shard=f"explode(sequence(0L, {self.n_shards - 1}))",
+        )
+        shard = f"pmod(xxhash64(entity), {self.n_shards}) AS shard"
+        sharded = self.right.selectExpr("feature", shard, f"struct({', '.join(right_columns)}) AS entry")
+        features = summarize(
+            stack([entries.select("feature", "shard", "block"), sharded]),
+            ["feature", "shard"],
+            blocks="collect_set(block)",
+            posting="sort_array(collect_list(entry))",
+        ).where("size(posting) > 0")
+        postings = derive(features, **{f"right_{name}": f"posting.{name}" for name in right_columns})
+        postings = postings.selectExpr("* EXCEPT (blocks, posting)", "explode(blocks) AS block")
         tile = f"INT(block * {self.n_shards} + shard) AS tile"
-
-        blocks = derive(left, block=f"pmod(xxhash64({blocked_by}), {self.n_blocks})")
-        wanted = blocks.select("feature", "block").distinct().selectExpr("*", shards)
-        postings = summarize(
-            self.right,
-            ["feature", f"pmod(xxhash64(entity), {self.n_shards}) AS shard"],
-            entries=f"sort_array(collect_list(struct({', '.join(right_columns)})))",
-        ).selectExpr("feature", "shard", *(f"entries.{name} AS right_{name}" for name in right_columns))
-        sides = [blocks.selectExpr("*", shards), postings.join(wanted.hint("merge"), ["feature", "shard"])]
-        rows = stack_for_arrow(sides).selectExpr(tile, "* EXCEPT (block, shard)")
+        rows = stack_for_arrow([entries, postings]).selectExpr(tile, "* EXCEPT (block, shard)")
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if found := _read_tile(pa.Table.from_batches(list(batches)), left_columns, right_columns):

@@ -12,7 +12,7 @@ from tastemill.sources.models import load_bias_model, save_bias_model
 from tastemill.sources.sinks import publish_table
 from tastemill.sources.tables import read_table
 from tastemill.sources.upserts import UpsertTable
-from tastemill.workspace import output_folder
+from tastemill.workspace import output_folder, staging_scope
 
 APPLIED_FILE = "applied_batches.json"
 
@@ -27,6 +27,12 @@ def _open_store(spark: SparkSession, data_dir: str, output: Location) -> UpsertT
     return store
 
 
+def merge_into(store: UpsertTable, feed: DataFrame) -> None:
+    """Upsert those submissions that beat what the store holds."""
+    with staging_scope(feed.sparkSession):
+        store.upsert(store_changes(store.read(), feed))
+
+
 def merge_rating_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the feed into the rating store. Late or repeated submissions never overwrite newer ones."""
     feed, output = read_table(spark, data_dir, "rating_feed"), output_folder(spark, output_dir)
@@ -37,7 +43,7 @@ def merge_rating_feed(spark: SparkSession, data_dir: str, output_dir: str | None
             lambda: publish_table(unusable_submissions(feed), output / "feed_quarantine"),
         ],
     )
-    store.upsert(store_changes(store.read(), feed))
+    merge_into(store, feed)
     return store.read().select(*RATING_KEY, "rating", "rated_on", "origin")
 
 
@@ -62,8 +68,7 @@ def refresh_bias_model(spark: SparkSession, data_dir: str, output_dir: str | Non
     for month, n_rows in sorted(summarize(feed, [_MONTH], n_rows="count(*)").collect()):
         if applied.get(month) != n_rows:
             start = f"TIMESTAMP_NTZ '{month}'"
-            batch = feed.where(f"logged_at >= {start} AND logged_at < {start} + INTERVAL 1 MONTH")
-            store.upsert(store_changes(store.read(), batch))
+            merge_into(store, feed.where(f"logged_at >= {start} AND logged_at < {start} + INTERVAL 1 MONTH"))
             applied[month] = n_rows
             save_model(applied)
     return load_bias_model(required_version(models)).biases()

@@ -11,9 +11,10 @@ from tastemill.functions.dates import time_bin
 from tastemill.functions.scores import LOWEST_RATING, clip, mae, rmse
 from tastemill.operators.bias import TEMPORAL
 from tastemill.operators.cleaning import RATING_KEY
-from tastemill.operators.feed import STORE_SCHEMA, store_changes, unusable_submissions, usable_submissions
+from tastemill.operators.feed import STORE_SCHEMA, unusable_submissions, usable_submissions
 from tastemill.plans import inputs
 from tastemill.plans.baselines import BIAS_MODEL, publish_bias_model
+from tastemill.plans.upkeep import merge_into
 from tastemill.sources.folders import Location, current_version
 from tastemill.sources.models import load_bias_model
 from tastemill.sources.sinks import QUARANTINE, ROWS, append_batch
@@ -52,7 +53,7 @@ def stream_current_ratings(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         append_batch(unusable_submissions(batch), folder / QUARANTINE, batch_id)
-        store.upsert(store_changes(store.read(), batch))
+        merge_into(store, batch)
 
     feed = stream_table(spark, data_dir, "rating_feed", files_per_batch)
     run_stream(feed.writeStream.foreachBatch(merge), folder, follow)

@@ -10,6 +10,9 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import SparkContext
@@ -21,7 +24,7 @@ from tastemill.sources.folders import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
-_staged_paths: list[str] = []
+_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,9 +57,14 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage. The cheapest choice for a result that is only scanned again."""
+    """Compute ``rows`` once and cut their lineage. The cheapest choice for a result that is only scanned again.
+
+    The shuffle files behind the checkpoint are released at once, or a long iteration would fill the executors' disks.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return saved
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -67,8 +75,8 @@ def staged(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "staged")
+    _staged_in_scope.get([]).append(path)
     rows.write.parquet(path)
-    _staged_paths.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -79,9 +87,14 @@ def staged_with_totals(rows: DataFrame, /, **measures: str) -> tuple[DataFrame,
     return table, observation.get
 
 
-def discard_staged(spark: SparkSession) -> None:
-    """Remove the tables that this process has staged. Results that still read from them stop working."""
-    configuration = spark._jsc.hadoopConfiguration()
-    while _staged_paths:
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(_staged_paths.pop())
-        path.getFileSystem(configuration).delete(path, True)
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the tables that were staged in it. Use up their results before then."""
+    own_folders: list[str] = []
+    outer = _staged_in_scope.set(own_folders)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(outer)
+        for folder in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), own_folders):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

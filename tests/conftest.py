@@ -8,14 +8,18 @@ from tastemill.session import build_session
 from tests import odd_tables
 from tests.support import write_tables
 
+JVM_MEMORY = "-XX:+UseParallelGC -Xmn600m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # The tables are tiny, so quick compilation serves the tests better than thorough compilation.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # The tables are tiny, so compiling code and reserving large pages would cost more than it saves.
+        "spark.driver.extraJavaOptions": f"{JVM_MEMORY} -XX:TieredStopAtLevel=1",
+        "spark.sql.codegen.wholeStage": "false",
+        "spark.buffer.pageSize": "1m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
