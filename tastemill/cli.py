@@ -15,6 +15,8 @@ from tastemill.reporting import logger
 from tastemill.session import build_session
 from tastemill.workspace import staging_scope
 
+_NUMBER_TYPES = {int: int, int | None: int, float: float}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function in ``plans`` and ``streaming`` that turns a data folder into a result."""
@@ -44,7 +46,7 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     described = {"default": parameter.default, "help": f"default: {parameter.default}"}
     if parameter.annotation in (Sequence[str], Sequence[str] | None):
         return described | {"nargs": "+"}
-    return described | {"type": parameter.annotation if parameter.annotation in (int, float) else str}
+    return described | {"type": _NUMBER_TYPES.get(parameter.annotation, str)}
 
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:

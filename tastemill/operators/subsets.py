@@ -9,7 +9,7 @@ from tastemill.frames import broadcast_if_small, derive, lookup, stack, summariz
 from tastemill.functions.scores import sparsity
 from tastemill.operators.cleaning import PLAY_KEY
 from tastemill.operators.ordering import top_k
-from tastemill.workspace import staged_with_totals
+from tastemill.workspace import staged, staged_with_totals
 
 # The movie ids, both ends included, that the four files of a delivery cover.
 MOVIE_RANGES = {"file_1": (1, 4499), "file_2": (4500, 9210), "file_3": (9211, 13367), "file_4": (13368, 17770)}
@@ -40,6 +40,13 @@ def of_active_users(ratings: DataFrame, min_ratings: int) -> DataFrame:
     return lookup(ratings, active, "user_id", "left_semi")
 
 
+def dense_subset(ratings: DataFrame, n_movies: int | None, min_ratings: int) -> DataFrame:
+    """Of stored ratings, those of the ``n_movies`` most-rated movies, or of all, by users with enough of these."""
+    if n_movies is not None:
+        ratings = ratings.join(staged(most_rated(ratings, n_movies)), "movie_id", "left_semi")
+    return of_active_users(ratings, min_ratings)
+
+
 class Core(NamedTuple):
     """Filtered play counts, the size of the log ``before``, and a bound on the artists of one listener."""
 

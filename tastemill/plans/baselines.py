@@ -80,10 +80,18 @@ def temporal_user_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.tables.users.selectExpr("user_id", "n_ratings", *learned, "mean_day", "first_day", "last_day")
 
 
-def temporal_bias_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def temporal_bias_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lambda_bin: float = TEMPORAL.lambda_bin,
+    lambda_drift: float = TEMPORAL.lambda_drift,
+    bin_days: int = TEMPORAL.bin_days,
+) -> DataFrame:
     """Save the time-aware model, then give every rating its prediction and the residual that factors learn from."""
     split = inputs.train_and_test(spark, data_dir)
-    model = publish_bias_model(split.part("train"), TEMPORAL, output_folder(spark, output_dir) / BIAS_MODEL)
+    settings = BiasSettings(lambda_bin=lambda_bin, lambda_drift=lambda_drift, bin_days=bin_days)
+    model = publish_bias_model(split.part("train"), settings, output_folder(spark, output_dir) / BIAS_MODEL)
     return model.predict(split.rows).selectExpr(
         *RATING_KEY,
         "split",

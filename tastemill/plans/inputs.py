@@ -14,11 +14,11 @@ from tastemill.operators.splits import (
     validate_on_slice,
     with_folds,
 )
-from tastemill.operators.subsets import connected_core, of_active_users, within_ranges
+from tastemill.operators.subsets import connected_core, dense_subset, within_ranges
 from tastemill.reporting import report
-from tastemill.sources.block_text import HOLDOUT_FILE_PREFIX, accepted_pairs, classify_pair_lines
+from tastemill.sources.block_text import IS_HOLDOUT_FILE, accepted_pairs, classify_pair_lines
 from tastemill.sources.catalogs import parse_titles
-from tastemill.sources.tables import read_table
+from tastemill.sources.tables import has_table, read_table
 from tastemill.workspace import staged
 
 VALIDATION_DESIGNS = {"time": validate_on_recent, "random": validate_on_slice}
@@ -29,14 +29,22 @@ def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_ratings(read_table(spark, data_dir, "movie_ratings")).drop("n_versions")
 
 
-def folded_ratings(spark: SparkSession, data_dir: str, min_ratings: int) -> DataFrame:
-    """The ratings of active users with their folds, stored."""
-    return staged(with_folds(of_active_users(staged(ratings(spark, data_dir).drop("rated_on")), min_ratings)))
+def folded_ratings(spark: SparkSession, data_dir: str, min_ratings: int, n_movies: int | None) -> DataFrame:
+    """The ratings of active users, optionally of the most-rated movies only, stored with their folds."""
+    return staged(with_folds(dense_subset(staged(ratings(spark, data_dir).drop("rated_on")), n_movies, min_ratings)))
+
+
+def holdout_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs to test on: the table ``holdout_pairs`` or, without one, the hold-out files among the pair files."""
+    if has_table(spark, data_dir, "holdout_pairs") or not has_table(spark, data_dir, "request_lines"):
+        return read_table(spark, data_dir, "holdout_pairs")
+    lines = read_table(spark, data_dir, "request_lines").where(IS_HOLDOUT_FILE)
+    return classify_pair_lines(lines).where("kind = 'accepted'").select("movie_id", "user_id")
 
 
 def listed_ratings(spark: SparkSession, data_dir: str, ranges: Sequence[str] | None = None) -> DataFrame:
     """The ratings, optionally of some movie ranges only, as train or test by the hold-out list."""
-    tables = (read_table(spark, data_dir, name) for name in ("movie_ratings", "holdout_pairs"))
+    tables = read_table(spark, data_dir, "movie_ratings"), holdout_list(spark, data_dir)
     return split_by_list(*(within_ranges(table, ranges) for table in tables))
 
 
@@ -61,7 +69,7 @@ def titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated pairs that are to be scored, with their order in their files."""
-    lines = read_table(spark, data_dir, "request_lines").where(f"NOT startswith(file_name, '{HOLDOUT_FILE_PREFIX}')")
+    lines = read_table(spark, data_dir, "request_lines").where(f"NOT {IS_HOLDOUT_FILE}")
     return accepted_pairs(staged(classify_pair_lines(lines)))
 
 

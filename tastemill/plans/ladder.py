@@ -10,7 +10,7 @@ from tastemill.functions.scores import literal, share
 from tastemill.operators.bias import STATIC, TEMPORAL, BiasGrid, fit_bias_grid
 from tastemill.operators.factors import FactorSettings
 from tastemill.operators.metrics import model_errors
-from tastemill.operators.recommender import fit_recommender
+from tastemill.operators.recommender import Recommender, fit_recommender
 from tastemill.operators.subsets import MOVIE_RANGES, within_ranges
 from tastemill.plans import inputs
 from tastemill.reporting import logger, text_table
@@ -42,7 +42,7 @@ def ablation_ladder(
     biases, rungs = _bias_rungs(split.part("train"))
     top = fit_recommender(split.part("train"), biases.pick(1), FactorSettings(), with_raw=True)
     with new_version(output_folder(spark, output_dir) / "ladder_model") as version:
-        top = save_recommender(top, version)
+        save_recommender(Recommender(top.bias, top.residual), version)
 
     scored = top.raw.predict(biases.predict(split.part("test")), "raw_als")
     scored = top.residual.predict(scored, "residual_als", base=rungs["temporal_bias"])

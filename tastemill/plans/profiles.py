@@ -10,7 +10,7 @@ from tastemill.functions.scores import array_of, on_scale, share, sparsity
 from tastemill.operators.cleaning import RATING_KEY, match_listed_pairs
 from tastemill.operators.ordering import over
 from tastemill.operators.statistics import approx_distinct, histogram, matrix_size, spread
-from tastemill.operators.subsets import most_rated, of_active_users
+from tastemill.operators.subsets import dense_subset, most_rated
 from tastemill.plans import inputs
 from tastemill.reporting import report
 from tastemill.sources.catalogs import parse_artists
@@ -85,8 +85,7 @@ def dense_subset_export(
 ) -> DataFrame:
     """Export the ratings of the most-rated movies by the users who rated enough of them, as CSV."""
     ratings = staged(inputs.ratings(spark, data_dir).drop("rated_on"))
-    popular = ratings.join(staged(most_rated(ratings, n_movies)), "movie_id", "left_semi")
-    subset = of_active_users(popular, min_ratings).select(*RATING_KEY, "rating")
+    subset = dense_subset(ratings, n_movies, min_ratings).select(*RATING_KEY, "rating")
     exported = publish_csv(subset, output_folder(spark, output_dir) / "dense_subset")
     report("dense subset", matrix_size(exported, "user", "movie"))
     return exported
@@ -116,9 +115,9 @@ def rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the hold-out set: unmatched pairs, list lengths and how many ratings a factor model can't score."""
-    tables = (read_table(spark, data_dir, name) for name in ("movie_ratings", "holdout_pairs"))
+    matched = match_listed_pairs(read_table(spark, data_dir, "movie_ratings"), inputs.holdout_list(spark, data_dir))
     pairs, counts = staged_with_totals(
-        match_listed_pairs(*tables).selectExpr(*RATING_KEY, "listed", "rating IS NOT NULL AS rated"),
+        matched.selectExpr(*RATING_KEY, "listed", "rating IS NOT NULL AS rated"),
         n_listed="count_if(listed)",
         n_unmatched="count_if(NOT rated)",
         n_train="count_if(NOT listed)",

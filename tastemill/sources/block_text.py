@@ -9,12 +9,12 @@ the first one), malformed or accepted.
 
 from pyspark.sql import DataFrame
 
-from tastemill.frames import broadcast_if_small, derive, summarize
+from tastemill.frames import derive, summarize
 from tastemill.functions.text import DATE_PATTERN, ID_PATTERN, matches, parse_id, trim_line
 from tastemill.operators.ordering import over, piece_of, previous_value, running_total
-from tastemill.workspace import checkpointed, staged_with_totals
+from tastemill.workspace import checkpointed, staged_for_lookup
 
-HOLDOUT_FILE_PREFIX = "holdout"
+IS_HOLDOUT_FILE = "startswith(file_name, 'holdout')"
 PAGE_BITS = 9
 RATING_SCHEMA = "file_name string, line_no bigint, movie_id bigint, user_id bigint, rating tinyint, rated_on date"
 PAIR_SCHEMA = "file_name string, row_order bigint, movie_id bigint, user_id bigint, requested_on date"
@@ -43,11 +43,10 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
 
 def classify_pair_lines(lines: DataFrame) -> DataFrame:
     """Every line of request and hold-out files with its ``kind``, ``movie_id``, ``user_id`` and ``requested_on``."""
-    is_holdout = f"startswith(file_name, '{HOLDOUT_FILE_PREFIX}')"
     checked = derive(
         _in_blocks(lines),
-        day=f"IF(NOT {is_holdout} AND {_has_fields(ID_PATTERN, DATE_PATTERN)}, {_DATE}, NULL)",
-        is_listing=f"{is_holdout} AND {_has_fields(ID_PATTERN)}",
+        day=f"IF(NOT {IS_HOLDOUT_FILE} AND {_has_fields(ID_PATTERN, DATE_PATTERN)}, {_DATE}, NULL)",
+        is_listing=f"{IS_HOLDOUT_FILE} AND {_has_fields(ID_PATTERN)}",
     )
     return _classify(checked, "(is_listing OR day IS NOT NULL)", user_id=_USER, requested_on="day")
 
@@ -86,8 +85,7 @@ def _in_blocks(lines: DataFrame) -> DataFrame:
         f"coalesce(lead(first) {over(page, ['first'])} - 1, first | {2**PAGE_BITS - 1}) AS last",
         f"coalesce(header, earlier, {_NO_MOVIE}) AS block",
     )
-    stretches, size = staged_with_totals(stretches, n_rows="count(*)")
-    return paged.join(broadcast_if_small(stretches, size["n_rows"]), page).where("line_no BETWEEN first AND last")
+    return paged.join(staged_for_lookup(stretches), page).where("line_no BETWEEN first AND last")
 
 
 def accepted_ratings(classified: DataFrame) -> DataFrame:

@@ -41,6 +41,11 @@ SCHEMAS = {
 TYPE_FAMILIES = ({"tinyint", "smallint", "int", "bigint"}, {"timestamp", "timestamp_ntz"})
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds the table in any form."""
+    return any((Location(spark, data_dir) / candidate).exists() for candidate in (f"{name}.parquet", name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, files: Sequence[str] | None = None) -> DataFrame:
     """An input table with exactly its declared columns. ``files`` picks files of a lines table, which must exist."""
     parquet, folder = Location(spark, data_dir) / f"{name}.parquet", Location(spark, data_dir) / name
@@ -60,11 +65,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, files: Sequence[st
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The Parquet files of ``name.parquet`` or of the folder ``name``, present and future, as a stream."""
-    folder = Location(spark, data_dir)
-    if not any((folder / candidate).exists() for candidate in (f"{name}.parquet", name)):
+    if not has_table(spark, data_dir, name):
         raise FileNotFoundError(f"Table {name} is missing from {data_dir}")
     # A stream can't be pointed at a single file, but a pattern may match one.
-    either = folder / f"{{{name}.parquet,{name}}}"
+    either = Location(spark, data_dir) / f"{{{name}.parquet,{name}}}"
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(either.path)
 
 

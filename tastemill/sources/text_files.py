@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tastemill.frames import derive, summarize
 from tastemill.sources.folders import Location
-from tastemill.workspace import checkpointed
+from tastemill.workspace import staged, staged_for_lookup
 
+LINES_PER_PAGE = 1000
 LINES_PER_VOLUME = 50_000_000
 
 
@@ -27,16 +28,15 @@ def number_lines(scanned: DataFrame) -> DataFrame:
 
     A task reads a split in order, so only the line counts of the splits have to be brought together.
     """
-    lines = checkpointed(derive(scanned, position="monotonically_increasing_id()"))
+    lines = staged(derive(scanned, position="monotonically_increasing_id()"))
     splits = summarize(lines, ["file_name", "split_start"], last_position="max(position)", n_lines="count(*)")
     shifts = splits.selectExpr(
         "file_name",
         "split_start",
         "sum(n_lines) OVER (PARTITION BY file_name ORDER BY split_start) - last_position AS shift",
     )
-    return lines.join(shifts, ["file_name", "split_start"]).selectExpr(
-        "file_name", "position + shift AS line_no", "line"
-    )
+    shifted = lines.join(staged_for_lookup(shifts), ["file_name", "split_start"])
+    return shifted.selectExpr("file_name", "position + shift AS line_no", "line")
 
 
 def read_lines(folder: Location, files: Sequence[str] | None = None) -> DataFrame:
@@ -51,15 +51,17 @@ def read_lines(folder: Location, files: Sequence[str] | None = None) -> DataFram
 def write_lines(lines: DataFrame, folder: Location, lines_per_volume: int = LINES_PER_VOLUME) -> None:
     """Write one text file per ``file_name`` into a new folder, every line ending in a line feed.
 
-    One task writes one file, so a file of more than ``lines_per_volume`` lines goes on in ``name~00001`` and so
-    forth, which concatenate to the whole. Names come from data and are percent-encoded where they could leave
-    the folder or hide the file.
+    Pages of text are put together in parallel, and the task that writes a file only copies them. Beyond
+    ``lines_per_volume`` lines a file goes on in ``name~00001`` and so forth, which concatenate to the whole. Names
+    come from data and are percent-encoded where they could leave the folder or hide the file.
     """
     encoded = "replace(url_encode(file_name), '*', '%2A')"
     visible = f"regexp_replace(regexp_replace({encoded}, '^[.]', '%2E'), '^_', '%5F')"
     volume = f"(line_no - 1) DIV {lines_per_volume}"
     named = derive(lines, name=f"concat({visible}, IF({volume} > 0, format_string('~%05d', {volume}), ''))")
-    ordered = named.repartition("name").sortWithinPartitions("name", "line_no").select("name", "line")
+    in_order = "sort_array(collect_list(struct(line_no, line))).line"
+    pages = summarize(named, ["name", f"line_no DIV {LINES_PER_PAGE} AS page"], text=rf"concat_ws('\n', {in_order})")
+    ordered = pages.repartition("name").sortWithinPartitions("name", "page").select("name", "text")
     parts = folder / "_parts"
     ordered.write.option("maxRecordsPerFile", 0).partitionBy("name").text(parts.path)
     for partition in parts.names():

@@ -10,7 +10,7 @@ from tastemill.sources.folders import Location
 from tastemill.sources.sinks import QUARANTINE, ROWS, append_batch, read_batches
 from tastemill.sources.text_files import number_lines, scan_text
 from tastemill.streaming.runner import FILES_PER_BATCH, run_stream
-from tastemill.workspace import checkpointed, output_folder
+from tastemill.workspace import output_folder, staged, staging_scope
 
 
 def stream_rating_files(
@@ -26,8 +26,9 @@ def stream_rating_files(
     """
     folder = output_folder(spark, output_dir) / "landed_ratings"
 
+    @staging_scope(spark)
     def convert(scanned: DataFrame, batch_id: int) -> None:
-        lines = checkpointed(classify_rating_lines(number_lines(scanned)))
+        lines = staged(classify_rating_lines(number_lines(scanned)))
         tables = {ROWS: accepted_ratings(lines), QUARANTINE: rejected_lines(lines)}
         concurrently(spark, [partial(append_batch, rows, folder / name, batch_id) for name, rows in tables.items()])
 

@@ -19,6 +19,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.frames import broadcast_if_small
 from tastemill.sources.folders import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -87,6 +88,12 @@ def staged_with_totals(rows: DataFrame, /, **measures: str) -> tuple[DataFrame,
     return table, observation.get
 
 
+def staged_for_lookup(rows: DataFrame) -> DataFrame:
+    """Stage the narrow, smaller side of a join and mark it for a broadcast if its counted rows allow that."""
+    table, size = staged_with_totals(rows, n_rows="count(*)")
+    return broadcast_if_small(table, size["n_rows"])
+
+
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """At the end of the block, remove the tables that were staged in it. Use up their results before then."""

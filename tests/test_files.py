@@ -6,14 +6,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tastemill.plans import ingest, profiles, splits, submissions
+from tastemill.frames import concurrently
+from tastemill.plans import ingest, inputs, profiles, splits, submissions
 from tastemill.sources.folders import Location, current_version, new_version
 from tastemill.sources.sinks import append_batch, read_batches, write_parquet
 from tastemill.sources.tables import read_table
 from tastemill.sources.text_files import read_lines, read_written_lines, write_lines
 from tastemill.sources.upserts import UpsertTable
+from tastemill.workspace import staged, staging_scope
 from tests import odd_tables
-from tests.support import assert_same_rows, current, defined, frame, tuples, write_text_files
+from tests.support import assert_same_rows, current, defined, frame, tuples, write_tables, write_text_files
 
 TABLES = odd_tables.build()
 
@@ -161,3 +163,19 @@ def test_upserts_replace_rows_by_key_before_and_after_a_full_rewrite(spark, tmp_
         expected |= changes
         assert_same_rows(table.read(), expected.items())
     assert len(list(tmp_path.glob("v*/rows"))) == 1
+
+
+def test_hold_out_files_stand_in_for_a_missing_table(spark, tmp_path):
+    data_dir = write_tables(tmp_path, movie_ratings=TABLES["movie_ratings"], request_lines=TABLES["request_lines"])
+    assert_same_rows(inputs.holdout_list(spark, data_dir), [(1, 1), (1, 1), (3, 4)])
+    assert profiles.holdout_profile(spark, data_dir).first().n_listed == 2
+
+
+def test_a_scope_removes_only_the_tables_that_were_staged_in_it(spark):
+    earlier = staged(spark.range(3))
+    with staging_scope(spark):
+        (inside,) = concurrently(spark, [lambda: staged(earlier)])
+        files = [Location(spark, file) for file in inside.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert earlier.count() == 3
