@@ -10,7 +10,7 @@ import re
 from graphlib import TopologicalSorter
 from importlib.resources import files
 
-_TABLE_REFERENCE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_TABLE_READ = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
 @functools.cache
@@ -29,7 +29,7 @@ def sql_definition(name: str) -> str:
     queries, uses, pending = _queries(), {}, [name]
     while pending:
         current = pending.pop()
-        uses[current] = sorted(set(_TABLE_REFERENCE.findall(queries[current])) & queries.keys())
+        uses[current] = sorted(set(_TABLE_READ.findall(queries[current])) & queries.keys())
         pending += (used for used in uses[current] if used not in uses)
     steps = (f"{step} AS MATERIALIZED (\n{queries[step]})" for step in TopologicalSorter(uses).static_order())
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

@@ -26,10 +26,14 @@ from tastemill.workspace import checkpointed
 PARTNER = {"user": "movie", "movie": "user"}
 
 MAX_BLOCK_RATINGS = 8_000_000
+VECTORS_PER_PARCEL = 4096
+
+# Salting costs every step another shuffle, which fewer ratings than this don't repay.
 MIN_SALTED_RATINGS = 1_000_000
+
+# Ratings times vector width: the least that is worth a task, and the most that a task's vectors may come to.
 MIN_BLOCK_NUMBERS = 500_000
 MAX_BLOCK_NUMBERS = 100_000_000
-VECTORS_PER_PARCEL = 4096
 
 _ARROW_SCHEMA = pa.schema({"block": pa.int32(), "packed": pa.binary()})
 _SCHEMA = from_arrow_schema(_ARROW_SCHEMA)
@@ -37,6 +41,7 @@ _SCHEMA = from_arrow_schema(_ARROW_SCHEMA)
 # Parcels that aren't meant for a block of the other side: this address holds a step's results, and the addresses
 # below it collect the shares of salted entities.
 _RESULTS = -1
+_COLLECTORS = 1_000_003
 
 
 class Block(NamedTuple):
@@ -147,7 +152,8 @@ def _run_step(
     if keep:
         yield from _parcels(np.full(len(whole), _RESULTS), np.arange(len(whole)), counts=block.counts[whole], **solved)
     for piece, sums in zip(pieces, step.add_up(block.only(pieces))):
-        yield _RESULTS - 1 - own["ids"][piece] % 2**30, pack(id=own["ids"][piece], count=block.counts[piece], sums=sums)
+        entity = own["ids"][piece]
+        yield _RESULTS - 1 - entity % _COLLECTORS, pack(id=entity, count=block.counts[piece], sums=sums)
 
 
 def _merge_pieces(sent: DataFrame, step: Step, n_blocks: int, keep: bool) -> DataFrame:

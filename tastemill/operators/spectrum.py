@@ -8,7 +8,7 @@ from tastemill.functions.scores import literal
 from tastemill.operators.movie_matrix import MAX_BROADCAST_MOVIES, MovieMatrix, movie_matrix
 
 # An eigenvalue has settled once its residual is this small beside it. Its error is about the square of that.
-TOLERANCE = 3e-5
+TOLERANCE = 1e-4
 NEGLIGIBLE_SHARE = 1e-6
 ROUNDING_NOISE = 1e-14
 KEPT_BLOCKS = 3

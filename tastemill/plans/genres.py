@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.frames import stack, summarize, totals
-from tastemill.operators.cleaning import latest_ratings
 from tastemill.operators.content import genre_profiles, match_titles, movie_genres, recommend_by_genre
 from tastemill.operators.ordering import top_k
 from tastemill.plans import inputs
@@ -21,11 +20,10 @@ def _catalogs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def _matched(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The stored movies that found genres, and their ratings. No other rating has to be cleaned."""
+    """The stored movies that found genres, and their ratings."""
     movies, found = staged_with_totals(movie_genres(*_catalogs(spark, data_dir)), n_with_genres="count(*)")
     report("genre match", found)
-    stored = read_table(spark, data_dir, "movie_ratings").join(movies, "movie_id", "left_semi")
-    return movies, latest_ratings(stored).select("movie_id", "user_id", "rating")
+    return movies, inputs.ratings(spark, data_dir).drop("rated_on").join(movies, "movie_id", "left_semi")
 
 
 def title_genre_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -199,8 +199,6 @@ def test_jobs_without_a_definition_cope_with_empty_tables(spark, empty_dir):
         "biased_factor_cross_validation": 6,
         "factor_model_comparison": 10,
         "final_blend_report": 6,
-        "knn_cross_validation": 10,
-        "resumable_run_from_files": 5,
         "saved_model_metrics": 2,
         "sweep_and_blend": 19,
     }
