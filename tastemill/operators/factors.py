@@ -32,7 +32,7 @@ from tastemill.workspace import checkpointed, staged
 
 ROUNDS = 10
 SEED = 45
-ROUNDS_PER_CHECKPOINT = 5
+ROUNDS_PER_CHECKPOINT = 3
 BATCH_RATINGS = 4096
 
 # Keeps the equations solvable for an entity none of whose ratings has a target.

@@ -1,10 +1,11 @@
 """From delivered text files to typed tables, with an account of every line that doesn't make it."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.frames import derive, stack, summarize, totals
+from tastemill.frames import concurrently, derive, stack, summarize, totals
 from tastemill.functions.scores import sparsity
 from tastemill.operators.cleaning import PLAY_KEY, latest_ratings, unusable_ratings
 from tastemill.operators.ordering import first_lines
@@ -101,24 +102,24 @@ def corpus_scan_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every block-text file: headers, accepted rows and each kind of reject."""
+    readers = {"rating_lines": classify_rating_lines, "request_lines": classify_pair_lines}
 
-    def audit(table: str, classified: DataFrame) -> DataFrame:
+    def audit(table: str) -> DataFrame:
         return summarize(
-            classified,
+            readers[table](read_table(spark, data_dir, table)),
             [f"'{table}' AS source_table", "file_name"],
             n_lines="count(*)",
             **{column: f"count_if(kind = '{kind}')" for column, kind in _AUDIT_COLUMNS.items()},
             n_movies="count(DISTINCT IF(kind = 'header', movie_id, NULL))",
         )
 
-    readers = {"rating_lines": classify_rating_lines, "request_lines": classify_pair_lines}
-    return stack(audit(table, classify(read_table(spark, data_dir, table))) for table, classify in readers.items())
+    return stack(concurrently(spark, [partial(audit, table) for table in readers]))
 
 
 def rating_file_prefix(spark: SparkSession, data_dir: str, limit: int = 500_000) -> DataFrame:
     """The first ``limit`` ratings of a delivery in file order, for a quick trial run."""
-    ratings = accepted_ratings(classify_rating_lines(read_table(spark, data_dir, "rating_lines")))
-    return first_lines(staged(ratings.drop("rated_on")), limit).select("place", "movie_id", "user_id", "rating")
+    classified = staged(classify_rating_lines(read_table(spark, data_dir, "rating_lines")).drop("rated_on", "line"))
+    return first_lines(accepted_ratings(classified), limit).select("place", "movie_id", "user_id", "rating")
 
 
 def parse_pair_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

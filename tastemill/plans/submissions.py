@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.frames import derive
+from tastemill.frames import concurrently, derive
 from tastemill.functions.scores import clip
 from tastemill.operators.bias import TEMPORAL, BiasModel, fit_bias_model
 from tastemill.plans import inputs
@@ -23,8 +23,14 @@ def answer_by_bias(model: BiasModel, requests: DataFrame) -> DataFrame:
 
 def bias_submission_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the prediction files from the time-aware bias model alone, and return their lines as they read back."""
-    model = fit_bias_model(inputs.train_and_test(spark, data_dir).part("train"), TEMPORAL)
-    answers = staged(answer_by_bias(model, inputs.requests(spark, data_dir)))
+    model, requests = concurrently(
+        spark,
+        [
+            lambda: fit_bias_model(inputs.train_and_test(spark, data_dir).part("train"), TEMPORAL),
+            lambda: inputs.requests(spark, data_dir),
+        ],
+    )
+    answers = staged(answer_by_bias(model, requests))
     with new_version(output_folder(spark, output_dir) / PREDICTIONS) as version:
         return write_prediction_files(answers, version)
 
@@ -33,7 +39,10 @@ def submission_file(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Score every request with the saved model and write the prediction files. Without factors, the bias answers."""
-    scored = tuned_model(spark, data_dir, model_dir).predict(inputs.requests(spark, data_dir), "requested_on")
+    model, requests = concurrently(
+        spark, [lambda: tuned_model(spark, data_dir, model_dir), lambda: inputs.requests(spark, data_dir)]
+    )
+    scored = model.predict(requests, "requested_on")
     prediction = clip("coalesce(pred_residual, bias_pred)")
     answers = derive(scored, has_factors="pred_residual IS NOT NULL", prediction=prediction)
     answers = staged(answers.select(*_REQUEST, "bias_pred", "has_factors", "prediction"))

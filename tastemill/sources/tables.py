@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tastemill.frames import derive
@@ -63,13 +64,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str, files: Sequence[st
     return conform(rows, name)
 
 
+def watch_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that also takes a file that arrives with an old timestamp, which Spark would otherwise pass over."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The Parquet files of ``name.parquet`` or of the folder ``name``, present and future, as a stream."""
     if not has_table(spark, data_dir, name):
         raise FileNotFoundError(f"Table {name} is missing from {data_dir}")
     # A stream can't be pointed at a single file, but a pattern may match one.
     either = Location(spark, data_dir) / f"{{{name}.parquet,{name}}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(either.path)
+    return watch_files(spark, files_per_batch).schema(SCHEMAS[name]).parquet(either.path)
 
 
 @functools.lru_cache(maxsize=64)

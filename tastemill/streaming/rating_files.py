@@ -8,6 +8,7 @@ from tastemill.frames import concurrently, summarize
 from tastemill.sources.block_text import RATING_SCHEMA, accepted_ratings, classify_rating_lines, rejected_lines
 from tastemill.sources.folders import Location
 from tastemill.sources.sinks import QUARANTINE, ROWS, append_batch, read_batches
+from tastemill.sources.tables import watch_files
 from tastemill.sources.text_files import number_lines, scan_text
 from tastemill.streaming.runner import FILES_PER_BATCH, run_stream
 from tastemill.workspace import output_folder, staged, staging_scope
@@ -33,7 +34,7 @@ def stream_rating_files(
         concurrently(spark, [partial(append_batch, rows, folder / name, batch_id) for name, rows in tables.items()])
 
     landing = Location(spark, data_dir) / "rating_lines"
-    files = scan_text(spark.readStream.option("maxFilesPerTrigger", files_per_batch), landing.path)
+    files = scan_text(watch_files(spark, files_per_batch), landing.path)
     run_stream(files.writeStream.foreachBatch(convert), folder, follow)
     return summarize(
         read_batches(folder / ROWS, RATING_SCHEMA),

@@ -1,5 +1,6 @@
 """Jobs that keep state give the same result in any batches and after any stop."""
 
+import os
 import random
 from contextlib import contextmanager
 from pathlib import Path
@@ -19,6 +20,7 @@ from tests.support import arrow_table, assert_same_rows, current, defined, tuple
 
 TABLES = odd_tables.build()
 FEED = TABLES["rating_feed"]
+LONG_AGO = 1_000_000_000
 N_UNUSABLE = sum(None in row or row[3] == 0 for row in FEED)
 
 
@@ -82,6 +84,7 @@ def test_landing_files_are_converted_once(spark, odd_dir, tmp_path):
     stream_rating_files(spark, str(data), output, files_per_batch=1)
     forget_last_commit(output)
     write_text_files(data / "rating_lines", [line for line in lines if not line[0].startswith("ratings")])
+    os.utime(data / "rating_lines" / "Ratings_ü.txt", (LONG_AGO, LONG_AGO))
     assert_same_rows(stream_rating_files(spark, str(data), output), defined("stream_rating_files", odd_dir))
 
     audit = defined("block_file_audit", odd_dir).to_pandas().query("source_table == 'rating_lines'")
