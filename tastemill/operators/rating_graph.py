@@ -130,7 +130,9 @@ def _by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
 
 
 def _as_table(rows: Iterable[tuple[int, bytes]]) -> pa.Table:
-    return pa.Table.from_pylist([{"block": block, "packed": packed} for block, packed in rows], _ARROW_SCHEMA)
+    """A batch per row, so that no buffer has to hold all of a block's parcels at once."""
+    batches = (pa.record_batch([[block], [packed]], schema=_ARROW_SCHEMA) for block, packed in rows)
+    return pa.Table.from_batches(batches, _ARROW_SCHEMA)
 
 
 def _parcels(addresses: np.ndarray, entities: np.ndarray, **contents: np.ndarray) -> Iterator[tuple[int, bytes]]:
