@@ -45,9 +45,9 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     n_common_words: int = 24
-    max_character_distance: float = 0.2
-    max_word_distance: float = 0.3
-    noise_margin: float = 2.0
+    max_character_distance: float = 0.18
+    max_word_distance: float = 0.2
+    noise_margin: float = 1.5
     min_reference_words: int = 2_000
 
 
@@ -132,20 +132,30 @@ def _word_histogram(texts: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each language's mean shares over the documents that meet the base rules. Copies of a text count once."""
-    sound = profiles.where("NOT base_failed AND n_words > 0").drop("passed").distinct()
+    """Each language's mean shares over its typical documents. Copies of a text count once.
 
+    Junk would pull a plain mean towards itself. So a document is typical if it meets the base rules and its characters
+    lie no further than is usual from a first, plain mean.
+    """
+    sound = staged(profiles.where("NOT base_failed AND n_words > 0").drop("passed").distinct())
+    distance = _distance("character_counts", "n_chars", "character_shares", rules)
+    compared = derive(sound.join(staged_for_lookup(_mean_shares(sound, rules)), "lang"), distance=distance)
+    usual = staged_for_lookup(summarize(compared, ["lang"], usual="round(avg(distance), 9)"))
+    references = _mean_shares(compared.join(usual, "lang").where("distance <= usual"), rules)
+    return references.where(f"reference_words >= {rules.min_reference_words}")
+
+
+def _mean_shares(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     def mean_shares(counts: str, n_bins: int, total: str) -> str:
         return f"array({', '.join(f'avg({counts}[{place}] / {total})' for place in range(n_bins))})"
 
-    references = summarize(
-        sound,
+    return summarize(
+        profiles,
         ["lang"],
         reference_words="sum(n_words)",
         character_shares=mean_shares("character_counts", len(CHARACTER_CLASSES) + 2, "n_chars"),
         word_shares=f"IF(lang = '', NULL, {mean_shares('word_counts', rules.n_common_words + 1, 'n_words')})",
     )
-    return references.where(f"reference_words >= {rules.min_reference_words}")
 
 
 def _distance(counts: str, total: str, shares: str, rules: QualityRules) -> str:
