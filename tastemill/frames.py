@@ -33,6 +33,11 @@ def totals(rows: DataFrame, /, **measures: str) -> dict[str, Any]:
     return summarize(rows, **measures).collect()[0].asDict()
 
 
+def content_digest(*columns: str) -> str:
+    """A SQL aggregate that tells sets of rows apart by these columns, whatever their order."""
+    return f"concat_ws('-', count(*), sum(CAST(xxhash64({', '.join(columns)}) AS DECIMAL(38, 0))))"
+
+
 def records(rows: DataFrame) -> list[dict[str, Any]]:
     """The lines of a report that has one row per model or setting."""
     return [row.asDict() for row in rows.collect()]

@@ -11,10 +11,11 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -64,17 +65,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """
     shared_folder(rows.sparkSession)
     saved = rows.checkpoint()
-    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    # Python has no public way to this. Where it fails, Spark's garbage collection releases the files later.
+    with suppress(Py4JError, AttributeError):
+        rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
     return saved
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table.
+def staged(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table, and open that in their own session or in ``reader``.
 
     Unlike a checkpoint, the table lets later steps prune columns and shows Spark its true size, so a join
     broadcasts it only if it really is below the broadcast threshold and shuffles it otherwise.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     path = fresh_folder(spark, "staged")
     _staged_in_scope.get([]).append(path)
     rows.write.parquet(path)
