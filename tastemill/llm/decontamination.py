@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.frames import derive, totals
-from tastemill.llm.arrays import as_lists, distinct, ranges, row_counts, rows_of
+from tastemill.llm.arrays import as_lists, distinct, ranges, row_counts
 from tastemill.llm.blocks import (
     AT_PUNCTUATION,
     ID_ONLY,

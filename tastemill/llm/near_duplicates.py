@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.frames import broadcast_if_small, derive, stack, summarize
+from tastemill.frames import broadcast_if_small, stack, summarize
 from tastemill.llm.arrays import as_lists
 from tastemill.llm.blocks import ID_ONLY, map_texts, packed, unpacked, valid_text
 from tastemill.llm.components import connected_components

@@ -1,13 +1,11 @@
-from pathlib import Path
-
 import pytest
 
 from tastemill.llm.queries import default_ranks
 
 
 @pytest.fixture(scope="session")
-def large_dir(small_dir):
-    return str(Path(small_dir).with_name("sf0.1"))
+def large_dir(sample_tables):
+    return str(sample_tables / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -21,7 +21,8 @@ def test_escaping_hides_control_strings_and_can_be_undone(text):
 
 
 def test_the_template(spark, ranks):
-    [window] = format_conversations(frame(spark, [(7, 1, "assistant", "é"), (7, 0, "user", "hi")], TURNS), ranks).collect()
+    turns = frame(spark, [(7, 1, "assistant", "é"), (7, 0, "user", "hi")], TURNS)
+    [window] = format_conversations(turns, ranks).collect()
     assert window.text == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\né<|im_end|>\n"
     assert (window.first_turn, window.n_repeated, targets(window), window.over_budget) == (0, 0, ["é"], False)
 

@@ -49,8 +49,8 @@ def test_hits_items_and_spans_match_brute_force_however_the_benchmark_is_split(s
     def babble(n_words):
         return "".join(chance.choice(["a", "B", "é", "c1"]) + chance.choice([" ", ", ", "\n"]) for _ in range(n_words))
 
-    items = [*enumerate(babble(n) for n in (3, 4, 6, 9, 12, 12)), (6, None), (7, "?"), (None, "la la"), (9, "two words")]
-    items += [items[3], (10, items[3][1]), (11, "one two")]
+    items = [*enumerate(babble(n) for n in (3, 4, 6, 9, 12, 12)), (6, None), (7, "?"), (None, "la la")]
+    items += [items[3], (9, "two words"), (10, items[3][1]), (11, "one two")]
     texts = [*ODD_TEXTS, *(babble(chance.randrange(60)) for _ in range(60))]
     rows = by_id(find_contamination(documents(spark, texts), frame(spark, items, ITEMS), window_words=4))
     for row, text in zip(rows, texts, strict=True):

@@ -97,7 +97,8 @@ def test_groups_match_brute_force_in_crowds_around_the_threshold(spark, monkeypa
 
 def test_one_document_of_each_group_stays_despite_odd_ids_and_very_long_texts(spark):
     long = prose(8, 200_000)
-    rows = [(-5, " ".join(long)), (2**40, " ".join(long[9:])), (1, "a b"), (1, "a b"), (2, "A  b"), (None, "a b"), (3, None)]
+    rows = [(-5, " ".join(long)), (2**40, " ".join(long[9:]))]
+    rows += [(1, "a b"), (1, "a b"), (2, "A  b"), (None, "a b"), (3, None)]
     kept = drop_near_duplicates(frame(spark, rows).selectExpr("*", "7 AS id", "8 AS kept", "9 AS root"))
     assert kept.columns == ["doc_id", "text", "id", "kept", "root"]
     assert sorted(str(row.doc_id) for row in kept.collect()) == ["-5", "1", "3", "None"]

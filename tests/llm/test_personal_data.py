@@ -27,7 +27,7 @@ DISGUISED = [
     ("phone", "+33 un deux trois quatre cinq six sept huit neuf"),
     ("phone", "＋49 30 fünf fünf fünf null eins zwei drei"),
 ]
-FRAGMENTS = ["a", "Z9", ".", "@", "+", "-", " ", "(", ")", "0", "1", "25", "256", "4111", "1111 1111", "é", "b.c", "1.2"]
+FRAGMENTS = [*"a.@+- ()01", "Z9", "25", "256", "4111", "1111 1111", "é", "b.c", "1.2"]
 HINTS = ["at", " at ", "[at]", "dot", " dot ", "(.)", "un", "oh", "dos", "double", "SIX", "ſix", "plus", "＠", "①", ", "]
 
 

@@ -90,7 +90,8 @@ def test_the_round_trip_query(spark, small_dir, library):
 def greedy_count(word, pieces):
     n_pieces = 0
     while word:
-        fitting = [n for n in range(1, len(word) + 1) if word[:n] in (pieces.continuing if n_pieces else pieces.initial)]
+        allowed = pieces.continuing if n_pieces else pieces.initial
+        fitting = [n for n in range(1, len(word) + 1) if word[:n] in allowed]
         if not fitting:
             return 0
         word, n_pieces = word[fitting[-1] :], n_pieces + 1

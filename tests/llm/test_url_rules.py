@@ -49,7 +49,8 @@ def test_colliding_prefixes_are_told_apart_with_and_without_a_broadcast(spark, m
     pages = frame(spark, enumerate(f"http://{host}{path}" for host, path in places), PAGES)
     rows = by_id(judge_urls(pages, frame(spark, rules, RULES), default="block"), "page_id")
     for row, (host, path) in zip(rows, places, strict=True):
-        fits = [(len(h + p), len(h), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [(h, p, verdict) for h, p, verdict in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fits = [(len(h + p), len(h), verdict, h + p) for h, p, verdict in fitting]
         assert (row.verdict, row.rule) == max(fits, default=(0, 0, "block", None))[2:]
 
 
