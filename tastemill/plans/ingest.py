@@ -1,11 +1,13 @@
 """From delivered text files to typed tables, with an account of every line that doesn't make it."""
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.frames import concurrently, derive, stack, summarize, totals
+from tastemill.frames import concurrently, derive, small_frame, stack, summarize, totals
 from tastemill.functions.scores import sparsity
 from tastemill.operators.cleaning import PLAY_KEY, latest_ratings, unusable_ratings
 from tastemill.operators.ordering import first_lines
@@ -22,12 +24,12 @@ from tastemill.sources.block_text import (
 from tastemill.sources.catalogs import parse_artists, parse_genres, parse_titles
 from tastemill.sources.folders import Location, current_version, new_version
 from tastemill.sources.sinks import QUARANTINE, ROWS, publish_table, write_parquet
-from tastemill.sources.tables import read_table
+from tastemill.sources.tables import fingerprint, leading_files, read_table
 from tastemill.workspace import output_folder, staged, staged_with_totals
 
 CONVERSION_FILE = "conversion.json"
 ROWS_PER_FILE = "rows_per_file"
-LOGGED_FILES = 100
+FILES_PER_LOG_LINE = 100
 
 _AUDIT_COLUMNS = {
     "n_empty": "empty",
@@ -45,29 +47,35 @@ def convert_rating_files(
     """Convert block-text rating files, or the named ones, into the Parquet table ``movie_ratings``.
 
     Rejected lines go into quarantine beside it. If the output already holds a complete conversion of the same
-    choice of files, that one is returned.
+    choice of files, and no file of the delivery has come, gone or changed since, that one is returned.
     """
     output = output_folder(spark, output_dir) / "movie_ratings"
-    chosen = sorted(set(files or ()))
+    source = {"files": sorted(set(files or ())), "delivery": fingerprint(spark, data_dir, "rating_lines")}
     version = current_version(output)
-    if version is None or (version / CONVERSION_FILE).read_json()["files"] != chosen:
-        lines = read_table(spark, data_dir, "rating_lines", chosen)
+    if version is None or (version / CONVERSION_FILE).read_json().get("source") != source:
+        lines = read_table(spark, data_dir, "rating_lines", source["files"])
         with new_version(output) as version:
-            (version / CONVERSION_FILE).write_json({"files": chosen} | convert_lines(lines, version))
+            (version / CONVERSION_FILE).write_json({"source": source} | convert_lines(lines, version))
     report("converted ratings", {"folder": version.path} | (version / CONVERSION_FILE).read_json())
     return (version / ROWS).read_parquet(RATING_SCHEMA)
 
 
 def convert_lines(lines: DataFrame, folder: Location) -> dict[str, int]:
-    """Write the ratings, the rejected lines and the rows per source file into a new folder, and count them."""
-    n_accepted = "count_if(kind = 'accepted')"
-    classified, counts = staged_with_totals(classify_rating_lines(lines), n_lines="count(*)", n_rows=n_accepted)
-    per_file = summarize(classified, ["file_name"], n_rows=n_accepted)
-    tables = {ROWS: accepted_ratings(classified), QUARANTINE: rejected_lines(classified), ROWS_PER_FILE: per_file}
-    write_parquet(folder, tables)
-    first_files = (folder / ROWS_PER_FILE).read_parquet(per_file.schema).orderBy("file_name").take(LOGGED_FILES)
-    report("rows per file", dict(first_files))
-    return counts
+    """Write the ratings, the rejected lines and the rows per source file into a new folder, and count them.
+
+    The ratings are written once, straight from the lines, and counted as they read back.
+    """
+    classified = classify_rating_lines(lines)
+    write_parquet(folder, {ROWS: accepted_ratings(classified), QUARANTINE: rejected_lines(classified)})
+    written = (folder / ROWS).read_parquet(RATING_SCHEMA).selectExpr("file_name", "true AS is_row")
+    both = stack([written, lines.select("file_name")])
+    per_file = summarize(both, ["file_name"], n_lines="count_if(is_row IS NULL)", n_rows="count(is_row)")
+    write_parquet(folder, {ROWS_PER_FILE: per_file})
+    counts = Counter(n_lines=0, n_rows=0)
+    for files in batched((folder / ROWS_PER_FILE).read_parquet(per_file.schema).toLocalIterator(), FILES_PER_LOG_LINE):
+        report("rows per file", {file.file_name: file.n_rows for file in sorted(files)})
+        counts.update({name: sum(file[name] for file in files) for name in counts})
+    return dict(counts)
 
 
 def corpus_scan_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +125,16 @@ def block_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_file_prefix(spark: SparkSession, data_dir: str, limit: int = 500_000) -> DataFrame:
-    """The first ``limit`` ratings of a delivery in file order, for a quick trial run."""
-    classified = staged(classify_rating_lines(read_table(spark, data_dir, "rating_lines")).drop("rated_on", "line"))
-    return first_lines(accepted_ratings(classified), limit).select("place", "movie_id", "user_id", "rating")
+    """The first ``limit`` ratings of a delivery in file order, for a quick trial run.
+
+    The files are read in order, in growing groups, and only until there are enough ratings.
+    """
+    parts, n_read, n_ratings = [small_frame(spark, [], RATING_SCHEMA)], 0, 0
+    while n_ratings < limit and (files := leading_files(spark, data_dir, "rating_lines", 3 * n_read + 1)[n_read:]):
+        ratings = accepted_ratings(classify_rating_lines(read_table(spark, data_dir, "rating_lines", files)))
+        ratings, found = staged_with_totals(ratings.drop("rated_on"), n_ratings="count(*)")
+        parts, n_read, n_ratings = [*parts, ratings], n_read + len(files), n_ratings + found["n_ratings"]
+    return first_lines(stack(parts), limit).select("place", "movie_id", "user_id", "rating")
 
 
 def parse_pair_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

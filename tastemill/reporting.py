@@ -1,9 +1,12 @@
 """Figures that jobs report beside their results. They go to the ``tastemill`` logger at level INFO."""
 
 import logging
+import sys
 from collections.abc import Mapping, Sequence
 from typing import Any
 
+from tastemill.sources.folders import Location
+
 logger = logging.getLogger("tastemill")
 
 
@@ -13,6 +16,15 @@ def report(subject: str, figures: Mapping[str, Any]) -> None:
     logger.info("%s: %s", subject, line, extra={"subject": subject, "figures": dict(figures)})
 
 
+def show(subject: str, text: str, copy: Location) -> None:
+    """Present a few lines to whoever runs the job, even if they haven't set up logging, and keep them in a file."""
+    copy.write_text(f"{text}\n")
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("%s:\n%s", subject, text)
+    else:
+        print(f"{subject}:\n{text}", file=sys.stderr)
+
+
 def text_table(records: Sequence[Mapping[str, Any]], columns: Sequence[str]) -> str:
     """Lay out a few records under a header line, text to the left and numbers to the right."""
     padded = []

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 
 from tastemill.frames import stack, summarize, totals
-from tastemill.reporting import logger, report
+from tastemill.reporting import report, show
 from tastemill.sources.block_text import prediction_lines
 from tastemill.sources.folders import Location
 from tastemill.sources.text_files import read_written_lines, write_lines
 
 PREVIEW_LINES = 8
+PREVIEW_FILE = "_first_lines.txt"
 
 
 def write_prediction_files(scored_requests: DataFrame, folder: Location) -> DataFrame:
@@ -41,5 +42,5 @@ def write_prediction_files(scored_requests: DataFrame, folder: Location) -> Data
     if check["n_predicted"] and check["n_incomplete_files"]:
         raise RuntimeError(f"The files in {folder.path} don't hold one prediction per request: {check}")
     preview = lines.orderBy("file_name", "line_no").take(PREVIEW_LINES)
-    logger.info("first lines:\n%s", "\n".join(row.line for row in preview))
+    show("first lines", "\n".join(row.line for row in preview), folder / PREVIEW_FILE)
     return lines

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tastemill.frames import derive
+from tastemill.frames import content_digest, derive, totals
+from tastemill.reporting import logger
+from tastemill.session import ESSENTIAL_SETTINGS, set_unless_chosen
 from tastemill.sources.folders import VERSION_NAME, Location, required_version
-from tastemill.sources.sinks import ROWS
+from tastemill.sources.sinks import QUARANTINE, ROWS
 from tastemill.sources.text_files import read_lines
+from tastemill.workspace import fresh_folder
 
 SCHEMAS = {
     "movie_ratings": "movie_id bigint, user_id bigint, rating tinyint, rated_on date",
@@ -34,8 +37,11 @@ SCHEMAS = {
     "artist_lines": "file_name string, line_no bigint, raw_line binary",
     "artist_tags": "listener_id bigint, artist_id bigint, tag_id bigint, tagged_on date",
     "sweep_reports": "report_id bigint, split_mode string, report_json string",
-    "experiment_lists": "listener_id bigint, arm string, place int, artist_id bigint",
-    "listening_outcomes": "listener_id bigint, artist_id bigint, n_plays bigint, n_skips bigint, n_later_plays bigint",
+    "experiment_listeners": "listener_id bigint, arm string",
+    "experiment_events": (
+        "event_id bigint, listener_id bigint, session_id bigint, artist_id bigint, action string, "
+        "logged_at timestamp_ntz"
+    ),
 }
 
 # A column may be stored in any type of the family of its declared type.
@@ -44,12 +50,35 @@ TYPE_FAMILIES = ({"tinyint", "smallint", "int", "bigint"}, {"timestamp", "timest
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds the table in any form."""
-    return any((Location(spark, data_dir) / candidate).exists() for candidate in (f"{name}.parquet", name))
+    return any(place.exists() for place in _places(spark, data_dir, name))
+
+
+def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str | None:
+    """A digest of the names, sizes and times of the tables' files, none of which is opened. None without any table."""
+    paths = [place.path for name in names for place in _places(spark, data_dir, name) if place.exists()]
+    if not paths:
+        return None
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return totals(files, digest=content_digest("_metadata.file_name", "length", "modificationTime"))["digest"]
+
+
+def leading_files(spark: SparkSession, data_dir: str, name: str, n_files: int) -> list[str]:
+    """The first names, in order, of the files of a lines table."""
+    parquet, folder = _places(spark, data_dir, name)
+    if folder.exists() and not parquet.exists():
+        return [file for file in folder.names() if not file.startswith(("_", "."))][:n_files]
+    names = read_table(spark, data_dir, name).select("file_name").distinct()
+    return [row.file_name for row in names.orderBy("file_name").take(n_files)]
+
+
+def _places(spark: SparkSession, data_dir: str, name: str) -> tuple[Location, Location]:
+    return Location(spark, data_dir) / f"{name}.parquet", Location(spark, data_dir) / name
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, files: Sequence[str] | None = None) -> DataFrame:
     """An input table with exactly its declared columns. ``files`` picks files of a lines table, which must exist."""
-    parquet, folder = Location(spark, data_dir) / f"{name}.parquet", Location(spark, data_dir) / name
+    set_unless_chosen(spark, ESSENTIAL_SETTINGS)
+    parquet, folder = _places(spark, data_dir, name)
     if parquet.exists():
         rows = parquet.read_parquet(_stored_schema(parquet, parquet.modified_at()))
         rows = _named_files(rows, files) if files else rows
@@ -60,12 +89,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, files: Sequence[st
     elif any(map(VERSION_NAME.fullmatch, folder.names())):
         rows = spark.read.parquet((required_version(folder) / ROWS).path)
     else:
-        rows = read_tab_separated(spark, folder.path, SCHEMAS[name])
+        rows = read_tab_separated(folder, SCHEMAS[name], fresh_folder(spark, f"{QUARANTINE}-{name}"))
     return conform(rows, name)
 
 
 def watch_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader that also takes a file that arrives with an old timestamp, which Spark would otherwise pass over."""
+    set_unless_chosen(spark, ESSENTIAL_SETTINGS)
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
@@ -84,13 +114,19 @@ def _stored_schema(table: Location, modified_at: int) -> StructType:
     return table.spark.read.parquet(table.path).schema
 
 
-def read_tab_separated(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_tab_separated(files: Location, schema: str, quarantine: str) -> DataFrame:
     """ISO-8859-1 files with a header line and no quoting. Columns go by position; a field that doesn't parse is null.
 
-    Lines whose first two fields, the ids, don't both parse are skipped.
+    Lines whose first two fields, the ids, don't both parse go into the new folder ``quarantine``, with a warning.
     """
-    rows = spark.read.csv(path, schema=schema, sep="\t", header=True, quote="", encoding="ISO-8859-1")
-    return rows.dropna(subset=rows.columns[:2])
+    options = {"sep": "\t", "header": True, "quote": "", "encoding": "ISO-8859-1", "columnNameOfCorruptRecord": "line"}
+    rows = files.spark.read.csv(files.path, schema=f"{schema}, line string", **options)
+    has_ids = " AND ".join(f"{column} IS NOT NULL" for column in rows.columns[:2])
+    rejected = rows.selectExpr("_metadata.file_name", "*").where(f"NOT ({has_ids})")
+    rejected.write.parquet(quarantine)
+    if n_rejected := Location(files.spark, quarantine).read_parquet(rejected.schema).count():
+        logger.warning("%d lines of %s have no ids and lie in %s", n_rejected, files.path, quarantine)
+    return rows.where(has_ids).drop("line")
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:

@@ -1,17 +1,25 @@
 """Text files as numbered lines ``(file_name, line_no, line)``, and back."""
 
+import re
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from tastemill.frames import derive, summarize
+from tastemill.frames import concurrently, derive, summarize
+from tastemill.session import set_unless_chosen
 from tastemill.sources.folders import Location
-from tastemill.workspace import staged, staged_for_lookup
+from tastemill.workspace import staged_for_lookup
 
 LINES_PER_PAGE = 1000
-LINES_PER_VOLUME = 50_000_000
+
+# The names that could leave their folder, hide their file or pass for encoded ones, and how to get a name back.
+_UNSAFE_NAME = r"^[._]|[%/:\\\p{Cntrl}]"
+ORIGINAL_NAME = "IF(contains(file_name, '%'), url_decode(file_name), file_name)"
+
+_SPLIT = ["file_name", "split_start", "split_length", "task"]
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
@@ -19,6 +27,7 @@ def scan_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]
     return reader.text(paths, lineSep="\n").selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "_metadata.file_block_start AS split_start",
+        "_metadata.file_block_length AS split_length",
         "value AS line",
     )
 
@@ -26,55 +35,52 @@ def scan_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]
 def number_lines(scanned: DataFrame) -> DataFrame:
     """Number each file's lines from 1, however many tasks read it.
 
-    A task reads a split in order, so only the line counts of the splits have to be brought together.
+    A task reads a split in order, so one pass counts the lines of the splits, and every later pass adds these counts
+    to a line's position in its task. The text itself is neither shuffled nor copied.
     """
-    lines = staged(derive(scanned, position="monotonically_increasing_id()"))
-    splits = summarize(lines, ["file_name", "split_start"], last_position="max(position)", n_lines="count(*)")
+    lines = derive(scanned, position="monotonically_increasing_id()", task="spark_partition_id()")
+    splits = summarize(lines, _SPLIT, last_position="max(position)", n_lines="count(*)")
     shifts = splits.selectExpr(
-        "file_name",
-        "split_start",
-        "sum(n_lines) OVER (PARTITION BY file_name ORDER BY split_start) - last_position AS shift",
+        *_SPLIT, "sum(n_lines) OVER (PARTITION BY file_name ORDER BY split_start) - last_position AS shift"
     )
-    shifted = lines.join(staged_for_lookup(shifts), ["file_name", "split_start"])
-    return shifted.selectExpr("file_name", "position + shift AS line_no", "line")
+    shift = "coalesce(shift, raise_error(file_name || ' was split differently in two passes over it'))"
+    shifted = lines.join(staged_for_lookup(shifts), _SPLIT, "left")
+    return shifted.selectExpr("file_name", f"position + {shift} AS line_no", "line")
 
 
 def read_lines(folder: Location, files: Sequence[str] | None = None) -> DataFrame:
     """The numbered lines of a folder's files, or of the named ones. Bytes that aren't UTF-8 stay as they are."""
-    wanted = [folder / name for name in dict.fromkeys(files)] if files else [folder]
+    spark, wanted = folder.spark, [folder / name for name in dict.fromkeys(files)] if files else [folder]
     missing = [location.path for location in wanted if not location.exists()]
     if missing:
         raise FileNotFoundError(f"Missing input: {', '.join(missing)}")
-    return number_lines(scan_text(folder.spark.read, [location.path for location in wanted]))
+    # Left open, the splits would follow the number of executors, which may change between two passes.
+    set_unless_chosen(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
+    literal_paths = [re.sub(r"[][*?{}\\]", r"\\\g<0>", location.path) for location in wanted]
+    return number_lines(scan_text(spark.read, literal_paths))
 
 
-def write_lines(lines: DataFrame, folder: Location, lines_per_volume: int = LINES_PER_VOLUME) -> None:
+def write_lines(lines: DataFrame, folder: Location) -> None:
     """Write one text file per ``file_name`` into a new folder, every line ending in a line feed.
 
-    Pages of text are put together in parallel, and the task that writes a file only copies them. Beyond
-    ``lines_per_volume`` lines a file goes on in ``name~00001`` and so forth, which concatenate to the whole. Names
-    come from data and are percent-encoded where they could leave the folder or hide the file.
+    Pages of text are put together in parallel, and the task that writes a file only copies them. Names come from
+    data; an unsafe one is percent-encoded, and all others stay as they are.
     """
-    encoded = "replace(url_encode(file_name), '*', '%2A')"
-    visible = f"regexp_replace(regexp_replace({encoded}, '^[.]', '%2E'), '^_', '%5F')"
-    volume = f"(line_no - 1) DIV {lines_per_volume}"
-    named = derive(lines, name=f"concat({visible}, IF({volume} > 0, format_string('~%05d', {volume}), ''))")
-    in_order = "sort_array(collect_list(struct(line_no, line))).line"
-    pages = summarize(named, ["name", f"line_no DIV {LINES_PER_PAGE} AS page"], text=rf"concat_ws('\n', {in_order})")
+    encoded = "regexp_replace(regexp_replace(url_encode(file_name), '^[.]', '%2E'), '^_', '%5F')"
+    name = f"IF(file_name RLIKE r'{_UNSAFE_NAME}', {encoded}, file_name)"
+    text = r"concat_ws('\n', sort_array(collect_list(struct(line_no, line))).line)"
+    pages = derive(summarize(lines, ["file_name", f"line_no DIV {LINES_PER_PAGE} AS page"], text=text), name=name)
     ordered = pages.repartition("name").sortWithinPartitions("name", "page").select("name", "text")
     parts = folder / "_parts"
     ordered.write.option("maxRecordsPerFile", 0).partitionBy("name").text(parts.path)
-    for partition in parts.names():
-        if partition.startswith("name="):
-            (part,) = (name for name in (parts / partition).names() if name.startswith("part-"))
-            (parts / partition / part).rename_to(folder / unquote(partition.removeprefix("name=")))
-
-
-def read_written_lines(folder: Location, lines_per_volume: int = LINES_PER_VOLUME) -> DataFrame:
-    """Undo ``write_lines``: the original file names, with line numbers that run on through volumes."""
-    volume = "coalesce(try_cast(split_part(file_name, '~', 2) AS BIGINT), 0)"
-    return read_lines(folder).selectExpr(
-        "url_decode(split_part(file_name, '~', 1)) AS file_name",
-        f"{volume} * {lines_per_volume} + line_no AS line_no",
-        "line",
-    )
+
+    def move_out(partition: str) -> None:
+        (part,) = (name for name in (parts / partition).names() if name.startswith("part-"))
+        (parts / partition / part).rename_to(folder / unquote(partition.removeprefix("name=")))
+
+    concurrently(folder.spark, [partial(move_out, name) for name in parts.names() if name.startswith("name=")])
+
+
+def read_written_lines(folder: Location) -> DataFrame:
+    """Undo ``write_lines``: the lines with the original names of their files."""
+    return derive(read_lines(folder), file_name=ORIGINAL_NAME)

@@ -10,9 +10,8 @@ from tastemill.frames import concurrently
 from tastemill.plans import ingest, inputs, profiles, splits, submissions
 from tastemill.sources.folders import Location, current_version, new_version
 from tastemill.sources.sinks import append_batch, read_batches, write_parquet
-from tastemill.sources.tables import read_table
+from tastemill.sources.tables import SCHEMAS, read_tab_separated, read_table
 from tastemill.sources.text_files import read_lines, read_written_lines, write_lines
-from tastemill.sources.upserts import UpsertTable
 from tastemill.workspace import staged, staging_scope
 from tests import odd_tables
 from tests.support import assert_same_rows, current, defined, frame, tuples, write_tables, write_text_files
@@ -45,15 +44,44 @@ def test_lines_are_numbered_the_same_however_a_file_is_split(spark, tmp_path):
     assert_same_rows(read_lines(Location(session, str(tmp_path))), lines)
 
 
-def test_written_lines_read_back_through_volumes_and_stay_in_their_folder(spark, tmp_path):
-    lines = [(name, i, f"{name} {i}") for name in ("plain.txt", "../up", "_hidden", "a~1") for i in range(1, 6)]
+def test_each_name_gives_one_file_that_stays_in_its_folder(spark, tmp_path):
+    safe, unsafe = ["plain.txt", "my requests+1.txt", "a~1 [x]*"], ["../up", "_hidden", "5% a:b"]
+    lines = [(name, i, f"{name} {i}") for name in safe + unsafe for i in range(1, 2_500)]
     folder = Location(spark, str(tmp_path / "out"))
-    write_lines(frame(spark, lines, "file_name string, line_no bigint, line string"), folder, lines_per_volume=2)
-    assert_same_rows(read_written_lines(folder, lines_per_volume=2), lines)
-    assert (tmp_path / "out" / "plain.txt~00001").read_text() == "plain.txt 3\nplain.txt 4\n"
+    write_lines(frame(spark, lines[::-1], "file_name string, line_no bigint, line string"), folder)
+    assert_same_rows(read_written_lines(folder), lines)
+    assert len(list((tmp_path / "out").glob("[!._]*"))) == 6
+    for name in safe:
+        assert (tmp_path / "out" / name).read_text() == "".join(f"{name} {i}\n" for i in range(1, 2_500))
+    assert read_lines(folder, safe[2:]).count() == 2_499
     assert [path.name for path in tmp_path.iterdir()] == ["out"]
 
 
+def test_lines_are_numbered_without_a_copy_of_the_text(spark, raw_dir):
+    assert any("/rating_lines/" in file for file in read_table(spark, raw_dir, "rating_lines").inputFiles())
+
+
+def test_tab_separated_lines_without_ids_go_into_quarantine(spark, raw_dir, tmp_path, caplog):
+    rows = read_tab_separated(Location(spark, raw_dir) / "artist_plays", SCHEMAS["artist_plays"], f"{tmp_path}/bad")
+    assert_same_rows(rows, TABLES["artist_plays"])
+    assert tuples(pq.read_table(tmp_path / "bad", columns=["file_name", "line"])) == [("plays.dat", "not\ta line")]
+    assert "1 lines" in caplog.text
+
+
+def test_a_prefix_opens_only_the_files_that_it_needs(spark, tmp_path):
+    lines = ["7:", "1,5,2005-01-01", "2,4,2005-01-01"]
+    write_text_files(tmp_path / "rating_lines", [(name, i, line) for name in "abcd" for i, line in enumerate(lines)])
+    # Deliberately no archive, so that reading it would fail.
+    (tmp_path / "rating_lines" / "e.gz").write_text("broken")
+    assert_same_rows(ingest.rating_file_prefix(spark, str(tmp_path), 3), [(1, 7, 1, 5), (2, 7, 2, 4), (3, 7, 1, 5)])
+
+
+def test_a_changed_delivery_is_converted_again(spark, tmp_path):
+    for n_files, name in enumerate(["a.txt", "b.txt"], 1):
+        write_text_files(tmp_path / "rating_lines", [(name, 1, "7:"), (name, 2, "1,5,2005-01-01")])
+        assert ingest.convert_rating_files(spark, str(tmp_path), str(tmp_path / "out")).count() == n_files
+
+
 @pytest.mark.parametrize("name", ["parse_movie_titles", "parse_genre_catalog", "named_plays", "rating_file_prefix"])
 def test_delivered_files_give_the_same_rows_as_their_tables(spark, raw_dir, odd_dir, name):
     assert_same_rows(getattr(ingest, name)(spark, raw_dir), defined(name, odd_dir))
@@ -128,6 +156,8 @@ def test_prediction_file_follows_its_request_file(spark, odd_dir, tmp_path):
     written = (current(spark, tmp_path / "predictions") / "requests_1.txt").read_text()
     assert written == "".join(f"{line}\n" for name, _, line in lines if name == "requests_1.txt")
     assert [line for line in written.splitlines() if line.endswith(":")] == ["1:", "99999:", "1:"]
+    preview = (current(spark, tmp_path / "predictions") / "_first_lines.txt").read_text()
+    assert preview.splitlines() == [line for *_, line in lines[:8]]
 
 
 def test_a_failed_write_leaves_the_earlier_version_current(spark, tmp_path):
@@ -154,17 +184,6 @@ def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     assert_same_rows(read_batches(table, "id bigint"), [(0,), (1,)])
 
 
-def test_upserts_replace_rows_by_key_before_and_after_a_full_rewrite(spark, tmp_path):
-    schema = "id bigint, value bigint"
-    table, expected = UpsertTable(Location(spark, str(tmp_path)), schema, ["id"], max_changes=3), {}
-    for batch in range(5):
-        changes = {0: batch, batch: batch, batch + 1: None}
-        table.upsert(frame(spark, changes.items(), schema))
-        expected |= changes
-        assert_same_rows(table.read(), expected.items())
-    assert len(list(tmp_path.glob("v*/rows"))) == 1
-
-
 def test_hold_out_files_stand_in_for_a_missing_table(spark, tmp_path):
     data_dir = write_tables(tmp_path, movie_ratings=TABLES["movie_ratings"], request_lines=TABLES["request_lines"])
     assert_same_rows(inputs.holdout_list(spark, data_dir), [(1, 1), (1, 1), (3, 4)])
