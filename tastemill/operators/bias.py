@@ -8,12 +8,12 @@ any number of settings can share these two passes.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tastemill.frames import derive, stack, summarize
+from tastemill.frames import broadcast_if_small, derive, stack, summarize
 from tastemill.functions.dates import BIN_DAYS, day_number, time_bin
 from tastemill.functions.scores import literal, share, snap_to_zero
 from tastemill.workspace import staged, staged_with_totals
@@ -71,6 +71,15 @@ class BiasModel:
         )
         return scored.selectExpr("*", "rating - bias_pred AS residual") if "rating" in pairs.columns else scored
 
+    def narrowed_to(self, pairs: DataFrame, n_pairs: int) -> "BiasModel":
+        """The model of just the users and movies of some stored pairs, so that a few don't shuffle all of it."""
+
+        def only(table: DataFrame | None, key: str) -> DataFrame | None:
+            wanted = broadcast_if_small(pairs.select(key).distinct(), n_pairs)
+            return None if table is None else table.join(wanted, key, "left_semi")
+
+        return replace(self, tables=BiasTables(*map(only, self.tables, ("movie_id", "movie_id", "user_id"))))
+
     def biases(self) -> DataFrame:
         """The overall bias of every movie and user."""
         movies = self.tables.movies.selectExpr("'movie' AS side", "movie_id AS id", "n_ratings", "overall_bias AS bias")
@@ -129,15 +138,22 @@ def fit_bias_model(train: DataFrame, settings: BiasSettings, lazy: bool = False)
     return fit_bias_grid(train, [settings], lazy).pick(0)
 
 
-def fit_bias_grid(train: DataFrame, grid: Sequence[BiasSettings], lazy: bool = False) -> BiasGrid:
-    """Fit all settings on stored ratings. ``lazy`` leaves the second pass to whoever reads or saves the users."""
+def fit_bias_grid(
+    train: DataFrame, grid: Sequence[BiasSettings], lazy: bool = False, cells: DataFrame | None = None
+) -> BiasGrid:
+    """Fit all settings on stored ratings. ``lazy`` leaves the second pass to whoever reads or saves the users.
+
+    Given ``cells``, with the ``cell_count`` and ``cell_sum`` of each movie and any time bin, there is no first pass.
+    """
     if len({settings.bin_days for settings in grid}) != 1:
         raise ValueError("Settings that are fitted together must share their bin width")
     temporal = {i: settings for i, settings in enumerate(grid) if settings.temporal}
     if temporal:
         train = derive(train, day=day_number("rated_on"), time_bin=time_bin("rated_on", grid[0].bin_days))
     cell = ["movie_id", "time_bin"] if temporal else ["movie_id"]
-    sums, global_mean = _movie_sums(train, cell)
+    if cells is None:
+        cells = summarize(train, cell, cell_count="count(*)", cell_sum="sum(rating)")
+    sums, global_mean = _movie_sums(cells, cell)
     mean = literal(global_mean)
 
     movies = sums.where("is_first").selectExpr(
@@ -151,10 +167,10 @@ def fit_bias_grid(train: DataFrame, grid: Sequence[BiasSettings], lazy: bool = F
     return BiasGrid(grid, global_mean, BiasTables(movies, bins, users if lazy else staged(users)))
 
 
-def _movie_sums(train: DataFrame, cell: list[str]) -> tuple[DataFrame, float | None]:
+def _movie_sums(cells: DataFrame, cell: list[str]) -> tuple[DataFrame, float | None]:
     """Counts and sums per cell and per movie, which no lambda affects, and the global mean."""
     of_movie = "OVER (PARTITION BY movie_id)"
-    cells = summarize(train, cell, cell_count="count(*)", cell_sum="sum(rating)").selectExpr(
+    cells = cells.selectExpr(
         "*",
         f"sum(cell_count) {of_movie} AS movie_count",
         f"sum(cell_sum) {of_movie} AS movie_sum",

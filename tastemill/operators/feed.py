@@ -1,16 +1,18 @@
 """Rules for submitted ratings: which are usable, and which of them change the rating store."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from tastemill.frames import broadcast_if_small, derive, summarize
+from tastemill.frames import derive, stack, summarize
 from tastemill.functions.scores import on_scale
 from tastemill.operators.cleaning import RATING_KEY
-from tastemill.workspace import staged_with_totals
+from tastemill.workspace import staged
 
 # The store remembers which submission a rating came from, so that the order of merges doesn't matter.
 STORE_SCHEMA = (
     "movie_id bigint, user_id bigint, rating tinyint, rated_on date, "
-    "logged_at timestamp_ntz, feed_id bigint, origin string"
+    "logged_at timestamp_ntz, feed_id bigint, origin string, replaced_rating tinyint"
 )
 
 _PROBLEM = f"""CASE WHEN movie_id IS NULL THEN 'no_movie'
@@ -42,19 +44,26 @@ def initial_store(ratings: DataFrame) -> DataFrame:
         "CAST(NULL AS TIMESTAMP_NTZ) AS logged_at",
         "BIGINT(NULL) AS feed_id",
         "'stored' AS origin",
+        "TINYINT(NULL) AS replaced_rating",
     )
 
 
-def store_changes(store: DataFrame, feed: DataFrame) -> DataFrame:
-    """The rows to upsert: each pair's best submission, if it beats what the store holds.
-
-    A batch that is small enough to broadcast costs one scan of the store and no shuffle of it.
-    """
-    best = summarize(usable_submissions(feed), RATING_KEY, submitted=f"max({_PRECEDENCE})")
-    best, found = staged_with_totals(best, n_pairs="count(*)")
-    contested = store.join(broadcast_if_small(best.select(*RATING_KEY), found["n_pairs"]), RATING_KEY, "left_semi")
-    held = contested.selectExpr(*RATING_KEY, f"{_PRECEDENCE} AS held", "origin")
+def store_changes(look_up: Callable[[DataFrame], DataFrame], feed: DataFrame) -> DataFrame:
+    """The rows to upsert: each pair's best submission, if it beats what ``look_up`` finds for the pair in the store."""
+    best = staged(summarize(usable_submissions(feed), RATING_KEY, submitted=f"max({_PRECEDENCE})"))
+    held = look_up(best).selectExpr(*RATING_KEY, f"{_PRECEDENCE} AS held", "origin")
     winners = best.join(held, RATING_KEY, "left").where("origin IS NULL OR submitted > held")
     return winners.selectExpr(
-        *RATING_KEY, "submitted.*", "IF(origin IN ('stored', 'updated'), 'updated', 'inserted') AS origin"
+        *RATING_KEY,
+        "submitted.*",
+        "IF(origin IN ('stored', 'updated'), 'updated', 'inserted') AS origin",
+        "held.rating AS replaced_rating",
+    )
+
+
+def movie_sums(changes: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """Each movie's ``cell_count`` and ``cell_sum`` of ratings, after rows of the store have changed earlier ones."""
+    effects = changes.selectExpr(
+        "movie_id", "INT(replaced_rating IS NULL) AS cell_count", "rating - coalesce(replaced_rating, 0) AS cell_sum"
     )
+    return summarize(stack([effects, *earlier]), ["movie_id"], cell_count="sum(cell_count)", cell_sum="sum(cell_sum)")

@@ -2,35 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.frames import concurrently, summarize
-from tastemill.operators.bias import STATIC, fit_bias_model
+from tastemill.frames import concurrently, content_digest, derive, summarize
+from tastemill.operators.bias import STATIC, fit_bias_grid
 from tastemill.operators.cleaning import RATING_KEY
-from tastemill.operators.feed import STORE_SCHEMA, initial_store, store_changes, unusable_submissions
+from tastemill.operators.feed import STORE_SCHEMA, initial_store, movie_sums, store_changes, unusable_submissions
 from tastemill.plans import inputs
 from tastemill.sources.folders import Location, current_version, new_version, required_version
 from tastemill.sources.models import load_bias_model, save_bias_model
-from tastemill.sources.sinks import publish_table
+from tastemill.sources.sinks import publish_table, write_parquet
 from tastemill.sources.tables import read_table
 from tastemill.sources.upserts import UpsertTable
 from tastemill.workspace import output_folder, staging_scope
 
 APPLIED_FILE = "applied_batches.json"
+MOVIE_SUMS = "movie_sums"
 
+_SUMS_SCHEMA = "movie_id bigint, cell_count bigint, cell_sum bigint"
 _MONTH = "STRING(trunc(DATE(logged_at), 'MONTH'))"
 
 
 def _open_store(spark: SparkSession, data_dir: str, output: Location) -> UpsertTable:
     """The rating store in ``output``, which begins with the clean ratings."""
     store = UpsertTable(output / "rating_store", STORE_SCHEMA, RATING_KEY)
-    if not store.exists():
-        store.replace(initial_store(inputs.ratings(spark, data_dir)))
+    if store.version() is None:
+        store.upsert(initial_store(inputs.ratings(spark, data_dir)))
     return store
 
 
 def merge_into(store: UpsertTable, feed: DataFrame) -> None:
     """Upsert those submissions that beat what the store holds."""
     with staging_scope(feed.sparkSession):
-        store.upsert(store_changes(store.read(), feed))
+        store.upsert(store_changes(store.lookup, feed))
 
 
 def merge_rating_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,25 +52,32 @@ def merge_rating_feed(spark: SparkSession, data_dir: str, output_dir: str | None
 def refresh_bias_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed month by month and save a current static bias model after each batch.
 
-    Every model records the batches that it covers and their sizes, so a later run takes up only the months that
-    are new or have grown. A changed movie bias moves all its raters' biases, so each model is refitted from the
-    store rather than patched.
+    Every model records a digest of each month that it covers, so a later run takes up just the months whose
+    submissions differ. The movies' sums follow from the rows that the store has gained since the model before. Any
+    change moves the mean and with it every user's bias, so the users take one pass over the store.
     """
     feed, output = read_table(spark, data_dir, "rating_feed"), output_folder(spark, output_dir)
     store, models = _open_store(spark, data_dir, output), output / "current_bias_model"
-
-    def save_model(applied: dict[str, int]) -> None:
-        with new_version(models) as version:
-            save_bias_model(fit_bias_model(store.read(), STATIC, lazy=True), version)
-            (version / APPLIED_FILE).write_json(applied)
-
     if current_version(models) is None:
-        save_model({})
-    applied = (required_version(models) / APPLIED_FILE).read_json()
-    for month, n_rows in sorted(summarize(feed, [_MONTH], n_rows="count(*)").collect()):
-        if applied.get(month) != n_rows:
+        _save_current_model(store, models, {})
+    applied = (required_version(models) / APPLIED_FILE).read_json()["months"]
+    for month, digest in sorted(summarize(feed, [_MONTH], digest=content_digest(*feed.columns)).collect()):
+        if applied.get(month) != digest:
             start = f"TIMESTAMP_NTZ '{month}'"
             merge_into(store, feed.where(f"logged_at >= {start} AND logged_at < {start} + INTERVAL 1 MONTH"))
-            applied[month] = n_rows
-            save_model(applied)
+            applied[month] = digest
+            _save_current_model(store, models, applied)
     return load_bias_model(required_version(models)).biases()
+
+
+def _save_current_model(store: UpsertTable, models: Location, months: dict[str, str]) -> None:
+    if earlier := current_version(models):
+        changes = store.changes_after((earlier / APPLIED_FILE).read_json()["store_version"])
+        sums = movie_sums(changes, (earlier / MOVIE_SUMS).read_parquet(_SUMS_SCHEMA))
+    else:
+        sums = movie_sums(derive(store.read(), replaced_rating="TINYINT(NULL)"))
+    with new_version(models) as version:
+        write_parquet(version, {MOVIE_SUMS: sums})
+        sums = (version / MOVIE_SUMS).read_parquet(_SUMS_SCHEMA)
+        save_bias_model(fit_bias_grid(store.read(), [STATIC], lazy=True, cells=sums).pick(0), version)
+        (version / APPLIED_FILE).write_json({"months": months, "store_version": store.version()})

@@ -1,60 +1,120 @@
-"""A Parquet table whose rows are replaced by key."""
+"""A Parquet table whose rows are replaced by key, at a cost that follows the changes and not the table.
 
+The keys are hashed into buckets. An upsert writes a version with just its own rows, and a manifest that lists the
+layers of each bucket. Only a bucket whose layers have piled up is compacted, and that takes in an old, large layer
+only once the newer ones have grown to a fair share of it. So a row is rewritten a few times in its life.
+"""
+
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tastemill.frames import derive, small_frame, stack
+from tastemill.frames import broadcast_if_small, derive, small_frame, stack, totals
 from tastemill.operators.ordering import top_k
 from tastemill.sources.folders import Location, complete_versions, current_version, new_version
-from tastemill.sources.sinks import ROWS, write_parquet
+from tastemill.sources.sinks import MAX_ROWS_PER_FILE
+
+CHANGES, COMPACTED = "changes", "compacted"
+MANIFEST_FILE = "layers.json"
+
+# A compaction takes in the next older layer while that has at most this many times the rows gathered so far.
+GROWTH = 4
+
+
+class Layer(NamedTuple):
+    """Some rows of a bucket, with distinct keys. The names of newer folders sort later."""
 
-CHANGES = "changes"
+    folder: str
+    bucket: int
+    n_rows: int
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A versioned output in which a version holds either all rows or only the changed ones.
-
-    An upsert writes just its own rows, and repeating it changes nothing. After ``max_changes`` upserts the table
-    is written out in full again, which keeps reads short.
-    """
+    """A versioned output. It begins with one bucket per core unless told otherwise, and keeps that number."""
 
     folder: Location
     schema: str
     key: list[str]
-    max_changes: int = 16
+    max_layers: int = 8
+    n_buckets: int | None = None
 
-    def exists(self) -> bool:
-        return current_version(self.folder) is not None
+    def version(self) -> str | None:
+        """The name of the current version, or None before the first write."""
+        current = current_version(self.folder)
+        return current and current.name
 
     def read(self) -> DataFrame:
-        """The current rows; none before the first write."""
-        full, changes = self._live_folders()
-        rows = full.read_parquet(self.schema) if full else small_frame(self.folder.spark, [], self.schema)
-        if not changes:
-            return rows
-        aged = stack(derive(folder.read_parquet(self.schema), age=str(i)) for i, folder in enumerate(changes))
-        changed = (top_k(aged, self.key, ["age"], 1) if len(changes) > 1 else aged).select(*rows.columns)
-        return stack([changed, rows.join(aged.select(*self.key), self.key, "left_anti")])
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        with new_version(self.folder) as version:
-            write_parquet(version, {ROWS: rows})
+        """The current rows. Each bucket's oldest layer is only scanned while the keys above it fit a broadcast."""
+        buckets = [layers for layers in self._buckets() if layers]
+        oldest = self._scan(layers[0] for layers in buckets).drop("age")
+        later = [layer for layers in buckets for layer in layers[1:]]
+        if not later:
+            return oldest
+        changes = self._scan(later)
+        replaced = broadcast_if_small(changes.select(*self.key), sum(layer.n_rows for layer in later))
+        newest = self._newest(changes) if max(map(len, buckets)) > 2 else changes.drop("age")
+        return stack([newest, oldest.join(replaced, self.key, "left_anti")])
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some stored keys. Only their buckets are read, and for a few keys none is shuffled."""
+        buckets = self._buckets()
+        asked = totals(keys, n_keys="count(*)", buckets=f"collect_set({self._bucket_of(len(buckets))})")
+        rows = self._scan(layer for bucket in asked["buckets"] for layer in buckets[bucket])
+        wanted = broadcast_if_small(keys.select(*self.key), asked["n_keys"])
+        return self._newest(rows.join(wanted, self.key, "left_semi"))
+
+    def changes_after(self, version: str) -> DataFrame:
+        """Every row that was upserted after the named version, even if it has been replaced since."""
+        later = takewhile(lambda each: each.name != version, complete_versions(self.folder))
+        return stack([self._nothing(), *((each / CHANGES).read_parquet(self.schema).drop("bucket") for each in later)])
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add rows with distinct keys, in place of any that the table holds for these keys."""
+        """Add rows with distinct keys, in place of any that the table holds for these. Repeating it changes nothing."""
+        buckets = self._buckets()
         with new_version(self.folder) as version:
-            write_parquet(version, {CHANGES: rows})
-        if len(self._live_folders()[1]) >= self.max_changes:
-            self.replace(self.read())
-
-    def _live_folders(self) -> tuple[Location | None, list[Location]]:
-        """The newest full copy, and the changes since, newest first."""
-        changes = []
-        for version in complete_versions(self.folder):
-            if (version / ROWS).exists():
-                return version / ROWS, changes
-            changes.append(version / CHANGES)
-        return None, changes
+            self._add_layers(rows, version, CHANGES, buckets)
+            if due := [layer for layers in buckets if len(layers) > self.max_layers for layer in _take_newest(layers)]:
+                self._add_layers(self._newest(self._scan(due)), version, COMPACTED, buckets)
+            (version / MANIFEST_FILE).write_json(buckets)
+
+    def _buckets(self) -> list[list[Layer]]:
+        """The layers of each bucket, oldest first."""
+        if current := current_version(self.folder):
+            return [list(map(Layer._make, layers)) for layers in (current / MANIFEST_FILE).read_json()]
+        return [[] for _ in range(self.n_buckets or self.folder.spark.sparkContext.defaultParallelism)]
+
+    def _bucket_of(self, n_buckets: int) -> str:
+        return f"INT(pmod(xxhash64({', '.join(self.key)}), {n_buckets}))"
+
+    def _add_layers(self, rows: DataFrame, version: Location, name: str, buckets: list[list[Layer]]) -> None:
+        dealt = derive(rows, bucket=self._bucket_of(len(buckets))).hint("rebalance", "bucket")
+        dealt.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy("bucket").parquet((version / name).path)
+        written = (version / name).read_parquet(f"{self.schema}, bucket int")
+        for bucket, n_rows in written.groupBy("bucket").count().collect():
+            buckets[bucket].append(Layer(f"{version.name}/{name}", bucket, n_rows))
+
+    def _scan(self, layers: Iterable[Layer]) -> DataFrame:
+        """The rows of the layers, with an ``age`` that is lower for newer ones."""
+        paths: dict[str, list[str]] = {}
+        for layer in sorted(layers, reverse=True):
+            paths.setdefault(layer.folder, []).append((self.folder / layer.folder / f"bucket={layer.bucket}").path)
+        scans = [self.folder.spark.read.schema(self.schema).parquet(*some) for some in paths.values()]
+        return stack(derive(scan, age=str(age)) for age, scan in enumerate(scans or [self._nothing()]))
+
+    def _newest(self, aged: DataFrame) -> DataFrame:
+        return top_k(aged, self.key, ["age"], 1).drop("age", "place")
+
+    def _nothing(self) -> DataFrame:
+        return small_frame(self.folder.spark, [], self.schema)
+
+
+def _take_newest(layers: list[Layer]) -> list[Layer]:
+    """Remove the layers that are worth merging, at least two, from the top of a bucket and return them."""
+    taken = [layers.pop(), layers.pop()]
+    while layers and layers[-1].n_rows <= GROWTH * sum(layer.n_rows for layer in taken):
+        taken.append(layers.pop())
+    return taken

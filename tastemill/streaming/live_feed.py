@@ -1,7 +1,7 @@
 """Jobs on the live feed of submitted ratings.
 
 A submission counts however late it comes and once however often it is delivered. So there is no watermark, and
-the jobs that count remember every ``feed_id``; run them with the RocksDB state store, as ``session`` does.
+the jobs that count remember every ``feed_id``. They keep these in RocksDB unless the session chooses otherwise.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +17,18 @@ from tastemill.plans.baselines import BIAS_MODEL, publish_bias_model
 from tastemill.plans.upkeep import merge_into
 from tastemill.sources.folders import Location, current_version
 from tastemill.sources.models import load_bias_model
-from tastemill.sources.sinks import QUARANTINE, ROWS, append_batch
+from tastemill.sources.sinks import QUARANTINE, ROWS, append_batch, read_batches
 from tastemill.sources.tables import stream_table
 from tastemill.sources.upserts import UpsertTable
 from tastemill.streaming.runner import FILES_PER_BATCH, run_stream
-from tastemill.workspace import output_folder
+from tastemill.workspace import output_folder, staged, staging_scope
 
 ALERT_PERIOD = "24 hours"
 ALERT_STEP = "6 hours"
 ALERT_MIN_ONE_STAR = 10
 
+_SCORED_SCHEMA = "logged_at timestamp_ntz, rating tinyint, user_count bigint, movie_count bigint, prediction double"
+
 
 def _distinct_submissions(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
     return usable_submissions(stream_table(spark, data_dir, "rating_feed", files_per_batch)).dropDuplicates(["feed_id"])
@@ -120,11 +122,17 @@ def stream_prediction_error(
         model = publish_bias_model(inputs.train_and_test(spark, data_dir).part("train"), TEMPORAL, output / BIAS_MODEL)
 
     folder = output / "scored_submissions"
-    submissions = _distinct_submissions(spark, data_dir, files_per_batch)
-    scored = derive(model.predict(submissions), prediction=clip("bias_pred"))
-    run_stream(scored.writeStream.format("parquet").option("path", (folder / ROWS).path), folder, follow)
+
+    @staging_scope(spark)
+    def score(batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream turns adaptive execution off in its own session. In ours, joins can split a hot movie.
+        stored = staged(batch, spark)
+        scored = model.narrowed_to(stored, stored.count()).predict(stored)
+        append_batch(derive(scored, prediction=clip("bias_pred")), folder / ROWS, batch_id)
+
+    run_stream(_distinct_submissions(spark, data_dir, files_per_batch).writeStream.foreachBatch(score), folder, follow)
     return summarize(
-        (folder / ROWS).read_parquet(scored.schema),
+        read_batches(folder / ROWS, _SCORED_SCHEMA),
         ["DATE(logged_at) AS logged_on"],
         n_scored="count(*)",
         n_cold_user="count_if(user_count = 0)",

@@ -3,6 +3,7 @@
 import os
 import random
 from contextlib import contextmanager
+from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
@@ -113,6 +114,16 @@ def test_refresh_goes_on_after_the_last_finished_month(spark, odd_dir, tmp_path)
     assert complete == ["v000001", "v000002", "v000004", "v000005"]
 
 
+def test_a_new_batch_of_the_same_size_reaches_the_model(spark, tmp_path):
+    ratings, output = TABLES["movie_ratings"], str(tmp_path / "out")
+    first, second = ((i, 1, user, 5, date(2007, 1, 5), datetime(2007, 1, 5)) for i, user in enumerate([1, 777]))
+    for row in (first, second):
+        data_dir = write_tables(tmp_path / str(row[0]), movie_ratings=ratings, rating_feed=[row])
+        model = upkeep.refresh_bias_model(spark, data_dir, output)
+    both = write_tables(tmp_path / "both", movie_ratings=ratings, rating_feed=[first, second])
+    assert_same_rows(model, defined("refresh_bias_model", both))
+
+
 def figures_by_definition(data_dir, scratch):
     """What the stages must report: the definitions applied to the ratings and pairs that the files hold."""
     ratings = [row[2:] for row in tuples(defined("convert_rating_files", data_dir))]
