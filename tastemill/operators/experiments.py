@@ -4,42 +4,74 @@ from pyspark.sql import DataFrame
 
 from tastemill.frames import derive, summarize
 from tastemill.functions.scores import literal
-from tastemill.operators.cleaning import PLAY_KEY
 
 CONTROL, TREATMENT = "control", "treatment"
+RETURN_AFTER_DAYS = 7
 
 # The 97.5th percentile of the normal distribution, for two-sided 95% intervals.
 CRITICAL_Z = 1.959963984540054
 
-# Each listener's value of a metric, over the artists that they were served.
-ONLINE_METRICS = {
-    "acceptance": "avg(INT(n_plays > 0))",
-    "retention": "avg(INT(n_later_plays > 0))",
-    "skip_rate": "try_divide(sum(n_skips), sum(n_plays + n_skips))",
-    "engagement": "DOUBLE(sum(n_plays + n_later_plays))",
-}
-
 
 def arm_of(listener: str, experiment_no: int) -> str:
     """A listener's arm. It never changes within an experiment and is independent of their arm in any other."""
     return f"IF(pmod(xxhash64({listener}, {experiment_no}), 2) = 0, '{CONTROL}', '{TREATMENT}')"
 
 
-def compare_arms(served: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """One row per online metric with both arms' means and the 95% interval of their difference.
+def listener_outcomes(events: DataFrame, return_after_days: int = RETURN_AFTER_DAYS) -> DataFrame:
+    """What each listener who was served a list did, from a log that may repeat rows and come in any order.
+
+    A serving is an artist shown in a session, and a reaction counts for it if it comes in that session and no earlier.
+
+    - ``acceptance``: the share of servings that were clicked, played or liked;
+    - ``skip_rate``: of the servings that were played or skipped, the share skipped; null without any;
+    - ``engagement``: the artists played per session, whether served or not;
+    - ``retention``: 1 if the listener was back ``return_after_days`` or more after their first list.
 
-    ``served`` has the ``arm`` for each listener and listed artist, ``outcomes`` any number of rows with what the
-    listener then did. Listeners were randomised, not artists, so each listener counts once.
+    The log is reduced per session before it is per listener, so even a very busy account is spread over all tasks.
     """
-    counts = ("n_plays", "n_skips", "n_later_plays")
-    did = summarize(outcomes, PLAY_KEY, **{name: f"sum({name})" for name in counts})
-    reactions = served.join(did, PLAY_KEY, "left").fillna(0, counts)
-    listeners = summarize(reactions, ["listener_id", "arm"], **ONLINE_METRICS)
-    values = listeners.unpivot("arm", list(ONLINE_METRICS), "metric", "value")
+    known = events.where("listener_id IS NOT NULL AND session_id IS NOT NULL AND action IS NOT NULL")
+    artists = summarize(
+        known,
+        ["listener_id", "session_id", "artist_id"],
+        served_at="min(IF(action = 'served' AND artist_id IS NOT NULL, logged_at, NULL))",
+        accepted_at="max(IF(action IN ('click', 'play', 'like'), logged_at, NULL))",
+        played_at="max(IF(action = 'play' AND artist_id IS NOT NULL, logged_at, NULL))",
+        skipped_at="max(IF(action = 'skip', logged_at, NULL))",
+        seen_at="max(logged_at)",
+    )
+    sessions = summarize(
+        artists,
+        ["listener_id", "session_id"],
+        n_served="count(served_at)",
+        n_accepted="count_if(accepted_at >= served_at)",
+        n_started="count_if(greatest(played_at, skipped_at) >= served_at)",
+        n_skipped="count_if(skipped_at >= served_at)",
+        n_played="count(played_at)",
+        first_served="min(served_at)",
+        last_seen="max(seen_at)",
+    )
+    listeners = summarize(
+        sessions,
+        ["listener_id"],
+        acceptance="try_divide(sum(n_accepted), sum(n_served))",
+        skip_rate="try_divide(sum(n_skipped), sum(n_started))",
+        engagement="avg(n_played)",
+        retention=f"DOUBLE(max(last_seen) >= min(first_served) + INTERVAL {return_after_days} DAYS)",
+    )
+    return listeners.where("acceptance IS NOT NULL")
+
 
+def compare_arms(enrolled: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """For each metric of ``outcomes``, the means of the two arms and the 95% interval of their difference.
+
+    Listeners were randomised, not sessions or artists, so each listener counts once however busy they were. Those
+    whom ``enrolled`` puts in neither arm don't count.
+    """
+    metrics = outcomes.drop("listener_id").columns
+    assigned = enrolled.where(f"arm IN ('{CONTROL}', '{TREATMENT}')").join(outcomes, "listener_id")
     control, treatment = (f"IF(arm = '{arm}', value, NULL)" for arm in (CONTROL, TREATMENT))
     arms = summarize(
-        values,
+        assigned.unpivot("arm", metrics, "metric", "value"),
         ["metric"],
         n_control=f"count({control})",
         n_treatment=f"count({treatment})",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.frames import derive
 from tastemill.functions.scores import literal
-from tastemill.operators.experiments import TREATMENT, arm_of, compare_arms
+from tastemill.operators.experiments import RETURN_AFTER_DAYS, TREATMENT, arm_of, compare_arms, listener_outcomes
 from tastemill.operators.top_lists import best_candidates, user_based_candidates, with_novelty_penalty
 from tastemill.plans import inputs
 from tastemill.plans.listening import RECOMMENDED_ALPHA
@@ -32,6 +32,12 @@ def experiment_lists(
     return publish_table(lists, output_folder(spark, output_dir) / "experiment_lists")
 
 
-def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the arms of the served ``experiment_lists`` by the logged ``listening_outcomes``."""
-    return compare_arms(*(read_table(spark, data_dir, name) for name in ("experiment_lists", "listening_outcomes")))
+def online_experiment_report(
+    spark: SparkSession, data_dir: str, return_after_days: int = RETURN_AFTER_DAYS
+) -> DataFrame:
+    """Compare the arms of ``experiment_listeners`` by acceptance, skips, engagement and retention.
+
+    All four come from the log ``experiment_events``, and cover the listeners who were served a list.
+    """
+    outcomes = listener_outcomes(read_table(spark, data_dir, "experiment_events"), return_after_days)
+    return compare_arms(read_table(spark, data_dir, "experiment_listeners"), outcomes)

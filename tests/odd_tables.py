@@ -9,6 +9,7 @@ USERS = [*range(1, 45), 2**32 + 1, 2**33 + 1, 0, -7, LARGEST_ID, SMALLEST_ID]
 MOVIES = [*range(1, 40), 4499, 4500, 9210, 9211, 13367, 13368, 17770, 17771, 2**40, -3]
 ARTISTS = [*range(1, 76), 2**35, -2, LARGEST_ID]
 LISTENERS = [*range(1, 72), 2**32 + 1, -5, LARGEST_ID]
+ARMS = ["control", "treatment"] * 4 + ["staff", None]
 BOMBED_MOVIE, BOMBED_ON = 2, date(2004, 2, 29)
 
 # Line numbers this far apart put a block's header and its lines into different pieces of a file.
@@ -31,6 +32,8 @@ def build():
         "artist_lines": artist_lines(),
         "artist_tags": artist_tags(rng),
         "sweep_reports": sweep_reports(),
+        "experiment_listeners": [(listener, rng.choice(ARMS)) for listener in LISTENERS],
+        "experiment_events": experiment_events(rng),
     }
 
 
@@ -175,3 +178,11 @@ def sweep_reports():
     texts += [json.dumps([whole]), json.dumps(whole) + " x", "{},{}", "null", "", "{'als_sweep': []}"]
     texts += ['{"als_sweep": [{"rank": 40, "regParam": 1e0, "rmse": 9.1e-1}], "probe": {"blend": {"rmse": 0.88888}}}']
     return [(i, ["time", None, "Time"][i % 3], text) for i, text in enumerate(texts)]
+
+
+def experiment_events(rng):
+    actions = ["served"] * 3 + ["click", "play", "skip", "like", None]
+    times = [datetime(2007, 1, 8) + timedelta(days) for days in (0, 0, 1, 2, 6, 7, 8)]
+    choices = ([*LISTENERS, 999, None], [1, 2, 2**40, None], [1, 2, LARGEST_ID, None], actions, times)
+    rows = [(event, *map(rng.choice, choices)) for event in range(2_000)]
+    return rows + rows[::9]
