@@ -1,5 +1,7 @@
 """What the archived JSON reports of earlier tuning runs add up to."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.frames import derive, summarize
@@ -8,21 +10,30 @@ from tastemill.operators.ordering import over
 from tastemill.reporting import report
 from tastemill.sources.sinks import publish_table
 from tastemill.sources.tables import read_table
-from tastemill.sources.tuning_reports import number_at, parse_reports
+from tastemill.sources.tuning_reports import number_of, parse_reports, parse_trials, read_report_files
 from tastemill.workspace import output_folder, staged_with_totals
 
 
-def sweep_report_transfer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """How well each run's validation score carried over to its test set. Unreadable reports are set aside."""
-    figures = parse_reports(read_table(spark, data_dir, "sweep_reports")).selectExpr(
+def _reports(spark: SparkSession, data_dir: str, files: Sequence[str] | None) -> DataFrame:
+    return parse_reports(read_report_files(spark, files) if files else read_table(spark, data_dir, "sweep_reports"))
+
+
+def sweep_report_transfer(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: Sequence[str] | None = None
+) -> DataFrame:
+    """How well each run's validation score carried over to its test set. Unreadable reports are set aside.
+
+    ``files`` names report files, or output folders of sweeps, to read in place of the archive.
+    """
+    figures = _reports(spark, data_dir, files).selectExpr(
         "report_id",
         "split_mode",
         "IF(readable, NULL, report_json) AS unreadable",
-        f"try_cast({number_at('report.best_als_cfg', '$.rank')} AS INT) AS best_rank",
-        f"{number_at('report.best_als_cfg', '$.regParam')} AS best_penalty",
-        f"{number_at('report.best_als_cfg', '$.rmse')} AS validation",
-        f"{number_at('report.probe', '$.residual_alone.rmse')} AS residual",
-        f"{number_at('report.probe', '$.blend.rmse')} AS blend",
+        f"try_cast({number_of('report.best_als_cfg.rank')} AS INT) AS best_rank",
+        f"{number_of('report.best_als_cfg.regParam')} AS best_penalty",
+        f"{number_of('report.best_als_cfg.rmse')} AS validation",
+        f"{number_of('report.probe.residual_alone.rmse')} AS residual",
+        f"{number_of('report.probe.blend.rmse')} AS blend",
     )
     figures, counts = staged_with_totals(figures, n_reports="count(*)", n_unreadable="count(unreadable)")
     report("tuning reports", counts)
@@ -40,14 +51,14 @@ def sweep_report_transfer(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
-def sweep_report_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pool the factor sweeps of all reports and rank the settings for each validation design."""
-    reports = parse_reports(read_table(spark, data_dir, "sweep_reports"))
+def sweep_report_leaderboard(spark: SparkSession, data_dir: str, files: Sequence[str] | None = None) -> DataFrame:
+    """Pool the factor sweeps of the archive, or of the report ``files``, and rank the settings per design."""
+    reports = _reports(spark, data_dir, files)
     setting = struct_of(
-        factor_rank=f"try_cast({number_at('entry', '$.rank')} AS INT)", penalty=number_at("entry", "$.regParam")
+        factor_rank=f"try_cast({number_of('entry.rank')} AS INT)", penalty=number_of("entry.regParam")
     )
-    trial = struct_of(setting=setting, rmse=number_at("entry", "$.rmse"))
-    listed = "IF(readable, try_variant_get(report.als_sweep, '$', 'ARRAY<VARIANT>'), NULL)"
+    trial = struct_of(setting=setting, rmse=number_of("entry.rmse"))
+    listed = parse_trials("IF(readable, report.als_sweep, NULL)")
     is_complete = "t.setting.factor_rank IS NOT NULL AND t.setting.penalty IS NOT NULL AND t.rmse IS NOT NULL"
     complete = derive(reports, trials=f"filter(transform({listed}, entry -> {trial}), t -> {is_complete})")
     distinct = derive(complete, trials="filter(trials, (t, i) -> array_position(trials.setting, t.setting) = i + 1)")

@@ -13,12 +13,13 @@ from tastemill.operators.metrics import model_errors
 from tastemill.operators.recommender import Recommender, fit_recommender
 from tastemill.operators.subsets import MOVIE_RANGES, within_ranges
 from tastemill.plans import inputs
-from tastemill.reporting import logger, text_table
+from tastemill.reporting import show, text_table
 from tastemill.sources.folders import new_version
-from tastemill.sources.models import save_recommender
+from tastemill.sources.models import provenance, save_recommender
 from tastemill.workspace import output_folder
 
 EVERY_MOVIE = "all"
+LADDER_FILE = "ladder.txt"
 ACTIVITY_BANDS = (30, 10, 1)
 
 _LADDER_SCHEMA = "rung int, model string, n_scored bigint, n_dropped bigint, drop_rate double, rmse double, mae double"
@@ -42,7 +43,7 @@ def ablation_ladder(
     biases, rungs = _bias_rungs(split.part("train"))
     top = fit_recommender(split.part("train"), biases.pick(1), FactorSettings(), with_raw=True)
     with new_version(output_folder(spark, output_dir) / "ladder_model") as version:
-        save_recommender(Recommender(top.bias, top.residual), version)
+        save_recommender(Recommender(top.bias, top.residual), version, provenance(None, ranges))
 
     scored = top.raw.predict(biases.predict(split.part("test")), "raw_als")
     scored = top.residual.predict(scored, "residual_als", base=rungs["temporal_bias"])
@@ -56,7 +57,7 @@ def ablation_ladder(
     )
     lines = [line | {"rung": list(rungs).index(line["model"]) + 1} for line in records(errors)]
     ladder = small_frame(spark, lines, _LADDER_SCHEMA)
-    logger.info("ablation ladder:\n%s", text_table(lines, ladder.columns))
+    show("ablation ladder", text_table(lines, ladder.columns), version / LADDER_FILE)
     return ladder
 
 

@@ -3,6 +3,7 @@
 Saving goes into a new folder and returns the model as it loads from there.
 """
 
+from collections.abc import Sequence
 from dataclasses import asdict
 from functools import partial
 from typing import Any
@@ -57,8 +58,13 @@ def load_factor_model(folder: Location) -> FactorModel:
     return FactorModel(FactorSettings(**settings), **tables)
 
 
-def save_recommender(model: Recommender, folder: Location, report: dict[str, Any] | None = None) -> Recommender:
-    """Each part gets a folder. The blend weights join whatever else the ``report`` says in one JSON file."""
+def provenance(split_mode: str | None, ranges: Sequence[str] | None = None) -> dict[str, Any]:
+    """Which ratings a model learned from: train less that design's validation set, if any, within the movie ranges."""
+    return {"split_mode": split_mode, "ranges": sorted(set(ranges or ()))}
+
+
+def save_recommender(model: Recommender, folder: Location, report: dict[str, Any]) -> Recommender:
+    """Each part gets a folder. The blend weights join the ``report``, which has the ``provenance``, in a JSON file."""
     steps = [
         partial(save_bias_model, model.bias, folder / BIAS),
         partial(save_factor_model, model.residual, folder / RESIDUAL_FACTORS),
@@ -69,7 +75,7 @@ def save_recommender(model: Recommender, folder: Location, report: dict[str, Any
     weights = None
     if model.blend:
         weights = dict(zip(("w_res", "w_raw"), model.blend.weights), intercept=model.blend.intercept)
-    (folder / REPORT_FILE).write_json((report or {}) | {"blend_weights": weights})
+    (folder / REPORT_FILE).write_json(report | {"blend_weights": weights})
     return load_recommender(folder)
 
 

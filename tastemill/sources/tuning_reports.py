@@ -5,19 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.frames import derive
+from tastemill.sources.folders import Location, current_version
+from tastemill.sources.models import REPORT_FILE
 
-# Sections are read as variants, so that one value of the wrong type costs only that value.
-REPORT_SCHEMA = "best_als_cfg VARIANT, als_sweep VARIANT, probe VARIANT"
+# Only the wanted keys are declared, so no other can do any harm. Their values are read as variants, and the entries
+# of the list as texts that are parsed one by one, so that a value of the wrong type costs only that value.
+TRIAL_SCHEMA = "STRUCT<rank VARIANT, regParam VARIANT, rmse VARIANT>"
+REPORT_SCHEMA = (
+    f"best_als_cfg {TRIAL_SCHEMA}, als_sweep ARRAY<STRING>, "
+    "probe STRUCT<residual_alone STRUCT<rmse VARIANT>, blend STRUCT<rmse VARIANT>>"
+)
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _NUMBER_TYPES = "^(BIGINT|DECIMAL|DOUBLE|FLOAT)"
 
 
 def read_report_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Report files as rows of the ``sweep_reports`` table, the split mode taken from a ``sweep_<mode>`` folder."""
-    return spark.read.text(list(paths), wholetext=True).selectExpr(
+    """Report files as rows of the ``sweep_reports`` table. A sweep's output folder stands for its current report."""
+    versions = (current_version(Location(spark, path)) for path in paths)
+    paths = [(version / REPORT_FILE).path if version else path for path, version in zip(paths, versions)]
+    return spark.read.text(paths, wholetext=True).selectExpr(
         "xxhash64(_metadata.file_path) AS report_id",
-        "nullif(regexp_extract(_metadata.file_path, '.*/sweep_(time|random)/', 1), '') AS split_mode",
+        "get_json_object(value, '$.split_mode') AS split_mode",
         "value AS report_json",
     )
 
@@ -38,7 +47,11 @@ def parse_reports(reports: DataFrame) -> DataFrame:
     )
 
 
-def number_at(variant: str, path: str) -> str:
-    """The JSON number at a path, or null for anything else, digits in quotes included."""
-    value = f"try_variant_get({variant}, '{path}')"
-    return f"IF(schema_of_variant({value}) RLIKE '{_NUMBER_TYPES}', try_cast({value} AS DOUBLE), NULL)"
+def parse_trials(entries: str) -> str:
+    """The texts of a sweep's entries as structs."""
+    return f"transform({entries}, text -> from_json(text, '{TRIAL_SCHEMA}', {_STRICT_JSON}))"
+
+
+def number_of(variant: str) -> str:
+    """A JSON number, or null for anything else, digits in quotes included."""
+    return f"IF(schema_of_variant({variant}) RLIKE '{_NUMBER_TYPES}', try_cast({variant} AS DOUBLE), NULL)"
