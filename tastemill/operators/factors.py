@@ -8,32 +8,41 @@ through one series of shuffles.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tastemill.frames import concurrently
+from tastemill.frames import concurrently, stack, totals
 from tastemill.functions.arrays import hashed_uniform
 from tastemill.functions.scores import array_of, dot, struct_of
 from tastemill.operators.rating_graph import (
     MAX_BLOCK_RATINGS,
     PARTNER,
     Block,
+    RatingGraph,
     Step,
+    as_parcels,
     as_rows,
     kept,
     place_ratings,
     rating_graph,
 )
+from tastemill.reporting import report
 from tastemill.workspace import checkpointed, staged
 
 ROUNDS = 10
 SEED = 45
 ROUNDS_PER_CHECKPOINT = 3
 BATCH_RATINGS = 4096
+MAX_GROUP_WIDTH = 256
+
+# In place of a number of rounds: go on until a round lowers no loss by more than this share.
+UNTIL_SETTLED = None
+SETTLED_GAIN = 0.005
 
 # Keeps the equations solvable for an entity none of whose ratings has a target.
 LEAST_RIDGE = 1e-12
@@ -119,7 +128,9 @@ def _attach(pairs: DataFrame, users: DataFrame, movies: DataFrame, *keys: str) -
     return pairs
 
 
-def fit_factors(train: DataFrame, settings: FactorSettings, rounds: int = ROUNDS, seed: int = SEED) -> FactorModel:
+def fit_factors(
+    train: DataFrame, settings: FactorSettings, rounds: int | None = ROUNDS, seed: int = SEED
+) -> FactorModel:
     """Fit one model. See ``fit_factor_grid``."""
     return fit_factor_grid(train, [settings], rounds, seed).pick(0)
 
@@ -127,33 +138,82 @@ def fit_factors(train: DataFrame, settings: FactorSettings, rounds: int = ROUNDS
 def fit_factor_grid(
     train: DataFrame,
     grid: Sequence[FactorSettings],
-    rounds: int = ROUNDS,
+    rounds: int | None = ROUNDS,
     seed: int = SEED,
     max_block_ratings: int = MAX_BLOCK_RATINGS,
 ) -> FactorGrid:
-    """Fit all settings on stored ratings. Each round solves the movies, then the users.
+    """Fit all settings on stored ratings, for so many ``rounds`` or ``UNTIL_SETTLED``.
 
-    The start depends on the seed and the ids alone, so neither the cluster nor the other settings of the grid
-    affect a model. Whoever has no rating with a target gets zeros.
+    Each round solves the movies, then the users. The settings go in groups of bounded width over the same blocks, so
+    a larger grid doesn't make these smaller. The start depends on the seed and the ids alone, not on the cluster.
+    Whoever has no rating with a target gets zeros.
     """
-    if rounds < 1:
+    if rounds is not UNTIL_SETTLED and rounds < 1:
         raise ValueError(f"A fit takes at least one round, not {rounds}")
     expressions = dict.fromkeys(sql for settings in grid for sql in (settings.target, settings.drift) if sql)
     column_of = {sql: f"input_{i}" for i, sql in enumerate(expressions)}
-    in_blocks = [replace(s, target=column_of[s.target], drift=column_of.get(s.drift)) for s in grid]
-    steps = {side: _LeastSquares(in_blocks, side).step() for side in PARTNER}
-    columns = {name: f"FLOAT({sql})" for sql, name in column_of.items()}
-
-    graph = rating_graph(place_ratings(train, sum(s.width("user") for s in grid), max_block_ratings), columns)
-    users = partial(_starting_users, grid, seed)
-    for rounds_left in reversed(range(rounds)):
-        movies = graph.update("movie", steps["movie"], users, keep=not rounds_left)
-        if rounds_left % ROUNDS_PER_CHECKPOINT == 0:
+    groups = _in_groups([replace(s, target=column_of[s.target], drift=column_of.get(s.drift)) for s in grid])
+    placement = place_ratings(train, max(_width(group.values()) for group in groups), max_block_ratings)
+    graph = rating_graph(placement, {name: f"FLOAT({sql})" for sql, name in column_of.items()})
+
+    spark = train.sparkSession
+    fitted = concurrently(spark, [partial(_alternate, graph, group, rounds, seed) for group in groups])
+    return FactorGrid(grid, *concurrently(spark, [partial(staged, stack(tables)) for tables in zip(*fitted)]))
+
+
+def solve_side(ratings: DataFrame, side: str, partners: DataFrame, settings: FactorSettings) -> DataFrame:
+    """One side's table of a ``FactorModel``: the minimum of the loss over the ratings whose partner has a vector."""
+    vectors = partners.selectExpr(
+        "entity_id AS entity", f"concat({'array(bias), ' * settings.biased}factors, drift) AS vector"
+    )
+    key = f"{PARTNER[side]}_id"
+    usable = staged(ratings.join(vectors.withColumnRenamed("entity", key), key, "left_semi"))
+    placement = place_ratings(usable, settings.width("user"))
+    columns = {"target": f"FLOAT({settings.target})", "phase": f"FLOAT({settings.drift or 0})"}
+    step = _LeastSquares([replace(settings, target="target", drift=settings.drift and "phase")], side).step()
+    parcels = as_parcels(placement.routes(side).join(vectors, "entity"))
+    solved = rating_graph(placement, columns, [side]).update(side, step, parcels, keep=True)
+    return staged(_by_setting(kept(solved), {0: settings}, side).drop("setting"))
+
+
+def _width(grid: Iterable[FactorSettings]) -> int:
+    return sum(settings.width("user") for settings in grid)
+
+
+def _in_groups(grid: Sequence[FactorSettings]) -> list[dict[int, FactorSettings]]:
+    groups = [{}]
+    for i, settings in enumerate(grid):
+        if groups[-1] and _width([*groups[-1].values(), settings]) > MAX_GROUP_WIDTH:
+            groups.append({})
+        groups[-1][i] = settings
+    return groups
+
+
+def _alternate(
+    graph: RatingGraph, group: dict[int, FactorSettings], rounds: int | None, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The users and the movies of some numbered settings. If these are to settle, all go on until the last has."""
+    grid = list(group.values())
+    steps = {side: _LeastSquares(grid, side).step() for side in PARTNER}
+    users, losses = partial(_starting_users, grid, seed), np.inf
+    for round_no in count(1):
+        pauses, is_last = (round_no - (rounds or 0)) % ROUNDS_PER_CHECKPOINT == 0, round_no == rounds
+        measures = pauses and rounds is UNTIL_SETTLED
+        movies = graph.update("movie", steps["movie"], users, keep=is_last or measures)
+        if pauses:
             movies = checkpointed(movies)
-        users = graph.update("user", steps["user"], movies, keep=not rounds_left)
-    solved = {"user": checkpointed(kept(users)), "movie": kept(movies)}
-    tables = (_by_setting(as_rows(parcels, "float"), grid, side) for side, parcels in solved.items())
-    return FactorGrid(grid, *concurrently(train.sparkSession, [partial(staged, table) for table in tables]))
+        if measures:
+            earlier, losses = losses, _losses(kept(movies), len(grid))
+            report("factor losses", {f"round_{round_no}": losses.tolist()})
+            is_last = not any((earlier - losses) / ROUNDS_PER_CHECKPOINT > SETTLED_GAIN * abs(losses))
+        users = graph.update("user", steps["user"], movies, keep=is_last)
+        if is_last:
+            return _by_setting(checkpointed(kept(users)), group, "user"), _by_setting(kept(movies), group, "movie")
+
+
+def _losses(solved: DataFrame, n_settings: int) -> np.ndarray:
+    sums = {f"loss_{i}": f"coalesce(sum(element_at(vector, {i - n_settings})), 0)" for i in range(n_settings)}
+    return np.array([*totals(as_rows(solved, "float"), **sums).values()])
 
 
 def _starting_users(grid: Sequence[FactorSettings], seed: int, ids: np.ndarray) -> np.ndarray:
@@ -166,10 +226,10 @@ def _starting_users(grid: Sequence[FactorSettings], seed: int, ids: np.ndarray)
     return np.hstack(parts)
 
 
-def _by_setting(solved: DataFrame, grid: Sequence[FactorSettings], side: str) -> DataFrame:
-    """Cut the vectors, in which all models lie side by side, into a row per model."""
+def _by_setting(solved: DataFrame, group: dict[int, FactorSettings], side: str) -> DataFrame:
+    """Cut kept vectors, in which the numbered models lie side by side, into a row per model."""
     models, first = [], 0
-    for i, settings in enumerate(grid):
+    for i, settings in group.items():
         start, end = first + settings.biased, first + settings.width(side)
         models.append(
             struct_of(
@@ -180,12 +240,15 @@ def _by_setting(solved: DataFrame, grid: Sequence[FactorSettings], side: str) ->
             )
         )
         first = end
-    return solved.selectExpr("entity AS entity_id", "n_ratings", f"inline({array_of(models)})")
+    return as_rows(solved, "float").selectExpr("entity AS entity_id", "n_ratings", f"inline({array_of(models)})")
 
 
 @dataclass(frozen=True)
 class _LeastSquares:
-    """The ridge regressions of one side's entities on their partners' vectors, for every setting."""
+    """The ridge regressions of one side's entities on their partners' vectors, for every setting.
+
+    An entity's result is its solution for each setting, and after these the loss of its ratings for each.
+    """
 
     grid: Sequence[FactorSettings]
     side: str
@@ -194,25 +257,26 @@ class _LeastSquares:
         return Step(self.solve, self.add_up, self.finish)
 
     def solve(self, block: Block) -> np.ndarray:
-        solved = np.empty((len(block.starts), sum(s.width(self.side) for s in self.grid)), dtype=np.float32)
-        for entities, positions in _batches(block):
-            solved[entities] = np.hstack([problem.solve(positions) for problem in self._problems(block)])
+        solved = np.empty((len(block.starts), sum(s.width(self.side) + 1 for s in self.grid)), dtype=np.float32)
+        problems = list(self._problems(block))
+        for entities, positions in similar_batches(block):
+            solved[entities] = _side_by_side(problem.solve(positions) for problem in problems)
         return solved
 
     def add_up(self, block: Block) -> np.ndarray:
         sums = np.empty((len(block.starts), sum(self._equation_sizes())))
-        for entities, positions in _batches(block):
-            equations = (problem.equations(positions) for problem in self._problems(block))
-            sums[entities] = np.hstack([each.reshape(len(entities), -1) for each in equations])
+        problems = list(self._problems(block))
+        for entities, positions in similar_batches(block):
+            sums[entities] = np.hstack([each.equations(positions).reshape(len(entities), -1) for each in problems])
         return sums
 
     def finish(self, sums: np.ndarray) -> np.ndarray:
         parts = np.split(sums, np.cumsum(self._equation_sizes())[:-1], axis=1)
-        shaped = (part.reshape(len(sums), s.width(self.side), -1) for part, s in zip(parts, self.grid))
-        return np.hstack([_solve_equations(equations) for equations in shaped], dtype=np.float32)
+        shaped = (part.reshape(len(sums), s.width(self.side) + 1, -1) for part, s in zip(parts, self.grid))
+        return _side_by_side(map(_solve_equations, shaped))
 
     def _equation_sizes(self) -> list[int]:
-        return [s.width(self.side) * (s.width(self.side) + 1) for s in self.grid]
+        return [(s.width(self.side) + 1) ** 2 for s in self.grid]
 
     def _problems(self, block: Block) -> Iterator["_Problem"]:
         first = 0
@@ -230,25 +294,36 @@ class _Problem:
     side: str
     block: Block
 
-    def solve(self, positions: np.ndarray) -> np.ndarray:
+    def solve(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if positions.shape[1] >= self.settings.width(self.side):
             return _solve_equations(self.equations(positions))
         # With fewer ratings than unknowns, the equivalent system in one unknown per rating is the smaller one.
-        x, y, ridge = self._design(positions)
+        x, y, ridge, partner_penalty = self._design(positions)
         weights = np.linalg.solve(x @ x.mT + ridge * np.eye(positions.shape[1]), y)
-        return (weights.mT @ x)[:, 0]
+        return (weights.mT @ x)[:, 0], (ridge * weights.mT @ y)[:, 0] + partner_penalty
 
     def equations(self, positions: np.ndarray) -> np.ndarray:
-        """The normal equations, right-hand side last. As the penalty is per rating, they add up over ratings."""
-        total = 0.0
+        """The normal equations, bordered by their right-hand side, with the loss of a zero solution in the corner.
+
+        As the penalty is per rating, they add up over ratings.
+        """
+        width = self.settings.width(self.side)
+        total = np.zeros((len(positions), width + 1, width + 1))
         for first in range(0, positions.shape[1], BATCH_RATINGS):
-            x, y, ridge = self._design(positions[:, first : first + BATCH_RATINGS])
-            total += np.concatenate([x.mT @ x + ridge * np.eye(x.shape[2]), x.mT @ y], axis=2)
+            x, y, ridge, partner_penalty = self._design(positions[:, first : first + BATCH_RATINGS])
+            total[:, :-1, :-1] += x.mT @ x + ridge * np.eye(width)
+            total[:, :-1, -1:] += x.mT @ y
+            total[:, -1, -1:] += (y * y).sum(axis=1) + partner_penalty
         return total
 
-    def _design(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    @cached_property
+    def _partner_penalties(self) -> np.ndarray:
+        return self.settings.penalty * np.square(self.block.vectors).sum(axis=1)
+
+    def _design(self, positions: np.ndarray) -> tuple[np.ndarray, ...]:
         settings, block = self.settings, self.block
-        x = block.vectors[block.partner[positions]].astype(np.float64)
+        partners = block.partner[positions]
+        x = block.vectors[partners].astype(np.float64)
         y = block.columns[settings.target][positions].astype(np.float64)
         if settings.biased:
             y -= x[..., 0]
@@ -262,14 +337,22 @@ class _Problem:
                 x[..., -settings.rank :] += moved
         unused = (positions < 0) | np.isnan(y)
         x[unused] = y[unused] = 0
-        return x, y[..., None], settings.penalty * (~unused).sum(axis=1)[:, None, None] + LEAST_RIDGE
+        ridge = settings.penalty * (~unused).sum(axis=1)[:, None, None] + LEAST_RIDGE
+        return x, y[..., None], ridge, (self._partner_penalties[partners] * ~unused).sum(axis=1, keepdims=True)
+
+
+def _solve_equations(equations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    moments = equations[:, :-1, -1:]
+    solution = np.linalg.solve(equations[:, :-1, :-1], moments)
+    return solution[..., 0], equations[:, -1, -1:] - (solution * moments).sum(axis=1)
 
 
-def _solve_equations(equations: np.ndarray) -> np.ndarray:
-    return np.linalg.solve(equations[..., :-1], equations[..., -1:])[..., 0]
+def _side_by_side(results: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    solutions, losses = zip(*results)
+    return np.hstack([*solutions, *losses], dtype=np.float32)
 
 
-def _batches(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def similar_batches(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Entities with about as many ratings, which can be solved as one stack, and their padded rating positions."""
     size_class = np.ceil(3 * np.log2(block.counts))
     for members in (np.flatnonzero(size_class == each) for each in np.unique(size_class)):

@@ -207,6 +207,10 @@ class Placement(NamedTuple):
     n_blocks: int
     salted: set[str]
 
+    def routes(self, side: str) -> DataFrame:
+        """Each ``block`` of a side with every partner ``entity`` whose vector it needs."""
+        return self.ratings.selectExpr(f"{PARTNER[side]}_id AS entity", f"{side}_block AS block").distinct()
+
 
 def place_ratings(ratings: DataFrame, width: int, max_block_ratings: int = MAX_BLOCK_RATINGS) -> Placement:
     """Measure stored ratings and assign them to blocks that suit vectors of ``width`` numbers."""
@@ -237,8 +241,8 @@ def place_ratings(ratings: DataFrame, width: int, max_block_ratings: int = MAX_B
     return Placement(ratings, n_blocks, salted)
 
 
-def rating_graph(placement: Placement, columns: Mapping[str, str]) -> RatingGraph:
-    """Build and checkpoint the blocks of both sides. Every rating carries the named SQL ``columns``."""
+def rating_graph(placement: Placement, columns: Mapping[str, str], sides: Iterable[str] = PARTNER) -> RatingGraph:
+    """Build and checkpoint the blocks of the sides. Every rating carries the named SQL ``columns``."""
 
     def blocks_of(side: str) -> GroupedData:
         rows = placement.ratings.selectExpr(
@@ -252,5 +256,5 @@ def rating_graph(placement: Placement, columns: Mapping[str, str]) -> RatingGrap
         packed = _by_block(rows, placement.n_blocks).applyInArrow(_pack_block, _SCHEMA)
         return _by_block(checkpointed(packed), placement.n_blocks)
 
-    blocks = concurrently(placement.ratings.sparkSession, [partial(blocks_of, side) for side in PARTNER])
-    return RatingGraph(dict(zip(PARTNER, blocks)), placement.n_blocks, placement.salted)
+    blocks = concurrently(placement.ratings.sparkSession, [partial(blocks_of, side) for side in sides])
+    return RatingGraph(dict(zip(sides, blocks)), placement.n_blocks, placement.salted)
