@@ -1,79 +1,64 @@
 """Shrunk movie and user biases that are fitted jointly, to the exact minimum of their penalised squared error.
 
 Given the movie biases, the user biases follow in closed form. Eliminating them leaves one linear system in the
-movie biases, ``(D - AᵀA) x = b``, which conjugate gradients solve in far fewer passes than alternating would.
+movie biases, which conjugate gradients solve in far fewer passes than alternating would. In the arrangement of
+Chronopoulos and Gear, a pass is one job of joins and partial sums over a table with a row per movie.
 """
 
-from functools import partial
-
-import numpy as np
 from pyspark.sql import DataFrame
 
-from tastemill.frames import summarize
+from tastemill.frames import derive, lookup, summarize
 from tastemill.functions.scores import literal
 from tastemill.operators.bias import STATIC, BiasModel, BiasSettings, BiasTables, fit_bias_model
-from tastemill.operators.movie_matrix import MAX_BROADCAST_MOVIES, MovieMatrix, movie_matrix
-from tastemill.workspace import staged_with_totals
+from tastemill.workspace import staged, staged_with_totals
 
 # The fit has settled when the residual of the linear system has shrunk to this share.
 TOLERANCE = 1e-9
 
-_DIAGONAL, _SOLUTION, _RESIDUAL, _DIRECTION, _PRODUCT = range(5)
-
 
-def fit_joint_biases(
-    train: DataFrame, settings: BiasSettings = STATIC, max_broadcast_movies: int = MAX_BROADCAST_MOVIES
-) -> BiasModel:
+def fit_joint_biases(train: DataFrame, settings: BiasSettings = STATIC) -> BiasModel:
     """A static model of stored ratings, with the movie and user lambdas of ``settings``."""
     user_weight = f"(count(*) + {literal(settings.lambda_user)})"
-    movie_weight = f"(count(*) + {literal(settings.lambda_movie)})"
     users = summarize(train, ["user_id"], n="count(*)", total="sum(rating)", weight=user_weight)
-    users, overall = staged_with_totals(users, mean="sum(total) / sum(n)", n_ratings="sum(n)")
+    users, overall = staged_with_totals(users, mean="sum(total) / sum(n)")
     if overall["mean"] is None:
         return fit_bias_model(train, settings)
     mean = literal(overall["mean"])
 
-    cells = train.join(users, "user_id").selectExpr(
-        "movie_id", "user_id", "1 / sqrt(weight) AS value", f"rating - {mean} - (total - n * {mean}) / weight AS rest"
+    equations = summarize(
+        train.join(users, "user_id"),
+        ["movie_id"],
+        n_ratings="count(*)",
+        diagonal=f"count(*) + {literal(settings.lambda_movie)}",
+        residual=f"sum(rating - {mean} - (total - n * {mean}) / weight)",
     )
-    start = summarize(cells, ["movie_id"], n_ratings="count(*)", vector=f"array({movie_weight}, 0D, sum(rest), 0D)")
-    start, found = staged_with_totals(start, n_movies="count(*)")
-    matrix = movie_matrix(cells, overall["n_ratings"], start, found["n_movies"], 1, max_broadcast_movies)
-    solved = _conjugate_gradients(matrix).to_frame().selectExpr("movie_id", f"vector[{_SOLUTION}] AS overall_bias")
-
-    movies = start.select("movie_id", "n_ratings").join(solved, "movie_id")
+    movies = _conjugate_gradients(staged(equations), train.select("movie_id", "user_id"), user_weight)
     user_bias = f"sum(rating - {mean} - overall_bias) / {user_weight}"
-    users = summarize(train.join(solved, "movie_id"), ["user_id"], n_ratings="count(*)", user_bias=user_bias)
+    users = summarize(train.join(movies, "movie_id"), ["user_id"], n_ratings="count(*)", user_bias=user_bias)
     return BiasModel(settings, overall["mean"], BiasTables(movies, None, users))
 
 
-def _conjugate_gradients(matrix: MovieMatrix) -> MovieMatrix:
-    error, turn = matrix.total(_error), 0.0
-    goal = max(error, 1e-6) * TOLERANCE**2
-    while error > goal:
-        matrix = matrix.map(partial(_aim, turn)).with_product(1)
-        curvature = matrix.total(lambda rows: rows[:, _DIRECTION] @ _effect(rows))
-        matrix = matrix.map(partial(_advance, error / curvature))
-        remaining = matrix.total(_error)
-        error, turn = remaining, remaining / error
-    return matrix
-
-
-def _error(rows: np.ndarray) -> np.ndarray:
-    return np.sum(rows[:, _RESIDUAL] ** 2 / rows[:, _DIAGONAL])
-
-
-def _effect(rows: np.ndarray) -> np.ndarray:
-    return rows[:, _DIAGONAL] * rows[:, _DIRECTION] - rows[:, _PRODUCT]
-
-
-def _aim(turn: float, rows: np.ndarray) -> np.ndarray:
-    direction = rows[:, _RESIDUAL] / rows[:, _DIAGONAL] + turn * rows[:, _DIRECTION]
-    return np.column_stack([rows[:, :_DIRECTION], direction])
-
-
-def _advance(stride: float, rows: np.ndarray) -> np.ndarray:
-    moved = rows[:, :_PRODUCT].copy()
-    moved[:, _SOLUTION] += stride * rows[:, _DIRECTION]
-    moved[:, _RESIDUAL] -= stride * _effect(rows)
-    return moved
+def _conjugate_gradients(equations: DataFrame, pairs: DataFrame, user_weight: str) -> DataFrame:
+    """A ``trial`` is the residual over the diagonal. The system turns it into an ``effect``, and a direction into a
+    ``change`` of the residual."""
+    movies = derive(equations, overall_bias="0D", direction="0D", change="0D")
+    error_before, stride, goal = float("inf"), 1.0, None
+    while True:
+        movies = derive(movies, trial="residual / diagonal")
+        users = summarize(pairs.join(movies, "movie_id"), ["user_id"], pull=f"sum(trial) / {user_weight}")
+        pulls = summarize(lookup(pairs, users, "user_id"), ["movie_id"], pull="sum(pull)")
+        tried = derive(movies.join(pulls, "movie_id"), effect="residual - pull").drop("pull")
+        movies, found = staged_with_totals(tried, error="sum(residual * trial)", curvature="sum(effect * trial)")
+        error = found["error"]
+        goal = goal or max(error, 1e-6) * TOLERANCE**2
+        if error <= goal:
+            return movies.select("movie_id", "n_ratings", "overall_bias")
+
+        turn, error_before = error / error_before, error
+        stride = error / (found["curvature"] - turn * error / stride)
+        turned = {"direction": f"trial + {literal(turn)} * direction", "change": f"effect + {literal(turn)} * change"}
+        movies = derive(
+            derive(movies, **turned),
+            overall_bias=f"overall_bias + {literal(stride)} * direction",
+            residual=f"residual - {literal(stride)} * change",
+        )

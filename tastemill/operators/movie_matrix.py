@@ -1,24 +1,19 @@
 """A few numbers per movie, for iterative methods that keep multiplying them by ``AᵀA``.
 
-``A`` is a sparse user-by-movie matrix, and multiplying by it is always a Spark job. While the catalog is small
-enough, the numbers per movie are broadcast like the parameters of any linear model, and a product is one pass over
-the ratings without a shuffle. Beyond that size they stay in a DataFrame and a product runs on ``rating_graph``.
+``A`` is a sparse user-by-movie matrix. The numbers stay in a DataFrame and a product runs on ``rating_graph``, so
+neither the users nor the movies have to fit one machine.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from typing import Protocol, Self
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tastemill.frames import task_count
-from tastemill.functions.arrays import expand_ranges, number_ids, pack, positions_in, to_lists, to_numpy, unpack
+from tastemill.functions.arrays import expand_ranges, to_lists, to_numpy
 from tastemill.operators.rating_graph import (
-    MAX_BLOCK_RATINGS,
-    MIN_BLOCK_NUMBERS,
     Block,
     RatingGraph,
     Step,
@@ -28,119 +23,49 @@ from tastemill.operators.rating_graph import (
     place_ratings,
     rating_graph,
 )
+from tastemill.operators.statistics import inner_products
 from tastemill.workspace import checkpointed, staged
 
-MAX_BROADCAST_MOVIES = 50_000
-SUMS_PER_TASK = 16
-
-type RowFunction = Callable[[np.ndarray], np.ndarray]
-
-
-class MovieMatrix(Protocol):
-    """One row of numbers per movie."""
-
-    def map(self, change: RowFunction) -> Self:
-        """Replace the rows, any number at a time."""
-
-    def total(self, measure: RowFunction) -> np.ndarray:
-        """A number or small array that adds up over rows."""
-
-    def with_product(self, n_columns: int) -> Self:
-        """Append ``AᵀA`` times the last columns."""
-
-    def to_frame(self) -> DataFrame:
-        """The rows as ``movie_id`` and ``vector``."""
-
-
-def movie_matrix(
-    cells: DataFrame, n_cells: int, movies: DataFrame, n_movies: int, width: int, max_broadcast_movies: int
-) -> MovieMatrix:
-    """Start from the ``vector`` of ``movies``. ``A`` holds the ``value`` of stored ``cells``.
-
-    ``width`` is the most columns that a product will have.
-    """
-    if n_movies > max_broadcast_movies:
-        placement = place_ratings(cells, 2 * width)
-        routes = staged(placement.ratings.selectExpr("movie_id AS entity", "user_block AS block").distinct())
-        rows = checkpointed(movies.selectExpr("movie_id AS entity", "vector"))
-        return _Partitioned(rating_graph(placement, {"value": "value"}), routes, rows)
-
-    start = movies.toArrow()
-    movie_ids = to_numpy(start["movie_id"])
-
-    def index(part: pa.Table) -> dict[str, np.ndarray]:
-        return {
-            "user": number_ids(to_numpy(part["user_id"]))[1].astype(np.int32),
-            "movie": positions_in(to_numpy(part["movie_id"]), movie_ids).astype(np.int32),
-            "value": to_numpy(part["value"]),
-        }
-
-    # No user has more ratings than there are movies, so no partition is hot.
-    n_parts = task_count(cells.sparkSession, n_cells, MIN_BLOCK_NUMBERS / (width + 4), MAX_BLOCK_RATINGS)
-    by_user = cells.select("movie_id", "user_id", "value").repartition(n_parts, "user_id")
-    return _Broadcast(checkpointed(_pack_partitions(by_user, index)), n_parts, movie_ids, to_numpy(start["vector"]))
-
 
 @dataclass(frozen=True)
-class _Broadcast:
-    parts: DataFrame
-    n_parts: int
-    movie_ids: np.ndarray
-    rows: np.ndarray
-
-    def map(self, change: RowFunction) -> Self:
-        return replace(self, rows=change(self.rows))
-
-    def total(self, measure: RowFunction) -> np.ndarray:
-        return measure(self.rows)
+class MovieMatrix:
+    """The ``vector`` of each movie as ``rows``, with the blocks of ``A`` and the ``routes`` to them."""
 
-    def with_product(self, n_columns: int) -> Self:
-        shared = self.parts.sparkSession.sparkContext.broadcast(self.rows[:, -n_columns:].T.copy())
-
-        def multiply(cells: dict[str, np.ndarray]) -> np.ndarray:
-            user, movie, value = cells["user"].astype(np.intp), cells["movie"].astype(np.intp), cells["value"]
-            per_user = (np.bincount(user, value * column[movie]) for column in shared.value)
-            return np.array([np.bincount(movie, value * column[user], shared.value.shape[1]) for column in per_user])
-
-        def multiply_all(parts: pa.Table) -> np.ndarray:
-            return sum(map(multiply, unpack(parts["packed"])))
-
-        product = _sum_over_partitions(self.parts, multiply_all, self.n_parts)
-        shared.destroy()
-        return replace(self, rows=np.hstack([self.rows, product.T]))
-
-    def to_frame(self) -> DataFrame:
-        table = pa.table({"movie_id": self.movie_ids, "vector": to_lists(self.rows)})
-        return self.parts.sparkSession.createDataFrame(table)
-
-
-@dataclass(frozen=True)
-class _Partitioned:
     graph: RatingGraph
     routes: DataFrame
     rows: DataFrame
 
-    def map(self, change: RowFunction) -> Self:
+    @classmethod
+    def start(cls, cells: DataFrame, movies: DataFrame, width: int) -> Self:
+        """``A`` holds the ``value`` of stored ``cells``, and no product will have more than ``width`` columns."""
+        placement = place_ratings(cells, 2 * width)
+        rows = checkpointed(movies.selectExpr("movie_id AS entity", "vector"))
+        return cls(rating_graph(placement, {"value": "value"}), staged(placement.routes("user")), rows)
+
+    def map(self, change: Callable[[np.ndarray], np.ndarray]) -> Self:
+        """Replace the rows, any number at a time."""
+
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield batch.set_column(1, "vector", to_lists(change(to_numpy(batch["vector"]))))
 
-        return replace(self, rows=self.rows.mapInArrow(apply, "entity bigint, vector array<double>"))
+        return replace(self, rows=checkpointed(self.rows.mapInArrow(apply, "entity bigint, vector array<double>")))
 
-    def total(self, measure: RowFunction) -> np.ndarray:
-        parts = self.rows.repartition(self.graph.n_blocks, "entity")
-        return _sum_over_partitions(parts, lambda part: measure(to_numpy(part["vector"])), self.graph.n_blocks)
+    def inner_products(self, n_columns: int) -> np.ndarray:
+        """The inner products of the last columns."""
+        return inner_products(self._last(n_columns), n_columns)
 
     def with_product(self, n_columns: int) -> Self:
+        """Append ``AᵀA`` times the last columns."""
         step = Step(_weighted_sums, _weighted_sums, np.asarray)
-        movies = self.rows.selectExpr("entity", f"slice(vector, {-n_columns}, {n_columns}) AS vector")
-        users = self.graph.update("user", step, as_parcels(self.routes.join(movies.hint("merge"), "entity")))
+        parcels = as_parcels(self.routes.join(self._last(n_columns).hint("merge"), "entity"))
+        users = self.graph.update("user", step, parcels)
         product = as_rows(kept(self.graph.update("movie", step, users, keep=True)), "double")
         both = self.rows.hint("merge").join(product.selectExpr("entity", "vector AS product"), "entity")
         return replace(self, rows=checkpointed(both.selectExpr("entity", "concat(vector, product) AS vector")))
 
-    def to_frame(self) -> DataFrame:
-        return self.rows.withColumnRenamed("entity", "movie_id")
+    def _last(self, n_columns: int) -> DataFrame:
+        return self.rows.selectExpr("entity", f"slice(vector, {-n_columns}, {n_columns}) AS vector")
 
 
 def _weighted_sums(block: Block) -> np.ndarray:
@@ -149,24 +74,3 @@ def _weighted_sums(block: Block) -> np.ndarray:
     value, partner = block.columns["value"][ratings], block.partner[ratings]
     sums = [np.bincount(entity, value * column[partner], len(block.counts)) for column in block.vectors.T]
     return np.array(sums, dtype=np.float64).T
-
-
-def _pack_partitions(rows: DataFrame, convert: Callable[[pa.Table], dict[str, np.ndarray]]) -> DataFrame:
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := list(batches):
-            yield pa.record_batch({"packed": [pack(**convert(pa.Table.from_batches(received)))]})
-
-    return rows.mapInArrow(apply, "packed binary")
-
-
-def _sum_over_partitions(rows: DataFrame, measure: Callable[[pa.Table], np.ndarray], n_parts: int) -> np.ndarray:
-    """Add up one array per partition in a tree, so that no step receives more than a few of them."""
-
-    def add(shares: pa.Table) -> np.ndarray:
-        return sum(share["total"] for share in unpack(shares["packed"]))
-
-    shares = _pack_partitions(rows, lambda part: {"total": measure(part)})
-    if n_parts <= SUMS_PER_TASK:
-        return add(shares.toArrow())
-    n_parts = math.ceil(n_parts / SUMS_PER_TASK)
-    return _sum_over_partitions(shares.repartition(n_parts), add, n_parts)

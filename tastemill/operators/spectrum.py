@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 
 from tastemill.frames import derive, small_frame, summarize, totals
 from tastemill.functions.scores import literal
-from tastemill.operators.movie_matrix import MAX_BROADCAST_MOVIES, MovieMatrix, movie_matrix
+from tastemill.operators.movie_matrix import MovieMatrix
 
 # An eigenvalue has settled once its residual is this small beside it. Its error is about the square of that.
 TOLERANCE = 1e-4
@@ -14,11 +14,10 @@ ROUNDING_NOISE = 1e-14
 KEPT_BLOCKS = 3
 
 
-def singular_values(ratings: DataFrame, n_values: int, max_broadcast_movies: int = MAX_BROADCAST_MOVIES) -> DataFrame:
+def singular_values(ratings: DataFrame, n_values: int) -> DataFrame:
     """For stored ratings less their mean: each ``component``'s ``singular_value`` and cumulative ``energy_share``."""
     size = totals(
         ratings,
-        n_ratings="count(*)",
         n_users="count(DISTINCT user_id)",
         n_movies="count(DISTINCT movie_id)",
         mean="avg(rating)",
@@ -31,8 +30,7 @@ def singular_values(ratings: DataFrame, n_values: int, max_broadcast_movies: int
         start = summarize(ratings, ["movie_id"], scale="sqrt(count(*)) / pow(2, 63)").selectExpr(
             "movie_id", f"transform(sequence(1, {width}), i -> scale * xxhash64(movie_id, i)) AS vector"
         )
-        matrix = movie_matrix(cells, size["n_ratings"], start, size["n_movies"], width, max_broadcast_movies)
-        found = _largest_eigenvalues(matrix, width, len(squares))
+        found = _largest_eigenvalues(MovieMatrix.start(cells, start, width), width, len(squares))
         squares[: len(found)] = np.where(found < found[0] * NEGLIGIBLE_SHARE**2, 0, found)
     components = (
         {
@@ -50,7 +48,7 @@ def _largest_eigenvalues(matrix: MovieMatrix, width: int, n_values: int) -> np.n
     values, n_fresh = np.empty(0), width
     while True:
         n_kept = len(values)
-        overlaps = _inner_products(matrix, n_fresh)
+        overlaps = matrix.inner_products(n_fresh)
         lengths = np.sqrt(overlaps.diagonal())
         unsettled = lengths > (TOLERANCE * values[:n_fresh] + 10 * ROUNDING_NOISE * values[0] if n_kept else 0)
         if not unsettled[:n_values].any():
@@ -64,7 +62,7 @@ def _largest_eigenvalues(matrix: MovieMatrix, width: int, n_values: int) -> np.n
         columns = np.eye(2 * (n_kept + n_fresh))
         kept, kept_products, fresh, fresh_products = np.hsplit(columns, np.cumsum([n_kept, n_kept, n_fresh]))
         basis, products = np.hstack([kept, fresh]), np.hstack([kept_products, fresh_products])
-        overlaps = _inner_products(matrix, len(columns))
+        overlaps = matrix.inner_products(len(columns))
         unit = _orthonormalizer(basis.T @ overlaps @ basis)
         values, vectors = np.linalg.eigh(unit.T @ basis.T @ overlaps @ products @ unit)
         values, best = values[::-1][: KEPT_BLOCKS * width], unit @ vectors[:, ::-1][:, : KEPT_BLOCKS * width]
@@ -72,10 +70,6 @@ def _largest_eigenvalues(matrix: MovieMatrix, width: int, n_values: int) -> np.n
         matrix, n_fresh = _combine(matrix, basis @ best, products @ best, residuals), residuals.shape[1]
 
 
-def _inner_products(matrix: MovieMatrix, n_last: int) -> np.ndarray:
-    return matrix.total(lambda rows: rows[:, -n_last:].T @ rows[:, -n_last:])
-
-
 def _combine(matrix: MovieMatrix, *recipes: np.ndarray) -> MovieMatrix:
     recipe = np.hstack(recipes)
     return matrix.map(lambda rows: rows @ recipe)

@@ -2,9 +2,14 @@
 
 from typing import Any
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tastemill.frames import small_frame, stack, summarize, totals
+from tastemill.functions.arrays import to_numpy
 from tastemill.functions.scores import TIE_MARGIN, literal, sparsity
 from tastemill.operators.ordering import piece_of, running_total
 from tastemill.workspace import staged_with_totals
@@ -68,3 +73,19 @@ def approx_distinct(rows: DataFrame, by: str, overall: str, /, **ids: str) -> Da
     # A sketch that has been through a union is read from its registers alone, so the order of rows has no say.
     estimates = (f"coalesce(hll_sketch_estimate(hll_union({name}, {name})), 0) AS {name}" for name in ids)
     return stack([groups, everything]).selectExpr(by, "n_rows", *estimates)
+
+
+def inner_products(rows: DataFrame, width: int) -> np.ndarray:
+    """``XᵀX`` for the matrix whose rows are the values of ``vector``. Tasks add up their own before any shuffle."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (to_numpy(batch["vector"]).astype(np.float64) for batch in batches)
+        total = sum((part.T @ part for part in parts), np.zeros((width, width)))
+        row, column = np.triu_indices(width)
+        yield pa.record_batch({"row": row, "column": column, "value": total[row, column]})
+
+    shares = rows.select("vector").mapInArrow(add_up, "row bigint, column bigint, value double")
+    row, column, value = map(to_numpy, summarize(shares, ["row", "column"], value="sum(value)").toArrow().columns)
+    products = np.zeros((width, width))
+    products[row, column] = products[column, row] = value
+    return products
