@@ -1,7 +1,9 @@
-"""Rank a whole catalog for every user by the product of dense vectors, leaving out what the user already knows.
+"""Rank a whole catalog for every user, leaving out what the user already knows.
 
-Users are hashed into blocks and items into shards. A task multiplies one block with one shard, masks the known
-items and returns only each user's best, so scores for all pairs never become rows.
+For scores that are products of dense vectors, users are hashed into blocks and items cut into shards. A task
+multiplies one block with one shard, masks the known items and returns only each user's best, so scores for all pairs
+never become rows. The shards go by the length of the vectors, longest first. No score exceeds the product of two
+lengths, so after the first shard a user meets only those that could still beat the last place of their list.
 """
 
 import math
@@ -11,17 +13,41 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tastemill.frames import stack, stack_for_arrow, task_count, totals
+from tastemill.frames import derive, stack, stack_for_arrow, task_count, totals
 from tastemill.functions.arrays import best_in_runs, positions_in, to_numpy
-from tastemill.functions.scores import TIE_MARGIN, highest_first
-from tastemill.operators.ordering import top_k
+from tastemill.functions.scores import TIE_MARGIN, array_of, dot, highest_first, literal
+from tastemill.operators.ordering import number_rows, top_k
 from tastemill.operators.tiles import MAX_PARTITIONS
+from tastemill.reporting import report
+from tastemill.workspace import staged, staged_for_lookup, staged_with_totals
 
 ITEMS_PER_SHARD = 50_000
 USERS_PER_BLOCK = 100_000
 MIN_TILE_SCORES = 2_000_000
 SCORES_PER_CHUNK = 1 << 19
 LANES = 256
+PLACES_PER_ARRAY = 10_000
+
+# A product in single precision may come out larger than the true one by up to this factor.
+ROUNDING = 1.0001
+
+_LENGTH = f"sqrt({dot('vector', 'vector')})"
+
+
+def best_of_chart(users: DataFrame, items: DataFrame, known: DataFrame, k: int) -> DataFrame:
+    """As ``best_items``, where an item has one ``score`` for everybody. ``users`` has ``user_id, n_known``.
+
+    Somebody who knows n items finds a full list within the first n + k places, so the work is linear in ``known``.
+    """
+    n_places = totals(users, n_places=f"coalesce(max(n_known), 0) + {k}")["n_places"]
+    chart = number_rows(items, ["-round(score, 9)", "item_id"], "chart_place").where(f"chart_place < {n_places}")
+    last = f"n_known + {k - 1}"
+    stretches = users.selectExpr("*", f"explode(sequence(0L, {last}, {PLACES_PER_ARRAY})) AS first")
+    places = stretches.selectExpr(
+        "user_id", f"explode(sequence(first, least(first + {PLACES_PER_ARRAY - 1}, {last}))) AS chart_place"
+    )
+    unknown = places.join(staged_for_lookup(chart), "chart_place").join(known, ["user_id", "item_id"], "left_anti")
+    return top_k(unknown, ["user_id"], ["chart_place"], k).select("user_id", "place", "item_id", "score")
 
 
 def best_items(
@@ -32,25 +58,45 @@ def best_items(
     The inputs are stored rows of ``user_id, vector``, of ``item_id, vector`` and of ``user_id, item_id``.
     """
     size = totals(stack([users, items]), n_users="count(user_id)", n_items="count(item_id)")
-    n_shards = max(1, math.ceil(size["n_items"] / items_per_shard))
-    fewest_users = MIN_TILE_SCORES * n_shards / max(1, size["n_items"])
+    fewest_users = MIN_TILE_SCORES / max(1, min(size["n_items"], items_per_shard))
     n_blocks = task_count(users.sparkSession, size["n_users"], fewest_users, USERS_PER_BLOCK)
-
-    block, shard = f"pmod(xxhash64(user_id), {n_blocks}) AS block", f"pmod(xxhash64(item_id), {n_shards}) AS shard"
+    if size["n_items"] <= items_per_shard:
+        return _search(*(derive(rows, shard="0L") for rows in (users, items, known)), k, n_blocks, range(1))
+
+    items = number_rows(derive(items, length=_LENGTH), ["-length", "item_id"], "position")
+    items = staged(derive(items, shard=f"position DIV {items_per_shard}"))
+    known = staged(known.join(items.select("item_id", "shard"), "item_id"))
+    leading = staged(_search(derive(users, shard="0L"), items, known, k, n_blocks, range(1)))
+
+    longest = items.where(f"position % {items_per_shard} = 0 AND shard > 0").select("length").collect()
+    could_beat = f"bar IS NULL OR length * longest * {ROUNDING} + {literal(TIE_MARGIN)} >= bar"
+    n_more = f"size(filter({array_of(literal(row.length) for row in longest)}, longest -> {could_beat}))"
+    bars = leading.where(f"place = {k}").selectExpr("user_id", "score AS bar")
+    hopeful = derive(staged(derive(users, length=_LENGTH)).join(bars, "user_id", "left"), n_more=n_more)
+    hopeful, found = staged_with_totals(hopeful, n_more="coalesce(max(n_more), 0)", n_visits="sum(n_more)")
+    report("catalog search", {"n_later_shards": len(longest), "n_visits": found["n_visits"]} | size)
+    visiting = derive(hopeful.where("n_more > 0"), shard="explode(sequence(1L, n_more))")
+    later = _search(visiting, items, known, k, n_blocks, range(1, found["n_more"] + 1))
+    return top_k(stack([leading, later]), ["user_id"], [highest_first("score"), "item_id"], k)
+
+
+def _search(users: DataFrame, items: DataFrame, known: DataFrame, k: int, n_blocks: int, shards: range) -> DataFrame:
+    """The best items of each user in each ``shard`` that the user comes with, within a range of shards."""
+    block = f"pmod(xxhash64(user_id), {n_blocks}) AS block"
     rows = stack_for_arrow(
         [
-            users.selectExpr("user_id", "vector", block, f"explode(sequence(0L, {n_shards - 1})) AS shard"),
-            items.selectExpr("item_id", "vector", shard, f"explode(sequence(0L, {n_blocks - 1})) AS block"),
-            known.selectExpr("user_id", "item_id", block, shard),
+            users.selectExpr("user_id", "vector", block, "shard"),
+            items.selectExpr("item_id", "vector", "shard", f"explode(sequence(0L, {n_blocks - 1})) AS block"),
+            known.selectExpr("user_id", "item_id", block, "shard"),
         ]
-    ).selectExpr(f"INT(block * {n_shards} + shard) AS tile", "user_id", "item_id", "vector")
+    ).where(f"shard >= {shards.start} AND shard < {shards.stop}")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _search_tile(pa.Table.from_batches(list(batches)), k)
 
-    tiles = rows.repartitionById(min(n_blocks * n_shards, MAX_PARTITIONS), "tile").groupBy("tile")
-    best = tiles.applyInArrow(search, "user_id bigint, place int, item_id bigint, score double")
-    return best if n_shards == 1 else top_k(best, ["user_id"], [highest_first("score"), "item_id"], k)
+    tiles = rows.selectExpr(f"INT(shard * {n_blocks} + block) AS tile", "user_id", "item_id", "vector")
+    tiles = tiles.repartitionById(min(n_blocks * max(1, len(shards)), MAX_PARTITIONS), "tile").groupBy("tile")
+    return tiles.applyInArrow(search, "user_id bigint, place int, item_id bigint, score double")
 
 
 def _search_tile(rows: pa.Table, k: int) -> Iterator[pa.RecordBatch]:

@@ -1,12 +1,16 @@
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.recommendation import ALS
 
 from tastemill.functions.arrays import hashed_uniform
+from tastemill.operators import factors
 from tastemill.operators.catalog_search import best_items
 from tastemill.operators.drift import AUDIENCE_PRIOR, choice_model
-from tastemill.operators.factors import SEED, FactorSettings, fit_factor_grid, fit_factors
+from tastemill.operators.factors import SEED, SETTLED_GAIN, UNTIL_SETTLED, FactorSettings, fit_factor_grid, fit_factors
+from tastemill.operators.implicit import fit_implicit_factors
 from tastemill.operators.spectrum import singular_values
 from tastemill.plans.factorization import rating_singular_values
 from tests.support import assert_same_rows, defined, frame, tuples
@@ -47,7 +51,8 @@ def alternate(ratings, settings):
 
 
 @pytest.mark.parametrize("max_block_ratings", [1_000_000, 300, 40], ids=["one block", "blocks", "salted blocks"])
-def test_a_grid_equals_plain_alternating_least_squares(spark, ratings, max_block_ratings):
+def test_a_grid_equals_plain_alternating_least_squares(spark, ratings, monkeypatch, max_block_ratings):
+    monkeypatch.setattr(factors, "MAX_GROUP_WIDTH", 16)
     rows = spark.createDataFrame(ratings).selectExpr("* EXCEPT (centred)", "nanvl(centred, NULL) AS centred")
     models = fit_factor_grid(rows, GRID, ROUNDS, max_block_ratings=max_block_ratings)
     for i, settings in enumerate(GRID):
@@ -74,6 +79,44 @@ def test_the_loss_is_that_of_mllib(spark, ratings):
     assert loss(*vectors) == pytest.approx(loss(als.userFactors, als.itemFactors), rel=0.01)
 
 
+def test_a_fit_goes_on_until_its_loss_has_settled(spark, ratings, reported):
+    settings = FactorSettings(4, 0.05, "rating - 3", biased=True)
+    model = fit_factors(spark.createDataFrame(ratings), settings, UNTIL_SETTLED)
+    losses = np.ravel([*reported("factor losses").values()])
+    gains = -np.diff(losses) / factors.ROUNDS_PER_CHECKPOINT / losses[1:]
+    assert all(gains[:-1] > SETTLED_GAIN) and 0 <= gains[-1] <= SETTLED_GAIN
+
+    p, q = (
+        np.stack(ratings[key].map(dict(tuples(table.selectExpr("entity_id", "concat(array(bias), factors)")))))
+        for key, table in (("user_id", model.users), ("movie_id", model.movies))
+    )
+    errors = ratings.rating - 3 - p[:, 0] - q[:, 0] - (p * q)[:, 1:].sum(axis=1)
+    assert (errors**2).sum() + 0.05 * (p * p + q * q).sum() == pytest.approx(losses[-1], rel=SETTLED_GAIN)
+
+
+def test_more_settings_do_not_make_the_blocks_smaller(spark, monkeypatch):
+    place = Mock(side_effect=InterruptedError)
+    monkeypatch.setattr(factors, "place_ratings", place)
+    for n_settings in (4, 400):
+        with pytest.raises(InterruptedError):
+            fit_factor_grid(None, [FactorSettings(rank=64)] * n_settings)
+    assert [call.args[1] for call in place.call_args_list] == [factors.MAX_GROUP_WIDTH] * 2
+
+
+def test_implicit_factors_minimise_the_weighted_loss_even_with_a_salted_artist(spark, odd_dir):
+    plays = defined("train_plays", odd_dir).to_pandas().eval("log_weight = log1p(weight)")
+    assert plays.artist_id.value_counts().max() > 40
+    fits = (fit_implicit_factors(spark.createDataFrame(plays), 3, 0.1, 1, most) for most in (40, 1_000_000))
+    (listeners, artists), (_, unsalted) = ([dict(tuples(side)) for side in fit] for fit in fits)
+    x = np.stack([*artists.values()])
+    assert x == pytest.approx(np.stack([unsalted[artist] for artist in artists]), abs=1e-5)
+    for listener, own in plays.groupby("listener_id"):
+        surplus = own.set_index("artist_id").log_weight.reindex(artists, fill_value=0).to_numpy()
+        weighted = x.T * (1 + surplus)
+        best = np.linalg.solve(weighted @ x + 0.1 * len(own) * np.eye(3), weighted @ (surplus > 0))
+        assert listeners[listener] == pytest.approx(best, abs=1e-5)
+
+
 def test_only_a_biased_model_answers_for_strangers(spark, ratings):
     rows = spark.createDataFrame(ratings)
     models = fit_factor_grid(rows, [FactorSettings(2), FactorSettings(2, biased=True)], rounds=1)
@@ -113,6 +156,15 @@ def test_best_items_equal_a_full_sort(spark, n_items, items_per_shard):
     assert_same_rows(found, expected)
 
 
+def test_shards_of_vectors_too_short_to_matter_are_skipped(spark, reported):
+    users = frame(spark, [(1, [1, 0]), (2, [0, 1])], "user_id bigint, vector array<double>")
+    items = [(item, [1 / item, 0]) for item in range(1, 100)] + [(100, [0, 0.06])]
+    known = frame(spark, [], "user_id bigint, item_id bigint")
+    found = best_items(users, frame(spark, items, "item_id bigint, vector array<double>"), known, 1, 10)
+    assert_same_rows(found, [(1, 1, 1, 1.0), (2, 1, 100, 0.06)])
+    assert reported("catalog search")["n_visits"] == reported("catalog search")["n_later_shards"] == 9
+
+
 def dense_spectrum(ratings, n_values):
     centred = ratings.assign(cell=ratings.rating - ratings.rating.mean())
     values = np.linalg.svdvals(centred.pivot(index="user_id", columns="movie_id", values="cell").fillna(0))
@@ -126,12 +178,11 @@ def test_singular_values_equal_those_of_the_dense_matrix(spark, request, folder)
     assert_same_rows(rating_singular_values(spark, data_dir), expected, 1e-7)
 
 
-@pytest.mark.parametrize("max_broadcast_movies", [1000, 1])
-def test_singular_values_that_repeat_or_vanish(spark, max_broadcast_movies):
+def test_singular_values_that_repeat_or_vanish(spark):
     block = [(movie, user, 1 + 2 * movie) for movie in range(3) for user in range(2)]
     cells = [(copy + movie, copy + user, rating) for copy in (0, 10, 20) for movie, user, rating in block]
     rows = frame(spark, cells, "movie_id bigint, user_id bigint, rating tinyint")
-    found = singular_values(rows, 20, max_broadcast_movies)
+    found = singular_values(rows, 20)
     assert_same_rows(found, dense_spectrum(rows.toPandas(), 20))
     assert found.where("singular_value = 0").count() == 3
 

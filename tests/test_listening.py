@@ -6,13 +6,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tastemill.operators.experiments import compare_arms
+from tastemill.operators import cosine
 from tastemill.operators.splits import hold_out_artists
 from tastemill.operators.statistics import approx_distinct
 from tastemill.operators.subsets import connected_core, stable_core
+from tastemill.operators.tiles import tile_up
 from tastemill.plans import experiments, inputs, listening, profiles, splits
 from tastemill.sources.tables import SCHEMAS
-from tests.support import assert_same_rows, defined, frame, tuples, write_tables
+from tests.support import assert_same_rows, defined, frame, tuples
 
 
 def peel(pairs, min_partners):
@@ -42,11 +43,19 @@ def test_listeners_too_large_for_one_window_are_split_the_same_way(spark, odd_di
     assert_same_rows(split, defined("plays_split", odd_dir))
 
 
-def test_approximate_neighbours_reach_the_promised_share(spark, medium_dir):
+def test_approximate_neighbours_compare_fewer_entries_and_reach_the_promised_share(spark, medium_dir, monkeypatch):
+    n_matches = []
+
+    def count_and_tile(left, right, limits):
+        n_matches.append(left.join(right, "feature").count())
+        return tile_up(left, right, limits)
+
+    monkeypatch.setattr(cosine, "tile_up", count_and_tile)
     found = listening.approx_listener_neighbours(spark, medium_dir).toPandas()
     best = defined("listener_neighbours", medium_dir).to_pandas()
     assert set(found.listener_id) == set(best.listener_id)
     assert 0.9 <= found.similarity.sum() / best.similarity.sum() <= 1 + 1e-9
+    assert sum(n_matches) < (defined("train_plays", medium_dir).to_pandas().artist_id.value_counts() ** 2).sum()
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "medium_dir"])
@@ -97,7 +106,7 @@ def test_quantile_estimates_lie_near_their_rank(spark, request, folder):
         assert np.abs(positions - n_values * pct / 100).min() <= 0.001 * n_values + 1
 
 
-def test_each_arm_is_served_its_own_ranking_and_can_be_reported_on(spark, odd_dir, tmp_path):
+def test_each_arm_is_served_its_own_ranking(spark, odd_dir, tmp_path):
     served = experiments.experiment_lists(spark, odd_dir, str(tmp_path))
     arms = dict(tuples(served.select("listener_id", "arm").distinct()))
     assert min(Counter(arms.values())[arm] for arm in ("control", "treatment")) > len(arms) / 4
@@ -108,23 +117,3 @@ def test_each_arm_is_served_its_own_ranking_and_can_be_reported_on(spark, odd_di
         if arms[listener] == arm
     ]
     assert_same_rows(served, expected)
-
-    write_tables(tmp_path, listening_outcomes=[(row[0], row[3], 1, 0, 0) for row in expected if row[1] == "treatment"])
-    acceptance = experiments.experiment_report(spark, str(tmp_path)).where("metric = 'acceptance'").first()
-    assert (acceptance.control_mean, acceptance.treatment_mean, acceptance.significant) == (0, 1, True)
-
-
-def test_arms_are_compared_listener_by_listener(spark):
-    arms = ["control"] * 3 + ["treatment"] * 2
-    served = [(listener, arm, artist) for listener, arm in enumerate(arms) for artist in (1, 2)]
-    outcomes = [(0, 1, 2, 0, 0), (0, 1, 1, 1, 0), (1, 9, 50, 0, 0)]
-    outcomes += [(3, 1, 4, 0, 6), (3, 2, 0, 4, 0), (4, 2, 2, None, 0)]
-    report = compare_arms(
-        frame(spark, served, "listener_id bigint, arm string, artist_id bigint"),
-        frame(spark, outcomes, SCHEMAS["listening_outcomes"]),
-    )
-    lines = {line.metric: line for line in report.collect()}
-    error = np.sqrt(np.var([3, 0, 0], ddof=1) / 3 + np.var([10, 2], ddof=1) / 2)
-    assert lines["engagement"][1:-1] == pytest.approx((3, 2, 1, 6, 5, error, 5 - 1.96 * error, 5 + 1.96 * error), 1e-3)
-    assert lines["skip_rate"][1:] == (1, 2, 0.25, 0.25, 0, None, None, None, None)
-    assert (lines["acceptance"].treatment_mean, lines["retention"].treatment_mean) == (0.5, 0.25)

@@ -1,15 +1,19 @@
 """Jobs give the same results beyond the sizes at which they change their way of working."""
 
+import re
+from datetime import date, datetime
 from types import SimpleNamespace
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
 from tastemill import frames, workspace
 from tastemill.cli import jobs
-from tastemill.operators import movie_matrix, top_lists
-from tastemill.plans.factorization import rating_singular_values
-from tests.support import assert_same_rows, defined, tuples
+from tastemill.operators import catalog_search, top_lists
+from tastemill.session import ESSENTIAL_SETTINGS
+from tastemill.sources.sinks import append_batch
+from tastemill.streaming import live_feed
+from tests.support import assert_same_rows, defined, write_tables
 
 
 @pytest.mark.parametrize(
@@ -18,7 +22,7 @@ from tests.support import assert_same_rows, defined, tuples
         ("convert_rating_files", frames, "MAX_BROADCAST_ROWS"),
         ("merge_rating_feed", frames, "MAX_BROADCAST_ROWS"),
         ("item_based_recommendations", top_lists, "MAX_VOTERS_PER_TASK"),
-        ("popularity_recommendations", top_lists, "PLACES_PER_ARRAY"),
+        ("popularity_recommendations", catalog_search, "PLACES_PER_ARRAY"),
     ],
 )
 def test_job_beyond_a_limit_and_without_automatic_broadcasts(spark, odd_dir, monkeypatch, name, module, limit):
@@ -28,11 +32,34 @@ def test_job_beyond_a_limit_and_without_automatic_broadcasts(spark, odd_dir, mon
     assert_same_rows(jobs()[name](session, odd_dir), defined(name, odd_dir))
 
 
-def test_products_of_many_partitions_add_up_through_a_tree(spark, odd_dir, monkeypatch):
-    expected = tuples(rating_singular_values(spark, odd_dir))
-    monkeypatch.setattr(movie_matrix, "MAX_BLOCK_RATINGS", 150)
-    monkeypatch.setattr(movie_matrix, "SUMS_PER_TASK", 2)
-    assert_same_rows(rating_singular_values(spark, odd_dir), expected)
+def test_jobs_bring_their_essential_settings_to_a_plain_session_but_respect_a_choice(spark, odd_dir):
+    session, (chosen, *others) = spark.newSession(), ESSENTIAL_SETTINGS
+    for name in others:
+        session.conf.unset(name)
+    session.conf.set(chosen, "false")
+    jobs()["ratings_profile"](session, odd_dir)
+    assert {name: session.conf.get(name) for name in ESSENTIAL_SETTINGS} == ESSENTIAL_SETTINGS | {chosen: "false"}
+
+
+def test_the_stream_spreads_a_dominant_movie_over_several_tasks(spark, tmp_path):
+    session, day = spark.newSession(), date(2007, 1, 5)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "4k")
+    feed = [(i, 1 if i % 10 else i, i % 997, 1 + i % 5, day, datetime(2007, 1, 5)) for i in range(20_000)]
+    ratings = [row[1:5] for row in feed[:900]]
+    data_dir = write_tables(tmp_path, movie_ratings=ratings, holdout_pairs=[], request_lines=[], rating_feed=feed)
+    plans = []
+
+    def append_and_record(rows, *target):
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        append_batch(rows, *target)
+
+    with patch.object(live_feed, "append_batch", append_and_record):
+        errors = live_feed.stream_prediction_error(session, data_dir)
+    assert_same_rows(errors, defined("stream_prediction_error", data_dir))
+    assert re.search(r"Join\(skew=true\) \[movie_id", plans[0])
 
 
 def test_a_cluster_must_name_its_shared_folder():
