@@ -46,6 +46,8 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     described = {"default": parameter.default, "help": f"default: {parameter.default}"}
     if parameter.annotation in (Sequence[str], Sequence[str] | None):
         return described | {"nargs": "+"}
+    if parameter.annotation == Sequence[int]:
+        return described | {"nargs": "+", "type": int}
     return described | {"type": _NUMBER_TYPES.get(parameter.annotation, str)}
 
 

@@ -101,6 +101,48 @@ def ranking_metrics(
     return derive(metrics, f1=harmonic_mean("available_precision", "recall"))
 
 
+def judge_models(
+    scored: DataFrame, predictions: Mapping[str, str], ks: Sequence[int], threshold: float, coverage: bool = False
+) -> DataFrame:
+    """``model_errors`` and ``ranking_metrics`` of stored predictions, with a row for every model and k.
+
+    ``n_dropped`` counts the ratings for which the first model has no prediction, and ``n_scored`` the others.
+    """
+    known = f"{next(iter(predictions.values()))} IS NOT NULL"
+    errors = model_errors(scored, predictions, n_known=f"count_if({known})")
+    errors = derive(errors, n_scored="n_known", n_dropped="n_ratings - n_known", k=f"explode({array_of(ks)})")
+    ranking = ranking_metrics(per_model(scored.where(known), predictions), ks, ["model"], threshold, coverage)
+    counts = ["n_relevant_users", "n_recommended"][: 1 + coverage]
+    return errors.join(ranking, ["model", "k"], "left").fillna(0, counts)
+
+
+def catalog_list_metrics(lists: DataFrame, relevant: DataFrame, ks: Sequence[int]) -> DataFrame:
+    """Hold the first ``k`` places of stored lists against the ``relevant`` movies of their users, for each k.
+
+    Precision divides by k even for a shorter list. It and recall cover the ``n_users`` who have a relevant movie,
+    while ``n_recommended`` counts the movies on anybody's list.
+    """
+    users = summarize(
+        relevant.join(lists, ["user_id", "movie_id"], "left"),
+        ["user_id"],
+        n_relevant="count(*)",
+        found=array_of(f"count_if(place <= {k})" for k in ks),
+    )
+    movies = summarize(lists, ["movie_id"], best_place="min(place)")
+    at_k = array_of(
+        struct_of(
+            k=k,
+            n_users="count(user_id)",
+            hits=f"coalesce(sum(found[{i}]), 0)",
+            precision_at_k=f"avg(found[{i}]) / {k}",
+            recall_at_k=f"avg(found[{i}] / n_relevant)",
+            n_recommended=f"count_if(best_place <= {k})",
+        )
+        for i, k in enumerate(ks)
+    )
+    return summarize(stack([users, movies]), at_k=at_k).selectExpr("inline(at_k)")
+
+
 def with_places(settings: DataFrame) -> DataFrame:
     """Number a handful of settings by ``rmse`` and by ``precision_at_10``; the earlier ``setting`` wins a tie."""
     return derive(

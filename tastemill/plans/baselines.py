@@ -8,7 +8,6 @@ from tastemill.operators.bias import STATIC, TEMPORAL, BiasModel, BiasSettings,
 from tastemill.operators.cleaning import RATING_KEY
 from tastemill.operators.joint_bias import fit_joint_biases
 from tastemill.operators.metrics import model_errors
-from tastemill.operators.splits import Split, store_split, with_folds
 from tastemill.plans import inputs
 from tastemill.sources.folders import Location, new_version
 from tastemill.sources.models import save_bias_model
@@ -23,20 +22,14 @@ def publish_bias_model(train: DataFrame, settings: BiasSettings, output: Locatio
         return save_bias_model(fit_bias_model(train, settings, lazy=True), version)
 
 
-def _random_split(spark: SparkSession, data_dir: str) -> Split:
-    folded = with_folds(inputs.ratings(spark, data_dir))
-    rows = folded.selectExpr(*RATING_KEY, "rating", "IF(is_test, 'test', 'train') AS split")
-    return store_split(rows, "train", "test")
-
-
 def plain_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unshrunk user biases, then movie biases on what is left, from the train part of the 80/20 split."""
-    return fit_plain_biases(_random_split(spark, data_dir).part("train")).biases()
+    return fit_plain_biases(inputs.random_train_and_test(spark, data_dir).part("train")).biases()
 
 
 def baseline_predictor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the raw average with the plain bias predictor on both parts of the 80/20 split."""
-    split = _random_split(spark, data_dir)
+    split = inputs.random_train_and_test(spark, data_dir)
     model = fit_plain_biases(split.part("train"))
     methods = {"raw_average": literal(model.global_mean), "baseline": "bias_pred"}
     errors = records(model_errors(model.predict(split.rows), methods, ["split"]))

@@ -4,27 +4,31 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.frames import concurrently, stack
+from tastemill.frames import concurrently, derive, lookup, stack, summarize, totals
 from tastemill.functions.scores import clip, share
 from tastemill.operators.bias import TEMPORAL, fit_bias_model
 from tastemill.operators.blend import Blend, fit_blend
 from tastemill.operators.catalog_search import best_items
 from tastemill.operators.cleaning import RATING_KEY
 from tastemill.operators.drift import fit_signals, with_phase
-from tastemill.operators.factors import ROUNDS, SEED, FactorModel, FactorSettings, fit_factors
+from tastemill.operators.factors import ROUNDS, SEED, FactorModel, FactorSettings, fit_factors, solve_side
+from tastemill.operators.feed import initial_store, store_changes
 from tastemill.operators.metrics import model_errors
 from tastemill.operators.recommender import TUNED_BIAS, fit_recommender
 from tastemill.operators.spectrum import singular_values
 from tastemill.plans import inputs
 from tastemill.reporting import report
-from tastemill.sources.folders import Location, new_version
-from tastemill.sources.models import BIAS, REPORT_FILE, save_bias_model, save_factor_model
+from tastemill.sources.folders import Location, current_version, new_version
+from tastemill.sources.models import BIAS, REPORT_FILE, load_factor_model, save_bias_model, save_factor_model
 from tastemill.sources.sinks import publish_table
-from tastemill.workspace import output_folder, staged, staged_with_totals
+from tastemill.sources.tables import read_table
+from tastemill.workspace import output_folder, staged
 
+FACTOR_MODEL, FOLDED_IN_MODEL = "factor_model", "folded_in_model"
 
-def _publish(model: FactorModel, output: Location) -> FactorModel:
-    with new_version(output / "factor_model") as version:
+
+def _publish(model: FactorModel, output: Location, name: str = FACTOR_MODEL) -> FactorModel:
+    with new_version(output / name) as version:
         return save_factor_model(model, version)
 
 
@@ -40,20 +44,57 @@ def als_factors(
     """Learn and save a latent vector for every train user and movie."""
     train = inputs.train_and_test(spark, data_dir).part("train")
     model = _publish(fit_factors(train, FactorSettings(rank, penalty), rounds, seed), output_folder(spark, output_dir))
-    sides = {"user": model.users, "movie": model.movies}
-    return stack(sides[side].selectExpr(f"'{side}' AS side", "entity_id", "n_ratings", "factors") for side in sides)
+    return stack(_vectors(side, table) for side, table in (("user", model.users), ("movie", model.movies)))
+
+
+def _vectors(side: str, table: DataFrame, *columns: str) -> DataFrame:
+    return table.selectExpr(f"'{side}' AS side", "entity_id", *columns, "n_ratings", "factors")
+
+
+def saved_factor_model(train: DataFrame, output: Location) -> FactorModel:
+    """The model that ``als_factors`` has saved in ``output``. Only if none is there, fit the usual one and save it."""
+    version = current_version(output / FACTOR_MODEL)
+    return load_factor_model(version) if version else _publish(fit_factors(train, FactorSettings()), output)
+
+
+def fold_in_rating_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the saved factor model up to date from the feed, so that new users and movies get vectors without a refit.
+
+    Saved movies keep their vectors. Users whose rating of one of these is new or changed are solved against them, and
+    new movies then against all users. The result is saved as ``folded_in_model`` beside the starting model, which
+    stays, so a rerun gives the same. ``status`` tells whether a vector is new, refitted or kept.
+    """
+    train, output = inputs.train_and_test(spark, data_dir).part("train"), output_folder(spark, output_dir)
+    start = saved_factor_model(train, output)
+    changes = staged(store_changes(lambda _: initial_store(train), read_table(spark, data_dir, "rating_feed")))
+    current = staged(stack([changes, train.join(changes, RATING_KEY, "left_anti")]).select(*RATING_KEY, "rating"))
+
+    def updated(side: str, saved: DataFrame, ratings: DataFrame, partners: DataFrame) -> DataFrame:
+        solved = solve_side(ratings, side, partners, start.settings)
+        solved = solved.join(saved.selectExpr("entity_id", "'refitted' AS status"), "entity_id", "left")
+        unchanged = derive(saved.join(solved, "entity_id", "left_anti"), status="'kept'")
+        counts = summarize(current, [f"{side}_id AS entity_id"], n_current="count(*)")
+        vectors = stack([solved.fillna({"status": "new"}), unchanged]).join(counts, "entity_id", "left")
+        return staged(derive(vectors, n_ratings="coalesce(n_current, 0)").drop("n_current"))
+
+    saved_movies = start.movies.selectExpr("entity_id AS movie_id")
+    touched = changes.join(saved_movies, "movie_id", "left_semi").select("user_id").distinct()
+    users = updated("user", start.users, lookup(current, touched, "user_id", "left_semi"), start.movies)
+    movies = updated("movie", start.movies, current.join(saved_movies, "movie_id", "left_anti"), users)
+    model = _publish(FactorModel(start.settings, users.drop("status"), movies.drop("status")), output, FOLDED_IN_MODEL)
+    return stack(
+        _vectors(side, loaded.join(marked.select("entity_id", "status"), "entity_id"), "status")
+        for side, loaded, marked in (("user", model.users, users), ("movie", model.movies, movies))
+    )
 
 
 def _marking_cold(scored: DataFrame, estimate: str, *columns: str) -> DataFrame:
-    """Clip the estimate, and flag and count the ratings that have none."""
+    """Clip the estimate, and flag the ratings that have none. Only test ratings can, so only these are counted."""
     predictions = scored.selectExpr(
         *RATING_KEY, "split", "rating", *columns, f"{estimate} IS NULL AS cold", f"{clip(estimate)} AS prediction"
     )
-    n_test = "count_if(split = 'test')"
-    predictions, counts = staged_with_totals(
-        predictions, n_test=n_test, n_dropped="count_if(cold)", drop_rate=share("count_if(cold)", n_test)
-    )
-    report("cold test ratings", counts)
+    counts = {"n_test": "count(*)", "n_dropped": "count_if(cold)", "drop_rate": share("count_if(cold)", "count(*)")}
+    report("cold test ratings", totals(predictions.where("split = 'test'"), **counts))
     return predictions
 
 
@@ -78,13 +119,18 @@ def als_catalog_recommendations(
     """Rank all train movies for every train user, and save the best unrated ones beside the vectors used."""
     train, output = inputs.train_and_test(spark, data_dir).part("train"), output_folder(spark, output_dir)
     model = _publish(fit_factors(train, FactorSettings()), output)
+    return publish_table(best_unrated(model, train, list_length), output / "recommendations")
+
+
+def best_unrated(model: FactorModel, train: DataFrame, list_length: int) -> DataFrame:
+    """Each user's list of the movies with the highest ``score`` among those that they haven't rated."""
     lists = best_items(
         model.users.selectExpr("entity_id AS user_id", "factors AS vector"),
         model.movies.selectExpr("entity_id AS item_id", "factors AS vector"),
         train.selectExpr("user_id", "movie_id AS item_id"),
         list_length,
     )
-    return publish_table(lists.withColumnRenamed("item_id", "movie_id"), output / "recommendations")
+    return lists.withColumnRenamed("item_id", "movie_id")
 
 
 def drifting_factor_model(

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.operators.cleaning import latest_ratings, summed_plays
+from tastemill.operators.cleaning import RATING_KEY, latest_ratings, summed_plays
 from tastemill.operators.splits import (
     Split,
     hold_out_artists,
@@ -18,10 +18,13 @@ from tastemill.operators.subsets import connected_core, dense_subset, within_ran
 from tastemill.reporting import report
 from tastemill.sources.block_text import IS_HOLDOUT_FILE, accepted_pairs, classify_pair_lines
 from tastemill.sources.catalogs import parse_titles
-from tastemill.sources.tables import has_table, read_table
+from tastemill.sources.folders import Location, current_version
+from tastemill.sources.sinks import ABOUT_FILE, ROWS
+from tastemill.sources.tables import fingerprint, has_table, read_table
 from tastemill.workspace import staged
 
 VALIDATION_DESIGNS = {"time": validate_on_recent, "random": validate_on_slice}
+SPLIT_FOLDERS = {"holdout": "holdout_split", "random": "folds"}
 
 
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +34,8 @@ def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def folded_ratings(spark: SparkSession, data_dir: str, min_ratings: int, n_movies: int | None) -> DataFrame:
     """The ratings of active users, optionally of the most-rated movies only, stored with their folds."""
-    return staged(with_folds(dense_subset(staged(ratings(spark, data_dir).drop("rated_on")), n_movies, min_ratings)))
+    everybody = random_train_and_test(spark, data_dir).rows.drop("split")
+    return staged(with_folds(dense_subset(everybody, n_movies, min_ratings)))
 
 
 def holdout_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,19 +46,55 @@ def holdout_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_pair_lines(lines).where("kind = 'accepted'").select("movie_id", "user_id")
 
 
+def split_source(spark: SparkSession, data_dir: str) -> str | None:
+    """The fingerprint of the tables from which a split is made."""
+    listed = "holdout_pairs" if has_table(spark, data_dir, "holdout_pairs") else "request_lines"
+    return fingerprint(spark, data_dir, "movie_ratings", listed)
+
+
+def read_split(version: Location, design: str) -> Split:
+    """A split of one of the designs in ``SPLIT_FOLDERS``, as its job has written it."""
+    about = (version / ABOUT_FILE).read_json()
+    rows = (version / ROWS).read_parquet(about["schema"])
+    return Split(rows if design == "holdout" else _first_fold_as_test(rows), about["counts"])
+
+
+def _written_split(spark: SparkSession, data_dir: str, design: str) -> Split | None:
+    """The split that lies in the data folder, unless the ratings there aren't those that it was made from."""
+    version = current_version(Location(spark, data_dir) / SPLIT_FOLDERS[design])
+    if version is None:
+        return None
+    made_from = (version / ABOUT_FILE).read_json()["source"]
+    is_stale = has_table(spark, data_dir, "movie_ratings") and made_from != split_source(spark, data_dir)
+    return None if is_stale else read_split(version, design)
+
+
+def _first_fold_as_test(folded: DataFrame) -> DataFrame:
+    return folded.selectExpr(*RATING_KEY, "rating", "IF(is_test, 'test', 'train') AS split")
+
+
 def listed_ratings(spark: SparkSession, data_dir: str, ranges: Sequence[str] | None = None) -> DataFrame:
     """The ratings, optionally of some movie ranges only, as train or test by the hold-out list."""
+    if written := _written_split(spark, data_dir, "holdout"):
+        return within_ranges(written.rows, ranges)
     tables = read_table(spark, data_dir, "movie_ratings"), holdout_list(spark, data_dir)
     return split_by_list(*(within_ranges(table, ranges) for table in tables))
 
 
 def train_and_test(spark: SparkSession, data_dir: str, ranges: Sequence[str] | None = None) -> Split:
     """The stored split by the hold-out list."""
-    split = store_split(listed_ratings(spark, data_dir, ranges), "train", "test")
+    written = None if ranges else _written_split(spark, data_dir, "holdout")
+    split = written or store_split(listed_ratings(spark, data_dir, ranges), "train", "test")
     report("hold-out split", split.counts)
     return split
 
 
+def random_train_and_test(spark: SparkSession, data_dir: str) -> Split:
+    """The stored 80/20 split."""
+    written = _written_split(spark, data_dir, "random")
+    return written or store_split(_first_fold_as_test(with_folds(ratings(spark, data_dir))), "train", "test")
+
+
 def with_validation(split: Split, design: str = "time") -> Split:
     """The stored split into fit, validation and test by one of ``VALIDATION_DESIGNS``."""
     divided = store_split(VALIDATION_DESIGNS[design](split), "fit", "validation", "test")

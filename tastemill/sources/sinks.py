@@ -1,16 +1,18 @@
 """Parquet and CSV outputs. Publishing returns the rows as they read back from the files."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tastemill.frames import concurrently
+from tastemill.frames import concurrently, schema_of
 from tastemill.sources.folders import Location, new_version
 
 ROWS = "rows"
 QUARANTINE = "quarantine"
+ABOUT_FILE = "about.json"
 MAX_ROWS_PER_FILE = 5_000_000
 
 
@@ -31,13 +33,16 @@ def publish_table(rows: DataFrame, output: Location, rejected: DataFrame | None
 
 
 def publish_partitioned(
-    rows: DataFrame, output: Location, column: str, check: Callable[[DataFrame], None]
+    rows: DataFrame, output: Location, columns: Sequence[str], describe: Callable[[DataFrame], dict[str, Any]]
 ) -> DataFrame:
-    """Replace ``output`` by a Parquet table with a folder per value of ``column``, unless ``check`` raises on it."""
+    """Replace ``output`` by a Parquet table with a folder per value of ``columns``.
+
+    ``describe`` gets the rows as they read back, and either raises or returns what to note beside them.
+    """
     with new_version(output) as version:
-        rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(column).parquet((version / ROWS).path)
-        written = (version / ROWS).read_parquet(rows.schema)
-        check(written)
+        rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*columns).parquet((version / ROWS).path)
+        written = (version / ROWS).read_parquet(rows.schema).select(*rows.columns)
+        (version / ABOUT_FILE).write_json({"schema": schema_of(rows)} | describe(written))
     return written
 
 

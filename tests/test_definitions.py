@@ -1,6 +1,7 @@
 """Every job with an exact result gives the rows of its SQL definition, on ordinary, odd and degenerate tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 import pytest
 
@@ -18,14 +19,25 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 
 @pytest.fixture(scope="module")
 def runs(spark, request):
-    """The selected cases, run a few at a time because each of them leaves most cores idle."""
+    """The selected cases, run a few at a time because each of them leaves most cores idle.
+
+    Each comes with the plans of its result and of everything that the job wrote or checkpointed on the way.
+    """
+    plans, frame_type = ContextVar("plans"), type(spark.range(0))
+
+    def noted(rows):
+        plans.get([]).append(rows._jdf.queryExecution().sparkPlan().toString())
+        return rows
 
     def run(name, data_dir):
-        result = JOBS[name](spark, data_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        plans.set([])
+        return noted(JOBS[name](spark, data_dir)).toArrow(), "".join(plans.get())
 
+    write, checkpoint = frame_type.write.fget, frame_type.checkpoint
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
-    with ThreadPoolExecutor(5) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+        patch.setattr(frame_type, "write", property(lambda rows: write(noted(rows))))
+        patch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(noted(rows)))
         yield {
             (case["folder"], case["name"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
             for case in selected

@@ -2,6 +2,7 @@
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,6 @@ import pytest
 from tastemill.cli import jobs
 from tastemill.definitions import defined_names
 from tastemill.plans import archives, comparisons, evaluation, factorization, ladder, submissions, tuning
-from tastemill.sources.tuning_reports import read_report_files
 from tests import odd_tables
 from tests.support import assert_same_rows, current, defined, tuples, write_tables
 
@@ -35,6 +35,7 @@ def test_each_rung_of_the_ladder_does_what_it_should(spark, medium_dir, tmp_path
     assert rungs.rmse["residual_als"] < rungs.rmse["static_bias"]
     assert reported("hold-out split") == {"train": profile["n_train"], "test": profile["n_test"]}
     assert "   5  residual_als" in caplog.text
+    assert (current(spark, tmp_path / "ladder_model") / "ladder.txt").read_text() in caplog.text
     assert (current(spark, tmp_path / "ladder_model") / "residual_factors" / "settings.json").exists()
 
 
@@ -58,6 +59,8 @@ def test_predictions_fit_train_and_mark_cold_ratings(spark, odd_dir, job, report
     assert (scored.cold == cold).all() and (scored.prediction.isna() == cold).all()
     assert reported("cold test ratings")["n_dropped"] == cold.sum() > 0
     assert rmse(train.rating, train.prediction) < 0.8 * train.rating.std()
+    if "bias_pred" in train:
+        assert rmse(train.rating, train.prediction) < rmse(train.rating, train.bias_pred)
 
 
 def test_catalog_lists_are_the_best_by_the_saved_vectors(spark, odd_dir, tmp_path):
@@ -169,27 +172,54 @@ def test_test_ratings_affect_neither_models_nor_weights(spark, odd_dir, tmp_path
     assert_same_rows(before, after, 1e-5)
 
 
+@pytest.fixture(scope="module")
+def sweep_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("sweeps")
+
+
+@pytest.fixture(scope="module")
+def sweeps(spark, odd_dir, sweep_dir):
+    modes = ("time", "random")
+    with ThreadPoolExecutor() as pool:
+        return dict(zip(modes, pool.map(partial(tuning.sweep_and_blend, spark, odd_dir, str(sweep_dir)), modes)))
+
+
 @pytest.mark.parametrize("split_mode", ["time", "random"])
-def test_sweep_saves_its_winners_and_a_report_like_the_archived_ones(spark, odd_dir, tmp_path, split_mode):
-    rows = tuning.sweep_and_blend(spark, odd_dir, str(tmp_path), split_mode)
-    sweeps = defined("bias_sweeps", odd_dir).select(["trial", "setting", "n_scored", "rmse", "mae", "chosen"])
-    exact = [row[1:] for row in tuples(sweeps) if row[0] == split_mode]
+def test_sweep_saves_its_winners_and_a_report_like_the_archived_ones(spark, odd_dir, sweep_dir, sweeps, split_mode):
+    rows = sweeps[split_mode]
+    trials = defined("bias_sweeps", odd_dir).select(["trial", "setting", "n_scored", "rmse", "mae", "chosen"])
+    exact = [row[1:] for row in tuples(trials) if row[0] == split_mode]
     assert_same_rows(rows.where("stage = 'bias'").drop("stage", "label"), exact)
 
     factor, test = (rows.where(f"stage = '{stage}'").orderBy("setting").toPandas() for stage in ("factor", "test"))
     assert list(factor.chosen) == list(factor.index == factor.rmse.idxmin())
     assert list(test.chosen) == [False, False, True]
 
-    folder = tmp_path / f"sweep_{split_mode}"
+    folder = sweep_dir / f"sweep_{split_mode}"
     again = evaluation.final_blend_report(spark, odd_dir, str(folder)).where("k = 5").toPandas().set_index("model")
     assert list(again.rmse[["residual", "raw", "blend"]]) == pytest.approx(list(test.rmse))
 
-    report = current(spark, folder) / "report.json"
-    assert len(json.loads(report.read_text())["bias_sweep"]) == 9
-    write_tables(tmp_path, sweep_reports=tuples(read_report_files(spark, [str(report)])))
-    transfer = archives.sweep_report_transfer(spark, str(tmp_path)).first()
+    assert len(json.loads((current(spark, folder) / "report.json").read_text())["bias_sweep"]) == 9
+    transfer = archives.sweep_report_transfer(spark, odd_dir, files=[str(folder)]).first()
     assert transfer.split_mode == split_mode
     assert transfer.gap == pytest.approx(test.rmse[0] - factor.rmse.min(), abs=1e-4)
+    if split_mode == "random":
+        with pytest.raises(ValueError, match="was fitted with .*random"):
+            evaluation.als_blend_predictions(spark, odd_dir, str(folder))
+
+
+def test_designs_are_compared_from_their_two_reports_alone(spark, odd_dir, sweep_dir, sweeps):
+    rows = tuning.sweep_design_comparison(spark, str(sweep_dir / "no data"), str(sweep_dir), str(sweep_dir))
+    chosen = defined("bias_validation_transfer", odd_dir).select(["design", "chosen_setting"])
+    assert_same_rows(rows.select("design", "bias_setting"), chosen)
+    for row in rows.collect():
+        factor, blend = sweeps[row.design].where("chosen AND stage != 'bias'").orderBy("stage").collect()
+        assert factor.label == f"rank={row.best_rank}, regParam={row.best_penalty}"
+        assert (row.n_validation_scored, row.n_test_scored) == (factor.n_scored, blend.n_scored)
+        assert (row.validation_rmse, row.blend_test_rmse) == (round(factor.rmse, 4), round(blend.rmse, 4))
+        assert row.gap == pytest.approx(row.residual_test_rmse - row.validation_rmse, abs=2e-4)
+    folders = [str(sweep_dir / f"sweep_{design}") for design in sweeps]
+    assert archives.sweep_report_leaderboard(spark, odd_dir, folders).count() == 12
 
 
 def test_jobs_without_a_definition_cope_with_empty_tables(spark, empty_dir):
@@ -199,10 +229,13 @@ def test_jobs_without_a_definition_cope_with_empty_tables(spark, empty_dir):
         "biased_factor_cross_validation": 6,
         "factor_model_comparison": 10,
         "final_blend_report": 6,
+        "full_catalog_ranking_report": 6,
         "saved_model_metrics": 2,
+        "stored_split_scoreboard": 20,
         "sweep_and_blend": 19,
+        "sweep_design_comparison": 2,
     }
-    names = sorted(jobs().keys() - defined_names() - {"experiment_report", "run_from_files"})
+    names = sorted(jobs().keys() - defined_names() - {"run_from_files"})
     with ThreadPoolExecutor(5) as pool:
         counts = dict(zip(names, pool.map(lambda name: len(jobs()[name](spark, empty_dir).collect()), names)))
     assert counts == dict.fromkeys(names, 0) | fixed_rows
