@@ -5,7 +5,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +18,21 @@ from tastemill.workspace import staging_scope
 
 _NUMBER_TYPES = {int: int, int | None: int, float: float}
 
+type Jobs = dict[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in ``plans`` and ``streaming`` that turns a data folder into a result."""
-    modules = (
+
+def jobs() -> Jobs:
+    """The jobs of ``plans`` and ``streaming``."""
+    return jobs_in(
         importlib.import_module(f"{package.__name__}.{found.name}")
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__)
         if found.name != "inputs"
     )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> Jobs:
+    """Every public function of the modules that turns a data folder into a result."""
     return {
         name: function
         for module in modules
@@ -51,10 +58,10 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     return described | {"type": _NUMBER_TYPES.get(parameter.annotation, str)}
 
 
-def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
-    parser = argparse.ArgumentParser(prog="tastemill", description="Recommender-system analytics on Apache Spark.")
+def parse_arguments(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> argparse.Namespace:
+    parser = argparse.ArgumentParser(prog="tastemill", description="Run one of the jobs on Apache Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -76,8 +83,8 @@ def run(spark: SparkSession, job: Callable[..., DataFrame], result: str | None,
         rows.show(show, truncate=60)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = parse_arguments(arguments)
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    options = parse_arguments(arguments, offered)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logger.setLevel(logging.INFO)
     with build_session() as spark, staging_scope(spark):
