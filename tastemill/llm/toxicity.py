@@ -6,16 +6,17 @@ The model is just those few, and can't outgrow the slots, so scoring is a broadc
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from itertools import pairwise, starmap
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.frames import stack, summarize
+from tastemill.frames import derive, stack, summarize
 from tastemill.llm.arrays import as_lists, mix, rows_of
 from tastemill.llm.blocks import AT_PUNCTUATION, ID_ONLY, Block, Kernel, map_texts, packed, unpacked
 from tastemill.workspace import staged_with_totals
@@ -23,6 +24,7 @@ from tastemill.workspace import staged_with_totals
 SLOT_BITS = 22
 N_SLOTS = 1 << SLOT_BITS
 EXAMPLES_PER_LABEL = 8_000
+FEATURES_PER_LEARNER = 20_000_000
 INITIAL_BIAS = -1.0
 
 # How far apart the words of a pair are. Pairs take the odd slots and count half, being rarer and noisier than words.
@@ -32,6 +34,12 @@ PAIR_VALUE = 0.5
 # A feature counts in full if it occurs once in so many words, so a long text isn't condemned by its length.
 WORDS_PER_OCCURRENCE = 400
 
+# Every learner reports its intercept under this slot, which sorts first.
+_BIAS_SLOT = -1
+
+# The slots of a text, their values, and its label.
+Example = tuple[np.ndarray, np.ndarray, int]
+
 
 @dataclass(frozen=True)
 class Training:
@@ -92,8 +100,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    FTRL takes one example after the other, so one task learns, from a sample of at most ``examples_per_label``
-    documents of each label. Hashes of the ids choose and order the sample, and the intercept is corrected for it.
+    The sample has at most ``examples_per_label`` documents of each label, chosen by hashes of their ids, and the
+    intercept is corrected for it. FTRL takes one example after the other, so the sample is dealt to as many learners
+    as keep each one's share of the features bounded, and their weights are averaged.
+
     Other and null labels are ignored, and a document labelled both ways counts as toxic. Without any example the
     model calls every text clean.
     """
@@ -106,18 +116,27 @@ def fit_toxicity(
         slots, values, bounds = features(texts)
         return as_lists(slots, bounds), as_lists(values, bounds)
 
-    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias = follow_the_regularized_leader(list(_examples(batches)), training)
-        yield pa.record_batch({"slots": [np.flatnonzero(weights)], "weights": [weights[weights != 0]], "bias": [bias]})
-
     chosen = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     examples = map_texts(chosen, lambda: featurize, "slots array<int>, values array<float>", ["doc_id", "toxic"])
-    in_order = examples.repartition(1).sortWithinPartitions(*shuffled)
-    fitted = in_order.mapInArrow(learn, "slots array<bigint>, weights array<double>, bias double").collect()
-    slots, weights, bias = fitted[0] if fitted else ([], [], INITIAL_BIAS)
+    model = _mean_of_learners(examples, training)
     thinning = {label: max(1, size / examples_per_label) for label, size in sizes.items()}
-    bias += math.log(thinning["toxic"] / thinning["clean"])
-    return ToxicityModel(np.array(slots, np.int32), np.array(weights), bias)
+    return replace(model, bias=model.bias + math.log(thinning["toxic"] / thinning["clean"]))
+
+
+def _mean_of_learners(examples: DataFrame, training: Training) -> ToxicityModel:
+    def learn(share: pa.Table) -> pa.Table:
+        weights, bias = follow_the_regularized_leader(_examples(share), training)
+        slots = np.flatnonzero(weights)
+        return pa.table({"slot": np.append(slots, _BIAS_SLOT), "weight": np.append(weights[slots], bias)})
+
+    examples, size = staged_with_totals(examples, n_features="sum(size(slots) + 1)")
+    if not size["n_features"]:
+        return ToxicityModel(np.empty(0, int), np.empty(0), INITIAL_BIAS)
+    dealt = derive(examples, learner=f"pmod(hash(doc_id), {math.ceil(size['n_features'] / FEATURES_PER_LEARNER)})")
+    learned = dealt.groupBy("learner").applyInArrow(learn, "slot bigint, weight double")
+    sums = summarize(learned, ["slot"], weight="sum(weight)", n_learners="count(*)").toArrow().sort_by("slot")
+    slots, weights, n_learners = (values.to_numpy() for values in sums.columns)
+    return ToxicityModel(slots[1:], weights[1:] / n_learners[0], weights[0] / n_learners[0])
 
 
 def features(texts: pa.Array, used: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,10 +156,11 @@ def features(texts: pa.Array, used: np.ndarray | None = None) -> tuple[np.ndarra
     return slots.astype(np.int32), values.astype(np.float32), np.searchsorted(owners, np.arange(len(texts) + 1))
 
 
-def follow_the_regularized_leader(
-    examples: Sequence[tuple[np.ndarray, np.ndarray, int]], training: Training
-) -> tuple[np.ndarray, float]:
-    """The weights of all slots and the intercept, from examples of slots, values and a label."""
+def follow_the_regularized_leader(examples: Sequence[Example], training: Training) -> tuple[np.ndarray, float]:
+    """The weights of all slots and the intercept.
+
+    A slot's ``pull`` is the paper's z, its gradients less the proximal terms, and its ``norm`` is the root of n.
+    """
     pulls, norms = np.zeros(N_SLOTS), np.zeros(N_SLOTS)
     bias, bias_norm = INITIAL_BIAS, 0.0
 
@@ -162,11 +182,15 @@ def follow_the_regularized_leader(
     return proximal_weights(pulls, norms, training.epochs), bias
 
 
-def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    for batch in batches:
+def _examples(share: pa.Table) -> list[Example]:
+    """The rows as views of the table's arrays, in an order that doesn't depend on how they were shuffled."""
+    by_id = []
+    for batch in share.to_batches():
         slots, values = batch["slots"].values.to_numpy(), batch["values"].values.to_numpy()
-        for (start, end), label in zip(pairwise(batch["slots"].offsets.to_pylist()), batch["toxic"].to_pylist()):
-            yield slots[start:end], values[start:end], label
+        extents = starmap(slice, pairwise(batch["slots"].offsets.to_pylist()))
+        for doc_id, own, label in zip(batch["doc_id"].to_pylist(), extents, batch["toxic"].to_pylist()):
+            by_id.append((doc_id, (slots[own], values[own], label)))
+    return [example for _, example in sorted(by_id, key=itemgetter(0))]
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tastemill.llm import queries
+from tastemill.llm import queries, toxicity
 from tastemill.llm.toxicity import Training, features, fit_toxicity, follow_the_regularized_leader
 from tests.llm.samples import ODD_TEXTS, by_id, documents, frame, prose
 
@@ -46,7 +46,9 @@ def test_features_ignore_case_and_punctuation_and_stay_within_their_text():
     assert list(slots[:6]) == list(slots[6:12])
 
 
-def test_a_skip_gram_is_learned_from_a_bounded_sample_whatever_the_partitioning(spark):
+@pytest.mark.parametrize("features_per_learner", [15_000, 1_000_000])
+def test_a_skip_gram_is_learned_from_a_sample_whatever_the_partitioning(spark, monkeypatch, features_per_learner):
+    monkeypatch.setattr(toxicity, "FEATURES_PER_LEARNER", features_per_learner)
     texts = documents(spark, [*map(labelled_text, range(600)), *ODD_TEXTS, "ba ko " * 300_000])
     labels = [(number, int(number % 4 == 0)) for number in range(500)]
     labels = frame(spark, [*labels, *labels[:9], (None, 1), (501, None), (502, 7), (9_999, 1)], LABELS)
