@@ -2,11 +2,4 @@
 
 Each operator has a module of its own, and ``queries`` applies them to the tables of a data folder. Nothing else in
 the library depends on this package.
-
-The operators on documents read the column ``text`` and share these rules:
-
-- The result has one row for each input row, so repeated rows stay repeated and an empty table gives an empty one.
-- The columns named in ``keep`` are passed through as they are, nulls included. All others are ignored.
-- A result column replaces a kept column of the same name.
-- Texts are processed whole, however long they are.
 """

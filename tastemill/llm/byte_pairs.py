@@ -2,6 +2,9 @@
 
 The pretokenizer slices a block of texts into pieces. Each distinct piece is merged once, and a task remembers the
 result for its later blocks. All operators here are one pass without a shuffle; they broadcast only the vocabulary.
+
+Texts of any length are taken whole. Each input row gives one row, so repeats stay and an empty table gives an empty
+one. Only the columns in ``keep`` pass through, and a result column replaces one of the same name.
 """
 
 import base64

@@ -11,6 +11,9 @@ goes to every task, and that has a fixed size of 2 MB.
 
 A gram is a number with the coded byte on top and the context below, from its newest byte down to its oldest. A node
 is a number with the decision in place of the coded byte, so dropping its lowest byte gives its parent.
+
+Texts of any length are taken whole. Each input row gives one row, so repeats stay and an empty table gives an empty
+one. Only the columns in ``keep`` pass through, and a result column replaces one of the same name.
 """
 
 import math

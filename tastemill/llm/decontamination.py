@@ -6,6 +6,9 @@ parts of a checked size, and one that needs several parts takes a pass over the
 
 Words are runs of ASCII letters, digits and all characters beyond ASCII, with A to Z lowered. A window is
 ``window_words`` consecutive words of an item, or the whole item if it has fewer. An item without words has none.
+
+Texts of any length are taken whole. Each input row gives one row, so repeats stay and an empty table gives an empty
+one. Only the columns in ``keep`` pass through, and a result column replaces one of the same name.
 """
 
 import math

@@ -3,6 +3,9 @@
 The detectors run twice: over the text as it is, and over what the transducers of ``disguises`` make of it. Spans of
 the second run are mapped back, so they cover the disguise itself, such as ``ann [at] example (dot) org``. Offsets
 are code points with the end excluded. Both operators are one pass without a shuffle, in time linear in the text.
+
+Texts of any length are taken whole. Each input row gives one row, so repeats stay and an empty table gives an empty
+one. Only the columns in ``keep`` pass through, and a result column replaces one of the same name.
 """
 
 import re

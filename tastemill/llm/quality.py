@@ -6,6 +6,9 @@ far from the reference by Jensen-Shannon distance, or if it fails the base rules
 
 The texts are read twice and never shuffled. Word counts and references are partial aggregates, so one language may
 make up most of the corpus.
+
+Texts of any length are taken whole. Each input row gives one row, so repeats stay and an empty table gives an empty
+one. Only the columns in ``keep`` pass through, and a result column replaces one of the same name.
 """
 
 from collections.abc import Sequence

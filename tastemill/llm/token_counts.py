@@ -3,6 +3,9 @@
 Word-piece tokenizers take the longest piece that fits, again and again. Done naively, that rereads bytes after every
 piece. Here a node of the vocabulary's trie knows beforehand what happens when the next byte doesn't fit: how many
 pieces are finished by then, and at which node the rest continues. Every byte is thus read once.
+
+Texts of any length are taken whole. Each input row gives one row, so repeats stay and an empty table gives an empty
+one. Only the columns in ``keep`` pass through, and a result column replaces one of the same name.
 """
 
 import string

@@ -3,6 +3,9 @@
 The features of a text are its words, its word pairs and its pairs around a skipped word, hashed into a fixed number
 of slots. Every slot has a learning rate of its own, and the L1 penalty leaves all but a few weights at exactly zero.
 The model is just those few, and can't outgrow the slots, so scoring is a broadcast and one pass over the texts.
+
+Texts of any length are taken whole. Each input row gives one row, so repeats stay and an empty table gives an empty
+one. Only the columns in ``keep`` pass through, and a result column replaces one of the same name.
 """
 
 import math
