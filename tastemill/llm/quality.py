@@ -90,7 +90,8 @@ def judge_quality(
 
 def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
     """The most frequent words of each language that consist of letters. The smaller word wins a tie."""
-    counts = summarize(texts.selectExpr("lang", "explode(words) AS word"), ["lang", "word"], n="count(*)")
+    # Spark would put a test for empty lists before a plain explode, and split each text twice more for it.
+    counts = summarize(texts.selectExpr("lang", "explode_outer(words) AS word"), ["lang", "word"], n="count(*)")
     # As a condition on the count too, the test for letters stays above the aggregation and runs once per word.
     lettered = counts.where(r"IF(word RLIKE r'^\p{L}+\z', n, 0) > 0")
     ranked = derive(lettered, place="row_number() OVER (PARTITION BY lang ORDER BY n DESC, word)")
