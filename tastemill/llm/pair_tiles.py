@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from tastemill.frames import derive, stack, summarize
 from tastemill.llm.blocks import whole_groups
 from tastemill.llm.components import LINKS, as_stars, smallest_connected
-from tastemill.workspace import staged_for_lookup
+from tastemill.workspace import staged
 
 TILE = ("group_id", "one", "other")
 ROWS_AT_A_TIME = 32
@@ -29,7 +29,7 @@ Matcher = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 def tiles_around_hubs(followers: DataFrame) -> DataFrame:
     """Tiles in which each ``id`` meets its ``hub`` and some of the hub's other followers. They grow in proportion."""
-    sizes = staged_for_lookup(summarize(followers, ["hub"], n_blocks="ceil(sum(weight))"))
+    sizes = staged(summarize(followers, ["hub"], n_blocks="ceil(sum(weight))"))
     dealt = followers.join(sizes, "hub").selectExpr("hub AS group_id", "pmod(xxhash64(id), n_blocks) AS block", "id")
     hubs = sizes.selectExpr("hub AS group_id", "explode(sequence(0, n_blocks - 1)) AS block", "hub AS id")
     return derive(stack([dealt, hubs]), one="block", other="block", label="id")
@@ -52,7 +52,7 @@ def tiles_across_labels(members: DataFrame) -> DataFrame:
         "IF(total > 1, ceil(heaviest), 0) AS n_core",
     )
     dealt = derive(
-        members.join(staged_for_lookup(layouts), "group_id"),
+        members.join(staged(layouts), "group_id"),
         block="IF(label = core, n_mixed + pmod(xxhash64(id), n_core), pmod(xxhash64(id), n_mixed))",
         partner="explode(sequence(0, IF(label = core, n_mixed, n_mixed + n_core) - 1))",
     )
