@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.frames import derive, lookup, summarize
+from tastemill.frames import derive, lookup, summarize, task_count
 from tastemill.llm.pair_tiles import link_labels, tiles_across_labels
 from tastemill.workspace import staged
 
 MAX_LENGTH = 128
 SIGNATURES_PER_BLOCK = 1024
+FILINGS_PER_TASK = (200_000, 1_000_000)
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,9 @@ class MultiIndex:
         filings = chunking.filings()
         choices = ", ".join(f"array({', '.join(map(str, places))})" for places in filings)
         symbols = ", ".join(f"signature[places[{place}]]" for place in range(len(filings[0])))
-        filed = signatures.selectExpr("id", "signature", f"posexplode(array({choices})) AS (filing, places)")
+        n_tasks = task_count(signatures.sparkSession, signatures.count() * len(filings), *FILINGS_PER_TASK)
+        spread = signatures.select("id", "signature").repartition(n_tasks, "id")
+        filed = spread.selectExpr("*", f"posexplode(array({choices})) AS (filing, places)")
         filed = filed.selectExpr("id", f"xxhash64(filing, {symbols}) AS bucket")
         shared = summarize(filed, ["bucket"], size="count(*)").where("size > 1")
         entries = derive(lookup(filed, shared, "bucket"), centrality="sum(size) OVER (PARTITION BY id)")
