@@ -71,7 +71,7 @@ def near_duplicate_groups(documents: DataFrame, resemblance: Resemblance = Resem
     neighbours = connected_components(index.label_links(labelled.drop("weight")))
     neighbourhoods = neighbours.selectExpr("explode(array(id, root)) AS label", "root AS group_id").distinct()
     undecided = labelled.join(staged_for_lookup(neighbourhoods), "label")
-    bridges = _confirmed(tiles_across_labels(undecided), documents, resemblance)
+    bridges = staged(_confirmed(tiles_across_labels(undecided), documents, resemblance))
 
     components = connected_components(stack([copies, crowds, bridges])).withColumnRenamed("id", "doc_id")
     return sketches.join(components, "doc_id", "left").selectExpr(
