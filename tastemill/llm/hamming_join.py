@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.frames import derive, lookup, summarize, task_count
+from tastemill.frames import derive, lookup, stack, summarize, task_count
+from tastemill.llm.components import connected_components
 from tastemill.llm.pair_tiles import link_labels, tiles_across_labels
 from tastemill.workspace import staged
 
@@ -101,14 +102,20 @@ class MultiIndex:
         close = compared.where(distance <= self.chunking.radius)
         return summarize(close, ["id"], hub="max(struct(centrality, hub)).hub")
 
-    def label_links(self, labels: DataFrame) -> DataFrame:
-        """Given a ``label`` for each ``id``, links that connect the labels of all pairs within the radius."""
+    def neighbourhoods(self, hubs: DataFrame) -> DataFrame:
+        """The ``connected_components`` of all pairs within the radius.
+
+        The followers of one of the stored ``hubs`` are connected already, and aren't compared with each other.
+        """
         radius = self.chunking.radius
 
         def within_radius(signatures: pa.Array) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
             symbols = signatures.flatten().to_numpy().reshape(len(signatures), -1)
             return lambda rows, columns: (symbols[rows, None] != symbols[columns]).sum(2, np.int16) <= radius
 
-        members = derive(self.entries.join(labels, "id"), group_id="bucket", weight=f"1D / {SIGNATURES_PER_BLOCK}")
-        tiles = tiles_across_labels(staged(members.select("group_id", "id", "label", "weight")))
-        return link_labels(tiles.join(self.signatures, "id"), "signature", within_radius)
+        members = self.entries.join(hubs, "id", "left").selectExpr(
+            "bucket AS group_id", "id", "coalesce(hub, id) AS label", f"1D / {SIGNATURES_PER_BLOCK} AS weight"
+        )
+        tiles = tiles_across_labels(staged(members)).join(self.signatures, "id")
+        links = staged(link_labels(tiles, "signature", within_radius))
+        return connected_components(stack([links, hubs.selectExpr("id", "hub AS root")]))

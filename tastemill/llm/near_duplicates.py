@@ -1,10 +1,10 @@
 """Groups of near-duplicate documents, from a Hamming join of b-bit MinHash signatures.
 
 1. Documents with equal shingle sets are linked at once, and only one of them goes on.
-2. The signatures go into a multi-index. Each document is checked against the hub that the index gives it, which
-   connects most of a crowd of variants at a cost in proportion to its size.
-3. The index then finds all pairs within its radius that aren't connected yet. They form neighbourhoods, in which
-   any two unconnected documents are checked.
+2. The Hamming join connects all signatures within its radius into neighbourhoods.
+3. Each document is checked against the hub that the join has given it, which links most of a crowd of variants at a
+   cost in proportion to its size.
+4. Any two documents of a neighbourhood that aren't connected by then are checked too.
 
 Every check is exact, on the full shingle sets, and only the texts that take part in one are shuffled. The work grows
 with the square only for documents that resemble each other closely without being linked, and even then it comes in
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.frames import broadcast_if_small, stack, summarize
+from tastemill.frames import broadcast_if_small, concurrently, derive, stack, summarize
 from tastemill.llm.arrays import as_lists
 from tastemill.llm.blocks import ID_ONLY, map_texts, packed, unpacked, valid_text
 from tastemill.llm.components import connected_components
@@ -64,13 +64,16 @@ def near_duplicate_groups(documents: DataFrame, resemblance: Resemblance = Resem
     weights = sets.select("id", "weight")
 
     index = MultiIndex.build(sets, chunking)
-    followers = staged(index.hubs().join(weights, "id"))
-    crowds = connected_components(_confirmed(tiles_around_hubs(followers), documents, resemblance))
-    labelled = staged(weights.join(crowds, "id", "left").selectExpr("id", "weight", "coalesce(root, id) AS label"))
-
-    neighbours = connected_components(index.label_links(labelled.drop("weight")))
-    neighbourhoods = neighbours.selectExpr("explode(array(id, root)) AS label", "root AS group_id").distinct()
-    undecided = labelled.join(staged_for_lookup(neighbourhoods), "label")
+    hubs = staged(index.hubs().join(weights, "id"))
+    neighbours, crowds = concurrently(
+        documents.sparkSession,
+        [
+            lambda: index.neighbourhoods(hubs),
+            lambda: connected_components(_confirmed(tiles_around_hubs(hubs), documents, resemblance)),
+        ],
+    )
+    members = neighbours.selectExpr("explode(array(id, root)) AS id", "root AS group_id").distinct().join(weights, "id")
+    undecided = staged(derive(members.join(crowds, "id", "left"), label="coalesce(root, id)"))
     bridges = staged(_confirmed(tiles_across_labels(undecided), documents, resemblance))
 
     components = connected_components(stack([copies, crowds, bridges])).withColumnRenamed("id", "doc_id")

@@ -49,7 +49,8 @@ def test_the_join_connects_all_pairs_within_the_radius_and_no_others(spark, monk
     symbols = np.random.default_rng(5).integers(0, 3, (300, chunking.length))
     close = np.argwhere((symbols[:, None] != symbols).sum(2) <= chunking.radius)
     signatures = frame(spark, enumerate(symbols.tolist()), "id bigint, signature array<smallint>")
-    links = MultiIndex.build(signatures, chunking).label_links(signatures.selectExpr("id", "id AS label"))
+    index = MultiIndex.build(signatures, chunking)
+    links = index.neighbourhoods(index.hubs())
     expected = smallest_reachable(300, close)
     assert smallest_reachable(300, links.collect()) == expected and 50 < len(set(expected)) < 250
 
