@@ -91,7 +91,7 @@ class UpsertTable:
         return f"INT(pmod(xxhash64({', '.join(self.key)}), {n_buckets}))"
 
     def _add_layers(self, rows: DataFrame, version: Location, name: str, buckets: list[list[Layer]]) -> None:
-        dealt = derive(rows, bucket=self._bucket_of(len(buckets))).hint("rebalance", "bucket")
+        dealt = derive(rows, bucket=self._bucket_of(len(buckets))).repartitionById(len(buckets), "bucket")
         dealt.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy("bucket").parquet((version / name).path)
         written = (version / name).read_parquet(f"{self.schema}, bucket int")
         for bucket, n_rows in written.groupBy("bucket").count().collect():
