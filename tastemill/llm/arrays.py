@@ -5,20 +5,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-# The increment and the multipliers of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """A one-to-one scrambling of unsigned 64-bit numbers."""
-    values = values + GOLDEN
-    for shift, multiplier in zip((30, 27), MIXERS):
-        values ^= values >> shift
-        values *= multiplier
-    values ^= values >> 31
-    return values
-
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of rows with the given lengths."""
@@ -30,12 +16,6 @@ def rows_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The numbers of each range ``start:start + length``, one range after the other."""
-    bounds = bounds_of(lengths)
-    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
-
-
 def row_counts(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each row of a ragged array of counts or flags."""
     return np.diff(bounds_of(values)[bounds])

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tastemill.llm.arrays import GOLDEN, as_binaries, bounds_of, mix, ranges, rows_of, slices_within
+from tastemill.functions.arrays import GOLDEN, expand_ranges, mix
+from tastemill.llm.arrays import as_binaries, bounds_of, rows_of, slices_within
 
 BLOCK_BYTES = 1 << 20
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -51,7 +52,7 @@ class Words:
         """A 64-bit hash of each word, which reads it eight bytes at a time."""
         lengths = self.ends - self.starts
         n_chunks = (lengths + 7) >> 3
-        offsets = ranges(np.zeros_like(lengths), n_chunks) << 3
+        offsets = expand_ranges(np.zeros_like(lengths), n_chunks) << 3
         eights = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
         surplus = np.maximum(offsets + 8 - np.repeat(lengths, n_chunks), 0).view(np.uint64)
         chunks = eights[np.repeat(self.starts, n_chunks) + offsets] << (surplus << 3)

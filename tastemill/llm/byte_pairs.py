@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructType
 
-from tastemill.llm.arrays import Memo, as_binaries, as_lists, bounds_of, ranges, slices_within
+from tastemill.functions.arrays import expand_ranges
+from tastemill.llm.arrays import Memo, as_binaries, as_lists, bounds_of, slices_within
 from tastemill.llm.blocks import BLOCK_BYTES, ID_ONLY, Block, Kernel, map_texts, packed, unpacked
 from tastemill.llm.pretokenizer import Pretokenizer
 
@@ -99,7 +100,7 @@ class Codec:
         merged = Block.of(pa.array(list(map(self.merged.__getitem__, different)), pa.large_binary()))
         id_bounds, which = merged.bounds // 4, pieces.indices.to_numpy()
         lengths = np.diff(id_bounds)[which]
-        ids = np.frombuffer(merged.data, "<i4")[ranges(id_bounds[which], lengths)]
+        ids = np.frombuffer(merged.data, "<i4")[expand_ranges(id_bounds[which], lengths)]
         return ids, bounds_of(lengths)[np.searchsorted(starts, block.bounds)]
 
     def offsets(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:

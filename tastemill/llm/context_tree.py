@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastemill.frames import derive, stack, summarize, task_count
-from tastemill.llm.arrays import ranges
+from tastemill.functions.arrays import expand_ranges
 from tastemill.llm.blocks import ID_ONLY, Block, unpacked
 from tastemill.llm.frequencies import MAX_BROADCAST_KEYS, KeyCounts, count_keys, sum_over_keys
 
@@ -137,7 +137,7 @@ def _grams(block: Block, depth: int) -> tuple[np.ndarray, np.ndarray]:
     padded = np.insert(np.frombuffer(block.lowered().data, np.uint8), np.repeat(block.bounds, depth), EDGE)
     eights = np.ndarray(len(padded), "<i8", padded.tobytes() + bytes(8), strides=(1,))
     texts = np.arange(len(block.bounds))
-    places = ranges((block.bounds + depth * texts)[:-1], np.diff(block.bounds) + 1)
+    places = expand_ranges((block.bounds + depth * texts)[:-1], np.diff(block.bounds) + 1)
     return eights[places] & (256 ** (depth + 1) - 1), block.bounds + texts
 
 

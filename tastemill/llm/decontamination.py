@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.frames import derive, totals
-from tastemill.llm.arrays import as_lists, distinct, ranges, row_counts
+from tastemill.functions.arrays import expand_ranges
+from tastemill.llm.arrays import as_lists, distinct, row_counts
 from tastemill.llm.blocks import (
     AT_PUNCTUATION,
     ID_ONLY,
@@ -117,7 +118,7 @@ def _windows(items: pa.Table, window_words: int) -> dict:
     return {
         "vocabulary": vocabulary,
         "numbers": numbers,
-        "ends": ranges(words.bounds[:-1] + lengths, n_windows).astype(np.int32),
+        "ends": expand_ranges(words.bounds[:-1] + lengths, n_windows).astype(np.int32),
         "lengths": np.repeat(lengths.astype(np.int32), n_windows),
         "owners": np.repeat(np.arange(len(sizes), dtype=np.int32), n_windows),
         "item_ids": items["item_id"].combine_chunks(),
@@ -144,7 +145,7 @@ def _occurrences(
     answers = np.column_stack([first_rows[occurring], counts[occurring], lengths[occurring]])
     phrases, phrase_of_window = np.unique(answers, axis=0, return_inverse=True)
     first_rows, counts, lengths = phrases.T
-    positions, phrase_of = index.locate(ranges(first_rows, counts)), np.repeat(np.arange(len(phrases)), counts)
+    positions, phrase_of = index.locate(expand_ranges(first_rows, counts)), np.repeat(np.arange(len(phrases)), counts)
     text_of = np.searchsorted(words.bounds + np.arange(len(words.bounds)), positions, "right") - 1
     firsts = positions - text_of
 
@@ -157,7 +158,7 @@ def _sharing_a_phrase(in_texts: Pairs, in_items: Pairs) -> Pairs:
     """From pairs of a phrase and a text, and of a phrase and an item, the distinct pairs of a text and an item."""
     (text_phrases, texts), (item_phrases, items) = _distinct_pairs(*in_texts), _distinct_pairs(*in_items)
     firsts, ends = np.searchsorted(item_phrases, [text_phrases, text_phrases + 1])
-    return _distinct_pairs(np.repeat(texts, ends - firsts), items[ranges(firsts, ends - firsts)])
+    return _distinct_pairs(np.repeat(texts, ends - firsts), items[expand_ranges(firsts, ends - firsts)])
 
 
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> Pairs:

@@ -49,11 +49,12 @@ class Resemblance:
 
 
 def near_duplicate_groups(documents: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """For each row ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+    """For each row its integer ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     The component is the smallest ``doc_id`` that a chain of links reaches, and that document is the one kept. A text
     that is null or has no words is linked with nothing. Nor is a row without an id, which is kept. Rows that share
-    an id are one document with the links of them all.
+    an id are one document with the links of them all. Texts of any length are taken whole, other columns are ignored,
+    and an empty table gives an empty one.
     """
     chunking = Chunking.choose(resemblance.threshold, resemblance.miss_rate)
     sketches = staged(_sketches(documents, resemblance, chunking.length))

@@ -6,7 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from tastemill.llm.arrays import bounds_of, mix, row_counts, rows_of, run_starts
+from tastemill.functions.arrays import mix
+from tastemill.llm.arrays import bounds_of, row_counts, rows_of, run_starts
 from tastemill.llm.blocks import AT_WHITE_SPACE, Block
 
 CELLS_AT_A_TIME = 1 << 22

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.frames import derive, stack, summarize
-from tastemill.llm.arrays import as_lists, mix, rows_of
+from tastemill.functions.arrays import mix
+from tastemill.llm.arrays import as_lists, rows_of
 from tastemill.llm.blocks import AT_PUNCTUATION, ID_ONLY, Block, Kernel, map_texts, packed, unpacked
 from tastemill.workspace import staged_with_totals
 
