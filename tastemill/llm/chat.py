@@ -27,7 +27,6 @@ from tastemill.frames import derive, summarize
 from tastemill.llm.arrays import slices_within
 from tastemill.llm.blocks import Block, valid_text, whole_groups
 from tastemill.llm.byte_pairs import Ranks, broadcast_codec
-from tastemill.workspace import staged_for_lookup
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 # The two control strings and the line break after them.
@@ -121,7 +120,7 @@ def _numbered(turns: DataFrame) -> DataFrame:
         n_turns="sum(size) OVER (PARTITION BY conv_id)",
     )
     in_stretch = "row_number() OVER (PARTITION BY conv_id, stretch ORDER BY turn, role, text)"
-    return derive(rows.join(staged_for_lookup(stretches), ["conv_id", "stretch"]), place=f"n_before + {in_stretch} - 1")
+    return derive(rows.join(stretches, ["conv_id", "stretch"]), place=f"n_before + {in_stretch} - 1")
 
 
 def _in_segments(turns: DataFrame, budget: Budget) -> DataFrame:
