@@ -71,8 +71,10 @@ def test_converged_biases_are_the_exact_minimum(spark, request, folder):
 
 
 def test_converged_biases_of_a_catalog_too_large_to_broadcast(spark):
-    train = frame(spark, [*THREE_RATINGS, (2**40, 2, 4, DAY_0)], RATINGS)
-    biases = fit_joint_biases(train, max_broadcast_movies=2).biases()
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    train = frame(session, [*THREE_RATINGS, (2**40, 2, 4, DAY_0)], RATINGS)
+    biases = fit_joint_biases(train).biases()
     found = biases.selectExpr("side", "entity_id", "n_ratings", "global_mean + bias")
     assert_same_rows(found, exact_baselines(train.toPandas()))
 
