@@ -21,7 +21,6 @@ from tastemill.frames import derive, summarize
 from tastemill.llm.blocks import ID_ONLY, packed, unpacked
 from tastemill.workspace import staged, staged_for_lookup
 
-WORD = r"[^\x20\x09-\x0D]+"
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # A character counts for the first class that has it. White space and all the rest are two further classes.
@@ -66,7 +65,8 @@ def judge_quality(
     texts = documents.select(
         packed(keep), *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("lang", "text"))
     )
-    texts = derive(texts, words=f"regexp_extract_all(text, r'{WORD}', 0)")
+    texts = derive(texts, spaced=r"' ' || regexp_replace(text, r'[\x09-\x0D]', ' ') || ' '")
+    texts = derive(texts, words="array_remove(split(spaced, ' '), '')")
     with_common = texts.join(staged_for_lookup(_common_words(texts, rules)), "lang", "left")
     measured = _word_histogram(_character_histogram(_repetition(with_common)), rules)
     failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
@@ -101,20 +101,21 @@ def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _repetition(texts: DataFrame) -> DataFrame:
     """Count repeated lines, and the words in repeated runs of three. Sorting the runs brings equal ones together."""
-    run = "struct(concat_ws(' ', words[at], words[at + 1], third) AS run, at)"
     rows = derive(
         texts,
         n_words="size(words)",
-        lines=rf"filter(split(text, '\n'), line -> line RLIKE r'{WORD}')",
-        runs=f"sort_array(transform(slice(words, 3, size(words)), (third, at) -> {run}))",
+        lines=r"filter(split(text, '\n'), line -> line RLIKE r'[^\x20\x09-\x0D]')",
+        second="slice(words, 2, size(words))",
+        third="slice(words, 3, size(words))",
+        at="sequence(0, size(words))",
     )
-    rows = derive(
-        rows,
-        n_dup_lines="size(lines) - size(array_distinct(lines))",
-        repeats="filter(runs, (this, i) -> this.run = get(runs, i - 1).run OR this.run = get(runs, i + 1).run).at",
+    rows = derive(rows, runs="sort_array(arrays_zip(words, second, third, at))")
+    equal = "this.third = next.third AND this.second = next.second AND this.words = next.words"
+    both = "sequence(this.at, this.at + 2) || sequence(next.at, next.at + 2)"
+    covered = f"flatten(zip_with(runs, slice(runs, 2, n_words), (this, next) -> IF({equal}, {both}, array())))"
+    return derive(
+        rows, n_dup_lines="size(lines) - size(array_distinct(lines))", n_repeat_words=f"size(array_distinct({covered}))"
     )
-    covered = "flatten(transform(repeats, at -> array(at, at + 1, at + 2)))"
-    return derive(rows, n_repeat_words=f"size(array_distinct({covered}))")
 
 
 def _character_histogram(texts: DataFrame) -> DataFrame:
@@ -129,10 +130,17 @@ def _character_histogram(texts: DataFrame) -> DataFrame:
 
 
 def _word_histogram(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    """The count of each common word, and last that of all other words."""
-    rows = derive(texts, hits="array_remove(transform(words, word -> coalesce(array_position(common, word), 0)), 0L)")
-    each = f"transform(sequence(1L, {rules.n_common_words}), place -> size(hits) - size(array_remove(hits, place)))"
-    return derive(rows, word_counts=f"array_append({each}, n_words - size(hits))")
+    """The count of each common word, and last that of all other words.
+
+    The common words of a text are strung together, each between two blanks, and a count is what goes when one of them
+    is taken out. That is several times faster than a lambda function per word.
+    """
+    any_common = "' (?:' || concat_ws('|', common) || ')(?= )'"
+    rows = derive(texts, hits=f"array_join(regexp_extract_all(spaced, {any_common}, 0), ' ') || ' '")
+    count = "(octet_length(hits) - octet_length(replace(hits, ' ' || word || ' '))) DIV (octet_length(word) + 2)"
+    zeros = f"array_repeat(0L, {rules.n_common_words})"
+    rows = derive(rows, each=f"zip_with(coalesce(common, array()), {zeros}, (word, zero) -> coalesce({count}, zero))")
+    return derive(rows, word_counts="array_append(each, aggregate(each, bigint(n_words), (rest, n) -> rest - n))")
 
 
 def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
