@@ -14,11 +14,15 @@ from pyspark.sql.types import StructType
 
 from tastemill.functions.arrays import GOLDEN, expand_ranges, mix
 from tastemill.llm.arrays import as_binaries, bounds_of, rows_of, slices_within
+from tastemill.session import ESSENTIAL_SETTINGS, set_unless_chosen
 
 BLOCK_BYTES = 1 << 20
 WHITE_SPACE = b" \t\n\v\f\r"
 ID_ONLY = ("doc_id",)
 
+# Both the JVM and Python hold an Arrow batch several times over, outside the heap.
+TEXT_SETTINGS = ESSENTIAL_SETTINGS | {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 SEPARATOR, LONE, JOINING = range(3)
 
 Kernel = Callable[..., Sequence[Any]]
@@ -139,6 +143,7 @@ def map_texts(
     Each task calls ``new_kernel`` once. The kernel takes a block's texts, then its values of the columns ``also``,
     and returns one array per column of ``schema``.
     """
+    set_unless_chosen(documents.sparkSession, TEXT_SETTINGS)
     results = StructType.fromDDL(schema)
     types = to_arrow_schema(results).types
 

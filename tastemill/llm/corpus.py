@@ -5,7 +5,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.session import ESSENTIAL_SETTINGS, set_unless_chosen
+from tastemill.llm.blocks import TEXT_SETTINGS
+from tastemill.session import set_unless_chosen
 
 COLUMNS = {
     "documents": ("doc_id", "text", "lang", "source", "n_chars"),
@@ -19,7 +20,7 @@ N_FOLDS = 5
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` with just its declared columns."""
-    set_unless_chosen(spark, ESSENTIAL_SETTINGS)
+    set_unless_chosen(spark, TEXT_SETTINGS)
     return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*COLUMNS[name])
 
 
