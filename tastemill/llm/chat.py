@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tastemill.frames import derive, summarize
+from tastemill.frames import derive, stack, summarize
 from tastemill.llm.arrays import slices_within
 from tastemill.llm.blocks import Block, valid_text, whole_groups
 from tastemill.llm.byte_pairs import Ranks, broadcast_codec
+from tastemill.workspace import staged_for_lookup
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 # The two control strings and the line break after them.
@@ -39,6 +40,8 @@ WINDOWS = (
     "loss_spans array<struct<start: bigint, end: bigint>>, n_tokens bigint, over_budget boolean"
 )
 
+_IN_ORDER = "ORDER BY stretch, turn, role, text"
+
 
 @dataclass(frozen=True)
 class Budget:
@@ -102,32 +105,36 @@ def format_conversations(turns: DataFrame, ranks: Ranks, budget: Budget = Budget
                 ]
                 yield pa.RecordBatch.from_pylist(windows, schema)
 
-    dealt = _in_segments(_numbered(turns), budget).repartition("conv_id", "segment")
+    dealt = _in_segments(turns, budget).select("conv_id", "segment", "place", "role", "text")
     return dealt.sortWithinPartitions("conv_id", "segment", "place").mapInArrow(pack, WINDOWS)
 
 
-def _numbered(turns: DataFrame) -> DataFrame:
-    """Give each turn its ``place`` from 0, counted within stretches of turn numbers and then across them."""
+def _in_segments(turns: DataFrame, budget: Budget) -> DataFrame:
+    """The turns with their ``place`` from 0, partitioned by conversation and ``segment``.
+
+    A turn comes once for its own segment, and once for every later one that may repeat it. Most conversations are a
+    single segment, and are numbered on the one shuffle that brings it together.
+    """
     rows = turns.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("bigint"),
         "turn",
         F.coalesce(F.floor(F.col("turn") / SEGMENT_TURNS), F.lit(np.iinfo(np.int64).max)).alias("stretch"),
         *(F.coalesce(valid_text(name), F.lit("")).alias(name) for name in ("role", "text")),
     )
-    stretches = derive(
-        summarize(rows, ["conv_id", "stretch"], size="count(*)"),
-        n_before="sum(size) OVER (PARTITION BY conv_id ORDER BY stretch) - size",
-        n_turns="sum(size) OVER (PARTITION BY conv_id)",
-    )
-    in_stretch = "row_number() OVER (PARTITION BY conv_id, stretch ORDER BY turn, role, text)"
-    return derive(rows.join(stretches, ["conv_id", "stretch"]), place=f"n_before + {in_stretch} - 1")
+    long = staged_for_lookup(summarize(rows, ["conv_id"], n_turns="count(*)").where(f"n_turns > {SEGMENT_TURNS}"))
+    reach = f"IF(place = 0 AND role = 'system', n_turns - 1, least(place + {budget.history_turns}, n_turns - 1))"
+    segments = f"explode(sequence(place DIV {SEGMENT_TURNS}, {reach} DIV {SEGMENT_TURNS}))"
+    cut = derive(_numbered(rows.join(long, "conv_id")), segment=segments)
+    dealt = stack([cut, derive(rows.join(long, "conv_id", "left_anti"), segment="0L")])
+    return derive(dealt, place=f"coalesce(place, row_number() OVER (PARTITION BY conv_id, segment {_IN_ORDER}) - 1)")
 
 
-def _in_segments(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Each turn once for its own ``segment``, and once for every later one that may repeat it."""
-    reach = f"IF(place = 0 AND role = 'system', n_turns - 1, least(place + {budget.history_turns}, n_turns - 1))"
-    segments = f"sequence(place DIV {SEGMENT_TURNS}, {reach} DIV {SEGMENT_TURNS})"
-    return turns.selectExpr("conv_id", f"explode({segments}) AS segment", "place", "role", "text")
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Give each turn its ``place``, counted within stretches of turn numbers and then across them."""
+    sizes = summarize(rows, ["conv_id", "stretch"], size="count(*)")
+    stretches = derive(sizes, n_before="sum(size) OVER (PARTITION BY conv_id ORDER BY stretch) - size")
+    in_stretch = f"row_number() OVER (PARTITION BY conv_id, stretch {_IN_ORDER})"
+    return derive(rows.join(stretches, ["conv_id", "stretch"]), place=f"n_before + {in_stretch} - 1")
 
 
 def _windows(turns: list[_Turn], first_place: int, budget: Budget) -> Iterator[dict]:
