@@ -34,10 +34,12 @@ DIGITS = {name: str(digit) for names in DIGIT_NAMES.values() for digit, name in
 
 _ASCII_TWINS = {odd: plain for odds, plains in LOOKALIKES.items() for odd, plain in zip(odds, plains, strict=True)}
 _NAMED_DIGIT = rf"(?:(?:{'|'.join(REPEATS)})[ -])?(?:{'|'.join(DIGITS)})\b"
-_DOT = r"(?: ?[\[({<] ?(?:dot|\.) ?[\])}>] ?|[ _]dot[ _])"
-_MARKED_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?| @ |_at_"
+# Accented Latin letters are no disguise, and too common to look at one by one.
+ODD_CHARACTER = r"[^\x00-\x7FÀ-ž]"
+DOT = r"(?: ?[\[({<] ?(?:dot|\.) ?[\])}>] ?|[ _]dot[ _])"
+MARKED_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?| @ |_at_"
 # A bare "at" is far more often a preposition. It counts only before a domain that is disguised too.
-_BARE_AT = rf" at (?=[a-z0-9.-]{{1,253}}{_DOT})"
+_BARE_AT = rf" at (?=[a-z0-9.-]{{1,253}}{DOT})"
 _LONG_NUMBER = "[0-9]{13}"
 _DOTTED_QUAD = r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}\b(?!\.[0-9])"
 
@@ -121,12 +123,11 @@ def _plain_digits(spelled: str) -> str:
 
 
 TRANSDUCERS = (
-    # Accented Latin letters are no disguise, and too common to look at one by one.
-    Transducer(re.compile(r"[^\x00-\x7FÀ-ž]"), _plain_character),
+    Transducer(re.compile(ODD_CHARACTER), _plain_character),
     Transducer(re.compile(rf"\b{_NAMED_DIGIT}(?:(?:,? |-){_NAMED_DIGIT})*", re.IGNORECASE), _plain_digits),
     Transducer(re.compile(r"\bplus ?(?=[0-9])", re.IGNORECASE), lambda _: "+"),
-    Transducer(re.compile(rf"(?<=[a-z0-9])(?:{_MARKED_AT}|{_BARE_AT})(?=[a-z0-9])", re.IGNORECASE), lambda _: "@"),
-    Transducer(re.compile(rf"(?<=[a-z0-9]){_DOT}(?=[a-z0-9])", re.IGNORECASE), lambda _: "."),
+    Transducer(re.compile(rf"(?<=[a-z0-9])(?:{MARKED_AT}|{_BARE_AT})(?=[a-z0-9])", re.IGNORECASE), lambda _: "@"),
+    Transducer(re.compile(rf"(?<=[a-z0-9]){DOT}(?=[a-z0-9])", re.IGNORECASE), lambda _: "."),
     # Numbers that follow each other read as one that is too long. A complete card number or address is fenced off.
     Transducer(re.compile(rf" (?:(?<={_LONG_NUMBER} )|(?={_LONG_NUMBER}|{_DOTTED_QUAD}))"), lambda _: "|"),
 )

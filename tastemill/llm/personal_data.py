@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tastemill.llm.blocks import ID_ONLY, column, map_texts, spliced, with_changes
-from tastemill.llm.disguises import AMBIGUOUS_NAMES, DIGITS, unmask
+from tastemill.llm.disguises import AMBIGUOUS_NAMES, DIGITS, DOT, MARKED_AT, ODD_CHARACTER, unmask
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind: string, start: bigint, end: bigint, disguised: boolean>>"
@@ -33,8 +33,10 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Any identifier needs an at sign or a digit, in some spelling. Arrow sorts out the texts without one far faster.
+# A bare "at" shows by the disguised full stop that it needs. Single characters are matched in their own case, because
+# Arrow would fold "ſ" into ASCII, and only Python takes "İ" and "ı" for an "i".
 _ANY_HINT = (
-    r"(?i)[0-9@]|[^\x00-\x7FÀ-ž]|[\[({<_] ?at|dot"
+    rf"(?i)(?-i:[0-9@İı]|{ODD_CHARACTER})|{MARKED_AT}|{DOT}"
     rf"|\b(?:{'|'.join(sorted(DIGITS.keys() - AMBIGUOUS_NAMES))})\b"
     rf"|\b(?:{'|'.join(sorted(AMBIGUOUS_NAMES))})[ ,-]+(?:{'|'.join(sorted(AMBIGUOUS_NAMES))})\b|double|triple"
 )

@@ -92,6 +92,15 @@ def test_spans_and_redaction(spark):
     assert [row.text for row in redacted] == [*ODD_TEXTS, "é [EMAIL], [IP] or [EMAIL]!"]
 
 
+def test_a_disguise_is_found_in_a_text_that_holds_nothing_else(spark):
+    cases = [("email", f"ann at example{dot}org") for dot in ("[.]", "(.)", "{.}", "<.>", " [ . ] ")]
+    cases += [("ip", ".".join([part] * 4)) for part in ("ſix", "un sıx")]
+    texts = documents(spark, [text for _, text in cases])
+    found = [row.spans for row in by_id(find_personal_data(texts))]
+    assert found == [[(kind, 0, len(text), True)] for kind, text in cases]
+    assert [row.text for row in by_id(redact_personal_data(texts))] == [f"[{kind.upper()}]" for kind, _ in cases]
+
+
 def test_the_query_lists_the_plain_spans(spark, medium_dir):
     texts = by_id(spark.read.parquet(f"{medium_dir}/documents.parquet"))
     for row, document in zip(by_id(queries.personal_data_spans(spark, medium_dir)), texts, strict=True):
