@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.frames import derive, stack, summarize
-from tastemill.functions.arrays import mix
+from tastemill.functions.arrays import expand_ranges, mix
 from tastemill.llm.arrays import as_lists, rows_of
 from tastemill.llm.blocks import AT_PUNCTUATION, ID_ONLY, Block, Kernel, map_texts, packed, unpacked
 from tastemill.workspace import staged_with_totals
@@ -38,6 +38,10 @@ PAIR_VALUE = 0.5
 # A feature counts in full if it occurs once in so many words, so a long text isn't condemned by its length.
 WORDS_PER_OCCURRENCE = 400
 
+# A longer text is also scored in passages, which are short enough for every feature to count in full.
+PASSAGE_WORDS = WORDS_PER_OCCURRENCE
+PASSAGE_STEP = PASSAGE_WORDS // 2
+
 # Every learner reports its intercept under this slot, which sorts first.
 _BIAS_SLOT = -1
 
@@ -71,7 +75,8 @@ class ToxicityModel:
     def score(self, documents: DataFrame, keep: Sequence[str] = ID_ONLY) -> DataFrame:
         """The probability ``score`` that each text is toxic, and ``predicted``, which is 1 from 0.5 up.
 
-        A null or empty text has no features and gets the score of the intercept.
+        The score is the highest of the whole text's and its overlapping passages', so clean text around a toxic
+        passage can't hide it. A null or empty text has no features and gets the score of the intercept.
         """
         shared = documents.sparkSession.sparkContext.broadcast((self.slots, self.weights, self.bias))
 
@@ -81,9 +86,15 @@ class ToxicityModel:
             weights[used_slots] = used_weights
             used = weights != 0
 
+            def scores_of(hashes: np.ndarray, word_bounds: np.ndarray) -> np.ndarray:
+                slots, values, bounds = _features_of(hashes, word_bounds, used)
+                return _sigmoid(bias + np.bincount(rows_of(bounds), weights[slots] * values, len(bounds) - 1))
+
             def predict(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-                slots, values, bounds = features(texts, used)
-                scores = _sigmoid(bias + np.bincount(rows_of(bounds), weights[slots] * values, len(texts)))
+                words = _hashed_words(texts)
+                owners, *passages = _passages(*words)
+                scores = scores_of(*words)
+                np.maximum.at(scores, owners, scores_of(*passages))
                 return scores, (scores >= 0.5).astype(np.int32)
 
             return predict
@@ -143,10 +154,32 @@ def _mean_of_learners(examples: DataFrame, training: Training) -> ToxicityModel:
     return ToxicityModel(slots[1:], weights[1:] / n_learners[0], weights[0] / n_learners[0])
 
 
-def features(texts: pa.Array, used: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The slots and values of each text, and the bounds of both. The flags ``used`` limit them to some slots."""
+def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The slots and values of each text, and the bounds of both."""
+    return _features_of(*_hashed_words(texts))
+
+
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Block.of(texts).lowered().words(AT_PUNCTUATION)
-    hashes, remaining, owners = words.hashes(), words.remaining(), rows_of(words.bounds)
+    return words.hashes(), words.bounds
+
+
+def _passages(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text of each passage, then their words and bounds. The last one of a text is moved back to be full."""
+    beyond = np.diff(bounds) - PASSAGE_WORDS
+    counts = np.where(beyond > 0, (beyond - 1) // PASSAGE_STEP + 2, 0)
+    owners = np.repeat(np.arange(len(counts)), counts)
+    starts = bounds[owners] + np.minimum(expand_ranges(np.zeros_like(counts), counts) * PASSAGE_STEP, beyond[owners])
+    words = hashes[np.add.outer(starts, np.arange(PASSAGE_WORDS))]
+    return owners, words.ravel(), np.arange(len(owners) + 1) * PASSAGE_WORDS
+
+
+def _features_of(
+    hashes: np.ndarray, bounds: np.ndarray, used: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of each row of words. The flags ``used`` limit them to some slots."""
+    owners = rows_of(bounds)
+    remaining = bounds[1:][owners] - np.arange(len(hashes))
     found = []
     for distance in (0, *PAIR_DISTANCES):
         grams = mix(hashes + distance) + np.roll(hashes, -distance) if distance else hashes
@@ -155,9 +188,9 @@ def features(texts: pa.Array, used: np.ndarray | None = None) -> tuple[np.ndarra
         found.append(owners[wanted] * N_SLOTS + slots[wanted])
     cells, counts = np.unique(np.concatenate(found), return_counts=True)
     owners, slots = np.divmod(cells, N_SLOTS)
-    rates = np.minimum(1, counts * WORDS_PER_OCCURRENCE / np.diff(words.bounds)[owners])
+    rates = np.minimum(1, counts * WORDS_PER_OCCURRENCE / np.diff(bounds)[owners])
     values = rates * np.where(slots & 1, PAIR_VALUE, 1)
-    return slots.astype(np.int32), values.astype(np.float32), np.searchsorted(owners, np.arange(len(texts) + 1))
+    return slots.astype(np.int32), values.astype(np.float32), np.searchsorted(owners, np.arange(len(bounds)))
 
 
 def follow_the_regularized_leader(examples: Sequence[Example], training: Training) -> tuple[np.ndarray, float]:

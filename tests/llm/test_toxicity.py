@@ -61,6 +61,17 @@ def test_a_skip_gram_is_learned_from_a_sample_whatever_the_partitioning(spark, m
     assert list(fit_toxicity(texts.repartition(5), labels, examples_per_label=200).weights) == list(model.weights)
 
 
+def test_a_toxic_passage_is_found_anywhere_in_a_long_clean_text(spark):
+    labels = frame(spark, [(number, int(number % 4 == 0)) for number in range(500)], LABELS)
+    model = fit_toxicity(documents(spark, list(map(labelled_text, range(500)))), labels)
+    clean = prose(1_000, 20_000)
+    places = [(20_000, at) for at in (0, 194, 394, 9_994, 20_000)] + [(371, 371), (4_000, 2_000)]
+    hiding = [" ".join([*clean[:at], labelled_text(0), *clean[at:n_words]]) for n_words, at in places]
+    texts = documents(spark, [" ".join(clean), None, *hiding])
+    assert [row.predicted for row in by_id(model.score(texts))] == [0, 0] + [1] * len(hiding)
+    assert [row.doc_id for row in by_id(model.reject(texts))] == [0, 1]
+
+
 def test_without_labels_everything_is_clean(spark):
     texts = documents(spark, ODD_TEXTS)
     assert fit_toxicity(texts, frame(spark, [], LABELS)).reject(texts).count() == len(ODD_TEXTS)
