@@ -4,15 +4,17 @@ A window holds the conversation's system turn, a few turns of history that an ea
 as many new turns as the prefix sums of their token counts allow. Only the new assistant texts are under the loss
 mask, so each of them is learned exactly once.
 
-A conversation is packed in segments with a fixed number of turns, each supplied with the system turn and the
-history that it needs. So even an endless one is spread over many tasks.
+A long conversation is packed in segments, each supplied with the system turn and the history that it needs, so its
+texts are spread over many tasks. Segments end only where a window does. To find those places, one task streams
+through the token counts of the whole conversation.
 """
 
 import re
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, batched, groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -25,8 +27,8 @@ from pyspark.sql.types import StructType
 
 from tastemill.frames import derive, stack, summarize
 from tastemill.llm.arrays import slices_within
-from tastemill.llm.blocks import Block, valid_text, whole_groups
-from tastemill.llm.byte_pairs import Ranks, broadcast_codec
+from tastemill.llm.blocks import Block, in_blocks, valid_text, whole_groups
+from tastemill.llm.byte_pairs import Codec, Ranks, broadcast_codec
 from tastemill.workspace import staged_for_lookup
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -59,6 +61,14 @@ class _Turn(NamedTuple):
     n_tokens: int
 
 
+class _Extent(NamedTuple):
+    """The places ``start:end`` of a window's new turns, and how many turns of history it repeats."""
+
+    start: int
+    end: int
+    n_history: int
+
+
 def escape(text: str) -> str:
     """Break up every ``<|``. Where backslashes already stand between the two, add one, so that it can be undone."""
     return re.sub(r"<(\\*)\|", r"<\\\1|", text)
@@ -95,22 +105,26 @@ def format_conversations(turns: DataFrame, ranks: Ranks, budget: Budget = Budget
             for segments in slices_within(all_bounds, TURNS_AT_A_TIME):
                 bounds = all_bounds[segments.start : segments.stop + 1]
                 rows = batch[bounds[0] : bounds[-1]].to_pydict()
-                bodies = [f"{quote(role)}\n{escape(text)}" for role, text in zip(rows["role"], rows["text"])]
-                n_tokens = np.diff(codec.encode(Block.of(pa.array(bodies)))[1]) + TOKENS_AROUND_TURN
-                counted = list(map(_Turn, rows["place"], rows["role"], bodies, n_tokens.tolist()))
+                counted = _counted(rows, codec)
                 windows = [
                     {"conv_id": rows["conv_id"][start], **window}
                     for start, end in pairwise(bounds - bounds[0])
-                    for window in _windows(counted[start:end], rows["segment"][start] * SEGMENT_TURNS, budget)
+                    for window in _windows(counted[start:end], rows["segment"][start], budget)
                 ]
                 yield pa.RecordBatch.from_pylist(windows, schema)
 
-    dealt = _in_segments(turns, budget).select("conv_id", "segment", "place", "role", "text")
+    dealt = _in_segments(turns, new_codec, budget).select("conv_id", "segment", "place", "role", "text")
     return dealt.sortWithinPartitions("conv_id", "segment", "place").mapInArrow(pack, WINDOWS)
 
 
-def _in_segments(turns: DataFrame, budget: Budget) -> DataFrame:
-    """The turns with their ``place`` from 0, partitioned by conversation and ``segment``.
+def _counted(rows: dict[str, list], codec: Codec) -> list[_Turn]:
+    bodies = [f"{quote(role)}\n{escape(text)}" for role, text in zip(rows["role"], rows["text"])]
+    n_tokens = np.diff(codec.encode(Block.of(pa.array(bodies)))[1]) + TOKENS_AROUND_TURN
+    return list(map(_Turn, rows["place"], rows["role"], bodies, n_tokens.tolist()))
+
+
+def _in_segments(turns: DataFrame, new_codec: Callable[[], Codec], budget: Budget) -> DataFrame:
+    """The turns with their ``place`` from 0, partitioned by conversation and ``segment``, the place where that begins.
 
     A turn comes once for its own segment, and once for every later one that may repeat it. Most conversations are a
     single segment, and are numbered on the one shuffle that brings it together.
@@ -122,9 +136,10 @@ def _in_segments(turns: DataFrame, budget: Budget) -> DataFrame:
         *(F.coalesce(valid_text(name), F.lit("")).alias(name) for name in ("role", "text")),
     )
     long = staged_for_lookup(summarize(rows, ["conv_id"], n_turns="count(*)").where(f"n_turns > {SEGMENT_TURNS}"))
-    reach = f"IF(place = 0 AND role = 'system', n_turns - 1, least(place + {budget.history_turns}, n_turns - 1))"
-    segments = f"explode(sequence(place DIV {SEGMENT_TURNS}, {reach} DIV {SEGMENT_TURNS}))"
-    cut = derive(_numbered(rows.join(long, "conv_id")), segment=segments)
+    numbered = _numbered(rows.join(long, "conv_id"))
+    places = f"array_union(array(0L), sequence(greatest(segment - {budget.history_turns}, 0), segment_end - 1))"
+    needed = _segments(numbered, new_codec, budget).selectExpr("conv_id", "segment", f"explode({places}) AS place")
+    cut = numbered.join(needed, ["conv_id", "place"])
     dealt = stack([cut, derive(rows.join(long, "conv_id", "left_anti"), segment="0L")])
     return derive(dealt, place=f"coalesce(place, row_number() OVER (PARTITION BY conv_id, segment {_IN_ORDER}) - 1)")
 
@@ -137,24 +152,68 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return derive(rows.join(stretches, ["conv_id", "stretch"]), place=f"n_before + {in_stretch} - 1")
 
 
+def _segments(numbered: DataFrame, new_codec: Callable[[], Codec], budget: Budget) -> DataFrame:
+    """The places ``segment:segment_end`` of the windows that begin within the same ``SEGMENT_TURNS`` turns."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = new_codec()
+        for block in in_blocks(batches):
+            n_tokens = pa.array(turn.n_tokens for turn in _counted(block.to_pydict(), codec))
+            yield block.drop_columns("text").append_column("n_tokens", n_tokens)
+
+    def segments_of(conv_id: int, runs: Iterable[dict]) -> Iterator[dict]:
+        turns = (_Turn(**turn, body="") for run in runs for turn in run["turns"])
+        for _, together in groupby(_extents(turns, budget), lambda extent: extent.start // SEGMENT_TURNS):
+            extents = list(together)
+            yield {"conv_id": conv_id, "segment": extents[0].start, "segment_end": extents[-1].end}
+
+    def divide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (run.as_py() for batch in batches for run in batch.to_struct_array())
+        segments = (segment for group in groupby(runs, itemgetter("conv_id")) for segment in segments_of(*group))
+        return (pa.RecordBatch.from_pylist(some) for some in batched(segments, TURNS_AT_A_TIME))
+
+    texts = numbered.select("conv_id", "place", "role", "text")
+    sizes = texts.mapInArrow(count, "conv_id bigint, place bigint, role string, n_tokens bigint")
+    in_order = "sort_array(collect_list(struct(place, role, n_tokens)))"
+    runs = summarize(sizes, ["conv_id", f"place DIV {SEGMENT_TURNS} AS run"], turns=in_order)
+    gathered = runs.repartition("conv_id").sortWithinPartitions("conv_id", "run")
+    return gathered.mapInArrow(divide, "conv_id bigint, segment bigint, segment_end bigint")
+
+
+def _extents(turns: Iterable[_Turn], budget: Budget, first_place: int = 0) -> Iterator[_Extent]:
+    """Fill windows with the turns from ``first_place`` on. The turns before it are there only to be repeated."""
+    room, recent = budget.tokens, deque(maxlen=budget.history_turns)
+    start, end, used, history = first_place, first_place, 0, []
+    for turn in turns:
+        end = turn.place + 1
+        if _is_system(turn):
+            room -= turn.n_tokens
+            continue
+        if turn.place >= first_place:
+            if used and used + turn.n_tokens > room:
+                yield _Extent(start, turn.place, len(history))
+                start, used = turn.place, 0
+            if not used:
+                spare = min(budget.history_tokens, room - turn.n_tokens)
+                history = [total for total in accumulate(reversed(recent)) if total <= spare]
+                used = max(history, default=0)
+            used += turn.n_tokens
+        recent.append(turn.n_tokens)
+    yield _Extent(start, end, len(history))
+
+
 def _windows(turns: list[_Turn], first_place: int, budget: Budget) -> Iterator[dict]:
-    """The windows of the turns from ``first_place`` on. The turns before it are there only to be repeated."""
-    system = [turn for turn in turns[:1] if turn.place == 0 and turn.role == "system"]
-    talk = turns[len(system) :]
-    room = budget.tokens - sum(turn.n_tokens for turn in system)
-    before = [0, *accumulate(turn.n_tokens for turn in talk)]
-    start = sum(turn.place < first_place for turn in talk)
-    if not talk:
-        yield _rendered([], system, budget)
-    while start < len(talk):
-        spare = max(0, min(budget.history_tokens, room - talk[start].n_tokens))
-        oldest = max(start - budget.history_turns, bisect_left(before, before[start] - spare))
-        end = max(start + 1, bisect_right(before, before[oldest] + room) - 1)
-        if talk[start].place == len(system):
-            yield _rendered([], system + talk[start:end], budget)
-        else:
-            yield _rendered(system + talk[oldest:start], talk[start:end], budget)
-        start = end
+    """The windows of a segment, whose turns follow each other but for the conversation's first."""
+    system = list(filter(_is_system, turns[:1]))
+    n_absent = turns[-1].place + 1 - len(turns)
+    for extent in _extents(turns, budget, first_place):
+        start, end = extent.start - n_absent, extent.end - n_absent
+        repeated = system + turns[start - extent.n_history : start] if extent.start else []
+        yield _rendered(repeated, turns[start:end], budget)
+
+
+def _is_system(turn: _Turn) -> bool:
+    return turn.place == 0 and turn.role == "system"
 
 
 def _rendered(repeated: Sequence[_Turn], new: Sequence[_Turn], budget: Budget) -> dict:
