@@ -3,8 +3,11 @@
 The keys are hashed into buckets. An upsert writes a version with just its own rows, and a manifest that lists the
 layers of each bucket. Only a bucket whose layers have piled up is compacted, and that takes in an old, large layer
 only once the newer ones have grown to a fair share of it. So a row is rewritten a few times in its life.
+
+The number of buckets follows the number of rows: a table that outgrows them is dealt into over twice as many.
 """
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import takewhile
@@ -34,13 +37,17 @@ class Layer(NamedTuple):
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A versioned output. It begins with one bucket per core unless told otherwise, and keeps that number."""
+    """A versioned output. It begins with one bucket per core unless told otherwise.
+
+    It takes more once they hold over ``rows_per_bucket`` rows on average.
+    """
 
     folder: Location
     schema: str
     key: list[str]
     max_layers: int = 8
     n_buckets: int | None = None
+    rows_per_bucket: int = MAX_ROWS_PER_FILE
 
     def version(self) -> str | None:
         """The name of the current version, or None before the first write."""
@@ -77,7 +84,13 @@ class UpsertTable:
         buckets = self._buckets()
         with new_version(self.folder) as version:
             self._add_layers(rows, version, CHANGES, buckets)
-            if due := [layer for layers in buckets if len(layers) > self.max_layers for layer in _take_newest(layers)]:
+            stored = [layer for layers in buckets for layer in layers]
+            n_needed = math.ceil(sum(layer.n_rows for layer in stored) / self.rows_per_bucket)
+            if n_needed > len(buckets):
+                due, buckets = stored, [[] for _ in range(2 * n_needed)]
+            else:
+                due = [layer for layers in buckets if len(layers) > self.max_layers for layer in _take_newest(layers)]
+            if due:
                 self._add_layers(self._newest(self._scan(due)), version, COMPACTED, buckets)
             (version / MANIFEST_FILE).write_json(buckets)
 
@@ -91,7 +104,7 @@ class UpsertTable:
         return f"INT(pmod(xxhash64({', '.join(self.key)}), {n_buckets}))"
 
     def _add_layers(self, rows: DataFrame, version: Location, name: str, buckets: list[list[Layer]]) -> None:
-        dealt = derive(rows, bucket=self._bucket_of(len(buckets))).repartitionById(len(buckets), "bucket")
+        dealt = derive(rows, bucket=self._bucket_of(len(buckets))).hint("rebalance", "bucket")
         dealt.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy("bucket").parquet((version / name).path)
         written = (version / name).read_parquet(f"{self.schema}, bucket int")
         for bucket, n_rows in written.groupBy("bucket").count().collect():

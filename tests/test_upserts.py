@@ -1,5 +1,7 @@
 """The table that takes changes by key: what it holds, and how little of itself it reads and writes to do so."""
 
+from dataclasses import replace
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -42,3 +44,27 @@ def test_small_upserts_neither_read_nor_shuffle_nor_rewrite_the_whole_table(tabl
     assert len({file.split("/")[-2] for file in found.inputFiles()}) == 1
     assert "Exchange hashpartitioning" not in table.read()._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(table.read().groupBy("value").count(), [(0, 9_999), (3, 1)])
+
+
+def test_the_buckets_grow_in_number_with_the_rows(table):
+    spark, table = table.folder.spark, replace(table, n_buckets=2, rows_per_bucket=100)
+    expected, upserted = {}, []
+    for value, keys in enumerate([range(150), range(100, 400), range(300, 1_500), range(5)]):
+        changes = dict.fromkeys(keys, value)
+        table.upsert(frame(spark, changes.items(), SCHEMA))
+        expected |= changes
+        upserted += changes.items() if value else []
+        assert_same_rows(table.read(), expected.items())
+        found = table.lookup(frame(spark, [(120,)], "id bigint"))
+        assert_same_rows(found, [(120, expected[120])])
+        assert spark.read.parquet(*found.inputFiles()).count() <= 100
+    assert_same_rows(table.lookup(spark.range(2_000)), expected.items())
+    assert_same_rows(table.changes_after("v000001"), upserted)
+
+
+def test_a_large_bucket_is_written_by_several_tasks(table, tmp_path):
+    spark, table = table.folder.spark, replace(table, n_buckets=1)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    table.upsert(spark.range(0, 100_000, 1, 8).selectExpr("id", "id AS value"))
+    assert len({file.name.split("-")[1] for file in tmp_path.rglob("*.parquet")}) > 1
+    assert table.read().count() == 100_000
