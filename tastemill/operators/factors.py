@@ -3,20 +3,22 @@
 The loss is that of MLlib's ALS: squared error plus, for every rating, the penalty times the squared sizes of its
 two vectors. The fit runs on ``rating_graph`` instead of MLlib because it has to keep 64-bit ids, spread a hot
 movie over several tasks, learn biases and drift jointly with the vectors, and carry a whole grid of settings
-through one series of shuffles.
+through one series of shuffles. Where many ratings meet a small catalog, it runs on ``user_blocks``, which gives the
+same models without shuffling the users' vectors.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import cache, partial
 from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tastemill.frames import concurrently, stack, totals
+from tastemill.frames import MAX_CONCURRENT_JOBS, concurrently, stack, totals
 from tastemill.functions.arrays import hashed_uniform
 from tastemill.functions.scores import array_of, dot, struct_of
 from tastemill.operators.rating_graph import (
@@ -31,6 +33,7 @@ from tastemill.operators.rating_graph import (
     place_ratings,
     rating_graph,
 )
+from tastemill.operators.user_blocks import UserBlocks, suits, tasks_per_pass
 from tastemill.reporting import report
 from tastemill.workspace import checkpointed, staged
 
@@ -39,6 +42,8 @@ SEED = 45
 ROUNDS_PER_CHECKPOINT = 3
 BATCH_RATINGS = 4096
 MAX_GROUP_WIDTH = 256
+MAX_BROADCAST_BYTES = 40_000_000
+ROW_OVERHEAD_BYTES = 100
 
 # In place of a number of rounds: go on until a round lowers no loss by more than this share.
 UNTIL_SETTLED = None
@@ -122,6 +127,9 @@ def _estimate(settings: FactorSettings) -> str:
 
 
 def _attach(pairs: DataFrame, users: DataFrame, movies: DataFrame, *keys: str) -> DataFrame:
+    """A small catalog is broadcast, or every pair would take its user's vector through a shuffle by movie."""
+    if totals(movies, n=f"coalesce(sum(4 * size(factors) + {ROW_OVERHEAD_BYTES}), 0)")["n"] <= MAX_BROADCAST_BYTES:
+        movies = F.broadcast(movies)
     for side, table in (("user", users), ("movie", movies)):
         learned = table.selectExpr(*keys, f"entity_id AS {side}_id", f"struct(bias, factors, drift) AS learned_{side}")
         pairs = pairs.join(learned, [*keys, f"{side}_id"], "left")
@@ -154,10 +162,18 @@ def fit_factor_grid(
     column_of = {sql: f"input_{i}" for i, sql in enumerate(expressions)}
     groups = _in_groups([replace(s, target=column_of[s.target], drift=column_of.get(s.drift)) for s in grid])
     placement = place_ratings(train, max(_width(group.values()) for group in groups), max_block_ratings)
-    graph = rating_graph(placement, {name: f"FLOAT({sql})" for sql, name in column_of.items()})
+    columns = {name: f"FLOAT({sql})" for sql, name in column_of.items()}
+
+    sizes = [_equation_size(settings.width("movie")) for settings in grid]
+    n_tasks = tasks_per_pass(placement, min(sizes.count(max(sizes)), MAX_CONCURRENT_JOBS))
+    sums_are_smaller = 8 * n_tasks * placement.n_movies * sum(sizes) <= 4 * placement.n_ratings * _width(grid)
+    if sums_are_smaller and suits(placement, max(settings.width("movie") for settings in grid), max(sizes)):
+        alternate = partial(_alternate_in_place, UserBlocks.build(placement, columns, n_tasks))
+    else:
+        alternate = partial(_alternate, rating_graph(placement, columns))
 
     spark = train.sparkSession
-    fitted = concurrently(spark, [partial(_alternate, graph, group, rounds, seed) for group in groups])
+    fitted = concurrently(spark, [partial(alternate, group, rounds, seed) for group in groups])
     return FactorGrid(grid, *concurrently(spark, [partial(staged, stack(tables)) for tables in zip(*fitted)]))
 
 
@@ -173,7 +189,7 @@ def solve_side(ratings: DataFrame, side: str, partners: DataFrame, settings: Fac
     step = _LeastSquares([replace(settings, target="target", drift=settings.drift and "phase")], side).step()
     parcels = as_parcels(placement.routes(side).join(vectors, "entity"))
     solved = rating_graph(placement, columns, [side]).update(side, step, parcels, keep=True)
-    return staged(_by_setting(kept(solved), {0: settings}, side).drop("setting"))
+    return staged(_by_setting(as_rows(kept(solved), "float"), {0: settings}, side).drop("setting"))
 
 
 def _width(grid: Iterable[FactorSettings]) -> int:
@@ -204,11 +220,38 @@ def _alternate(
             movies = checkpointed(movies)
         if measures:
             earlier, losses = losses, _losses(kept(movies), len(grid))
-            report("factor losses", {f"round_{round_no}": losses.tolist()})
-            is_last = not any((earlier - losses) / ROUNDS_PER_CHECKPOINT > SETTLED_GAIN * abs(losses))
+            is_last = _has_settled(round_no, earlier, losses)
         users = graph.update("user", steps["user"], movies, keep=is_last)
         if is_last:
-            return _by_setting(checkpointed(kept(users)), group, "user"), _by_setting(kept(movies), group, "movie")
+            users, movies = as_rows(checkpointed(kept(users)), "float"), as_rows(kept(movies), "float")
+            return _by_setting(users, group, "user"), _by_setting(movies, group, "movie")
+
+
+def _alternate_in_place(
+    blocks: UserBlocks, group: dict[int, FactorSettings], rounds: int | None, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """As ``_alternate``. The settings run side by side, so a task holds the sums of only one of them."""
+    steps = {i: [_LeastSquares([s], side).step() for side in ("user", "movie")] for i, s in group.items()}
+    movies = {i: partial(_starting_users, [settings], seed) for i, settings in group.items()}
+    stride, losses = rounds or ROUNDS_PER_CHECKPOINT, np.inf
+
+    def advance(i: int) -> None:
+        for _ in range(stride):
+            movies[i] = blocks.next_movies(*steps[i], movies[i])
+
+    for round_no in count(stride, stride):
+        concurrently(blocks.blocks.sparkSession, [partial(advance, i) for i in group])
+        earlier, losses = losses, np.array([solved[:, -1].sum(dtype=np.float64) for solved in movies.values()])
+        if round_no == rounds or _has_settled(round_no, earlier, losses):
+            return (
+                stack(_by_setting(blocks.user_rows(steps[i][0], movies[i]), {i: group[i]}, "user") for i in group),
+                stack(staged(_by_setting(blocks.movie_rows(movies[i]), {i: group[i]}, "movie")) for i in group),
+            )
+
+
+def _has_settled(round_no: int, earlier: np.ndarray, losses: np.ndarray) -> bool:
+    report("factor losses", {f"round_{round_no}": losses.tolist()})
+    return not any((earlier - losses) / ROUNDS_PER_CHECKPOINT > SETTLED_GAIN * abs(losses))
 
 
 def _losses(solved: DataFrame, n_settings: int) -> np.ndarray:
@@ -227,7 +270,7 @@ def _starting_users(grid: Sequence[FactorSettings], seed: int, ids: np.ndarray)
 
 
 def _by_setting(solved: DataFrame, group: dict[int, FactorSettings], side: str) -> DataFrame:
-    """Cut kept vectors, in which the numbered models lie side by side, into a row per model."""
+    """Cut rows of vectors, in which the numbered models lie side by side, into a row per model."""
     models, first = [], 0
     for i, settings in group.items():
         start, end = first + settings.biased, first + settings.width(side)
@@ -240,7 +283,7 @@ def _by_setting(solved: DataFrame, group: dict[int, FactorSettings], side: str)
             )
         )
         first = end
-    return as_rows(solved, "float").selectExpr("entity AS entity_id", "n_ratings", f"inline({array_of(models)})")
+    return solved.selectExpr("entity AS entity_id", "n_ratings", f"inline({array_of(models)})")
 
 
 @dataclass(frozen=True)
@@ -267,16 +310,16 @@ class _LeastSquares:
         sums = np.empty((len(block.starts), sum(self._equation_sizes())))
         problems = list(self._problems(block))
         for entities, positions in similar_batches(block):
-            sums[entities] = np.hstack([each.equations(positions).reshape(len(entities), -1) for each in problems])
+            sums[entities] = np.hstack([_upper_half(each.equations(positions)) for each in problems])
         return sums
 
     def finish(self, sums: np.ndarray) -> np.ndarray:
         parts = np.split(sums, np.cumsum(self._equation_sizes())[:-1], axis=1)
-        shaped = (part.reshape(len(sums), s.width(self.side) + 1, -1) for part, s in zip(parts, self.grid))
+        shaped = (_mirrored(part, s.width(self.side) + 1) for part, s in zip(parts, self.grid))
         return _side_by_side(map(_solve_equations, shaped))
 
     def _equation_sizes(self) -> list[int]:
-        return [(s.width(self.side) + 1) ** 2 for s in self.grid]
+        return [_equation_size(s.width(self.side)) for s in self.grid]
 
     def _problems(self, block: Block) -> Iterator["_Problem"]:
         first = 0
@@ -299,7 +342,7 @@ class _Problem:
             return _solve_equations(self.equations(positions))
         # With fewer ratings than unknowns, the equivalent system in one unknown per rating is the smaller one.
         x, y, ridge, partner_penalty = self._design(positions)
-        weights = np.linalg.solve(x @ x.mT + ridge * np.eye(positions.shape[1]), y)
+        weights = np.linalg.solve(_with_ridge(x @ x.mT, ridge), y)
         return (weights.mT @ x)[:, 0], (ridge * weights.mT @ y)[:, 0] + partner_penalty
 
     def equations(self, positions: np.ndarray) -> np.ndarray:
@@ -311,19 +354,15 @@ class _Problem:
         total = np.zeros((len(positions), width + 1, width + 1))
         for first in range(0, positions.shape[1], BATCH_RATINGS):
             x, y, ridge, partner_penalty = self._design(positions[:, first : first + BATCH_RATINGS])
-            total[:, :-1, :-1] += x.mT @ x + ridge * np.eye(width)
+            total[:, :-1, :-1] += _with_ridge(x.mT @ x, ridge)
             total[:, :-1, -1:] += x.mT @ y
             total[:, -1, -1:] += (y * y).sum(axis=1) + partner_penalty
         return total
 
-    @cached_property
-    def _partner_penalties(self) -> np.ndarray:
-        return self.settings.penalty * np.square(self.block.vectors).sum(axis=1)
-
     def _design(self, positions: np.ndarray) -> tuple[np.ndarray, ...]:
         settings, block = self.settings, self.block
-        partners = block.partner[positions]
-        x = block.vectors[partners].astype(np.float64)
+        partners = block.vectors[block.partner[positions]]
+        x = partners.astype(np.float64)
         y = block.columns[settings.target][positions].astype(np.float64)
         if settings.biased:
             y -= x[..., 0]
@@ -338,7 +377,33 @@ class _Problem:
         unused = (positions < 0) | np.isnan(y)
         x[unused] = y[unused] = 0
         ridge = settings.penalty * (~unused).sum(axis=1)[:, None, None] + LEAST_RIDGE
-        return x, y[..., None], ridge, (self._partner_penalties[partners] * ~unused).sum(axis=1, keepdims=True)
+        partner_penalties = settings.penalty * np.einsum("ijk,ijk->ij", partners, partners)
+        return x, y[..., None], ridge, (partner_penalties * ~unused).sum(axis=1, keepdims=True)
+
+
+def _with_ridge(squares: np.ndarray, ridge: np.ndarray) -> np.ndarray:
+    np.einsum("ijj->ij", squares)[:] += ridge[:, 0]
+    return squares
+
+
+def _equation_size(width: int) -> int:
+    """Bordered equations are symmetric, so only their upper half is added up and sent."""
+    return (width + 1) * (width + 2) // 2
+
+
+@cache
+def _upper_cells(size: int) -> np.ndarray:
+    return np.ravel_multi_index(np.triu_indices(size), (size, size))
+
+
+def _upper_half(equations: np.ndarray) -> np.ndarray:
+    return equations.reshape(len(equations), -1).take(_upper_cells(equations.shape[1]), axis=1)
+
+
+def _mirrored(halves: np.ndarray, size: int) -> np.ndarray:
+    (row, column), source = np.triu_indices(size), np.empty((size, size), dtype=np.intp)
+    source[row, column] = source[column, row] = np.arange(len(row))
+    return halves.take(source, axis=1)
 
 
 def _solve_equations(equations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

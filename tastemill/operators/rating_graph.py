@@ -206,6 +206,8 @@ class Placement(NamedTuple):
     ratings: DataFrame
     n_blocks: int
     salted: set[str]
+    n_ratings: int
+    n_movies: int
 
     def routes(self, side: str) -> DataFrame:
         """Each ``block`` of a side with every partner ``entity`` whose vector it needs."""
@@ -220,6 +222,7 @@ def place_ratings(ratings: DataFrame, width: int, max_block_ratings: int = MAX_B
     size = totals(
         degrees,
         n_ratings="coalesce(sum(n) DIV 2, 0)",
+        n_movies="count_if(NOT is_user)",
         larger_side="greatest(count_if(is_user), count_if(NOT is_user))",
         **{side: f"coalesce(max(IF({is_side[side]}, n, 0)), 0)" for side in PARTNER},
     )
@@ -238,7 +241,7 @@ def place_ratings(ratings: DataFrame, width: int, max_block_ratings: int = MAX_B
             n_pieces = f"least(coalesce(ceil(8 * n / {hot_above}), 1), {n_blocks})"
         block = f"(pmod(xxhash64({side}_id), {n_blocks}) + pmod(hash({partner}_id), {n_pieces})) % {n_blocks}"
         ratings = ratings.selectExpr(*columns, f"INT({block}) AS {side}_block", f"{n_pieces} > 1 AS {side}_salted")
-    return Placement(ratings, n_blocks, salted)
+    return Placement(ratings, n_blocks, salted, size["n_ratings"], size["n_movies"])
 
 
 def rating_graph(placement: Placement, columns: Mapping[str, str], sides: Iterable[str] = PARTNER) -> RatingGraph:

@@ -65,10 +65,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """
     shared_folder(rows.sparkSession)
     saved = rows.checkpoint()
+    release_shuffles(rows)
+    return saved
+
+
+def release_shuffles(rows: DataFrame) -> None:
+    """Let Spark drop the shuffle files from which ``rows`` have just been computed."""
     # Python has no public way to this. Where it fails, Spark's garbage collection releases the files later.
     with suppress(Py4JError, AttributeError):
         rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
-    return saved
 
 
 def staged(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.recommendation import ALS
 
 from tastemill.functions.arrays import hashed_uniform
-from tastemill.operators import factors
+from tastemill.operators import factors, user_blocks
 from tastemill.operators.catalog_search import best_items
 from tastemill.operators.drift import AUDIENCE_PRIOR, choice_model
 from tastemill.operators.factors import SEED, SETTLED_GAIN, UNTIL_SETTLED, FactorSettings, fit_factor_grid, fit_factors
@@ -30,6 +30,17 @@ def ratings(odd_dir):
     return table.assign(centred=(table.rating - 3.0).where(~table.is_test), phase=table.fold / 4 - 0.5)
 
 
+@pytest.fixture(scope="module")
+def crowd(spark):
+    """Many users on a dozen movies, and one more movie whose only rating lacks the second target."""
+    rng = np.random.default_rng(7)
+    cells = [(movie, user) for user in [*range(300), -3, 2**40] for movie in range(12) if rng.random() < 0.4]
+    stars = rng.integers(1, 6, len(cells)).tolist()
+    rows = [(*cells[i], rating, rating - 3.0 if i % 5 else None, i % 3 - 1) for i, rating in enumerate(stars)]
+    schema = "movie_id bigint, user_id bigint, rating tinyint, centred double, phase double"
+    return frame(spark, [*rows, (2**41, 1, 4, None, 0)], schema)
+
+
 def alternate(ratings, settings):
     """Alternating least squares, one entity at a time. Each gets its bias, its vector and its drift."""
     rank, users = settings.rank, ratings.user_id.unique()
@@ -65,6 +76,18 @@ def test_a_grid_equals_plain_alternating_least_squares(spark, ratings, monkeypat
         assert_same_rows(model.movies.select("entity_id", "n_ratings"), ratings.movie_id.value_counts().items())
 
 
+@pytest.mark.parametrize("rounds", [ROUNDS, UNTIL_SETTLED])
+def test_a_small_catalog_gives_the_same_models_without_shuffling_user_vectors(spark, crowd, monkeypatch, rounds):
+    expected = fit_factor_grid(crowd, GRID, rounds)
+    monkeypatch.setattr(user_blocks, "BLOCK_RATINGS", 150)
+    monkeypatch.setattr(factors, "tasks_per_pass", lambda *_: 2)
+    monkeypatch.setattr(factors, "rating_graph", Mock(side_effect=AssertionError("user vectors are shuffled")))
+    found = fit_factor_grid(crowd, GRID, rounds)
+    numbers = ("setting", "entity_id", "n_ratings", "posexplode(concat(array(bias), factors, drift))")
+    assert_same_rows(found.users.selectExpr(*numbers), expected.users.selectExpr(*numbers), 1e-4)
+    assert_same_rows(found.movies.selectExpr(*numbers), expected.movies.selectExpr(*numbers), 1e-4)
+
+
 def test_the_loss_is_that_of_mllib(spark, ratings):
     coded = pd.DataFrame({name: pd.factorize(ratings[name])[0] for name in ("movie_id", "user_id")})
     rows = spark.createDataFrame(coded.assign(rating=ratings.rating))
