@@ -1,7 +1,8 @@
 """A few numbers per movie, for iterative methods that keep multiplying them by ``AᵀA``.
 
 ``A`` is a sparse user-by-movie matrix. The numbers stay in a DataFrame and a product runs on ``rating_graph``, so
-neither the users nor the movies have to fit one machine.
+neither the users nor the movies have to fit one machine. With a small catalog it runs on ``user_blocks``, which
+shuffles no numbers of users.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tastemill.functions.arrays import expand_ranges, to_lists, to_numpy
+from tastemill.functions.arrays import to_lists, to_numpy
+from tastemill.operators.factors import BATCH_RATINGS, similar_batches
 from tastemill.operators.rating_graph import (
     Block,
     RatingGraph,
@@ -24,15 +26,16 @@ from tastemill.operators.rating_graph import (
     rating_graph,
 )
 from tastemill.operators.statistics import inner_products
+from tastemill.operators.user_blocks import UserBlocks, suits, tasks_per_pass
 from tastemill.workspace import checkpointed, staged
 
 
 @dataclass(frozen=True)
 class MovieMatrix:
-    """The ``vector`` of each movie as ``rows``, with the blocks of ``A`` and the ``routes`` to them."""
+    """The ``vector`` of each movie as ``rows``, with the blocks of ``A`` and, for a graph, the ``routes`` to them."""
 
-    graph: RatingGraph
-    routes: DataFrame
+    layout: RatingGraph | UserBlocks
+    routes: DataFrame | None
     rows: DataFrame
 
     @classmethod
@@ -40,6 +43,8 @@ class MovieMatrix:
         """``A`` holds the ``value`` of stored ``cells``, and no product will have more than ``width`` columns."""
         placement = place_ratings(cells, 2 * width)
         rows = checkpointed(movies.selectExpr("movie_id AS entity", "vector"))
+        if suits(placement, width, width):
+            return cls(UserBlocks.build(placement, {"value": "value"}, tasks_per_pass(placement)), None, rows)
         return cls(rating_graph(placement, {"value": "value"}), staged(placement.routes("user")), rows)
 
     def map(self, change: Callable[[np.ndarray], np.ndarray]) -> Self:
@@ -57,20 +62,26 @@ class MovieMatrix:
 
     def with_product(self, n_columns: int) -> Self:
         """Append ``AᵀA`` times the last columns."""
-        step = Step(_weighted_sums, _weighted_sums, np.asarray)
-        parcels = as_parcels(self.routes.join(self._last(n_columns).hint("merge"), "entity"))
-        users = self.graph.update("user", step, parcels)
-        product = as_rows(kept(self.graph.update("movie", step, users, keep=True)), "double")
+        product = self._product(self._last(n_columns))
         both = self.rows.hint("merge").join(product.selectExpr("entity", "vector AS product"), "entity")
         return replace(self, rows=checkpointed(both.selectExpr("entity", "concat(vector, product) AS vector")))
 
+    def _product(self, movies: DataFrame) -> DataFrame:
+        step = Step(_weighted_sums, _weighted_sums, np.asarray)
+        if isinstance(self.layout, UserBlocks):
+            vectors = to_numpy(movies.toArrow().sort_by("entity")["vector"])
+            return self.layout.movie_rows(self.layout.next_movies(step, step, vectors))
+        users = self.layout.update("user", step, as_parcels(self.routes.join(movies.hint("merge"), "entity")))
+        return as_rows(kept(self.layout.update("movie", step, users, keep=True)), "double")
+
     def _last(self, n_columns: int) -> DataFrame:
         return self.rows.selectExpr("entity", f"slice(vector, {-n_columns}, {n_columns}) AS vector")
 
 
 def _weighted_sums(block: Block) -> np.ndarray:
-    ratings = expand_ranges(block.starts, block.counts)
-    entity = np.repeat(np.arange(len(block.counts)), block.counts)
-    value, partner = block.columns["value"][ratings], block.partner[ratings]
-    sums = [np.bincount(entity, value * column[partner], len(block.counts)) for column in block.vectors.T]
-    return np.array(sums, dtype=np.float64).T
+    sums = np.zeros((len(block.counts), block.vectors.shape[1]))
+    for entities, positions in similar_batches(block):
+        for some in np.hsplit(positions, range(BATCH_RATINGS, positions.shape[1], BATCH_RATINGS)):
+            values = block.columns["value"][some] * (some >= 0)
+            sums[entities] += (values[:, None] @ block.vectors[block.partner[some]])[:, 0]
+    return sums
