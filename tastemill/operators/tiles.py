@@ -31,7 +31,10 @@ MAX_PARTITIONS = 100_000
 
 @dataclass(frozen=True)
 class TileLimits:
-    """What one task may hold and do. A feature with more than ``crowd`` right entities is crowded."""
+    """What one task may hold.
+
+    A feature with more than ``crowd`` right entities is crowded, and so many ``matches`` in crowds are worth avoiding.
+    """
 
     left_entries: int = 1_000_000
     right_entries: int = 6_000_000
@@ -156,7 +159,11 @@ def _read_tile(rows: pa.Table, left_columns: list[str], right_columns: list[str]
 
 
 def tile_up(left: DataFrame, right: DataFrame, limits: TileLimits = DEFAULT_LIMITS) -> Tiling:
-    """Measure two stored sets of vectors and choose tiles for them. No column may hold nulls."""
+    """Measure two stored sets of vectors and choose tiles for them. No column may hold nulls.
+
+    Each block gets its own copy of the right entries that it needs, so there are only as many as memory and cores
+    call for. A tile works through its matches in chunks, however many they are.
+    """
     ends = stack(
         [
             left.selectExpr("stack(2, true, entity, false, feature) AS (is_entity, id)", "true AS is_left"),
@@ -182,7 +189,6 @@ def tile_up(left: DataFrame, right: DataFrame, limits: TileLimits = DEFAULT_LIMI
     )
     reach_of_block = max(min(size["n_right"], size["n_matches"] / n_blocks), size["longest_posting"], 1)
     n_shards = math.ceil(reach_of_block / limits.right_entries)
-    n_blocks = max(n_blocks, task_count(spark, size["n_matches"] / n_shards, MIN_TILE_MATCHES, limits.matches))
 
     short, long = left, None
     if size["longest_vector"] > limits.left_entries:
