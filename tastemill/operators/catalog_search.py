@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tastemill.frames import derive, stack, stack_for_arrow, task_count, totals
+from tastemill.frames import broadcast_if_small, derive, stack, stack_for_arrow, task_count, totals
 from tastemill.functions.arrays import best_in_runs, positions_in, to_numpy
 from tastemill.functions.scores import TIE_MARGIN, array_of, dot, highest_first, literal
 from tastemill.operators.ordering import number_rows, top_k
@@ -46,7 +46,8 @@ def best_of_chart(users: DataFrame, items: DataFrame, known: DataFrame, k: int)
     places = stretches.selectExpr(
         "user_id", f"explode(sequence(first, least(first + {PLACES_PER_ARRAY - 1}, {last}))) AS chart_place"
     )
-    unknown = places.join(staged_for_lookup(chart), "chart_place").join(known, ["user_id", "item_id"], "left_anti")
+    charted = places.join(staged_for_lookup(chart), "chart_place")
+    unknown = charted.join(known.hint("merge"), ["user_id", "item_id"], "left_anti")
     return top_k(unknown, ["user_id"], ["chart_place"], k).select("user_id", "place", "item_id", "score")
 
 
@@ -65,7 +66,7 @@ def best_items(
 
     items = number_rows(derive(items, length=_LENGTH), ["-length", "item_id"], "position")
     items = staged(derive(items, shard=f"position DIV {items_per_shard}"))
-    known = staged(known.join(items.select("item_id", "shard"), "item_id"))
+    known = staged(known.join(broadcast_if_small(items.select("item_id", "shard"), size["n_items"]), "item_id"))
     leading = staged(_search(derive(users, shard="0L"), items, known, k, n_blocks, range(1)))
 
     longest = items.where(f"position % {items_per_shard} = 0 AND shard > 0").select("length").collect()

@@ -120,10 +120,11 @@ def catalog_list_metrics(lists: DataFrame, relevant: DataFrame, ks: Sequence[int
     """Hold the first ``k`` places of stored lists against the ``relevant`` movies of their users, for each k.
 
     Precision divides by k even for a shorter list. It and recall cover the ``n_users`` who have a relevant movie,
-    while ``n_recommended`` counts the movies on anybody's list.
+    while ``n_recommended`` counts the movies on anybody's list. Lists that are much alike take so little room on disk
+    that Spark would broadcast millions of rows, so the join is told to shuffle.
     """
     users = summarize(
-        relevant.join(lists, ["user_id", "movie_id"], "left"),
+        relevant.join(lists.hint("merge"), ["user_id", "movie_id"], "left"),
         ["user_id"],
         n_relevant="count(*)",
         found=array_of(f"count_if(place <= {k})" for k in ks),
