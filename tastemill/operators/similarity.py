@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tastemill.frames import stack, summarize
+from tastemill.operators.pair_matrix import PairMatrix
 from tastemill.operators.tiles import DEFAULT_LIMITS, Matches, Tile, TileLimits, Tiling, tile_up
 
 # What one shared feature, with the left value x and the right value y, adds to each sum.
@@ -98,6 +99,11 @@ def pair_sums(tiling: Tiling, names: Sequence[str], ordered: bool = False) -> Da
 
 def rating_similarities(vectors: DataFrame, limits: TileLimits = DEFAULT_LIMITS) -> DataFrame:
     """``n_common`` and all measures for each pair of stored rating vectors that share a feature."""
-    sums = pair_sums(tile_up(vectors, vectors, limits), sums_for(MEASURES), ordered=True)
+    names = sums_for(MEASURES)
+    if matrix := PairMatrix.of(vectors):
+        sums = matrix.pair_sums({name: TERMS[name] for name in names}, pair_schema(names))
+    else:
+        sums = pair_sums(tile_up(vectors, vectors, limits), names, ordered=True)
+    pair = "least(entity, other) AS entity", "greatest(entity, other) AS other"
     formulas = (f"{measure.sql} AS {name}" for name, measure in MEASURES.items())
-    return sums.selectExpr("entity", "other", "BIGINT(n_common) AS n_common", *formulas)
+    return sums.selectExpr(*pair, "BIGINT(n_common) AS n_common", *formulas)
