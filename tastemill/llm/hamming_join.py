@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tastemill.frames import derive, lookup, stack, summarize, task_count
 from tastemill.llm.components import connected_components
-from tastemill.llm.pair_tiles import link_labels, tiles_across_labels
+from tastemill.llm.pair_tiles import link_labels, tiles_of_overlapping_groups
 from tastemill.workspace import staged
 
 MAX_LENGTH = 128
@@ -116,6 +116,6 @@ class MultiIndex:
         members = self.entries.join(hubs, "id", "left").selectExpr(
             "bucket AS group_id", "id", "coalesce(hub, id) AS label", f"1D / {SIGNATURES_PER_BLOCK} AS weight"
         )
-        tiles = tiles_across_labels(staged(members)).join(self.signatures, "id")
-        links = staged(link_labels(tiles, "signature", within_radius))
+        tiles = (each.join(self.signatures, "id") for each in tiles_of_overlapping_groups(staged(members)))
+        links = staged(stack(link_labels(each, "signature", within_radius) for each in tiles))
         return connected_components(stack([links, hubs.selectExpr("id", "hub AS root")]))

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tastemill.frames import derive, stack, summarize
+from tastemill.frames import derive, lookup, stack, summarize
 from tastemill.llm.blocks import whole_groups
 from tastemill.llm.components import LINKS, as_stars, smallest_connected
 from tastemill.workspace import staged
@@ -23,6 +23,9 @@ from tastemill.workspace import staged
 TILE = ("group_id", "one", "other")
 ROWS_AT_A_TIME = 32
 
+# The least share of a label's members that a group must hold for its other members to meet the whole label instead.
+CROWD_SHARE = 0.25
+
 # From the payloads of a tile's members, a function that tells for two lists of places which pairs of them match.
 Matcher = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
@@ -61,6 +64,43 @@ def tiles_across_labels(members: DataFrame) -> DataFrame:
     )
 
 
+def tiles_of_overlapping_groups(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """As ``tiles_across_labels``, in two sets of tiles, for stored members of whom each may be in many groups.
+
+    A crowd with one label fills many groups, beside much the same few strangers. It is taken out of these groups, and
+    each stranger meets it once, however many of them they share.
+    """
+    shares = summarize(members, ["group_id", "label"], n="count(*)")
+    groups = summarize(shares, ["group_id"], total="sum(n)", most="max(n)", crowd="max_by(label, n)")
+    everybody = staged(members.select("id", "label", "weight").distinct())
+    sizes = summarize(everybody, ["label AS crowd"], size="count(*)")
+    crowded = groups.where("most < total AND 2 * most > total").join(sizes, "crowd")
+    crowded = staged(crowded.where(f"most >= {CROWD_SHARE} * size").select("group_id", "crowd"))
+
+    rest = staged(members.join(crowded.withColumnRenamed("crowd", "label"), ["group_id", "label"], "left_anti"))
+    strangers = rest.join(crowded, "group_id").select("crowd", *everybody.columns).distinct()
+    crowds = derive(everybody, crowd="label").join(crowded, "crowd", "left_semi")
+    return tiles_across_labels(rest), _tiles_against_crowds(staged(stack([strangers, crowds])))
+
+
+def _tiles_against_crowds(members: DataFrame) -> DataFrame:
+    """Tiles in which those whose label is their ``crowd`` meet the others who come with it, and nobody else meets."""
+    layouts = summarize(
+        members,
+        ["crowd"],
+        n_outside="ceil(sum(IF(label = crowd, 0, weight)))",
+        n_inside="ceil(sum(IF(label = crowd, weight, 0)))",
+    )
+    inside, outside = "sequence(n_outside, n_outside + n_inside - 1)", "sequence(0, n_outside - 1)"
+    dealt = derive(
+        lookup(members, layouts, "crowd"),
+        block="IF(label = crowd, n_outside + pmod(xxhash64(id), n_inside), pmod(xxhash64(id), n_outside))",
+        partner=f"explode(IF(label = crowd, {outside}, {inside}))",
+    )
+    tiles = derive(dealt, group_id="crowd", one="least(block, partner)", other="greatest(block, partner)")
+    return tiles.select(*TILE, "block", "id", "label")
+
+
 def link_labels(tiles: DataFrame, payload: str, matcher: Matcher) -> DataFrame:
     """Links that connect two labels if a chain of matches in the tiles does."""
 

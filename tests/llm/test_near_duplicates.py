@@ -9,7 +9,7 @@ from tastemill.llm import components, hamming_join, near_duplicates
 from tastemill.llm.components import LINKS, connected_components
 from tastemill.llm.hamming_join import Chunking, MultiIndex
 from tastemill.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicate_groups
-from tastemill.llm.pair_tiles import TILE, tiles_across_labels
+from tastemill.llm.pair_tiles import TILE, tiles_across_labels, tiles_of_overlapping_groups
 from tastemill.llm.shingles import ShingleSets
 from tests.llm.samples import ODD_TEXTS, by_id, documents, frame, lowered_words, prose
 
@@ -76,6 +76,18 @@ def test_a_mostly_connected_group_makes_few_and_small_tiles(spark):
     assert max(sizes) < 150 and sum(sizes) < 6_000
 
 
+def test_a_crowd_in_many_groups_is_tiled_once_and_still_meets_every_stranger(spark):
+    cells = spark.range(20 * 103).selectExpr("id DIV 103 AS group_id", "id % 103 AS id")
+    members = cells.selectExpr("*", "IF(id < 3, id, 3) AS label", "0.01D AS weight")
+    n_rows, met = 0, set()
+    for tiles in (each.toPandas() for each in tiles_of_overlapping_groups(members)):
+        n_rows += len(tiles)
+        for (_, one, other), tile in tiles.groupby(list(TILE)):
+            met |= {(a, b) for a in tile.id[tile.block == one] for b in tile.id[tile.block == other]}
+    assert met >= {(stranger, other) for stranger in range(3) for other in range(103)}
+    assert n_rows < 200
+
+
 def test_groups_match_brute_force_in_crowds_around_the_threshold(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TEXTS_PER_BLOCK", 16)
     monkeypatch.setattr(hamming_join, "SIGNATURES_PER_BLOCK", 16)
