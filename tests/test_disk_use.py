@@ -13,6 +13,8 @@ from tastemill.workspace import staged
 
 LONG_JOBS = [
     "final_blend_report",
+    "biased_factor_cross_validation",
+    "factor_model_comparison",
 ]
 
 

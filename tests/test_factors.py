@@ -88,6 +88,23 @@ def test_a_small_catalog_gives_the_same_models_without_shuffling_user_vectors(sp
     assert_same_rows(found.movies.selectExpr(*numbers), expected.movies.selectExpr(*numbers), 1e-4)
 
 
+@pytest.fixture(scope="module")
+def grid_trials(crowd):
+    """A fitted grid, pairs for its settings and for some that it lacks, and their predictions."""
+    models = fit_factor_grid(crowd, GRID, rounds=1)
+    trials = crowd.where("user_id < 9").selectExpr("*", "explode(array(0, 1, 2, 3, -1, NULL)) AS setting")
+    return models, trials, tuples(models.predict(trials, "estimate", base="3"))
+
+
+def test_catalogs_too_large_to_broadcast_together_are_broadcast_in_turns(grid_trials, monkeypatch):
+    models, trials, expected = grid_trials
+    broadcast = Mock(wraps=factors.F.broadcast)
+    monkeypatch.setattr(factors.F, "broadcast", broadcast)
+    monkeypatch.setattr(factors, "MAX_BROADCAST_BYTES", 3500)
+    assert_same_rows(models.predict(trials, "estimate", base="3"), expected)
+    assert [call.args[0].count() for call in broadcast.call_args_list] == [26, 13]
+
+
 def test_the_loss_is_that_of_mllib(spark, ratings):
     coded = pd.DataFrame({name: pd.factorize(ratings[name])[0] for name in ("movie_id", "user_id")})
     rows = spark.createDataFrame(coded.assign(rating=ratings.rating))
