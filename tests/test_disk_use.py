@@ -1,20 +1,23 @@
 """Jobs of many steps give back the disk space of a step once they are done with it."""
 
 import time
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tastemill.cli import jobs
 from tastemill.frames import totals
-from tastemill.plans import inputs
+from tastemill.operators.factors import fit_factor_grid
+from tastemill.plans import inputs, tuning
 from tastemill.session import SHUFFLE_CLEANUP_SETTING, drops_shuffles
-from tastemill.workspace import staged
+from tastemill.workspace import shared_folder, staged
 
 LONG_JOBS = [
     "final_blend_report",
     "biased_factor_cross_validation",
     "factor_model_comparison",
+    "sweep_and_blend",
 ]
 
 
@@ -23,6 +26,10 @@ def shuffle_files(spark):
     return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
 
 
+def staged_tables(spark):
+    return set(Path(shared_folder(spark).removeprefix("file:")).glob("staged-*"))
+
+
 def test_shuffle_files_go_as_soon_as_their_action_ends(spark):
     earlier = shuffle_files(spark)
 
@@ -54,3 +61,12 @@ def test_long_jobs_drop_shuffles_and_leave_the_session_as_it_was(spark, odd_dir,
     with pytest.raises(InterruptedError, match=chosen or "true"):
         jobs()[name](session, odd_dir)
     assert session.conf.get(SHUFFLE_CLEANUP_SETTING, None) == chosen
+
+
+def test_a_sweep_keeps_only_the_vectors_of_its_winner(spark, monkeypatch):
+    monkeypatch.setattr(tuning, "fit_factor_grid", partial(fit_factor_grid, rounds=1))
+    cells = spark.range(20).selectExpr("id % 4 AS movie_id", "id % 5 AS user_id", "1 + id % 3 AS rating")
+    rows, earlier = cells.selectExpr("*", "2D AS bias_pred", "rating - 2D AS residual"), staged_tables(spark)
+    winner = tuning._sweep_factors(rows, rows).model
+    assert (winner.movies.count(), winner.users.count()) == (4, 5)
+    assert sorted(spark.read.parquet(str(table)).count() for table in staged_tables(spark) - earlier) == [4, 5]

@@ -105,6 +105,15 @@ def test_catalogs_too_large_to_broadcast_together_are_broadcast_in_turns(grid_tr
     assert [call.args[0].count() for call in broadcast.call_args_list] == [26, 13]
 
 
+def test_many_users_are_shuffled_for_one_setting_at_a_time(grid_trials, monkeypatch):
+    models, trials, expected = grid_trials
+    attach = Mock(wraps=factors._attach)
+    monkeypatch.setattr(factors, "_attach", attach)
+    monkeypatch.setattr(factors, "MAX_TURN_USER_BYTES", 1000)
+    assert_same_rows(models.predict(trials, "estimate", base="3"), expected)
+    assert [call.args[1].count() for call in attach.call_args_list] == [models.pick(0).users.count()] * 3
+
+
 def test_the_loss_is_that_of_mllib(spark, ratings):
     coded = pd.DataFrame({name: pd.factorize(ratings[name])[0] for name in ("movie_id", "user_id")})
     rows = spark.createDataFrame(coded.assign(rating=ratings.rating))
