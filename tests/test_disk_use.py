@@ -11,6 +11,8 @@ from tastemill.frames import totals
 from tastemill.operators.factors import fit_factor_grid
 from tastemill.plans import inputs, tuning
 from tastemill.session import SHUFFLE_CLEANUP_SETTING, drops_shuffles
+from tastemill.sources.folders import Location, new_version
+from tastemill.sources.models import REPORT_FILE
 from tastemill.workspace import shared_folder, staged
 
 LONG_JOBS = [
@@ -70,3 +72,17 @@ def test_a_sweep_keeps_only_the_vectors_of_its_winner(spark, monkeypatch):
     winner = tuning._sweep_factors(rows, rows).model
     assert (winner.movies.count(), winner.users.count()) == (4, 5)
     assert sorted(spark.read.parquet(str(table)).count() for table in staged_tables(spark) - earlier) == [4, 5]
+
+
+def test_the_tables_of_one_design_are_gone_before_the_next_is_swept(spark, odd_dir, tmp_path, monkeypatch):
+    earlier, n_tables = staged_tables(spark), []
+
+    def sweep(spark, data_dir, output_dir, design):
+        staged(spark.range(1))
+        n_tables.append(len(staged_tables(spark) - earlier))
+        with new_version(Location(spark, output_dir) / f"sweep_{design}") as version:
+            (version / REPORT_FILE).write_json({"split_mode": design})
+
+    monkeypatch.setattr(tuning, "sweep_and_blend", sweep)
+    assert tuning.sweep_design_comparison(spark, odd_dir, str(tmp_path)).count() == 2
+    assert n_tables == [1, 1] and staged_tables(spark) == earlier
