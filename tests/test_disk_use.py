@@ -20,6 +20,7 @@ LONG_JOBS = [
     "biased_factor_cross_validation",
     "factor_model_comparison",
     "sweep_and_blend",
+    "stored_split_scoreboard",
 ]
 
 
