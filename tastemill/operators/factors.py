@@ -46,6 +46,9 @@ MAX_BROADCAST_BYTES = 40_000_000
 MAX_TURN_USER_BYTES = 400_000_000
 ROW_OVERHEAD_BYTES = 100
 
+# Large blocks save traffic over many rounds. A single step gains little from them, and needs far more memory.
+SINGLE_STEP_BLOCK_RATINGS = 1_000_000
+
 # In place of a number of rounds: go on until a round lowers no loss by more than this share.
 UNTIL_SETTLED = None
 SETTLED_GAIN = 0.005
@@ -218,7 +221,7 @@ def solve_side(ratings: DataFrame, side: str, partners: DataFrame, settings: Fac
     )
     key = f"{PARTNER[side]}_id"
     usable = staged(ratings.join(vectors.withColumnRenamed("entity", key), key, "left_semi"))
-    placement = place_ratings(usable, settings.width("user"))
+    placement = place_ratings(usable, settings.width("user"), SINGLE_STEP_BLOCK_RATINGS)
     columns = {"target": f"FLOAT({settings.target})", "phase": f"FLOAT({settings.drift or 0})"}
     step = _LeastSquares([replace(settings, target="target", drift=settings.drift and "phase")], side).step()
     parcels = as_parcels(placement.routes(side).join(vectors, "entity"))

@@ -114,6 +114,16 @@ def test_many_users_are_shuffled_for_one_setting_at_a_time(grid_trials, monkeypa
     assert [call.args[1].count() for call in attach.call_args_list] == [models.pick(0).users.count()] * 3
 
 
+def test_one_side_is_solved_in_more_blocks_instead_of_larger_ones(crowd, grid_trials, monkeypatch):
+    model, graph = grid_trials[0].pick(0), Mock(wraps=factors.rating_graph)
+    monkeypatch.setattr(factors, "rating_graph", graph)
+    monkeypatch.setattr(factors, "SINGLE_STEP_BLOCK_RATINGS", 400)
+    solved = factors.solve_side(crowd, "user", model.movies, model.settings)
+    assert graph.call_args.args[0].n_blocks >= crowd.count() / 400
+    numbers = ("entity_id", "n_ratings", "posexplode(factors)")
+    assert_same_rows(solved.selectExpr(*numbers), model.users.selectExpr(*numbers), 1e-5)
+
+
 def test_the_loss_is_that_of_mllib(spark, ratings):
     coded = pd.DataFrame({name: pd.factorize(ratings[name])[0] for name in ("movie_id", "user_id")})
     rows = spark.createDataFrame(coded.assign(rating=ratings.rating))
