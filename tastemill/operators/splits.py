@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tastemill.frames import derive, lookup, summarize
+from tastemill.frames import derive, lookup, summarize, totals
 from tastemill.functions.scores import draw
 from tastemill.operators.cleaning import RATING_KEY, match_listed_pairs
 from tastemill.operators.ordering import over, running_total, top_k
@@ -19,6 +19,7 @@ HELD_OUT_ONE_IN = 5
 MAX_WINDOW_ROWS = 100_000
 
 _RATING_DRAW = draw("user_id", "movie_id")
+_WHOLE_WINDOW = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 @dataclass(frozen=True)
@@ -44,9 +45,18 @@ def split_by_list(stored: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def validate_on_recent(split: Split) -> DataFrame:
-    """Divide train into ``fit`` and ``validation``, the most recent ratings of each user who has enough."""
-    train = split.part("train")
-    recent = top_k(train, ["user_id"], ["-unix_date(rated_on)", "~movie_id"], RECENT_RATINGS)
+    """Divide train into ``fit`` and ``validation``, the most recent ratings of each user who has enough.
+
+    Nobody has more ratings than there are movies, so with a small catalog one shuffle by user does it all.
+    """
+    train, order = split.part("train"), ["-unix_date(rated_on)", "~movie_id"]
+    if totals(split.rows, n_movies="approx_count_distinct(movie_id)")["n_movies"] <= MAX_WINDOW_ROWS:
+        by = ["user_id", "split"]
+        chosen = f"""split = 'train' AND user_id IS NOT NULL AND movie_id IS NOT NULL
+                     AND row_number() {over(by, order)} <= {RECENT_RATINGS}
+                     AND count(*) {over(by, order, _WHOLE_WINDOW)} >= {RECENT_MIN_RATINGS}"""
+        return _with_validation(split.rows, chosen)
+    recent = top_k(train, ["user_id"], order, RECENT_RATINGS)
     active = summarize(train, ["user_id"], n_ratings="count(*)").where(f"n_ratings >= {RECENT_MIN_RATINGS}")
     chosen = recent.join(active, "user_id").select(*RATING_KEY, "place")
     return _with_validation(split.rows.join(chosen, RATING_KEY, "left"), "place IS NOT NULL").drop("place")
@@ -75,8 +85,8 @@ def hold_out_artists(core: Core, max_window_rows: int = MAX_WINDOW_ROWS) -> Data
     lot = draw("listener_id", "artist_id")
     by, order = ["listener_id"], [lot, "artist_id"]
     if core.most_artists <= max_window_rows:
-        whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        placed = derive(core.pairs, place=f"row_number() {over(by, order)}", n=f"count(*) {over(by, order, whole)}")
+        whole = over(by, order, _WHOLE_WINDOW)
+        placed = derive(core.pairs, place=f"row_number() {over(by, order)}", n=f"count(*) {whole}")
     else:
         pairs = staged(core.pairs)
         placed = lookup(running_total(pairs, by, order, lot, "1", "place"), summarize(pairs, by, n="count(*)"), by)
