@@ -23,6 +23,7 @@ from tastemill.workspace import staged, staged_for_lookup, staged_with_totals
 
 ITEMS_PER_SHARD = 50_000
 USERS_PER_BLOCK = 100_000
+KNOWN_PER_BLOCK = 2_000_000
 MIN_TILE_SCORES = 2_000_000
 SCORES_PER_CHUNK = 1 << 19
 LANES = 256
@@ -60,7 +61,9 @@ def best_items(
     """
     size = totals(stack([users, items]), n_users="count(user_id)", n_items="count(item_id)")
     fewest_users = MIN_TILE_SCORES / max(1, min(size["n_items"], items_per_shard))
-    n_blocks = task_count(users.sparkSession, size["n_users"], fewest_users, USERS_PER_BLOCK)
+    # A task also holds what its users know, so heavy users get smaller blocks.
+    most_users = min(USERS_PER_BLOCK, max(1, size["n_users"] * KNOWN_PER_BLOCK / max(1, known.count())))
+    n_blocks = task_count(users.sparkSession, size["n_users"], fewest_users, most_users)
     if size["n_items"] <= items_per_shard:
         return _search(*(derive(rows, shard="0L") for rows in (users, items, known)), k, n_blocks, range(1))
 
