@@ -11,7 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cache, partial
+from functools import cache, cached_property, partial, reduce
 from itertools import count
 
 import numpy as np
@@ -337,17 +337,20 @@ class _LeastSquares:
         return Step(self.solve, self.add_up, self.finish)
 
     def solve(self, block: Block) -> np.ndarray:
-        solved = np.empty((len(block.starts), sum(s.width(self.side) + 1 for s in self.grid)), dtype=np.float32)
-        problems = list(self._problems(block))
-        for entities, positions in similar_batches(block):
-            solved[entities] = _side_by_side(problem.solve(positions) for problem in problems)
+        widths = [settings.width(self.side) for settings in self.grid]
+        solved = np.empty((len(block.starts), sum(widths) + len(widths)), dtype=np.float32)
+        *solutions, losses = np.hsplit(solved, np.cumsum(widths))
+        for i, problem in enumerate(self._problems(block)):
+            for entities, positions in similar_batches(block):
+                solutions[i][entities], losses[entities, i : i + 1] = problem.solve(positions)
         return solved
 
     def add_up(self, block: Block) -> np.ndarray:
-        sums = np.empty((len(block.starts), sum(self._equation_sizes())))
-        problems = list(self._problems(block))
-        for entities, positions in similar_batches(block):
-            sums[entities] = np.hstack([_upper_half(each.equations(positions)) for each in problems])
+        sizes = self._equation_sizes()
+        sums = np.empty((len(block.starts), sum(sizes)))
+        for problem, own in zip(self._problems(block), np.hsplit(sums, np.cumsum(sizes)[:-1])):
+            for entities, positions in similar_batches(block):
+                own[entities] = _upper_half(problem.equations(positions))
         return sums
 
     def finish(self, sums: np.ndarray) -> np.ndarray:
@@ -378,51 +381,83 @@ class _Problem:
         if positions.shape[1] >= self.settings.width(self.side):
             return _solve_equations(self.equations(positions))
         # With fewer ratings than unknowns, the equivalent system in one unknown per rating is the smaller one.
-        x, y, ridge, partner_penalty = self._design(positions)
-        weights = np.linalg.solve(_with_ridge(x @ x.mT, ridge), y)
-        return (weights.mT @ x)[:, 0], (ridge * weights.mT @ y)[:, 0] + partner_penalty
+        rows, phase, ridge, partner_penalty = self._design(positions)
+        x, y = rows[..., :-1], rows[..., -1]
+        products = x @ x.mT
+        if phase is not None:
+            products += (products - self.settings.biased) * (phase * phase.mT)
+        weights = _solve_stack(_with_ridge(products, ridge), y)
+        solution = (weights[:, None] @ x)[:, 0]
+        if phase is not None:
+            solution = np.hstack([solution, (weights[:, None] * phase.mT @ x)[:, 0, -self.settings.rank :]])
+        return solution, ridge * np.einsum("ij,ij->i", weights, y)[:, None] + partner_penalty
 
     def equations(self, positions: np.ndarray) -> np.ndarray:
         """The normal equations, bordered by their right-hand side, with the loss of a zero solution in the corner.
 
         As the penalty is per rating, they add up over ratings.
         """
-        width = self.settings.width(self.side)
-        total = np.zeros((len(positions), width + 1, width + 1))
-        for first in range(0, positions.shape[1], BATCH_RATINGS):
-            x, y, ridge, partner_penalty = self._design(positions[:, first : first + BATCH_RATINGS])
-            total[:, :-1, :-1] += _with_ridge(x.mT @ x, ridge)
-            total[:, :-1, -1:] += x.mT @ y
-            total[:, -1, -1:] += (y * y).sum(axis=1) + partner_penalty
-        return total
-
-    def _design(self, positions: np.ndarray) -> tuple[np.ndarray, ...]:
+        firsts = range(0, positions.shape[1], BATCH_RATINGS)
+        return reduce(np.add, (self._batch_equations(positions[:, first : first + BATCH_RATINGS]) for first in firsts))
+
+    def _batch_equations(self, positions: np.ndarray) -> np.ndarray:
+        rows, phase, ridge, partner_penalty = self._design(positions)
+        if phase is not None:
+            rows = np.dstack([rows[..., :-1], phase * rows[..., -1 - self.settings.rank : -1], rows[..., -1:]])
+        bordered = rows.mT @ rows
+        _with_ridge(bordered[:, :-1, :-1], ridge)
+        bordered[:, -1, -1:] += partner_penalty
+        return bordered
+
+    @cached_property
+    def _partners(self) -> tuple[np.ndarray, np.ndarray | None, np.ndarray]:
+        """Each partner's regressors with room for a target, its drift if it has one, and its penalty.
+
+        A last row of zeros stands for the ratings that stay out.
+        """
+        settings, vectors = self.settings, self.block.vectors
+        n_steady = settings.biased + settings.rank
+        steady, drift = np.pad(vectors[:, :n_steady], (0, 1)), None
+        if settings.biased:
+            steady[:-1, 0] = 1
+        if settings.drift and self.side == "movie":
+            drift = np.pad(vectors[:, n_steady:], [(0, 1), (int(settings.biased), 1)])
+        return steady, drift, np.pad(settings.penalty * np.einsum("ij,ij->i", vectors, vectors), (0, 1))
+
+    def _design(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray | None, np.ndarray, np.ndarray]:
+        """Each rating's regressors and target in a row, its phase, and each entity's ridge and partners' penalty.
+
+        There is a phase only if the entity's own drift is sought. Its regressors are the phase times the vector's.
+        """
         settings, block = self.settings, self.block
-        partners = block.vectors[block.partner[positions]]
-        x = partners.astype(np.float64)
-        y = block.columns[settings.target][positions].astype(np.float64)
+        steady, drift, penalties = self._partners
+        y = block.columns[settings.target].take(positions).astype(np.float64)
+        partner = block.partner.take(positions).astype(np.intp)
         if settings.biased:
-            y -= x[..., 0]
-            x[..., 0] = 1
-        if settings.drift:
-            moved = block.columns[settings.drift][positions][..., None] * x[..., -settings.rank :]
-            if self.side == "user":
-                x = np.concatenate([x, moved], axis=2)
-            else:
-                x = x[..., : -settings.rank]
-                x[..., -settings.rank :] += moved
+            y -= block.vectors[:, 0][partner]
         unused = (positions < 0) | np.isnan(y)
-        x[unused] = y[unused] = 0
-        ridge = settings.penalty * (~unused).sum(axis=1)[:, None, None] + LEAST_RIDGE
-        partner_penalties = settings.penalty * np.einsum("ijk,ijk->ij", partners, partners)
-        return x, y[..., None], ridge, (partner_penalties * ~unused).sum(axis=1, keepdims=True)
+        partner[unused], y[unused] = -1, 0
+        rows, phase = steady.take(partner, axis=0).astype(np.float64), None
+        if settings.drift:
+            phase = np.where(unused, 0, block.columns[settings.drift].take(positions)).astype(np.float64)[..., None]
+        if drift is not None:
+            moved = drift.take(partner, axis=0).astype(np.float64)
+            moved *= phase
+            rows += moved
+        rows[..., -1] = y
+        ridge = settings.penalty * (~unused).sum(axis=1, keepdims=True) + LEAST_RIDGE
+        return rows, phase if drift is None else None, ridge, penalties.take(partner).sum(axis=1, keepdims=True)
 
 
 def _with_ridge(squares: np.ndarray, ridge: np.ndarray) -> np.ndarray:
-    np.einsum("ijj->ij", squares)[:] += ridge[:, 0]
+    np.einsum("ijj->ij", squares)[:] += ridge
     return squares
 
 
+def _solve_stack(squares: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    return np.linalg.solve(squares, targets[..., None])[..., 0]
+
+
 def _equation_size(width: int) -> int:
     """Bordered equations are symmetric, so only their upper half is added up and sent."""
     return (width + 1) * (width + 2) // 2
@@ -444,9 +479,9 @@ def _mirrored(halves: np.ndarray, size: int) -> np.ndarray:
 
 
 def _solve_equations(equations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    moments = equations[:, :-1, -1:]
-    solution = np.linalg.solve(equations[:, :-1, :-1], moments)
-    return solution[..., 0], equations[:, -1, -1:] - (solution * moments).sum(axis=1)
+    moments = equations[:, :-1, -1]
+    solution = _solve_stack(equations[:, :-1, :-1], moments)
+    return solution, equations[:, -1, -1:] - (solution * moments).sum(axis=1, keepdims=True)
 
 
 def _side_by_side(results: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:

@@ -16,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tastemill.frames import summarize
-from tastemill.functions.arrays import number_ids, pack, positions_in, to_lists, to_numpy, unpack
+from tastemill.functions.arrays import number_ids, pack, positions_in, runs, to_lists, to_numpy, unpack
 from tastemill.operators.rating_graph import VECTORS_PER_PARCEL, Block, Placement, Step
 from tastemill.workspace import checkpointed, release_shuffles
 
 BLOCK_RATINGS = 1_000_000
 MAX_TASK_BLOCKS = 50
 MOVIES_PER_PARCEL = 256
+MOVIES_PER_STEP = 2048
 
 # Movies times width: the most for the vectors that are broadcast, and for the sums that a task holds.
 MAX_VECTOR_NUMBERS = 4_000_000
@@ -159,10 +160,12 @@ def _by_movie(own: dict[str, np.ndarray], users: np.ndarray, n_movies: int) -> B
 
 def _add_shares(sums: dict[int, np.ndarray], step: Step, block: Block) -> None:
     """Add a block's shares to the running sums, which are kept by numbered parcels of consecutive movies."""
-    for parcel, first in enumerate(range(0, len(block.counts), MOVIES_PER_PARCEL)):
-        counts = block.counts[first : first + MOVIES_PER_PARCEL]
-        if len(rated := np.flatnonzero(counts)):
-            shares = step.add_up(block.only(first + rated))
+    for first in range(0, len(block.counts), MOVIES_PER_STEP):
+        rated = first + np.flatnonzero(block.counts[first : first + MOVIES_PER_STEP])
+        shares, (parcels, offsets) = step.add_up(block.only(rated)), np.divmod(rated, MOVIES_PER_PARCEL)
+        for start, length in zip(*runs(parcels)):
+            parcel, own = int(parcels[start]), slice(start, start + length)
             if parcel not in sums:
-                sums[parcel] = np.zeros((len(counts), shares.shape[1]))
-            sums[parcel][rated] += shares
+                n_movies = min(MOVIES_PER_PARCEL, len(block.counts) - parcel * MOVIES_PER_PARCEL)
+                sums[parcel] = np.zeros((n_movies, shares.shape[1]))
+            sums[parcel][offsets[own]] += shares[own]
