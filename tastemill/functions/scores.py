@@ -16,6 +16,8 @@ DRAW_USER_FACTOR = 7919
 DRAW_ITEM_FACTOR = 104729
 DRAW_MODULUS = 10007
 
+MAX_SPELT_TERMS = 40
+
 
 def literal(value: float | None) -> str:
     """A Python number as an exact SQL double."""
@@ -73,9 +75,16 @@ def mae(prediction: str) -> str:
     return f"avg(abs(rating - ({prediction})))"
 
 
-def dot(left: str, right: str) -> str:
-    """The dot product of two arrays; null if either is."""
-    return f"aggregate(zip_with({left}, {right}, (x, y) -> DOUBLE(x) * y), 0D, (total, term) -> total + term)"
+def dot(left: str, right: str, size: int = 0) -> str:
+    """The dot product of two arrays; null if either is.
+
+    For arrays of their expected ``size`` the sum is spelt out, because Spark compiles that and interprets lambdas.
+    """
+    general = f"aggregate(zip_with({left}, {right}, (x, y) -> DOUBLE(x) * y), 0D, (total, term) -> total + term)"
+    if not 0 < size <= MAX_SPELT_TERMS:
+        return general
+    terms = " + ".join(f"DOUBLE({left}[{i}]) * {right}[{i}]" for i in range(size))
+    return f"IF(size({left}) = {size} AND size({right}) = {size}, 0D + {terms}, {general})"
 
 
 def array_of(elements: Iterable[object]) -> str:

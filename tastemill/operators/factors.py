@@ -155,9 +155,9 @@ class FactorGrid:
 
 
 def _estimate(settings: FactorSettings) -> str:
-    product = dot("learned_user.factors", "learned_movie.factors")
+    product = dot("learned_user.factors", "learned_movie.factors", settings.rank)
     if settings.drift:
-        product += f" + ({settings.drift}) * {dot('learned_user.drift', 'learned_movie.factors')}"
+        product += f" + ({settings.drift}) * {dot('learned_user.drift', 'learned_movie.factors', settings.rank)}"
     if not settings.biased:
         return product
     return " + ".join(f"coalesce({term}, 0D)" for term in ("learned_user.bias", "learned_movie.bias", product))
